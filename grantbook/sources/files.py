@@ -1,0 +1,49 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a Hadoop file system: HDFS, an object store or a local disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(unqualified)
+        self.uri: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def last_match(self, pattern: str) -> Location | None:
+        """The child that sorts last among those matching the glob ``pattern``."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        if not matches:
+            return None
+        return Location(self._spark, matches[len(matches) - 1].getPath().toString())
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft._path, self._path):
+            raise FileExistsError(f"{self.uri} was created by another writer")
