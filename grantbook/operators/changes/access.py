@@ -207,7 +207,7 @@ _LIFT = Delete(
             "employees", "employee_id", allow_access="IF(switches_on, 0, 1)", when="target_id IS NULL"
         ),
     ],
-    subject="employee_id",
+    subject="IF(effect = 'added', new_id, NULL)",
 )
 def restrict_access(state: Timeline, requests: DataFrame) -> DataFrame:
     """Switch a restriction on (``flag`` 1) or off, against ``target_id`` or else everyone.

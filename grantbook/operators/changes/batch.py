@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -10,20 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantbook.operators.changes.intake import Intake, take_in
 from grantbook.operators.changes.procedure import Delete, Effect, Insert, Procedure, Update
 from grantbook.operators.changes.timeline import Change, Timeline
 from grantbook.operators.integrity.rows import apply_insert_defaults, delete_rows, update_rows
 from grantbook.operators.integrity.rules import outcomes
 from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.joins import lookup, union_all
-from grantbook.plans.lineage import materialize, measured
-from grantbook.plans.ordering import numbered
+from grantbook.plans.lineage import measured
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import OUTCOMES, Catalog
-from grantbook.sources.requests import calls, deliveries, read_requests, unanswered
-
-# Request ids that lie further apart than this, on average, are ranked before ids are derived.
-_MAX_ID_SPACING = 1024
+from grantbook.sources.requests import deliveries, read_requests
 
 Stage = Procedure | Sequence[Procedure]
 
@@ -54,15 +50,16 @@ def apply_requests(catalog: Catalog, requests: DataFrame, *stages: Stage) -> Bat
     """
     groups = [[stage] if isinstance(stage, Procedure) else list(stage) for stage in stages]
     procedures = [procedure for group in groups for procedure in group]
-    batch_calls, last_ids = _calls_with_ids(catalog, unanswered(catalog, requests), procedures)
-    judged = _settle(catalog, batch_calls, groups)
+    intake = take_in(catalog, requests, procedures)
+    judged = _settle(catalog, intake, groups)
 
     answers = union_all(outcomes(judged[p].verdicts, p.operation, p.subject) for p in procedures)
     verdicts = {p: _with_payload(judged[p].verdicts, requests, p) for p in procedures}
     changes = [Change(effect, verdicts[p]) for p in procedures for effect in p.effects]
     for table in TABLES:
         catalog = _apply(catalog, table, [c for c in changes if c.effect.table == table])
-    return Batch(catalog.with_rows(OUTCOMES, answers).with_last_ids(last_ids), verdicts, answers)
+    catalog = catalog.with_rows(OUTCOMES, answers).with_last_ids(intake.last_ids)
+    return Batch(catalog, verdicts, answers)
 
 
 def run_batch(
@@ -74,59 +71,8 @@ def run_batch(
     return replace(batch, catalog=batch.catalog.save(output))
 
 
-def _calls_with_ids(
-    catalog: Catalog, requests: DataFrame, procedures: Sequence[Procedure]
-) -> tuple[dict[Procedure, DataFrame], dict[str, int]]:
-    """Each procedure's distinct calls, with an id reserved for every row that they might add.
-
-    An id is the table's last id plus the call's distance from the start of the batch. That rises
-    with ``request_id`` and needs no sort, and it is the same after a retry. Calls that add nothing
-    leave gaps, as with a database sequence. Also returns the last id reserved in each table.
-    """
-    rows_per_call = Counter()
-    for procedure in procedures:
-        rows_per_call |= Counter(insert.table for insert in procedure.inserts)
-    # A table that loses rows needs its last id on record too, or that id could be issued again.
-    tables = [e.table for p in procedures for e in p.effects if not isinstance(e, Update)]
-    (batch, turns), last_ids = in_parallel(
-        [partial(_calls_in_turn, requests, procedures), partial(catalog.last_ids, tables)]
-    )
-
-    per_procedure = {}
-    for procedure in procedures:
-        used, new_ids = Counter(), []
-        for insert in procedure.inserts:
-            table = insert.table
-            used[table] += 1
-            first = last_ids[table] + used[table]
-            new_ids.append(f"{first} + _turn * {rows_per_call[table]} AS {insert.new_id}")
-        own = batch.where(f"operation = '{procedure.operation}'")
-        arguments = [argument.rpartition(" AS ")[2] for argument in procedure.arguments]
-        per_procedure[procedure] = own.selectExpr("request_id", "request_ts", *arguments, *new_ids)
-    return per_procedure, {t: last + turns * rows_per_call[t] for t, last in last_ids.items()}
-
-
-def _calls_in_turn(requests: DataFrame, procedures: Sequence[Procedure]) -> tuple[DataFrame, int]:
-    """The distinct calls with a ``_turn`` that rises from 0, and a bound above all turns."""
-    arguments = dict.fromkeys(name for procedure in procedures for name in procedure.arguments)
-    operations = [procedure.operation for procedure in procedures]
-    batch, ids = measured(
-        calls(requests, operations, "operation", "request_ts", *arguments),
-        lowest="coalesce(min(request_id), 0)",
-        highest="coalesce(max(request_id), -1)",
-        calls="count(*)",
-    )
-    span = ids["highest"] - ids["lowest"] + 1
-    if span <= ids["calls"] * _MAX_ID_SPACING:
-        return batch.selectExpr("*", f"request_id - ({ids['lowest']}) AS _turn"), span
-    ranked = numbered(batch, "_rank", [], ["request_id"]).selectExpr("*", "_rank - 1 AS _turn")
-    return materialize(ranked), ids["calls"]
-
-
 def _settle(
-    catalog: Catalog,
-    batch_calls: Mapping[Procedure, DataFrame],
-    groups: Sequence[Sequence[Procedure]],
+    catalog: Catalog, intake: Intake, groups: Sequence[Sequence[Procedure]]
 ) -> dict[Procedure, _Judgement]:
     """Judge every procedure against the effects of the others until no verdict changes.
 
@@ -136,13 +82,13 @@ def _settle(
     number of passes follows the longest chain of such reversals, not the number of requests.
     """
     judged: dict[Procedure, _Judgement] = {}
-    stale = set(batch_calls)
+    stale = set(intake.calls)
     while stale:
         for group in groups:
             due = [procedure for procedure in group if procedure in stale]
             stale.difference_update(due)
             earlier = dict(judged)
-            results = in_parallel(partial(_judge, catalog, p, batch_calls[p], earlier) for p in due)
+            results = in_parallel(partial(_judge, catalog, p, intake, earlier) for p in due)
             judged.update(zip(due, results))
             for procedure, result in zip(due, results):
                 before = earlier[procedure].digests if procedure in earlier else {}
@@ -156,17 +102,14 @@ def _settle(
 
 
 def _judge(
-    catalog: Catalog,
-    procedure: Procedure,
-    own_calls: DataFrame,
-    judged: Mapping[Procedure, _Judgement],
+    catalog: Catalog, procedure: Procedure, intake: Intake, judged: Mapping[Procedure, _Judgement]
 ) -> _Judgement:
     others = [judgement for other, judgement in judged.items() if other is not procedure]
     changes = [Change(effect, other.verdicts) for other in others for effect in other.digests]
-    state = Timeline(catalog, own_calls, changes)
+    state = Timeline(catalog, intake.calls[procedure], intake.size, changes)
     effects = {f"effect_{i}": effect for i, effect in enumerate(procedure.effects)}
     verdicts, digests = measured(
-        procedure.judge(state, own_calls),
+        procedure.judge(state, intake.calls[procedure]),
         **{n: f"bit_xor(IF({e.applies}, xxhash64(request_id), NULL))" for n, e in effects.items()},
     )
     return _Judgement(verdicts, state, {effects[n]: d for n, d in digests.items() if d is not None})

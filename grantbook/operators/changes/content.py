@@ -110,6 +110,7 @@ def create_resource_version(state: Timeline, requests: DataFrame) -> DataFrame:
         ["resource_id"],
         ["request_id"],
         totals={"added_so_far": f"IF({ACCEPTED}, 1, 0)"},
+        at_most=state.batch_size,
     )
     versions = state.catalog["resource_versions"].groupBy("resource_id")
     highest = versions.agg(F.expr("max(version_number) AS highest_stored"))

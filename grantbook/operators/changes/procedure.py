@@ -104,6 +104,11 @@ class Procedure:
     subject: str
     payload: Sequence[str] = ()
 
+    @property
+    def argument_names(self) -> list[str]:
+        """An argument is a journal column, or a SQL expression with an alias."""
+        return [argument.rpartition(" AS ")[2] for argument in self.arguments]
+
     @property
     def inserts(self) -> list[Insert]:
         return [effect for effect in self.effects if isinstance(effect, Insert)]

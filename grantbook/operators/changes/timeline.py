@@ -19,6 +19,9 @@ _FOREVER = 2**63 - 1
 # Staff and vocabulary. Every other table is far larger than a batch of requests.
 _DIMENSIONS = {"departments", "employees", "catalog_terms"}
 
+# The ids named by a batch of up to this many calls are broadcast: some tens of megabytes at most.
+_MAX_BROADCAST_CALLS = 500_000
+
 
 class Change(NamedTuple):
     """An effect, with the judged requests that may have it."""
@@ -44,11 +47,16 @@ class Timeline:
     A row is visible from the request after the one that adds it (``_since``) up to and including
     the one that removes it (``_until``). Without ``changes``, every question is a plain join to the
     stored table. ``consulted`` records which kinds of change could alter the answers given so far.
+
+    ``calls`` are the requests that will ask, and ``batch_size`` bounds the number of all requests.
     """
 
-    def __init__(self, catalog: Catalog, calls: DataFrame, changes: Iterable[Change] = ()):
+    def __init__(
+        self, catalog: Catalog, calls: DataFrame, batch_size: int, changes: Iterable[Change] = ()
+    ):
         self.catalog = catalog
         self.consulted: set[tuple[type[Effect], str]] = set()
+        self.batch_size = batch_size
         self._calls = calls
         self._changes = list(changes)
 
@@ -116,7 +124,7 @@ class Timeline:
             rows.selectExpr(*keys, "stack(2, _since, 1, _until, -1) AS (request_id, _step)")
             for rows in passing
         ]
-        requests = _total_before(lookup(requests, spans, keys), steps, keys, "_passing")
+        requests = self._total_before(lookup(requests, spans, keys), steps, keys, "_passing")
         present = "(request_id <= _until OR request_id > _since OR _passing > 0) IS TRUE"
         return requests.selectExpr("* EXCEPT (_since, _until, _passing)", f"{present} AS {flag}")
 
@@ -128,7 +136,7 @@ class Timeline:
             for effect, verdicts in self._consult(Delete, source.table)
             if effect.values.keys() == source.on.keys()
         ]
-        return _total_before(requests, steps, list(source.on.values()), name)
+        return self._total_before(requests, steps, list(source.on.values()), name)
 
     def refresh(self, requests: DataFrame, table: str, column: str) -> DataFrame:
         """Bring ``column``, as found in the stored ``table``, up to each request's turn."""
@@ -143,7 +151,11 @@ class Timeline:
         if not updates:
             return requests
         merged = running(
-            union_all([requests, *updates]), [key], ["request_id"], previous={"_latest": "_set"}
+            union_all([requests, *updates]),
+            [key],
+            ["request_id"],
+            previous={"_latest": "_set"},
+            at_most=self.batch_size,
         )
         current = F.expr(f"IF(_latest IS NULL, {column}, _latest.value)")
         return merged.where("_is_event IS NULL").withColumn(column, current).select(requests.columns)
@@ -166,12 +178,12 @@ class Timeline:
         return rows
 
     def _asked_for(self, rows: DataFrame, source: Matching) -> DataFrame:
-        """The ``rows`` that the batch names. If it is small, the table is not shuffled at all."""
+        """For a small batch, only the ``rows`` that it names, so that the table is not shuffled."""
         known = {column: key for column, key in source.on.items() if key in self._calls.columns}
-        if not known:
+        if not known or self.batch_size > _MAX_BROADCAST_CALLS:
             return rows
         named = self._calls.selectExpr(*(f"{key} AS {column}" for column, key in known.items()))
-        return lookup(rows, named.distinct(), list(known), "left_semi")
+        return rows.join(F.broadcast(named), list(known), "left_semi")
 
     def _added_lifetimes(self, source: Matching) -> DataFrame | None:
         """The rows added in this batch with ``_since``, and ``_until`` if they can be deleted."""
@@ -191,24 +203,25 @@ class Timeline:
                 list(effect.values),
                 ["~request_id"],
                 previous={"_gone": "_delete"},
+                at_most=self.batch_size,
             )
             rows = merged.where("_delete IS NULL").selectExpr(
                 "* EXCEPT (_until, _gone, _delete)", "least(_until, _gone) AS _until"
             )
         return rows.withColumnRenamed("request_id", "_since")
 
-
-def _total_before(
-    requests: DataFrame, steps: Sequence[DataFrame], keys: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``name``: the sum of ``_step`` over the key's ``steps`` that precede each request."""
-    if not steps:
-        return requests.selectExpr("*", f"0L AS {name}")
-    events = union_all(steps).groupBy(*keys, "request_id").agg(F.expr("sum(_step) AS _step"))
-    merged = running(
-        union_all([requests, events]),
-        keys,
-        ["request_id", "_step IS NOT NULL"],
-        totals={name: "coalesce(_step, 0)"},
-    )
-    return merged.where("_step IS NULL").drop("_step")
+    def _total_before(
+        self, requests: DataFrame, steps: Sequence[DataFrame], keys: Sequence[str], name: str
+    ) -> DataFrame:
+        """Add ``name``: the sum of ``_step`` over the key's ``steps`` that precede each request."""
+        if not steps:
+            return requests.selectExpr("*", f"0L AS {name}")
+        events = union_all(steps).groupBy(*keys, "request_id").agg(F.expr("sum(_step) AS _step"))
+        merged = running(
+            union_all([requests, events]),
+            keys,
+            ["request_id", "_step IS NOT NULL"],
+            totals={name: "coalesce(_step, 0)"},
+            at_most=self.batch_size,
+        )
+        return merged.where("_step IS NULL").drop("_step")

@@ -6,7 +6,6 @@ each consumer read only the columns that it needs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from typing import Any
@@ -28,8 +27,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in session ``spark`` if one is given."""
-    if os.environ.get("CK") and spark is None:
-        return rows.checkpoint()
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)

@@ -40,15 +40,17 @@ def running(
     *,
     totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add running values, given as SQL expressions by column name.
 
     ``totals`` sum a non-null expression up to and including each row. ``previous`` take an
-    expression's last non-null value before each row.
+    expression's last non-null value before each row. A caller who knows that no group has more than
+    ``at_most`` rows can say so, which spares small inputs from being measured.
     """
     totals, previous = totals or {}, previous or {}
     columns = rows.columns
-    rows, was_cut = sliced(rows, by, order)
+    rows, was_cut = sliced(rows, by, order, at_most)
     window = f"PARTITION BY {', '.join([*by, SLICE])} ORDER BY {', '.join(order)}"
     local = rows.selectExpr(
         "*",
@@ -82,15 +84,22 @@ def running(
     )
 
 
-def sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+def sliced(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], at_most: int | None = None
+) -> tuple[DataFrame, bool]:
     """Add column ``SLICE``, and tell whether any group had to be cut.
 
     In a cut group it numbers stretches of consecutive rows from 0. Elsewhere it is -1.
     """
     conf = rows.sparkSession.conf
-    rows, total = counted(rows.selectExpr("*", f"-1 AS {SLICE}"))
+    min_rows = int(conf.get(MIN_SLICE_ROWS, "100000"))
+    rows = rows.selectExpr("*", f"-1 AS {SLICE}")
+    if at_most is not None and at_most <= min_rows:
+        return rows, False
+
+    rows, total = counted(rows)
     slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(int(conf.get(MIN_SLICE_ROWS, "50000")), total // slices)
+    slice_rows = max(min_rows, total // slices)
     if total <= slice_rows:
         return rows, False
 

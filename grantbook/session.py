@@ -23,5 +23,8 @@ def builder(name: str = "grantbook") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Jobs here run many short stages, so what each one costs to prepare adds up.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )

@@ -79,7 +79,7 @@ def stream_grant_requests(
     pair = list(NEW_GRANTS.key)
 
     def step(batch: DataFrame, state: Manifest) -> Changes:
-        facts = grant_facts(Timeline(catalog, batch), batch.distinct())
+        facts = grant_facts(Timeline(catalog, batch, batch.count()), batch.distinct())
         verdicts = materialize(classify_requests(facts.selectExpr("*", "false AS taken"), GRANT_RULES))
         grant = "request_id, actor_id AS granted_by, request_ts AS granted_at, is_manager_granted"
         valid = verdicts.where(ACCEPTED)
