@@ -178,12 +178,14 @@ class Timeline:
         return rows
 
     def _asked_for(self, rows: DataFrame, source: Matching) -> DataFrame:
-        """For a small batch, only the ``rows`` that it names, so that the table is not shuffled."""
+        """The ``rows`` that the batch names. If it is small, the table is not shuffled at all."""
         known = {column: key for column, key in source.on.items() if key in self._calls.columns}
-        if not known or self.batch_size > _MAX_BROADCAST_CALLS:
+        if not known:
             return rows
         named = self._calls.selectExpr(*(f"{key} AS {column}" for column, key in known.items()))
-        return rows.join(F.broadcast(named), list(known), "left_semi")
+        if self.batch_size <= _MAX_BROADCAST_CALLS:
+            return rows.join(F.broadcast(named), list(known), "left_semi")
+        return lookup(rows, named.distinct(), list(known), "left_semi")
 
     def _added_lifetimes(self, source: Matching) -> DataFrame | None:
         """The rows added in this batch with ``_since``, and ``_until`` if they can be deleted."""

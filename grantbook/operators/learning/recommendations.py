@@ -22,9 +22,9 @@ def recommend(catalog: Catalog, count: int = 10) -> DataFrame:
     """The best ``count`` new documents for every grantee, and whether one is their held-out one.
 
     Teams share documents, so an employee's neighbours are their department. Documents rank by how
-    many of these colleagues hold them, and then by how many people do in all. Each employee reads
-    just as far down the rankings as it takes to find ``count`` documents they lack, so nobody is
-    scored against the whole catalogue.
+    many of these colleagues hold them, and the company-wide ranking fills any places left. Each
+    employee reads just as far down a ranking as it takes to find ``count`` documents they lack, so
+    nobody is scored against the whole catalogue.
     """
     pairs = _split_pairs(catalog)
     training = pairs.where("NOT held_out")
@@ -42,17 +42,16 @@ def recommend(catalog: Catalog, count: int = 10) -> DataFrame:
     )
     local = numbered(local, "rank", ["department_id"], ["-colleagues", "~last_id"])
 
-    offers = _heads(people, local, ["department_id"], tier=1).unionByName(
-        _heads(people, overall, [], tier=2)
-    )
-    best_first = "row_number() OVER (PARTITION BY employee_id ORDER BY place)"
-    chosen = (
-        offers.join(known, _PAIR, "left_anti")
-        .groupBy(*_PAIR)
-        .agg(F.expr("min(place) AS place"))
-        .selectExpr(*_PAIR, f"{best_first} AS position")
-        .where(f"position <= {int(count)}")
+    from_colleagues = materialize(_first_unknown(people, local, ["department_id"], known, count))
+    short = with_counts(people, from_colleagues, "employee_id", filled="count(*)")
+    short = materialize(short.where(f"filled < {int(count)}"))
+    offered = known.unionByName(from_colleagues.select(_PAIR)).join(short, "employee_id", "left_semi")
+    from_everyone = (
+        _first_unknown(short, overall, [], offered, count)
+        .join(short, "employee_id")
+        .selectExpr(*_PAIR, "int(filled + position) AS position")
     )
+    chosen = from_colleagues.unionByName(from_everyone).where(f"position <= {int(count)}")
     checked = mark_found(chosen, pairs.where("held_out").select(_PAIR), "hit")
     return checked.select("employee_id", "position", "resource_id", "hit")
 
@@ -76,14 +75,19 @@ def _split_pairs(catalog: Catalog) -> DataFrame:
     return mark_found(pairs, latest.select("first_id"), "held_out")
 
 
-def _heads(people: DataFrame, ranking: DataFrame, on: Sequence[str], tier: int) -> DataFrame:
-    """Give each person the first ``depth`` documents of their ranking.
+def _first_unknown(
+    people: DataFrame, ranking: DataFrame, on: Sequence[str], known: DataFrame, count: int
+) -> DataFrame:
+    """For each person, the first ``count`` documents of their ranking that are not ``known``.
 
-    The ranking is met in blocks of growing size, so even a very deep read is spread over tasks.
+    They lie within the person's ``depth``. The ranking is met in blocks of growing size, so that
+    even a very deep read is spread over tasks.
     """
     blocks = people.selectExpr("*", "explode(sequence(1L, floor(sqrt(depth)))) AS block")
     return (
         blocks.join(ranking.selectExpr("*", "floor(sqrt(rank)) AS block"), [*on, "block"])
         .where("rank <= depth")
-        .selectExpr(*_PAIR, f"{tier} * depth + rank AS place")
+        .join(known, _PAIR, "left_anti")
+        .selectExpr(*_PAIR, "row_number() OVER (PARTITION BY employee_id ORDER BY rank) AS position")
+        .where(f"position <= {int(count)}")
     )

@@ -41,12 +41,13 @@ def activity_segments(catalog: Catalog, segments: int = 6, starts: int = 3) -> D
     Many employees have the same counts, so the fit runs on distinct points with weights. It is
     started several times, because one start can end in a poor local optimum.
     """
-    counts, employees = counted(activity_counts(catalog))
-    if not employees:
+    counts = materialize(activity_counts(catalog))
+    points, different = counted(counts.groupBy(*_MEASURES).count())
+    if different <= 1:
         return counts.selectExpr("*", "0 AS segment")
 
     features = array_to_vector(F.expr(f"array({', '.join(f'log1p({m})' for m in _MEASURES)})"))
-    points = materialize(counts.groupBy(*_MEASURES).count()).withColumn("features", features)
+    points = points.withColumn("features", features)
     fits = [KMeans(k=segments, weightCol="count", seed=seed, tol=1e-3) for seed in range(starts)]
     models = in_parallel(partial(kmeans.fit, points) for kmeans in fits)
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -37,7 +37,7 @@ _TEXT_MATCHES = matches("text", "literal", "regex")
 
 def search(
     catalog: Catalog,
-    text: str | None = None,
+    search_text: str | None = None,
     *,
     category_id: int | None = None,
     tag_id: int | None = None,
@@ -56,8 +56,8 @@ def search(
         if term is not None:
             linked = _links(catalog, kind).where(f"{kind}_id = {int(term)}")
             found = found.join(linked, "resource_id", "left_semi")
-    if text:
-        pattern = f"lower({quoted(text)})"
+    if search_text:
+        pattern = f"lower({quoted(search_text)})"
         literal = catalog.spark.sql(f"SELECT {longest_literal(pattern)}").first()[0]
         holding = _texts(catalog).where(matches("text", quoted(literal), wildcard_regex(pattern)))
         found = found.join(holding.select("resource_id").distinct(), "resource_id", "left_semi")
@@ -94,11 +94,8 @@ def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 1
     by_owner = lookup(
         searches.join(documents, "owner_id"), visible, ["resource_id", "actor_id"], "left_semi"
     )
-    by_caller = (
-        searches.where("owner_id IS NULL")
-        .join(visible, "actor_id")
-        .join(documents.drop("owner_id"), "resource_id")
-    )
+    by_caller = lookup(searches.where("owner_id IS NULL"), visible, "actor_id", "inner")
+    by_caller = by_caller.join(documents.drop("owner_id"), "resource_id")
     hits = materialize(_narrow(catalog, by_owner.unionByName(by_caller)))
 
     # Spark applies this limit in every task before the shuffle, so no search piles up.
@@ -138,7 +135,8 @@ def _candidates(catalog: Catalog, searches: DataFrame) -> DataFrame:
     searches = searches.where("owner_id IS NULL")
     reached = []
     for kind in ("tag", "category"):
-        reached.append(searches.join(_links(catalog, kind), f"{kind}_id").drop(f"{kind}_id"))
+        linked = lookup(searches, _links(catalog, kind), f"{kind}_id", "inner")
+        reached.append(linked.drop(f"{kind}_id"))
         searches = searches.where(f"{kind}_id IS NULL")
     worded = searches.where("literal != ''")
     reached.append(worded.join(_mentions(catalog, worded.select("literal").distinct()), "literal"))
@@ -202,9 +200,11 @@ def _narrow(catalog: Catalog, candidates: DataFrame) -> DataFrame:
     )
     # Content is searched once per document and pattern, however many searches ask.
     questions = candidates.where("NOT settled").select("resource_id", "pattern", "literal", "regex")
+    questions = materialize(questions.distinct())
+    in_question = questions.select("resource_id").distinct()
     answers = (
-        _contents(catalog)
-        .join(questions.distinct(), "resource_id")
+        _contents(lookup(catalog["resource_versions"], in_question, "resource_id", "left_semi"))
+        .join(questions, "resource_id")
         .where(_TEXT_MATCHES)
         .select("resource_id", "pattern")
         .distinct()
@@ -219,13 +219,13 @@ def _documents(catalog: Catalog) -> DataFrame:
     )
 
 
-def _contents(catalog: Catalog) -> DataFrame:
-    versions = catalog["resource_versions"].where("content IS NOT NULL")
-    return versions.selectExpr("resource_id", "lower(content) AS text")
+def _contents(versions: DataFrame) -> DataFrame:
+    return versions.where("content IS NOT NULL").selectExpr("resource_id", "lower(content) AS text")
 
 
 def _texts(catalog: Catalog) -> DataFrame:
-    return _documents(catalog).select("resource_id", "text").unionByName(_contents(catalog))
+    titles = _documents(catalog).select("resource_id", "text")
+    return titles.unionByName(_contents(catalog["resource_versions"]))
 
 
 def _links(catalog: Catalog, kind: str) -> DataFrame:

@@ -154,7 +154,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         "coalesce(target_lanes, 1) AS lanes",
         "weight / total AS share",
     )
-    shares = materialize(shares).repartition("source", "lane").persist()
+    shares = materialize(shares).repartition("source", "lane").sortWithinPartitions("source", "lane")
+    shares.persist()
 
     size = max(nodes.count(), 1)
     base = 1 / size

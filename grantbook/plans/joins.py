@@ -21,7 +21,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     restated = table.selectExpr(
-        *(f"coalesce({name}, {name}) AS {name}" if name in keys else name for name in table.columns)
+        *(f"greatest({name}, {name}) AS {name}" if name in keys else name for name in table.columns)
     )
     return rows.join(restated, keys, how)
 

@@ -50,6 +50,9 @@ def running(
     """
     totals, previous = totals or {}, previous or {}
     columns = rows.columns
+    keys = {f"_order_{i}": value for i, value in enumerate(order) if value not in columns}
+    rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in keys.items()))
+    order = [value if value in columns else f"_order_{i}" for i, value in enumerate(order)]
     rows, was_cut = sliced(rows, by, order, at_most)
     window = f"PARTITION BY {', '.join([*by, SLICE])} ORDER BY {', '.join(order)}"
     local = rows.selectExpr(
@@ -58,7 +61,7 @@ def running(
         *(f"last({v}, true) {_before(window)} AS {n}" for n, v in previous.items()),
     )
     if not was_cut:
-        return local.drop(SLICE)
+        return local.select(*columns, *totals, *previous)
 
     last_values = {
         name: f"max_by({value}, IF({value} IS NULL, NULL, {_as_struct(order)}))"

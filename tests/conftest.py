@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from grantbook import session
+from grantbook import Catalog, session
 from grantbook.plans.ordering import MIN_SLICE_ROWS
 from tests.support.crowd import crowded_tables
 from tests.support.tables import write_tables
@@ -39,6 +39,12 @@ def crowd(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("crowd"), **crowded_tables(seed=1))
 
 
+@pytest.fixture
+def catalog_of(spark, tmp_path_factory):
+    """Build a catalogue from lists of rows."""
+    return lambda **tables: Catalog.open(spark, write_tables(tmp_path_factory.mktemp("t"), **tables))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

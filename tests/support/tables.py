@@ -1,6 +1,7 @@
 """Writing small tables to Parquet, and reading results back as plain Python values."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -31,6 +32,13 @@ SQL = {
     for path in sorted(Path(grantbook.__file__).parent.rglob("*.sql"))
 }
 
+NOW = datetime(2025, 1, 1)
+
+
+def call(request_id, operation, **arguments):
+    """One row of the request journal."""
+    return {"request_id": request_id, "request_ts": NOW, "operation": operation, **arguments}
+
 
 def write_table(path, name, rows):
     """Rows are dicts, or tuples of the leading columns. Whatever is left out is null."""

@@ -1,7 +1,5 @@
 """A batch equals its requests applied one at a time, and is applied exactly once."""
 
-from datetime import datetime
-
 import pytest
 
 from grantbook import Catalog, read_requests
@@ -11,14 +9,9 @@ from grantbook.operators.changes.batch import apply_requests
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import AUDIT_LOG, OUTCOMES
 from tests.support.serial import SerialCatalog
-from tests.support.tables import bag, read_tables, records, tuples, write_tables
+from tests.support.tables import bag, call, read_tables, records, tuples, write_tables
 
 PROCEDURES = [procedure for stage in journal.ALL_PROCEDURES for procedure in stage]
-NOW = datetime(2025, 1, 1)
-
-
-def call(request_id, operation, **arguments):
-    return {"request_id": request_id, "request_ts": NOW, "operation": operation, **arguments}
 
 
 def assert_equals_serial(catalog, folder, procedures):
