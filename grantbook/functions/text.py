@@ -11,7 +11,7 @@ MEDIA_TYPE = "coalesce(nullif(lower(trim(file_type)), ''), 'unknown')"
 
 
 def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
+    """A constant of the program as a SQL string literal. For outside input, use ``lit``."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
 

@@ -6,12 +6,17 @@ daylight-saving gap.
 
 from __future__ import annotations
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from datetime import datetime
+
+
+def timestamp(time: datetime) -> str:
+    """``time`` as a zoneless SQL literal."""
+    return f"TIMESTAMP_NTZ '{time.isoformat()}'"
 
 
 def newest_first(time: str) -> str:
     """A key whose ascending order is ``time`` descending, with unknown times first."""
-    return f"({_EPOCH} - {time})"
+    return f"({timestamp(datetime(1970, 1, 1))} - {time})"
 
 
 def hour_start(time: str) -> str:

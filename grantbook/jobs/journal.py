@@ -13,7 +13,9 @@ from grantbook.sources.output import OutputFolder
 from grantbook.sources.requests import deliveries, read_requests, unanswered
 
 # Every change procedure, grouped so that most come after the ones whose effects they look at.
+# Removals look at everything but go first, since the stored rows alone nearly always decide them.
 ALL_PROCEDURES = (
+    (content.remove_resource, organisation.remove_employee),
     (
         organisation.add_department,
         organisation.add_child_department,
@@ -21,6 +23,7 @@ ALL_PROCEDURES = (
         organisation.update_access_setting,
         access.revoke_resource_access,
         access.remove_access_restriction,
+        access.restrict_access,
         content.add_resource,
         content.create_resource_version,
         content.update_comment,
@@ -29,12 +32,9 @@ ALL_PROCEDURES = (
         taxonomy.add_tag_to_resource,
         taxonomy.remove_resource_category,
     ),
-    (access.revoke_granted_access, access.restrict_access, taxonomy.add_resource_category),
-    (access.add_access_restriction, taxonomy.delete_category),
-    (access.grant_resource_access, taxonomy.update_category),
-    (content.add_comment, content.attach_file),
-    (content.remove_resource,),
-    (organisation.remove_employee,),
+    (access.revoke_granted_access, access.add_access_restriction, taxonomy.add_resource_category),
+    (access.grant_resource_access, taxonomy.delete_category),
+    (content.add_comment, content.attach_file, taxonomy.update_category),
 )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantbook.plans.joins import aggregates, lookup, mark_found, with_counts
 from grantbook.plans.lineage import materialize
-from grantbook.plans.ordering import numbered
+from grantbook.plans.ordering import numbered, top_rows
 from grantbook.sources.catalog import Catalog
 
 _PAIR = ["employee_id", "resource_id"]
@@ -84,10 +84,9 @@ def _first_unknown(
     even a very deep read is spread over tasks.
     """
     blocks = people.selectExpr("*", "explode(sequence(1L, floor(sqrt(depth)))) AS block")
-    return (
+    unknown = (
         blocks.join(ranking.selectExpr("*", "floor(sqrt(rank)) AS block"), [*on, "block"])
         .where("rank <= depth")
         .join(known, _PAIR, "left_anti")
-        .selectExpr(*_PAIR, "row_number() OVER (PARTITION BY employee_id ORDER BY rank) AS position")
-        .where(f"position <= {int(count)}")
     )
+    return top_rows(unknown, ["employee_id"], ["rank"], count).select(*_PAIR, "position")

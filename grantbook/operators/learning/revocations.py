@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.audit import DATED_ACCESS_ENTRY, LOGGED_GRANTEE_ID, LOGGED_RESOURCE_ID
+from grantbook.functions.times import timestamp
 from grantbook.operators.reviews.audit_trail import first_grant_entries, first_revokes
 from grantbook.operators.staff import postings
 from grantbook.plans.joins import with_counts
@@ -35,7 +36,7 @@ def revocation_risk(catalog: Catalog, score_from: datetime, horizon_days: int =
     knows nothing of what happened afterwards. ``revoked`` shows what did happen.
     """
     train_until = score_from - timedelta(days=horizon_days)
-    in_training = f"granted_at < TIMESTAMP_NTZ '{train_until.isoformat()}'"
+    in_training = f"granted_at < {timestamp(train_until)}"
     grants = _with_features(catalog, _logged_grants(catalog, horizon_days), in_training)
 
     # One imagined grant of each outcome keeps the fit defined on a log without any revoke.
@@ -50,7 +51,7 @@ def revocation_risk(catalog: Catalog, score_from: datetime, horizon_days: int =
 
     terms = (f"{float(weight)!r}D * values[{i}]" for i, weight in enumerate(model.coefficients))
     risk = f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
-    recent = grants.where(f"granted_at >= TIMESTAMP_NTZ '{score_from.isoformat()}'")
+    recent = grants.where(f"granted_at >= {timestamp(score_from)}")
     return recent.selectExpr("access_id", "granted_at", "revoked", f"{risk} AS risk")
 
 

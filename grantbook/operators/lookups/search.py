@@ -3,8 +3,9 @@
 Text is found, ignoring case, in the current title or in the content of any version. In it, ``%``
 matches any run of characters and ``_`` any one. Time bounds are inclusive.
 
-A table of searches is never compared with the whole catalogue. Each search reaches its candidates
-by an equi-join on its most selective filter, and the other filters then narrow them down.
+A table of searches is never compared with the whole catalogue. Each search gets an *anchor* from
+its most selective filter, such as ``owner:7`` or ``tag:104``. An equi-join on the anchor yields its
+candidates, and the other filters then narrow them down.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import longest_literal, matches, quoted, wildcard_regex
-from grantbook.functions.times import newest_first
+from grantbook.functions.times import newest_first, timestamp
 from grantbook.operators.staff import names, owned_resources
 from grantbook.plans.joins import lookup, mark_found, union_all
 from grantbook.plans.lineage import materialize
-from grantbook.plans.ordering import numbered
+from grantbook.plans.ordering import numbered, top_rows
 from grantbook.sources.catalog import Catalog
 
 FILTERS = ("search_text", "category_id", "tag_id", "owner_id", "created_from", "created_to")
@@ -28,11 +29,17 @@ FILTERS = ("search_text", "category_id", "tag_id", "owner_id", "created_from", "
 MAX_SCANNED_LITERALS = 128
 _GRAM_LENGTH = 4
 
-_IN_PERIOD = (
-    "(created_from IS NULL OR created_at >= created_from)"
-    " AND (created_to IS NULL OR created_at <= created_to)"
+_PATTERN_PARTS = (
+    f"{longest_literal('pattern')} AS literal",
+    f"{wildcard_regex('pattern')} AS regex",
 )
 _TEXT_MATCHES = matches("text", "literal", "regex")
+_IN_PERIOD = """(created_from IS NULL OR created_at >= created_from)
+                AND (created_to IS NULL OR created_at <= created_to)"""
+_ANCHOR = """coalesce(
+    'owner:' || owner_id, 'tag:' || tag_id, 'category:' || category_id,
+    'text:' || nullif(literal, ''))"""
+_NEWEST_FIRST = [newest_first("created_at"), "resource_id"]
 
 
 def search(
@@ -48,19 +55,21 @@ def search(
     """One search, newest document first. Its filters reach the scans, and no text is shuffled."""
     found = catalog["resources"]
     if owner_id is not None:
-        found = found.where(f"owner_id = {int(owner_id)}")
-    for comparison, bound in ((">=", created_from), ("<=", created_to)):
-        if bound is not None:
-            found = found.where(f"created_at {comparison} TIMESTAMP_NTZ '{bound.isoformat()}'")
-    for kind, term in (("category", category_id), ("tag", tag_id)):
-        if term is not None:
-            linked = _links(catalog, kind).where(f"{kind}_id = {int(term)}")
+        found = found.where(F.col("owner_id") == owner_id)
+    if created_from is not None:
+        found = found.where(f"created_at >= {timestamp(created_from)}")
+    if created_to is not None:
+        found = found.where(f"created_at <= {timestamp(created_to)}")
+    for kind, term_id in (("category", category_id), ("tag", tag_id)):
+        if term_id is not None:
+            linked = _links(catalog, kind).where(F.col(f"{kind}_id") == term_id)
             found = found.join(linked, "resource_id", "left_semi")
     if search_text:
-        pattern = f"lower({quoted(search_text)})"
-        literal = catalog.spark.sql(f"SELECT {longest_literal(pattern)}").first()[0]
-        holding = _texts(catalog).where(matches("text", quoted(literal), wildcard_regex(pattern)))
-        found = found.join(holding.select("resource_id").distinct(), "resource_id", "left_semi")
+        pattern = catalog.spark.sql("VALUES (lower(?)) AS search(pattern)", [search_text])
+        literal, regex = pattern.selectExpr(*_PATTERN_PARTS).first()
+        texts = _texts(catalog).withColumns({"literal": F.lit(literal), "regex": F.lit(regex)})
+        holding = texts.where(_TEXT_MATCHES).select("resource_id").distinct()
+        found = found.join(holding, "resource_id", "left_semi")
     return (
         found.join(names(catalog, "owner_id", "owner_name"), "owner_id")
         .select("resource_id", "title", "owner_name", "created_at")
@@ -74,38 +83,36 @@ def answer_searches(catalog: Catalog, requests: DataFrame) -> DataFrame:
     ``requests`` has a unique ``request_id`` and the ``FILTERS``, null where a filter is off.
     """
     asked, searches = _distinct_searches(requests)
-    documents = owned_resources(catalog).select("resource_id", "title", "owner_name")
-    hits = _narrow(catalog, _candidates(catalog, searches)).join(documents, "resource_id")
-    listed = numbered(hits, "position", ["search_id"], [newest_first("created_at"), "resource_id"])
-    return listed.join(asked, "search_id").select(
-        "request_id", "position", "resource_id", "title", "owner_name", "created_at"
-    )
+    reached = lookup(_fully_anchored(catalog, searches), _index(catalog, searches), "anchor", "inner")
+    hits = _narrow(catalog, reached.join(owned_resources(catalog).drop("owner_id"), "resource_id"))
+    shown = ["resource_id", "title", "owner_name", "created_at"]
+    listed = numbered(hits.select("search_id", *shown), "position", ["search_id"], _NEWEST_FIRST)
+    return listed.join(asked, "search_id").select("request_id", "position", *shown)
 
 
 def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 10) -> DataFrame:
-    """For each request, the newest hits that its ``actor_id`` owns or holds, and their total."""
+    """For each request, the newest hits that its ``actor_id`` owns or holds, and their total.
+
+    A search starts from the documents of the owner that it names, or else from the caller's own.
+    """
     asked, searches = _distinct_searches(requests.where("actor_id IS NOT NULL"), "actor_id")
-    documents = _documents(catalog)
-    owned = catalog["resources"].selectExpr("resource_id", "owner_id AS actor_id")
+    documents = catalog["resources"]
+    owned = documents.selectExpr("resource_id", "owner_id AS actor_id")
     held = catalog["resource_access"].selectExpr("resource_id", "employee_id AS actor_id")
     callers = searches.select("actor_id").distinct()
     visible = lookup(owned.unionByName(held), callers, "actor_id", "left_semi").distinct()
 
-    by_owner = lookup(
-        searches.join(documents, "owner_id"), visible, ["resource_id", "actor_id"], "left_semi"
-    )
+    by_owner = searches.join(documents, "owner_id")
+    by_owner = lookup(by_owner, visible, ["resource_id", "actor_id"], "left_semi")
     by_caller = lookup(searches.where("owner_id IS NULL"), visible, "actor_id", "inner")
     by_caller = by_caller.join(documents.drop("owner_id"), "resource_id")
-    hits = materialize(_narrow(catalog, by_owner.unionByName(by_caller)))
+    hits = _narrow(catalog, by_owner.unionByName(by_caller))
+    hits = materialize(hits.select("search_id", "resource_id", "title", "created_at"))
 
-    # Spark applies this limit in every task before the shuffle, so no search piles up.
-    newest = "PARTITION BY search_id ORDER BY created_at DESC NULLS FIRST, resource_id"
-    ranked = hits.selectExpr("search_id", "resource_id", f"row_number() OVER ({newest}) AS position")
     totals = hits.groupBy("search_id").agg(F.expr("count(*) AS total_hits"))
     return (
-        ranked.where(f"position <= {int(page)}")
+        top_rows(hits, ["search_id"], _NEWEST_FIRST, page)
         .join(totals, "search_id")
-        .join(catalog["resources"], "resource_id")
         .join(asked, "search_id")
         .select("request_id", "position", "resource_id", "title", "total_hits")
     )
@@ -119,104 +126,88 @@ def _distinct_searches(requests: DataFrame, *also: str) -> tuple[DataFrame, Data
     prepared = materialize(
         lookup(keyed, ids, "criteria", "inner")
         .select("request_id", "search_id", "criteria.*")
-        .selectExpr(
-            "*", f"{longest_literal('pattern')} AS literal", f"{wildcard_regex('pattern')} AS regex"
-        )
+        .selectExpr("*", *_PATTERN_PARTS)
+        .selectExpr("*", f"{_ANCHOR} AS anchor")
     )
     searches = prepared.where("request_id = search_id").drop("request_id")
     return prepared.select("request_id", "search_id"), searches
 
 
-def _candidates(catalog: Catalog, searches: DataFrame) -> DataFrame:
-    """Searches paired with the documents that pass one of their filters."""
-    documents = _documents(catalog)
-    by_owner = searches.join(documents, "owner_id")
-    documents = documents.drop("owner_id")
-    searches = searches.where("owner_id IS NULL")
-    reached = []
-    for kind in ("tag", "category"):
-        linked = lookup(searches, _links(catalog, kind), f"{kind}_id", "inner")
-        reached.append(linked.drop(f"{kind}_id"))
-        searches = searches.where(f"{kind}_id IS NULL")
-    worded = searches.where("literal != ''")
-    reached.append(worded.join(_mentions(catalog, worded.select("literal").distinct()), "literal"))
-    by_month = _by_month(searches.where("(literal != '') IS NOT TRUE"), documents)
-    return union_all([by_owner, union_all(reached).join(documents, "resource_id"), by_month])
+def _month(time: str) -> str:
+    return f"(year({time}) * 100 + month({time}))"
+
+
+def _dated(catalog: Catalog) -> DataFrame:
+    """Documents with their ``month`` of creation, which is 0 if unknown."""
+    return catalog["resources"].selectExpr("*", f"coalesce({_month('created_at')}, 0) AS month")
+
+
+def _fully_anchored(catalog: Catalog, searches: DataFrame) -> DataFrame:
+    """A search that has nothing but a period is anchored to each of the months in it."""
+    months = _dated(catalog).agg(F.expr("collect_set(month)")).scalar()
+    outside = f"m < {_month('created_from')} OR m > {_month('created_to')}"
+    covered = f"transform(filter(months, m -> ({outside}) IS NOT TRUE), m -> 'month:' || m)"
+    return searches.withColumn("months", months).selectExpr(
+        "* EXCEPT (anchor, months)",
+        f"explode(IF(anchor IS NULL, {covered}, array(anchor))) AS anchor",
+    )
+
+
+def _index(catalog: Catalog, searches: DataFrame) -> DataFrame:
+    """The distinct ``(resource_id, anchor)`` under which documents can be reached."""
+    own = "explode(array('owner:' || owner_id, 'month:' || month)) AS anchor"
+    links = catalog["resource_terms"].select("resource_id", "kind", "term_id").distinct()
+    literals = searches.where("startswith(anchor, 'text:')").select("literal").distinct()
+    return union_all(
+        [
+            _dated(catalog).selectExpr("resource_id", own),
+            links.selectExpr("resource_id", "kind || ':' || term_id AS anchor"),
+            _mentions(catalog, literals).selectExpr("resource_id", "'text:' || literal AS anchor"),
+        ]
+    )
 
 
 def _mentions(catalog: Catalog, literals: DataFrame) -> DataFrame:
-    """Distinct ``(literal, resource_id)``, covering every document that contains the literal.
+    """Distinct ``(resource_id, literal)``, covering every document that contains the literal.
 
     A few literals are tested in one scan. Any larger number meets the texts on character n-grams.
     """
-    few = [row.literal for row in literals.limit(MAX_SCANNED_LITERALS + 1).collect()]
+    few = [literal for (literal,) in literals.take(MAX_SCANNED_LITERALS + 1)]
+    texts = _texts(catalog) if few else _texts(catalog).limit(0)
     if len(few) <= MAX_SCANNED_LITERALS:
-        present = ", ".join(f"IF(contains(text, {q}), {q}, NULL)" for q in map(quoted, few))
-        texts = _texts(catalog) if few else _texts(catalog).limit(0)
-        found = f"explode(array_compact(CAST(array({present}) AS array<string>))) AS literal"
-        return texts.selectExpr("resource_id", found).distinct()
+        texts = texts.withColumn("wanted", F.lit(few).cast("array<string>"))
+        found = "explode_outer(filter(wanted, w -> contains(text, w))) AS literal"
+        return texts.selectExpr("resource_id", found).where("literal IS NOT NULL").distinct()
 
     keys = literals.selectExpr("literal", f"left(literal, {_GRAM_LENGTH}) AS gram")
     lengths = keys.agg(F.expr("collect_set(char_length(gram))")).first()[0]
     overlapping = (quoted(f"(?s)(?=(.{{{length}}})).") for length in lengths)
     grams = ", ".join(f"regexp_extract_all(text, {pattern}, 1)" for pattern in overlapping)
-    index = _texts(catalog).selectExpr(
-        "resource_id", f"explode(array_distinct(concat({grams}))) AS gram"
-    )
-    return index.join(keys, "gram").select("resource_id", "literal").distinct()
-
-
-def _by_month(searches: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pair searches with the documents of the months in their period. Month 0 has the undated."""
-    month = "(year({0}) * 100 + month({0}))".format
-    documents = documents.selectExpr("*", f"coalesce({month('created_at')}, 0) AS month")
-    months = documents.agg(F.expr("collect_set(month)")).scalar()
-    covered = (
-        f"(created_from IS NULL OR m >= {month('created_from')})"
-        f" AND (created_to IS NULL OR m <= {month('created_to')})"
-    )
-    spread = searches.withColumn("months", months).selectExpr(
-        "* EXCEPT (months)", f"explode(filter(months, m -> {covered})) AS month"
-    )
-    return spread.join(documents, "month").drop("month")
+    held = texts.selectExpr("resource_id", f"explode(array_distinct(concat({grams}))) AS gram")
+    return held.join(keys, "gram").select("resource_id", "literal").distinct()
 
 
 def _narrow(catalog: Catalog, candidates: DataFrame) -> DataFrame:
-    """Apply the remaining filters. Returns ``search_id``, ``resource_id`` and ``created_at``."""
+    """Of pairs of a search and a document, those that pass the period, link and text filters."""
     candidates = candidates.where(_IN_PERIOD)
     for kind in ("category", "tag"):
         marked = mark_found(candidates, _links(catalog, kind), "linked")
         candidates = marked.where(f"{kind}_id IS NULL OR linked").drop("linked")
-    candidates = materialize(
-        candidates.selectExpr(
-            "search_id",
-            "resource_id",
-            "created_at",
-            "pattern",
-            "literal",
-            "regex",
-            f"pattern IS NULL OR {_TEXT_MATCHES} AS settled",
-        )
-    )
+    settled = f"pattern IS NULL OR {matches('lower(title)', 'literal', 'regex')}"
+    candidates = candidates.drop(*FILTERS, "anchor", "updated_at")
+    candidates = materialize(candidates.selectExpr("*", f"{settled} AS settled"))
+
     # Content is searched once per document and pattern, however many searches ask.
     questions = candidates.where("NOT settled").select("resource_id", "pattern", "literal", "regex")
-    questions = materialize(questions.distinct())
     in_question = questions.select("resource_id").distinct()
     answers = (
         _contents(lookup(catalog["resource_versions"], in_question, "resource_id", "left_semi"))
-        .join(questions, "resource_id")
+        .join(questions.distinct(), "resource_id")
         .where(_TEXT_MATCHES)
         .select("resource_id", "pattern")
         .distinct()
     )
-    hits = mark_found(candidates, answers, "in_content").where("settled OR in_content")
-    return hits.select("search_id", "resource_id", "created_at")
-
-
-def _documents(catalog: Catalog) -> DataFrame:
-    return catalog["resources"].selectExpr(
-        "resource_id", "owner_id", "created_at", "lower(title) AS text"
-    )
+    return mark_found(candidates, answers, "in_content").where("settled OR in_content")
 
 
 def _contents(versions: DataFrame) -> DataFrame:
@@ -224,7 +215,7 @@ def _contents(versions: DataFrame) -> DataFrame:
 
 
 def _texts(catalog: Catalog) -> DataFrame:
-    titles = _documents(catalog).select("resource_id", "text")
+    titles = catalog["resources"].selectExpr("resource_id", "lower(title) AS text")
     return titles.unionByName(_contents(catalog["resource_versions"]))
 
 

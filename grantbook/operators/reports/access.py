@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grantbook.functions.text import FULL_NAME
 from grantbook.operators.staff import department_resources, members, postings
 from grantbook.plans.joins import aggregates, lookup, with_counts
-from grantbook.plans.ordering import SLICE, sliced
+from grantbook.plans.ordering import SLICE, sliced, top_rows
 from grantbook.sources.catalog import Catalog
 
 _GRANT_COUNTS = {
@@ -148,9 +148,7 @@ def most_shared(catalog: Catalog, per_department: int = 3) -> DataFrame:
             )
         )
     )
-    # Spark applies this limit in every task before the shuffle, so no department piles up.
-    rank = "row_number() OVER (PARTITION BY department_id ORDER BY grantees DESC, resource_id)"
-    best = reach.selectExpr("*", f"{rank} AS position").where(f"position <= {int(per_department)}")
+    best = top_rows(reach, ["department_id"], ["-grantees", "resource_id"], per_department)
     return best.join(catalog["resources"], "resource_id").select(
         "department_id", "position", "resource_id", "title", "grantees", "outside_grantees"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.audit import DATED_ACCESS_ENTRY, GRANT_DETAILS, LOGGED_RESOURCE_ID
 from grantbook.functions.text import filled_in
+from grantbook.functions.times import timestamp
 from grantbook.plans.joins import aggregates, lookup
 from grantbook.plans.lineage import materialize
 from grantbook.sources.catalog import Catalog
@@ -28,7 +29,7 @@ def discrepancies(catalog: Catalog, logged_since: datetime) -> DataFrame:
             revoked="bool_or(action_type = 'revoke')",
         )
     )
-    should_be_logged = f"granted_at >= TIMESTAMP_NTZ '{logged_since.isoformat()}'"
+    should_be_logged = f"granted_at >= {timestamp(logged_since)}"
     finding = f"""CASE
         WHEN resource_id IS NULL THEN IF(revoked, NULL, 'vanished')
         WHEN revoked THEN 'revoked_but_stored'

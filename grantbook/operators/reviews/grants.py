@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.times import whole_days
+from grantbook.functions.times import timestamp, whole_days
 from grantbook.operators.lookups.predicates import mark_existing
 from grantbook.plans.graphs import shortest_distances
 from grantbook.plans.joins import aggregates, lookup, mark_found, union_all
@@ -90,7 +90,7 @@ def idle_grants(catalog: Catalog, as_of: datetime, idle_days: int = 365) -> Data
         .groupBy(*_PAIR)
         .agg(F.expr("max(greatest(happened_at, edited_at)) AS last_activity_at"))
     )
-    now = f"TIMESTAMP_NTZ '{as_of.isoformat()}'"
+    now = timestamp(as_of)
     cutoff = f"{now} - INTERVAL {int(idle_days)} DAYS"
     old = catalog["resource_access"].where(f"granted_at IS NULL OR granted_at < {cutoff}")
     idle = lookup(old, last_seen, _PAIR).where(f"(last_activity_at < {cutoff}) IS NOT FALSE")

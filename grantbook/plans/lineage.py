@@ -13,6 +13,12 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Without dictionaries, a table is quicker to write and its size is closer to its size in memory.
+_SCRATCH_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nobody uses yet, under the folder named by ``spark.checkpoint.dir``."""
@@ -29,7 +35,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once and read them back, in session ``spark`` if one is given."""
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -33,6 +33,15 @@ def numbered(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]
     return running(rows, by, order, totals={name: "1"})
 
 
+def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``position``.
+
+    This needs no slices: Spark applies the limit in every task before the shuffle.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS position").where(f"position <= {int(limit)}")
+
+
 def running(
     rows: DataFrame,
     by: Sequence[str],
@@ -95,7 +104,7 @@ def sliced(
     In a cut group it numbers stretches of consecutive rows from 0. Elsewhere it is -1.
     """
     conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_SLICE_ROWS, "100000"))
+    min_rows = int(conf.get(MIN_SLICE_ROWS, "500000"))
     rows = rows.selectExpr("*", f"-1 AS {SLICE}")
     if at_most is not None and at_most <= min_rows:
         return rows, False

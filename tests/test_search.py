@@ -24,6 +24,7 @@ VALUES = {
 }
 EVERY_COMBINATION = [dict(chosen) for n in range(7) for chosen in combinations(VALUES.items(), n)]
 PATTERNS = ["ПЛАН", "50%", "a_b", "a\\b", "x_y", "(q.*)", "q..", "é", "g%план", "%", "_" * 12, "'"]
+PATTERNS += ["${spark.app.name}", "guide${unset}"]
 
 
 def expected_hits(search_text=None, **filters):
