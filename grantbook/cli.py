@@ -53,7 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for name, function in {**ENTRY_POINTS, "sql": sql}.items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             convert = _CONVERTERS.get(parameter.annotation.removesuffix(" | None"), str)

@@ -23,6 +23,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def discard_on_exit(self) -> None:
+        """Have a scratch folder that this application wrote removed when the application ends."""
+        self._fs.deleteOnExit(self._path)
+
     def last_match(self, pattern: str) -> Location | None:
         """The child that sorts last among those matching the glob ``pattern``."""
         matches = self._fs.globStatus((self / pattern)._path)

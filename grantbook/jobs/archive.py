@@ -6,11 +6,11 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantbook.files import Location
 from grantbook.plans.joins import aggregates, not_yet_in
 from grantbook.plans.lineage import scratch_folder
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import AUDIT_LOG, Catalog
-from grantbook.sources.files import Location
 
 
 def archive_audit_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

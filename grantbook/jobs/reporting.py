@@ -23,7 +23,9 @@ ACCESS_REPORTS = {
 }
 
 
-def publish_access_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def publish_access_reports(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Write all seven access reports, each sorted and in a folder of its own.
 
     The two access views also become temporary views. Returns, from the written files, each report's
@@ -42,7 +44,9 @@ def publish_access_reports(spark: SparkSession, folder: str, output: str | None
     )
 
 
-def resource_catalog_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def resource_catalog_export(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Write the table ``documents``: one self-contained record per document, for other systems."""
     records = document_records(Catalog.open(spark, folder))
     return OutputFolder(spark, output).commit(replace={"documents": records}).read("documents")

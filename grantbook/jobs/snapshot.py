@@ -1,4 +1,4 @@
-"""Turning an export into a consistent snapshot."""
+"""Turning an export into a consistent snapshot, and keeping snapshots quick to read."""
 
 from __future__ import annotations
 
@@ -9,12 +9,26 @@ from grantbook.operators.integrity.validation import validate_catalog
 from grantbook.operators.reports.views import register_views
 from grantbook.plans.joins import aggregates, union_all
 from grantbook.schema import TABLES
-from grantbook.sources.catalog import Catalog
+from grantbook.sources.catalog import OUTCOMES, Catalog
 
 QUARANTINE = "rejected_rows"
 
 _JSON_OPTIONS = """map('timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
+# What each table is usually filtered by. Sorted that way, Parquet statistics act as an index.
+_ACCESS_PATHS = {
+    "employees": ["department_id"],
+    "resources": ["owner_id", "created_at"],
+    "resource_access": ["employee_id", "resource_id"],
+    "access_restrictions": ["employee_id"],
+    "resource_versions": ["resource_id", "version_number"],
+    "resource_terms": ["kind", "term_id"],
+    "resource_comments": ["resource_id"],
+    "resource_files": ["resource_id"],
+    "audit_logs": ["performed_at"],
+    OUTCOMES: ["request_id"],
+}
+
 
 def load_catalog_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load an export into a snapshot in which all limits and foreign keys hold.
@@ -32,6 +46,25 @@ def load_catalog_snapshot(spark: SparkSession, folder: str, output: str | None =
     return _control_totals(export, snapshot)
 
 
+def compact_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rewrite a catalogue as one self-contained snapshot, sorted for its usual lookups.
+
+    A snapshot lists unchanged tables where they lie and gathers a part per batch. The compacted
+    one needs none of the older folders. Returns the number of rows written to each stored table.
+    """
+    catalog = Catalog.open(spark, folder)
+    catalog = catalog.with_last_ids(catalog.last_ids(TABLES))
+    for name in catalog.stored.parts:
+        # The key comes last, so that a hot document's rows still spread over many files.
+        order = _ACCESS_PATHS.get(name, []) + ([TABLES[name].key] if name in TABLES else [])
+        catalog = catalog.with_table(name, catalog[name].orderBy(order) if order else catalog[name])
+    compacted = catalog.save(output)
+    return union_all(
+        compacted[name].selectExpr(f"'{name}' AS table_name", "count(*) AS rows_written")
+        for name in TABLES
+    )
+
+
 def _as_quarantine(table: str, rejected: DataFrame) -> DataFrame:
     layout = TABLES[table]
     return rejected.selectExpr(

@@ -37,6 +37,7 @@ GRANT_RULES = [
     Rule("NOT (holds_grant OR taken)", errors.ALREADY_GRANTED),
 ]
 
+_GRANTEE_OR_MANAGER = "actor_id IN (employee_id, grantee_manager_id)"
 _MANAGER_IF_NEEDED = "NOT manager_flag <=> 1 OR actor_id = grantee_manager_id"
 
 # Requests compete for a pair only until somebody lifts its restriction.
@@ -112,7 +113,7 @@ def revoke_resource_access(state: Timeline, requests: DataFrame) -> DataFrame:
     facts = state.find(_with_grant(state, requests), "employees", "actor_id", "actor_exists")
     rules = [
         Rule("grant_exists AND NOT taken", errors.NO_DATA_FOUND),
-        Rule("actor_id IN (granted_by, employee_id, grantee_manager_id)", errors.NO_RIGHT_TO_REVOKE),
+        Rule(f"actor_id = granted_by OR {_GRANTEE_OR_MANAGER}", errors.NO_RIGHT_TO_REVOKE),
         Rule(_MANAGER_IF_NEEDED, errors.MANAGER_MUST_REVOKE),
         Rule("actor_exists", errors.FK_PARENT_MISSING),
     ]
@@ -130,7 +131,7 @@ def revoke_granted_access(state: Timeline, requests: DataFrame) -> DataFrame:
     facts = state.find(facts, "resources", "resource_id", "resource_exists", owner_id="owner_id")
     rules = [
         Rule("grant_exists AND NOT taken", errors.GRANT_NOT_FOUND),
-        Rule("actor_id IN (owner_id, employee_id, grantee_manager_id)", errors.NO_RIGHT_TO_WITHDRAW),
+        Rule(f"actor_id = owner_id OR {_GRANTEE_OR_MANAGER}", errors.NO_RIGHT_TO_WITHDRAW),
         Rule(_MANAGER_IF_NEEDED, errors.MANAGER_MUST_WITHDRAW),
     ]
     return classify_first_wins(facts, ["access_id"], rules)
@@ -204,7 +205,10 @@ _LIFT = Delete(
         ),
         _LIFT,
         Update(
-            "employees", "employee_id", allow_access="IF(switches_on, 0, 1)", when="target_id IS NULL"
+            "employees",
+            "employee_id",
+            allow_access="IF(switches_on, 0, 1)",
+            when="target_id IS NULL",
         ),
     ],
     subject="IF(effect = 'added', new_id, NULL)",

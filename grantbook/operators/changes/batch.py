@@ -50,6 +50,8 @@ def apply_requests(catalog: Catalog, requests: DataFrame, *stages: Stage) -> Bat
     """
     groups = [[stage] if isinstance(stage, Procedure) else list(stage) for stage in stages]
     procedures = [procedure for group in groups for procedure in group]
+    if len(procedures) > 1 and (alone := [p.operation for p in procedures if p.runs_alone]):
+        raise ValueError(f"{', '.join(alone)} cannot share a batch with other procedures")
     intake = take_in(catalog, requests, procedures)
     judged = _settle(catalog, intake, groups)
 
@@ -137,12 +139,15 @@ def _apply(catalog: Catalog, table: str, changes: Sequence[Change]) -> Catalog:
         added = union_all(apply_insert_defaults(table, new, "request_ts") for new in inserts)
         for effect, verdicts in deletes:
             if effect.reaches_new_rows:
-                on = list(effect.values)
-                last = effect.rows(verdicts).groupBy(*on).agg(F.expr("max(request_id) AS _gone"))
-                added = lookup(added, last, on).where("(_gone > request_id) IS NOT TRUE").drop("_gone")
+                added = _not_deleted_later(added, effect.rows(verdicts), list(effect.values))
         catalog = catalog.with_rows(table, added.select(*TABLES[table].columns))
     return catalog
 
 
+def _not_deleted_later(added: DataFrame, deletes: DataFrame, on: Sequence[str]) -> DataFrame:
+    last = deletes.groupBy(*on).agg(F.expr("max(request_id) AS _gone"))
+    return lookup(added, last, on).where("(_gone > request_id) IS NOT TRUE").drop("_gone")
+
+
 def _rows(changes: Iterable[Change], kind: type[Effect]) -> list[DataFrame]:
     return [effect.rows(verdicts) for effect, verdicts in changes if isinstance(effect, kind)]

@@ -113,6 +113,7 @@ def update_access_setting(state: Timeline, requests: DataFrame) -> DataFrame:
     arguments=["employee_id", "department_id"],
     effects=[Update("employees", "employee_id", "department_id")],
     subject="employee_id",
+    runs_alone=True,
 )
 def update_employee(state: Timeline, requests: DataFrame) -> DataFrame:
     """Move an employee to another department, or to none. An unknown employee changes nothing."""

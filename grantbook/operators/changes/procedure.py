@@ -94,7 +94,8 @@ class Procedure:
     ``judge`` takes the state and the requests, and adds ``error_code`` and ``error_message``. It
     sees the ``arguments`` only. ``payload`` names bulky columns that are just stored; they stay out
     of the judge's shuffles and are joined to the accepted requests afterwards. ``subject`` is the
-    id that an accepted request's outcome reports.
+    id that an accepted request's outcome reports. A procedure ``runs_alone`` if it changes
+    something that other judges read only as stored.
     """
 
     operation: str
@@ -103,6 +104,7 @@ class Procedure:
     effects: Sequence[Effect]
     subject: str
     payload: Sequence[str] = ()
+    runs_alone: bool = False
 
     @property
     def argument_names(self) -> list[str]:
@@ -120,6 +122,11 @@ def procedure(
     effects: Sequence[Effect],
     subject: str = "new_id",
     payload: Sequence[str] = (),
+    runs_alone: bool = False,
 ) -> Callable[[Judge], Procedure]:
     """Declare the decorated judge as the procedure for the operation of the same name."""
-    return lambda judge: Procedure(judge.__name__, judge, arguments, effects, subject, payload)
+
+    def declare(judge: Judge) -> Procedure:
+        return Procedure(judge.__name__, judge, arguments, effects, subject, payload, runs_alone)
+
+    return declare

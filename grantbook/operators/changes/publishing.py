@@ -55,6 +55,7 @@ def _link(kind: str) -> Insert:
         Audit("add", "tag", "tag_id", TAGGED, by="owner_id"),
     ],
     subject="resource_id",
+    runs_alone=True,
 )
 def publish_document(state: Timeline, requests: DataFrame) -> DataFrame:
     """Add a document with its first version, a category and the tag ``name``, or nothing at all.

@@ -32,7 +32,9 @@ _IS_CATEGORY = "kind = 'category'"
 
 def with_category(state: Timeline, requests: DataFrame) -> DataFrame:
     """Add ``category_exists`` for the requests' ``category_id``."""
-    return state.find(requests, "catalog_terms", "category_id", "category_exists", where=_IS_CATEGORY)
+    return state.find(
+        requests, "catalog_terms", "category_id", "category_exists", where=_IS_CATEGORY
+    )
 
 
 def with_stored_tag(state: Timeline, requests: DataFrame) -> DataFrame:
@@ -69,7 +71,11 @@ def create_category(state: Timeline, requests: DataFrame) -> DataFrame:
     arguments=["category_id", "name", "body"],
     effects=[
         Update(
-            "catalog_terms", "name", term_id="category_id", description="body", when="category_exists"
+            "catalog_terms",
+            "name",
+            term_id="category_id",
+            description="body",
+            when="category_exists",
         ),
         Audit("update", "category", "category_id", UPDATED_CATEGORY),
     ],
@@ -95,7 +101,8 @@ def update_category(state: Timeline, requests: DataFrame) -> DataFrame:
 def delete_category(state: Timeline, requests: DataFrame) -> DataFrame:
     """Delete a category that no document uses. An unknown id is accepted and just logged."""
     facts = with_category(state, _of_kind(requests, "category"))
-    facts = state.any_row(facts, "in_use", Matching("resource_terms", "kind", term_id="category_id"))
+    links = Matching("resource_terms", "kind", term_id="category_id")
+    facts = state.any_row(facts, "in_use", links)
     verdicts = classify_requests(facts, [Rule("NOT in_use", errors.CATEGORY_IN_USE)])
     deletes = f"{ACCEPTED} AND category_exists AND NOT taken"
     return mark_taken(verdicts, ["category_id"], deletes).selectExpr("*", f"{deletes} AS deleted")
@@ -123,7 +130,9 @@ def _judge_link(
 @procedure(
     arguments=["resource_id", "category_id", "actor_id"],
     effects=[
-        Insert("resource_terms", "resource_id", "kind", term_id="category_id", assigned_by="actor_id"),
+        Insert(
+            "resource_terms", "resource_id", "kind", term_id="category_id", assigned_by="actor_id"
+        ),
         Audit("add", "category", "category_id", FILED, by="actor_id"),
     ],
 )

@@ -158,7 +158,8 @@ class Timeline:
             at_most=self.batch_size,
         )
         current = F.expr(f"IF(_latest IS NULL, {column}, _latest.value)")
-        return merged.where("_is_event IS NULL").withColumn(column, current).select(requests.columns)
+        refreshed = merged.where("_is_event IS NULL").withColumn(column, current)
+        return refreshed.select(requests.columns)
 
     def _consult(self, kind: type[Effect], table: str) -> list[Change]:
         self.consulted.add((kind, table))

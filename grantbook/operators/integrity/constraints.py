@@ -30,7 +30,8 @@ def constraint_violations(catalog: Catalog, table: str, rows: DataFrame) -> Data
         if fits := field.within_limit(field.name):
             checks.append(f"'{field.name}', '{errors.VALUE_TOO_LARGE.code}', {fits}")
     checked = rows.selectExpr(
-        "request_id", f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, violation, holds)"
+        "request_id",
+        f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, violation, holds)",
     )
     found = [checked.where("NOT holds"), _duplicates(rows, catalog[table], layout.key)]
     if table == "catalog_terms":

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import words
@@ -87,9 +87,8 @@ def _out_of_fold(labelled: DataFrame, folds: int, *per: str) -> DataFrame:
     return (
         labelled.groupBy(*per, "category_id", "fold")
         .count()
-        .selectExpr(*per, "category_id", "count", f"array_remove(sequence(0, {folds}), fold) AS rest")
-        .selectExpr("* EXCEPT (rest)", "explode(rest) AS fold")
+        .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {folds}), fold))"))
         .groupBy(*per, "fold", "category_id")
         .agg(*aggregates(seen="sum(count)"))
-        .selectExpr("*", f"sum(seen) OVER (PARTITION BY {', '.join([*per, 'fold'])}) AS seen_in_all")
+        .withColumn("seen_in_all", F.sum("seen").over(Window.partitionBy(*per, "fold")))
     )

@@ -31,7 +31,8 @@ def recommend(catalog: Catalog, count: int = 10) -> DataFrame:
     owned = catalog["resources"].selectExpr("owner_id AS employee_id", "resource_id")
     known = training.select(_PAIR).unionByName(owned)
     people = training.select("employee_id", "department_id").distinct()
-    people = materialize(with_counts(people, known, "employee_id", depth=f"count(*) + {int(count)}"))
+    people = with_counts(people, known, "employee_id", depth=f"count(*) + {int(count)}")
+    people = materialize(people)
 
     overall = training.groupBy("resource_id").agg(F.expr("count(*) AS holders"))
     overall = numbered(overall, "rank", [], ["-holders", "resource_id"])
@@ -45,7 +46,8 @@ def recommend(catalog: Catalog, count: int = 10) -> DataFrame:
     from_colleagues = materialize(_first_unknown(people, local, ["department_id"], known, count))
     short = with_counts(people, from_colleagues, "employee_id", filled="count(*)")
     short = materialize(short.where(f"filled < {int(count)}"))
-    offered = known.unionByName(from_colleagues.select(_PAIR)).join(short, "employee_id", "left_semi")
+    offered = known.unionByName(from_colleagues.select(_PAIR))
+    offered = offered.join(short, "employee_id", "left_semi")
     from_everyone = (
         _first_unknown(short, overall, [], offered, count)
         .join(short, "employee_id")

@@ -124,7 +124,8 @@ def _owned_by(catalog: Catalog, people: DataFrame) -> DataFrame:
     shown = ["resource_id", "title", "created_at"]
     documents = catalog["resources"].selectExpr("owner_id AS employee_id", *shown)
     owned = lookup(documents, people, "employee_id", "inner")
-    listed = numbered(owned, "position", ["employee_id"], [newest_first("created_at"), "resource_id"])
+    order = [newest_first("created_at"), "resource_id"]
+    listed = numbered(owned, "position", ["employee_id"], order)
     return listed.select(*people.columns, "position", *shown)
 
 

@@ -83,7 +83,8 @@ def answer_searches(catalog: Catalog, requests: DataFrame) -> DataFrame:
     ``requests`` has a unique ``request_id`` and the ``FILTERS``, null where a filter is off.
     """
     asked, searches = _distinct_searches(requests)
-    reached = lookup(_fully_anchored(catalog, searches), _index(catalog, searches), "anchor", "inner")
+    index = _index(catalog, searches)
+    reached = lookup(_fully_anchored(catalog, searches), index, "anchor", "inner")
     hits = _narrow(catalog, reached.join(owned_resources(catalog).drop("owner_id"), "resource_id"))
     shown = ["resource_id", "title", "owner_name", "created_at"]
     listed = numbered(hits.select("search_id", *shown), "position", ["search_id"], _NEWEST_FIRST)

@@ -96,11 +96,13 @@ def escalation_routes(catalog: Catalog) -> DataFrame:
     return (
         catalog["employees"]
         .join(routes, "department_id", "left")
-        .selectExpr("employee_id", "IF(nearest.manager_id = employee_id, fallback, nearest) AS route")
+        .withColumn("route", F.expr("IF(nearest.manager_id = employee_id, fallback, nearest)"))
         .select("employee_id", "route.*")
     )
 
 
 def _walk_up(departments: DataFrame, label: str = "true") -> DataFrame:
-    nodes = departments.selectExpr("department_id AS id", "parent_id AS parent", f"{label} AS label")
+    nodes = departments.selectExpr(
+        "department_id AS id", "parent_id AS parent", f"{label} AS label"
+    )
     return ancestry(nodes).withColumnRenamed("id", "department_id")

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantbook.functions.ratios import at_least
 from grantbook.plans.joins import aggregates, lookup
 from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import numbered
@@ -43,7 +44,7 @@ def similar_pairs(
         .join(sets.selectExpr("role_id AS b", "resource_id"), ["b", "resource_id"], "left_semi")
         .groupBy("a", "b", "sizes")
         .agg(F.expr("count(*) AS shared"))
-        .where(f"shared * {threshold.denominator} >= (sizes - shared) * {threshold.numerator}")
+        .where(at_least("shared", "sizes - shared", threshold))
     )
     equal = leaders.where("members > 1").selectExpr(
         "role_id AS a", "role_id AS b", "2 * resource_count AS sizes", "resource_count AS shared"
@@ -84,7 +85,9 @@ def _equal_sets(holdings: DataFrame, more_than: int) -> DataFrame:
             .where(f"resource_count > {int(more_than)}")
         )
         same = ["resource_count", "fingerprint"]
-        groups = sets.groupBy(*same).agg(*aggregates(role_id="min(employee_id)", members="count(*)"))
+        groups = sets.groupBy(*same).agg(
+            *aggregates(role_id="min(employee_id)", members="count(*)")
+        )
         roles = lookup(sets, groups, same, "inner")
         roles = materialize(roles.select("employee_id", "role_id", "members", "resource_count"))
         followed = holdings.join(roles.where("employee_id != role_id"), "employee_id")
@@ -101,23 +104,26 @@ def _candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     similar sets must share one of their first few. A document that nearly everyone holds ranks
     last and so brings nobody together.
     """
-    p, q = threshold.numerator, threshold.denominator
+    # Two similar sets share at least this part of their summed sizes.
+    overlap = threshold / (1 + threshold)
     holders = sets.groupBy("resource_id").agg(F.expr("count(*) AS holders"))
     ranked = numbered(
-        lookup(sets, holders, "resource_id", "inner"), "rank", ["role_id"], ["holders", "resource_id"]
+        lookup(sets, holders, "resource_id", "inner"),
+        "rank",
+        ["role_id"],
+        ["holders", "resource_id"],
     )
     # ``rest`` is the most that a set can share if this is the first document in common.
     ranked = ranked.where("holders > 1").selectExpr(
         "resource_id", "role_id", "size", "size - rank + 1 AS rest"
     )
-    smaller = ranked.where(f"rest * {p + q} >= size * {2 * p}").toDF(
-        "resource_id", "a", "size_a", "rest_a"
-    )
-    larger = ranked.where(f"rest * {q} >= size * {p}").toDF("resource_id", "b", "size_b", "rest_b")
+    smaller = ranked.where(at_least("rest", "size", 2 * overlap))
+    larger = ranked.where(at_least("rest", "size", threshold))
     return (
-        smaller.join(larger, "resource_id")
+        smaller.toDF("resource_id", "a", "size_a", "rest_a")
+        .join(larger.toDF("resource_id", "b", "size_b", "rest_b"), "resource_id")
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(f"least(rest_a, rest_b) * {p + q} >= (size_a + size_b) * {p}")
+        .where(at_least("least(rest_a, rest_b)", "size_a + size_b", overlap))
         .selectExpr("a", "b", "size_a + size_b AS sizes")
         .distinct()
     )

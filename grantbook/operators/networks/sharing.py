@@ -57,5 +57,6 @@ def influence(catalog: Catalog, iterations: int = 20, damping: float = 0.85) ->
 
 def _among_staff(catalog: Catalog, edges: DataFrame, *ends: str) -> DataFrame:
     for end in ends:
-        edges = edges.join(catalog["employees"].selectExpr(f"employee_id AS {end}"), end, "left_semi")
+        staff = catalog["employees"].selectExpr(f"employee_id AS {end}")
+        edges = edges.join(staff, end, "left_semi")
     return edges

@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantbook.functions.ratios import at_least
 from grantbook.plans.joins import lookup
 from grantbook.plans.lineage import materialize
 from grantbook.sources.catalog import Catalog
@@ -59,7 +60,7 @@ def association_rules(
     )
     return (
         rules.join(given, "given")
-        .where(f"together * {min_confidence.denominator} >= with_given * {min_confidence.numerator}")
+        .where(at_least("together", "with_given", min_confidence))
         .join(singles.selectExpr("a AS consequent", "together AS with_consequent"), "consequent")
         .selectExpr(
             "array_join(CAST(given AS array<string>), ',') AS antecedent",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import FULL_NAME
-from grantbook.operators.staff import department_resources, members, postings
+from grantbook.operators.staff import department_resources, members, named_members, postings
 from grantbook.plans.joins import aggregates, lookup, with_counts
 from grantbook.plans.ordering import SLICE, sliced, top_rows
 from grantbook.sources.catalog import Catalog
@@ -23,7 +23,7 @@ _GRANT_COUNTS = {
 
 def access_by_employee(catalog: Catalog) -> DataFrame:
     """How many grants each member of a department holds, and how many of them a manager made."""
-    staff = members(catalog).selectExpr("employee_id", f"{FULL_NAME} AS employee_name", "department")
+    staff = named_members(catalog)
     counted = with_counts(staff, catalog["resource_access"], "employee_id", **_GRANT_COUNTS)
     return counted.orderBy(F.desc("access_count"), "employee_id")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from grantbook.operators.reports.access import access_by_employee, access_by_resource
 from grantbook.schema import TABLES
-from grantbook.sources.catalog import Catalog
+from grantbook.sources.catalog import AUDIT_LOG, Catalog
 
 REPORT_VIEWS = {
     "employee_access_view": access_by_employee,
@@ -37,6 +37,7 @@ def register_views(catalog: Catalog) -> None:
     """Create a temporary view for every table, every kind of term and both access reports."""
     for name in TABLES:
         catalog[name].createOrReplaceTempView(name)
+    catalog[AUDIT_LOG].createOrReplaceTempView("logs")
     for name, (table, kind, columns) in _KIND_VIEWS.items():
         catalog[table].where(f"kind = '{kind}'").selectExpr(*columns).createOrReplaceTempView(name)
     for name, report in REPORT_VIEWS.items():

@@ -28,7 +28,7 @@ def access_rights(catalog: Catalog) -> DataFrame:
     rights = union_all(
         [
             catalog["resource_access"].selectExpr("*", "false AS owns"),
-            catalog["resources"].selectExpr("resource_id", "owner_id AS employee_id", "true AS owns"),
+            _owners(catalog).toDF(*_PAIR).selectExpr("*", "true AS owns"),
         ]
     )
     pairs = rights.groupBy(*_PAIR).agg(
@@ -75,7 +75,9 @@ def grant_findings(catalog: Catalog) -> DataFrame:
         "duplicate": "(access_id > first_id) IS TRUE",
         "wrong_flag": f"NOT is_manager_granted <=> IF({by_manager}, 1, 0)",
     }
-    judged = facts.selectExpr("access_id", *(f"{test} AS {name}" for name, test in findings.items()))
+    judged = facts.selectExpr(
+        "access_id", *(f"{test} AS {name}" for name, test in findings.items())
+    )
     return judged.where(" OR ".join(findings))
 
 

@@ -16,6 +16,11 @@ def members(catalog: Catalog) -> DataFrame:
     return catalog["employees"].join(departments, "department_id")
 
 
+def named_members(catalog: Catalog) -> DataFrame:
+    """The members as ``employee_id``, ``employee_name`` and ``department``."""
+    return members(catalog).selectExpr("employee_id", f"{FULL_NAME} AS employee_name", "department")
+
+
 def names(catalog: Catalog, key: str, name: str) -> DataFrame:
     """Every employee's id as ``key`` and full name as ``name``."""
     return catalog["employees"].selectExpr(f"employee_id AS {key}", f"{FULL_NAME} AS {name}")

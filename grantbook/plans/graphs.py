@@ -154,8 +154,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         "coalesce(target_lanes, 1) AS lanes",
         "weight / total AS share",
     )
-    shares = materialize(shares).repartition("source", "lane").sortWithinPartitions("source", "lane")
-    shares.persist()
+    shares, edge_count = counted(shares)
+    most = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = shares.repartition(min(most, edge_count // _EDGES_PER_LANE + 1), "source", "lane")
+    shares = shares.sortWithinPartitions("source", "lane").persist()
 
     size = max(nodes.count(), 1)
     base = 1 / size

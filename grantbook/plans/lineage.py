@@ -1,7 +1,7 @@
 """Cutting lineage with tables written to the cluster's shared checkpoint folder.
 
 A written table outlives any executor. It also gives Spark true sizes to choose joins by, and lets
-each consumer read only the columns that it needs.
+each consumer read only the columns that it needs. These tables last as long as the application.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from grantbook.files import Location
+
 # Without dictionaries, a table is quicker to write and its size is closer to its size in memory.
 _SCRATCH_OPTIONS = {
     "parquet.enable.dictionary": "false",
@@ -36,6 +38,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
+    Location(spark, path).discard_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

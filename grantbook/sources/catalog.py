@@ -8,10 +8,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantbook.files import Location
 from grantbook.plans.joins import union_all
 from grantbook.schema import OUTCOMES_DDL, TABLES
 from grantbook.session import prepare
-from grantbook.sources.files import Location
 from grantbook.sources.output import Manifest, OutputFolder
 
 AUDIT_LOG = "audit_logs"

@@ -23,9 +23,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantbook.files import Location
 from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.lineage import scratch_folder
-from grantbook.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,8 @@ class Manifest:
     parts: Mapping[str, list[str]] = field(default_factory=dict)
     schemas: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    # Listing a large table's files is slow, so each is opened only once.
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __contains__(self, name: str) -> bool:
         return name in self.schemas
@@ -44,7 +46,10 @@ class Manifest:
         """Table ``name``, read with its recorded schema. It is empty if it has no parts."""
         if not self.parts.get(name):
             return self.spark.createDataFrame([], self.schemas[name]).limit(0)
-        return self.spark.read.schema(self.schemas[name]).parquet(*self.parts[name])
+        if name not in self._opened:
+            reader = self.spark.read.schema(self.schemas[name])
+            self._opened[name] = reader.parquet(*self.parts[name])
+        return self._opened[name]
 
 
 class OutputFolder:

@@ -105,11 +105,12 @@ def _merge_sessions(entries: DataFrame, state: Manifest) -> Changes:
     active = entries.select("employee_id").distinct()
     nearby = SESSIONS.read(
         state,
-        lambda rows: rows.where(rows.session_end >= earliest).join(active, "employee_id", "left_semi"),
+        lambda rows: rows.where(rows.session_end >= earliest).join(active, "employee_id"),
     )
 
     timeline = "PARTITION BY employee_id ORDER BY session_start"
-    busy_until = f"max(session_end) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = f"{timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    busy_until = f"max(session_end) OVER ({before})"
     sessions = materialize(
         pieces.unionByName(nearby)
         .selectExpr("*", f"session_start > {busy_until} + {_SESSION_GAP} AS opens")
@@ -148,7 +149,8 @@ def _match_revokes(entries: DataFrame, state: Manifest) -> Changes:
         entries.select("entity_id").distinct(), "entity_id", "left_semi"
     )
     alerts = _quick_pairs(entries, entries.unionByName(waiting))
-    return {ACCESS_ENTRIES: entries, QUICK_REVOKES: alerts.unionByName(_quick_pairs(waiting, entries))}
+    alerts = alerts.unionByName(_quick_pairs(waiting, entries))
+    return {ACCESS_ENTRIES: entries, QUICK_REVOKES: alerts}
 
 
 def _quick_pairs(with_grants: DataFrame, with_revokes: DataFrame) -> DataFrame:

@@ -34,12 +34,14 @@ def stream_comment_intake(
         batch = apply_requests(catalog, requests, add_comment)
         refused = batch.verdicts[add_comment].where(REFUSED)
         refused = refused.select(*_REQUEST, "error_code", "error_message")
-        catalog = batch.catalog.with_rows(REJECTED_COMMENTS, refused).save(target.uri, in_parts=True)
+        changed = batch.catalog.with_rows(REJECTED_COMMENTS, refused)
+        catalog = changed.save(target.uri, in_parts=True)
 
-    arriving = read_stream(spark, folder, "requests").where(f"operation = '{add_comment.operation}'")
+    is_comment = f"operation = '{add_comment.operation}'"
+    arriving = read_stream(spark, folder, "requests").where(is_comment)
     run_stream(arriving.select("operation", *_REQUEST), target, take_in, every)
 
-    accepted = catalog[OUTCOMES].where(f"accepted AND operation = '{add_comment.operation}'")
+    accepted = catalog[OUTCOMES].where(f"accepted AND {is_comment}")
     return (
         catalog["resource_comments"]
         .join(accepted.selectExpr("request_id", "entity_id AS comment_id"), "comment_id")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.functions.text import FULL_NAME
 from grantbook.operators.changes.access import GRANT_RULES, grant_facts, grant_resource_access
 from grantbook.operators.changes.timeline import Timeline
 from grantbook.operators.integrity.rules import ACCEPTED, REFUSED, classify_requests
-from grantbook.operators.staff import members
+from grantbook.operators.staff import named_members
 from grantbook.plans.joins import aggregates, not_yet_in
 from grantbook.plans.lineage import materialize
 from grantbook.sources.catalog import Catalog
@@ -43,9 +42,7 @@ def stream_access_counts(
 
     The stream's state is one row of counters per grantee.
     """
-    staff = members(Catalog.open(spark, folder)).selectExpr(
-        "employee_id", f"{FULL_NAME} AS employee_name", "department"
-    )
+    staff = named_members(Catalog.open(spark, folder))
     without_grants = staff.selectExpr(
         "*",
         "0L AS access_count",
@@ -80,7 +77,8 @@ def stream_grant_requests(
 
     def step(batch: DataFrame, state: Manifest) -> Changes:
         facts = grant_facts(Timeline(catalog, batch, batch.count()), batch.distinct())
-        verdicts = materialize(classify_requests(facts.selectExpr("*", "false AS taken"), GRANT_RULES))
+        uncontested = facts.selectExpr("*", "false AS taken")
+        verdicts = materialize(classify_requests(uncontested, GRANT_RULES))
         grant = "request_id, actor_id AS granted_by, request_ts AS granted_at, is_manager_granted"
         valid = verdicts.where(ACCEPTED)
         first = valid.groupBy(*pair).agg(F.expr(f"min(struct({grant})) AS first"))

@@ -42,7 +42,11 @@ def crowd(tmp_path_factory):
 @pytest.fixture
 def catalog_of(spark, tmp_path_factory):
     """Build a catalogue from lists of rows."""
-    return lambda **tables: Catalog.open(spark, write_tables(tmp_path_factory.mktemp("t"), **tables))
+
+    def build(**tables):
+        return Catalog.open(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
+
+    return build
 
 
 @pytest.fixture

@@ -86,7 +86,8 @@ class _Crowd(random.Random):
         return self.one(0, 0, 1, 1, 1, 1, None, 2)
 
     def time(self):
-        shift = timedelta(days=self.one(0, 0, 0, 1, 30, -90, -400), minutes=15 * self.randint(-6, 6))
+        days = self.one(0, 0, 0, 1, 30, -90, -400)
+        shift = timedelta(days=days, minutes=15 * self.randint(-6, 6))
         return self.rarely(_CLOCK_CHANGE + shift, None)
 
 
@@ -148,7 +149,14 @@ def _stored(pick):
         ),
         "employees": rows(
             60,
-            lambda: (name(), name(), pick.rarely(pick.key(12), None), pick.flag(), pick.time(), None),
+            lambda: (
+                name(),
+                name(),
+                pick.rarely(pick.key(12), None),
+                pick.flag(),
+                pick.time(),
+                None,
+            ),
         ),
         "resources": [*resources[:-1], (40, "Guide", 77, None, None)],
         "resource_access": grants,

@@ -192,7 +192,8 @@ class SerialCatalog:
         history = self._all("resource_versions", resource_id=q.resource_id)
         number = max((row["version_number"] for row in history), default=0) + 1
         version = {"title": q.title, "content": q.body, "version_number": number}
-        self._insert("resource_versions", resource_id=q.resource_id, **version, created_by=q.actor_id)
+        version |= {"resource_id": q.resource_id, "created_by": q.actor_id}
+        self._insert("resource_versions", **version)
         document.update(title=q.title, updated_at=q.request_ts)
         self._log("version resource", q.resource_id, f"created new version {number}", q.actor_id)
 
@@ -243,7 +244,8 @@ class SerialCatalog:
         _need(self._get("catalog_terms", term, kind=kind), unknown)
         _need(not self._all("resource_terms", **link), twice)
         _storable(q.resource_id, q.actor_id)
-        _need(self._get("resources", q.resource_id) and self._person(q.actor_id), "FK_PARENT_MISSING")
+        _need(self._get("resources", q.resource_id), "FK_PARENT_MISSING")
+        _need(self._person(q.actor_id), "FK_PARENT_MISSING")
         self._insert("resource_terms", **link, assigned_by=q.actor_id)
         self._log(f"add {kind}", term, f"added {kind} to resource {q.resource_id}", q.actor_id)
 

@@ -18,7 +18,8 @@ def assert_equals_serial(catalog, folder, procedures):
     tables = read_tables(folder)
     serial = SerialCatalog(tables).replay(tables["requests"], {p.operation for p in procedures})
     outcomes = records(catalog[OUTCOMES])
-    assert bag((o["request_id"], o["error_code"]) for o in outcomes) == bag(serial.error_codes.items())
+    verdicts = [(outcome["request_id"], outcome["error_code"]) for outcome in outcomes]
+    assert bag(verdicts) == bag(serial.error_codes.items())
     assert all(o["accepted"] == (o["error_message"] is None) for o in outcomes)
 
     issued = {("new", outcome["request_id"]): outcome["entity_id"] for outcome in outcomes}
@@ -70,6 +71,12 @@ def test_a_chain_of_removals_and_reversals(spark, tmp_path, as_on_a_cluster):
     ]
 
 
+def test_transfers_cannot_be_interleaved_with_grants(spark, crowd):
+    stages = [organisation.update_employee, access.grant_resource_access]
+    with pytest.raises(ValueError, match="update_employee"):
+        apply_requests(Catalog.open(spark, crowd), read_requests(spark, crowd), *stages)
+
+
 def test_the_journal_resumes_after_a_stop_and_takes_in_late_calls(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(journal, "ALL_PROCEDURES", [[organisation.add_department]])
     calls = [call(i, "add_department", name=f"Unit {i}") for i in range(10, 19)]

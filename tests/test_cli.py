@@ -6,7 +6,8 @@ from grantbook import cli
 
 
 def test_parameters_become_typed_options():
-    arguments = cli.build_parser().parse_args(["manager_access_review", "in", "--as-of", "2024-06-01"])
+    command = ["manager_access_review", "in", "--as-of", "2024-06-01"]
+    arguments = cli.build_parser().parse_args(command)
     assert (arguments.folder, arguments.as_of) == ("in", datetime(2024, 6, 1))
 
 

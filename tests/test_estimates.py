@@ -49,7 +49,9 @@ def test_large_estimates_ignore_order_and_repeats(catalog_of):
         for rows in (log, log[::-1] + log[:5000])
     )
     assert bag(forwards) == bag(backwards)
-    assert all(is_close(daily, 10_000) and is_close(weekly, 10_000 * day.day) for day, daily, weekly, _ in forwards)
+    for day, daily, weekly, _ in forwards:
+        assert is_close(daily, 10_000)
+        assert is_close(weekly, 10_000 * day.day)
 
 
 def test_size_quantiles_are_sizes_near_the_right_rank(catalog_of):

@@ -44,9 +44,10 @@ def test_ancestry_of_a_long_chain_a_cycle_and_an_orphan(spark, steps):
 
 def test_components_of_a_long_chain_and_a_star(spark, steps):
     groups = [set(range(500)), set(range(1000, 1200)), {-7, 2**62}]
-    edges = [(i, i + 1) for i in range(499)] + [(1000, i) for i in range(1001, 1200)] + [(-7, 2**62)]
+    chain, star = [(i, i + 1) for i in range(499)], [(1000, i) for i in range(1001, 1200)]
+    edges = spark.createDataFrame([*chain, *star, (-7, 2**62)], ["a", "b"])
     found = defaultdict(set)
-    for node, label in tuples(graphs.connected_components(spark.createDataFrame(edges, ["a", "b"]))):
+    for node, label in tuples(graphs.connected_components(edges)):
         found[label].add(node)
     assert sorted(found.values(), key=min) == sorted(groups, key=min)
     assert len(steps) <= 25
@@ -70,7 +71,9 @@ def test_distances_equal_a_breadth_first_search(spark):
 
 
 def test_a_chain_of_a_thousand_takes_few_steps(spark, steps):
-    edges = spark.range(1000).selectExpr("1L AS graph", "nullif(id, 0) AS source", "id + 1 AS target")
+    edges = spark.range(1000).selectExpr(
+        "1L AS graph", "nullif(id, 0) AS source", "id + 1 AS target"
+    )
     found = tuples(graphs.shortest_distances(edges), "node", "distance")
     assert sorted(found) == [(i, i) for i in range(1, 1001)]
     assert len(steps) <= 13
@@ -80,7 +83,9 @@ def test_influence_equals_power_iteration(spark, crowd, monkeypatch):
     monkeypatch.setattr(graphs, "_EDGES_PER_LANE", 2)
     tables = read_tables(crowd)
     people = {row["employee_id"] for row in tables["employees"]}
-    grants = {(g["employee_id"], g["granted_by"], g["resource_id"]) for g in tables["resource_access"]}
+    grants = {
+        (g["employee_id"], g["granted_by"], g["resource_id"]) for g in tables["resource_access"]
+    }
     edges = [(a, b) for a, b, _ in grants if a != b and {a, b} <= people]
     outgoing = Counter(a for a, _ in edges)
     scores = dict.fromkeys(people, 1 / len(people))

@@ -28,7 +28,8 @@ def test_a_default_fills_an_omitted_column_but_not_a_null(spark):
 def test_some_tables_keep_a_stated_creation_time(spark):
     rows = spark.sql(f"SELECT TIMESTAMP_NTZ '{THEN}' AS created_at")
     assert tuples(apply_insert_defaults("resources", rows, STAMP), "created_at") == [(NOW,)]
-    assert tuples(apply_insert_defaults("resource_versions", rows, STAMP), "created_at") == [(THEN,)]
+    versions = apply_insert_defaults("resource_versions", rows, STAMP)
+    assert tuples(versions, "created_at") == [(THEN,)]
 
 
 def test_tag_names_are_shorter_and_unique(spark, catalog_of):

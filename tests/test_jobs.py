@@ -39,7 +39,8 @@ def added(catalog, stored, name):
 
 
 def test_a_loaded_snapshot_is_complete_consistent_and_queryable(spark, crowd, stored, output):
-    totals = {row["table_name"]: row for row in records(snapshot.load_catalog_snapshot(spark, crowd, output))}
+    summary = snapshot.load_catalog_snapshot(spark, crowd, output)
+    totals = {row["table_name"]: row for row in records(summary)}
     loaded = Catalog.open(spark, output)
     rejected = records(loaded[snapshot.QUARANTINE])
 
@@ -53,6 +54,19 @@ def test_a_loaded_snapshot_is_complete_consistent_and_queryable(spark, crowd, st
     assert set(tuples(snapshot.load_catalog_snapshot(spark, output), "rows_rejected")) == {(0,)}
 
 
+def test_a_compacted_snapshot_has_the_same_rows_in_files_of_its_own(spark, crowd, tmp_path, output):
+    changed = str(tmp_path / "changed")
+    direct.import_grants(spark, crowd, changed)
+    snapshot.compact_snapshot(spark, changed, output)
+    before, after = Catalog.open(spark, changed), Catalog.open(spark, output)
+
+    assert before.issued.items() <= after.issued.items()
+    for name in before.stored.parts:
+        [part] = after.stored.parts[name]
+        assert output in part
+        assert bag(tuples(after[name])) == bag(tuples(before[name]))
+
+
 def test_reports_are_written_in_order_and_replaced_by_a_rerun(spark, crowd, output):
     first = bag(tuples(reporting.publish_access_reports(spark, crowd, output)))
     assert bag(tuples(reporting.publish_access_reports(spark, crowd, output))) == first
@@ -75,7 +89,8 @@ def test_each_hire_joins_the_department_opened_for_them(spark, crowd, stored, ou
     assert workflows.open_departments(spark, output, output, crowd).isEmpty()
     saved = Catalog.open(spark, output)
 
-    hires = {(r["new_employee_id"], r["new_department_id"], 1) for r in receipt if r["rows_added"] == 2}
+    complete = [row for row in receipt if row["rows_added"] == 2]
+    hires = {(row["new_employee_id"], row["new_department_id"], 1) for row in complete}
     staff = added(saved, stored, "employees")
     assert {(e["employee_id"], e["department_id"], e["allow_access"]) for e in staff} == hires
     rows_added = sum(row["rows_added"] for row in receipt)
@@ -89,10 +104,12 @@ def test_a_published_document_has_a_version_and_both_links(spark, crowd, stored,
     saved = Catalog.open(spark, output)
     owners = {row["resource_id"]: row["owner_id"] for row in added(saved, stored, "resources")}
     terms = {row["term_id"]: row for row in records(saved["catalog_terms"])}
-    versions, links = (added(saved, stored, name) for name in ("resource_versions", "resource_terms"))
+    versions = added(saved, stored, "resource_versions")
+    links = added(saved, stored, "resource_terms")
 
     assert owners.keys() == published.keys()
-    assert bag((v["resource_id"], v["version_number"]) for v in versions) == bag((k, 1) for k in owners)
+    assert sorted(version["resource_id"] for version in versions) == sorted(owners)
+    assert {version["version_number"] for version in versions} == {1}
     assert len({link["link_id"] for link in links}) == 2 * len(published)
     for link in links:
         term, document = terms[link["term_id"]], link["resource_id"]
@@ -108,7 +125,9 @@ def test_a_published_document_has_a_version_and_both_links(spark, crowd, stored,
     ("job", "name"),
     [(direct.import_employees, "employees"), (direct.import_grants, "resource_access")],
 )
-def test_an_import_appends_good_rows_once_and_keeps_the_rest(spark, crowd, stored, output, job, name):
+def test_an_import_appends_good_rows_once_and_keeps_the_rest(
+    spark, crowd, stored, output, job, name
+):
     receipt = job(spark, crowd, output)
     assert job(spark, output, output, crowd).isEmpty()
     saved = Catalog.open(spark, output)

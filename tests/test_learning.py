@@ -68,7 +68,8 @@ def check_recommendations(spark, folder):
     hits = popular_hits = 0
     for person, held in training.items():
         candidates = [d for d in popular if d not in held and owners[d] != person]
-        assert len(set(lists[person]) & set(candidates)) == len(lists[person]) == len(candidates[:10])
+        assert len(lists[person]) == len(candidates[:10])
+        assert len(set(lists[person]) & set(candidates)) == len(lists[person])
         hits += held_out.get(person) in lists[person]
         popular_hits += held_out.get(person) in candidates[:10]
     assert lists.keys() == training.keys()

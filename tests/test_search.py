@@ -34,7 +34,8 @@ def expected_hits(search_text=None, **filters):
     links = {(r["resource_id"], r["kind"], r["term_id"]) for r in TABLES["resource_terms"]}
     hits = []
     for key, title, owner, created, _ in (row.values() for row in TABLES["resources"]):
-        versions = [v["content"] or "" for v in TABLES["resource_versions"] if v["resource_id"] == key]
+        history = [row for row in TABLES["resource_versions"] if row["resource_id"] == key]
+        versions = [row["content"] or "" for row in history]
         passes = {
             "category_id": (key, "category", filters.get("category_id")) in links,
             "tag_id": (key, "tag", filters.get("tag_id")) in links,
@@ -72,7 +73,8 @@ def test_catalogue_wide_patterns(spark, tmp_path, monkeypatch, limit):
 
 def test_single_searches(spark, crowd):
     catalog = Catalog.open(spark, crowd)
-    searches = EVERY_COMBINATION[:8] + EVERY_COMBINATION[-7:] + [{"search_text": t} for t in PATTERNS]
+    searches = EVERY_COMBINATION[:8] + EVERY_COMBINATION[-7:]
+    searches += [{"search_text": text} for text in PATTERNS]
     found = union_all(
         search.search(catalog, **filters).selectExpr(f"{i} AS i", "resource_id")
         for i, filters in enumerate(searches)

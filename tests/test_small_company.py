@@ -109,7 +109,8 @@ def test_grant_rules_in_their_order(spark, tmp_path):
     ]
     names = ["resource_id", "owner_id", "employee_id", "actor_id"]
     requests = [
-        call(i, "grant_resource_access", **dict(zip(names, ids))) for i, (ids, _) in enumerate(cases)
+        call(i, "grant_resource_access", **dict(zip(names, ids)))
+        for i, (ids, _) in enumerate(cases)
     ]
     folder = write_tables(tmp_path, **COMPANY, requests=requests)
     receipt = queries.grant_resource_access(spark, folder).orderBy("request_id")
