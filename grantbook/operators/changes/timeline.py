@@ -20,7 +20,7 @@ _FOREVER = 2**63 - 1
 _DIMENSIONS = {"departments", "employees", "catalog_terms"}
 
 # The ids named by a batch of up to this many calls are broadcast: some tens of megabytes at most.
-_MAX_BROADCAST_CALLS = 500_000
+MAX_BROADCAST_CALLS = 500_000
 
 
 class Change(NamedTuple):
@@ -184,7 +184,7 @@ class Timeline:
         if not known:
             return rows
         named = self._calls.selectExpr(*(f"{key} AS {column}" for column, key in known.items()))
-        if self.batch_size <= _MAX_BROADCAST_CALLS:
+        if self.batch_size <= MAX_BROADCAST_CALLS:
             return rows.join(F.broadcast(named), list(known), "left_semi")
         return lookup(rows, named.distinct(), list(known), "left_semi")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from grantbook.functions.text import longest_literal, matches, quoted, wildcard_regex
 from grantbook.functions.times import newest_first, timestamp
 from grantbook.operators.staff import names, owned_resources
-from grantbook.plans.joins import lookup, mark_found, union_all
+from grantbook.plans.joins import aggregates, lookup, union_all
 from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import numbered, top_rows
 from grantbook.sources.catalog import Catalog
@@ -34,8 +34,11 @@ _PATTERN_PARTS = (
     f"{wildcard_regex('pattern')} AS regex",
 )
 _TEXT_MATCHES = matches("text", "literal", "regex")
-_IN_PERIOD = """(created_from IS NULL OR created_at >= created_from)
-                AND (created_to IS NULL OR created_at <= created_to)"""
+_PERIOD_AND_TERMS_MATCH = """
+    (created_from IS NULL OR created_at >= created_from)
+    AND (created_to IS NULL OR created_at <= created_to)
+    AND (category_id IS NULL OR array_contains(categories, category_id))
+    AND (tag_id IS NULL OR array_contains(tags, tag_id))"""
 _ANCHOR = """coalesce(
     'owner:' || owner_id, 'tag:' || tag_id, 'category:' || category_id,
     'text:' || nullif(literal, ''))"""
@@ -62,7 +65,8 @@ def search(
         found = found.where(f"created_at <= {timestamp(created_to)}")
     for kind, term_id in (("category", category_id), ("tag", tag_id)):
         if term_id is not None:
-            linked = _links(catalog, kind).where(F.col(f"{kind}_id") == term_id)
+            linked = catalog["resource_terms"].where(f"kind = '{kind}'")
+            linked = linked.where(F.col("term_id") == term_id).select("resource_id").distinct()
             found = found.join(linked, "resource_id", "left_semi")
     if search_text:
         pattern = catalog.spark.sql("VALUES (lower(?)) AS search(pattern)", [search_text])
@@ -85,7 +89,9 @@ def answer_searches(catalog: Catalog, requests: DataFrame) -> DataFrame:
     asked, searches = _distinct_searches(requests)
     index = _index(catalog, searches)
     reached = lookup(_fully_anchored(catalog, searches), index, "anchor", "inner")
-    hits = _narrow(catalog, reached.join(owned_resources(catalog).drop("owner_id"), "resource_id"))
+    documents = _with_terms(catalog, owned_resources(catalog).drop("owner_id"), searches)
+    candidates = lookup(reached, documents, "resource_id", "inner")
+    hits = _narrow(catalog, candidates, proven="has_literal AND regex IS NULL")
     shown = ["resource_id", "title", "owner_name", "created_at"]
     listed = numbered(hits.select("search_id", *shown), "position", ["search_id"], _NEWEST_FIRST)
     return listed.join(asked, "search_id").select("request_id", "position", *shown)
@@ -97,8 +103,8 @@ def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 1
     A search starts from the documents of the owner that it names, or else from the caller's own.
     """
     asked, searches = _distinct_searches(requests.where("actor_id IS NOT NULL"), "actor_id")
-    documents = catalog["resources"]
-    owned = documents.selectExpr("resource_id", "owner_id AS actor_id")
+    documents = _with_terms(catalog, catalog["resources"], searches)
+    owned = catalog["resources"].selectExpr("resource_id", "owner_id AS actor_id")
     held = catalog["resource_access"].selectExpr("resource_id", "employee_id AS actor_id")
     callers = searches.select("actor_id").distinct()
     visible = lookup(owned.unionByName(held), callers, "actor_id", "left_semi").distinct()
@@ -106,7 +112,7 @@ def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 1
     by_owner = searches.join(documents, "owner_id")
     by_owner = lookup(by_owner, visible, ["resource_id", "actor_id"], "left_semi")
     by_caller = lookup(searches.where("owner_id IS NULL"), visible, "actor_id", "inner")
-    by_caller = by_caller.join(documents.drop("owner_id"), "resource_id")
+    by_caller = lookup(by_caller, documents.drop("owner_id"), "resource_id", "inner")
     hits = _narrow(catalog, by_owner.unionByName(by_caller))
     hits = materialize(hits.select("search_id", "resource_id", "title", "created_at"))
 
@@ -159,11 +165,12 @@ def _index(catalog: Catalog, searches: DataFrame) -> DataFrame:
     own = "explode(array('owner:' || owner_id, 'month:' || month)) AS anchor"
     links = catalog["resource_terms"].select("resource_id", "kind", "term_id").distinct()
     literals = searches.where("startswith(anchor, 'text:')").select("literal").distinct()
+    mentions = _mentions(catalog, literals)
     return union_all(
         [
             _dated(catalog).selectExpr("resource_id", own),
             links.selectExpr("resource_id", "kind || ':' || term_id AS anchor"),
-            _mentions(catalog, literals).selectExpr("resource_id", "'text:' || literal AS anchor"),
+            mentions.selectExpr("resource_id", "'text:' || literal AS anchor", "has_literal"),
         ]
     )
 
@@ -171,35 +178,54 @@ def _index(catalog: Catalog, searches: DataFrame) -> DataFrame:
 def _mentions(catalog: Catalog, literals: DataFrame) -> DataFrame:
     """Distinct ``(resource_id, literal)``, covering every document that contains the literal.
 
-    A few literals are tested in one scan. Any larger number meets the texts on character n-grams.
+    A few literals are tested in one scan, which sets ``has_literal``. Any larger number meets the
+    texts on character n-grams, which only finds the documents that may have them.
     """
     few = [literal for (literal,) in literals.take(MAX_SCANNED_LITERALS + 1)]
     texts = _texts(catalog) if few else _texts(catalog).limit(0)
     if len(few) <= MAX_SCANNED_LITERALS:
         texts = texts.withColumn("wanted", F.lit(few).cast("array<string>"))
         found = "explode_outer(filter(wanted, w -> contains(text, w))) AS literal"
-        return texts.selectExpr("resource_id", found).where("literal IS NOT NULL").distinct()
+        mentions = texts.selectExpr("resource_id", found).where("literal IS NOT NULL")
+        return mentions.distinct().selectExpr("*", "true AS has_literal")
 
     keys = literals.selectExpr("literal", f"left(literal, {_GRAM_LENGTH}) AS gram")
     lengths = keys.agg(F.expr("collect_set(char_length(gram))")).first()[0]
     overlapping = (quoted(f"(?s)(?=(.{{{length}}})).") for length in lengths)
     grams = ", ".join(f"regexp_extract_all(text, {pattern}, 1)" for pattern in overlapping)
     held = texts.selectExpr("resource_id", f"explode(array_distinct(concat({grams}))) AS gram")
-    return held.join(keys, "gram").select("resource_id", "literal").distinct()
+    mentions = held.join(keys, "gram").select("resource_id", "literal")
+    return mentions.distinct().selectExpr("*", "false AS has_literal")
+
+
+def _with_terms(catalog: Catalog, documents: DataFrame, searches: DataFrame) -> DataFrame:
+    """Add each document's ``categories`` and ``tags``, as far as any search asks for them."""
+    both = "stack(2, 'category', category_id, 'tag', tag_id) AS (kind, term_id)"
+    asked = searches.selectExpr(both).distinct()
+    of_kind = "collect_set(IF(kind = '{}', term_id, NULL))".format
+    terms = (
+        lookup(catalog["resource_terms"], asked, ["kind", "term_id"], "left_semi")
+        .groupBy("resource_id")
+        .agg(*aggregates(categories=of_kind("category"), tags=of_kind("tag")))
+    )
+    return documents.join(terms, "resource_id", "left")
+
 
+def _narrow(catalog: Catalog, candidates: DataFrame, proven: str = "false") -> DataFrame:
+    """Of pairs of a search and a document, those that pass the period, term and text filters.
 
-def _narrow(catalog: Catalog, candidates: DataFrame) -> DataFrame:
-    """Of pairs of a search and a document, those that pass the period, link and text filters."""
-    candidates = candidates.where(_IN_PERIOD)
-    for kind in ("category", "tag"):
-        marked = mark_found(candidates, _links(catalog, kind), "linked")
-        candidates = marked.where(f"{kind}_id IS NULL OR linked").drop("linked")
-    settled = f"pattern IS NULL OR {matches('lower(title)', 'literal', 'regex')}"
-    candidates = candidates.drop(*FILTERS, "anchor", "updated_at")
-    candidates = materialize(candidates.selectExpr("*", f"{settled} AS settled"))
+    Where ``proven`` holds, the text is already known to match.
+    """
+    in_title = matches("lower(title)", "literal", "regex")
+    candidates = materialize(
+        candidates.where(_PERIOD_AND_TERMS_MATCH)
+        .selectExpr("*", f"(pattern IS NULL OR ({proven}) OR {in_title}) IS TRUE AS settled")
+        .drop(*FILTERS, "anchor", "updated_at", "categories", "tags")
+    )
 
     # Content is searched once per document and pattern, however many searches ask.
-    questions = candidates.where("NOT settled").select("resource_id", "pattern", "literal", "regex")
+    unsettled = candidates.where("NOT settled")
+    questions = unsettled.select("resource_id", "pattern", "literal", "regex")
     in_question = questions.select("resource_id").distinct()
     answers = (
         _contents(lookup(catalog["resource_versions"], in_question, "resource_id", "left_semi"))
@@ -208,7 +234,8 @@ def _narrow(catalog: Catalog, candidates: DataFrame) -> DataFrame:
         .select("resource_id", "pattern")
         .distinct()
     )
-    return mark_found(candidates, answers, "in_content").where("settled OR in_content")
+    in_content = lookup(unsettled, answers, answers.columns, "left_semi")
+    return candidates.where("settled").unionByName(in_content)
 
 
 def _contents(versions: DataFrame) -> DataFrame:
@@ -218,8 +245,3 @@ def _contents(versions: DataFrame) -> DataFrame:
 def _texts(catalog: Catalog) -> DataFrame:
     titles = catalog["resources"].selectExpr("resource_id", "lower(title) AS text")
     return titles.unionByName(_contents(catalog["resource_versions"]))
-
-
-def _links(catalog: Catalog, kind: str) -> DataFrame:
-    links = catalog["resource_terms"].where(f"kind = '{kind}'")
-    return links.selectExpr("resource_id", f"term_id AS {kind}_id").distinct()

@@ -1,11 +1,13 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from grantbook import Catalog, session
-from grantbook.plans.ordering import MIN_SLICE_ROWS
+from grantbook.operators.changes import timeline
 from tests.support.crowd import crowded_tables
+from tests.support.settings import AS_ON_A_CLUSTER, session_settings
 from tests.support.tables import write_tables
 
 
@@ -52,28 +54,11 @@ def catalog_of(spark, tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
-    """Make small inputs take the paths of large ones, in a zone with daylight saving."""
-    configure(
-        {
-            MIN_SLICE_ROWS: "5",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "Europe/Berlin",
-        }
-    )
+def as_on_a_cluster(configure, monkeypatch):
+    configure(AS_ON_A_CLUSTER)
+    monkeypatch.setattr(timeline, "MAX_BROADCAST_CALLS", 0)

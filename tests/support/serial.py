@@ -24,6 +24,7 @@ class SerialCatalog:
 
     def __init__(self, tables):
         self.tables = {name: [dict(row) for row in tables[name]] for name in TABLES}
+        self.tables["audit_logs"].sort(key=lambda entry: entry["log_id"])
         self.error_codes = {}
         self._call = None
 

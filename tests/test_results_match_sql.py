@@ -1,11 +1,13 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import pytest
 
 from grantbook.cli import ENTRY_POINTS
 from grantbook.schema import TABLES
+from tests.support.settings import AS_ON_A_CLUSTER, session_settings
 from tests.support.tables import SQL, bag, records, run_sql
 
 # Issued ids have no fixed values: query -> {result column: table}.
@@ -27,9 +29,31 @@ NEW_IDS = {
 }
 
 
-def assert_matches_sql(spark, name, folder):
-    frame = ENTRY_POINTS[name](spark, folder)
-    rows = records(frame)
+def run_side_by_side(spark, folder, request):
+    """Run the queries of the selected tests together, since each leaves most cores idle."""
+
+    def run(name):
+        frame = ENTRY_POINTS[name](spark, folder)
+        return frame, records(frame)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(spark, sample, request):
+    return run_side_by_side(spark, sample, request)
+
+
+@pytest.fixture(scope="module")
+def crowd_runs(spark, crowd, request):
+    with session_settings(spark, AS_ON_A_CLUSTER):
+        return run_side_by_side(spark, crowd, request)
+
+
+def assert_matches_sql(name, folder, frame, rows):
     columns, expected = run_sql(folder, SQL[name])
     new_ids = NEW_IDS.get(name, {})
 
@@ -49,10 +73,10 @@ def assert_matches_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_sample(spark, sample, name):
-    assert_matches_sql(spark, name, sample)
+def test_on_the_sample(sample, sample_runs, name):
+    assert_matches_sql(name, sample, *sample_runs[name].result())
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows_with_the_plans_for_large_data(spark, crowd, as_on_a_cluster, name):
-    assert_matches_sql(spark, name, crowd)
+def test_on_odd_rows_with_the_plans_for_large_data(crowd, crowd_runs, name):
+    assert_matches_sql(name, crowd, *crowd_runs[name].result())
