@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grantbook import errors
 from grantbook.operators.integrity.foreign_keys import mark_parents

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.plans.joins import aggregates, lookup, mark_found, with_counts
+from grantbook.plans.joins import aggregates, mark_found, with_counts
 from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import numbered, top_rows
 from grantbook.sources.catalog import Catalog

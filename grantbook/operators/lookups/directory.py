@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame
 from grantbook import errors
 from grantbook.operators.lookups.predicates import require_employee, validate_employee
 from grantbook.operators.staff import members
-from grantbook.plans.joins import lookup, with_counts
+from grantbook.plans.joins import Ids, lookup, only, with_counts
 from grantbook.sources.catalog import Catalog
 
 
-def department_info(catalog: Catalog, department_id: int | None = None) -> DataFrame:
-    """One department, or all, with the manager. A missing manager shows as nulls."""
-    departments = catalog["departments"]
-    if department_id is not None:
-        departments = departments.where(departments.department_id == department_id)
+def department_info(catalog: Catalog, department_id: Ids = None) -> DataFrame:
+    """The chosen departments with their managers. A missing manager shows as nulls."""
+    departments = only(catalog["departments"], "department_id", department_id)
     managers = catalog["employees"].selectExpr(
         "employee_id AS manager_id", "employee_id", "first_name", "last_name"
     )

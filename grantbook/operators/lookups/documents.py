@@ -15,16 +15,14 @@ from grantbook import errors
 from grantbook.functions.times import newest_first
 from grantbook.operators.lookups.predicates import require_employee, validate_employee
 from grantbook.operators.staff import names, owned_resources
-from grantbook.plans.joins import aggregates, lookup, union_all, with_counts
+from grantbook.plans.joins import Ids, aggregates, lookup, only, union_all, with_counts
 from grantbook.plans.ordering import numbered
 from grantbook.sources.catalog import Catalog
 
 
-def category_resources(catalog: Catalog, category_id: int | None = None) -> DataFrame:
-    """The documents of one category, or of all. A document that is filed twice appears twice."""
-    links = catalog["resource_terms"].where("kind = 'category'")
-    if category_id is not None:
-        links = links.where(links.term_id == category_id)
+def category_resources(catalog: Catalog, category_id: Ids = None) -> DataFrame:
+    """The documents of the chosen categories. A document that is filed twice appears twice."""
+    links = only(catalog["resource_terms"].where("kind = 'category'"), "term_id", category_id)
     shown = ["link_id", "resource_id", "title", "owner_name", "created_at"]
     filed = links.join(owned_resources(catalog), "resource_id")
     filed = filed.selectExpr("term_id AS category_id", *shown)
@@ -33,11 +31,10 @@ def category_resources(catalog: Catalog, category_id: int | None = None) -> Data
     return _sorted_if_single(listed.select("category_id", "position", *shown), category_id)
 
 
-def resource_versions(catalog: Catalog, resource_id: int | None = None) -> DataFrame:
-    """The history of one document, or of all, highest number first, with the authors' names."""
+def resource_versions(catalog: Catalog, resource_id: Ids = None) -> DataFrame:
+    """The history of the chosen documents, highest number first, with the authors' names."""
     versions = catalog["resource_versions"].withColumnRenamed("created_by", "author_id")
-    if resource_id is not None:
-        versions = versions.where(versions.resource_id == resource_id)
+    versions = only(versions, "resource_id", resource_id)
     shown = ["version_id", "title", "version_number", "created_at", "created_by"]
     signed = versions.join(names(catalog, "author_id", "created_by"), "author_id")
     order = ["~version_number", "version_id"]
@@ -116,8 +113,8 @@ def document_records(catalog: Catalog) -> DataFrame:
     )
 
 
-def _sorted_if_single(listed: DataFrame, key: int | None) -> DataFrame:
-    return listed if key is None else listed.orderBy("position")
+def _sorted_if_single(listed: DataFrame, ids: Ids) -> DataFrame:
+    return listed.orderBy("position") if isinstance(ids, int) else listed
 
 
 def _owned_by(catalog: Catalog, people: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.ratios import at_least
-from grantbook.plans.joins import lookup
 from grantbook.plans.lineage import materialize
 from grantbook.sources.catalog import Catalog
 

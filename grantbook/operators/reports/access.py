@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.text import FULL_NAME
 from grantbook.operators.staff import department_resources, members, named_members, postings
-from grantbook.plans.joins import aggregates, lookup, with_counts
+from grantbook.plans.joins import Ids, aggregates, lookup, only, with_counts
 from grantbook.plans.ordering import SLICE, sliced, top_rows
 from grantbook.sources.catalog import Catalog
 
@@ -42,7 +42,7 @@ def access_by_resource(catalog: Catalog) -> DataFrame:
     return counted.orderBy(F.desc("access_count"), "resource_id")
 
 
-def grants_issued(catalog: Catalog, department_id: int | None = None) -> DataFrame:
+def grants_issued(catalog: Catalog, department_id: Ids = None) -> DataFrame:
     """How many grants each employee of a department has made."""
     made = catalog["resource_access"].selectExpr("granted_by AS employee_id")
     counted = with_counts(
@@ -51,9 +51,9 @@ def grants_issued(catalog: Catalog, department_id: int | None = None) -> DataFra
     return _by_department(counted, "granted_access_count")
 
 
-def grants_across_departments(catalog: Catalog, department_id: int | None = None) -> DataFrame:
+def grants_across_departments(catalog: Catalog, department_id: Ids = None) -> DataFrame:
     """How many grants a department's staff made to each other department, by the target's name."""
-    grantors = _only(postings(catalog, "granted_by"), department_id)
+    grantors = only(postings(catalog, "granted_by"), "department_id", department_id)
     targets = catalog["departments"].selectExpr(
         "department_id AS target_id", "name AS target_department"
     )
@@ -73,9 +73,7 @@ def grants_across_departments(catalog: Catalog, department_id: int | None = None
     )
 
 
-def heavy_holders(
-    catalog: Catalog, department_id: int | None = None, more_than: int = 3
-) -> DataFrame:
+def heavy_holders(catalog: Catalog, department_id: Ids = None, more_than: int = 3) -> DataFrame:
     """The employees of a department who hold more than ``more_than`` grants."""
     held = catalog["resource_access"].groupBy("employee_id").agg(F.expr("count(*) AS access_count"))
     many = held.where(f"access_count > {int(more_than)}")
@@ -154,12 +152,9 @@ def most_shared(catalog: Catalog, per_department: int = 3) -> DataFrame:
     )
 
 
-def _only(rows: DataFrame, department_id: int | None) -> DataFrame:
-    return rows if department_id is None else rows.where(f"department_id = {int(department_id)}")
-
-
-def _named_staff(catalog: Catalog, department_id: int | None) -> DataFrame:
-    staff = _only(catalog["employees"].where("department_id IS NOT NULL"), department_id)
+def _named_staff(catalog: Catalog, department_id: Ids) -> DataFrame:
+    posted = catalog["employees"].where("department_id IS NOT NULL")
+    staff = only(posted, "department_id", department_id)
     return staff.selectExpr("department_id", "employee_id", f"{FULL_NAME} AS employee_name")
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# One id, a one-column table of ids, or None for all.
+Ids = int | DataFrame | None
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -32,6 +35,15 @@ def mark_found(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return found.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def only(rows: DataFrame, key: str, ids: Ids) -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``ids``."""
+    if ids is None:
+        return rows
+    if isinstance(ids, DataFrame):
+        return lookup(rows, ids.toDF(key).distinct(), key, "left_semi")
+    return rows.where(F.col(key) == ids)
+
+
 def not_yet_in(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not in ``history``, a long table in which keys mostly rise.
 
@@ -51,7 +63,7 @@ def with_counts(rows: DataFrame, facts: DataFrame, on: str, **counts: str) -> Da
     return lookup(rows, totals, on).fillna(0, list(counts))
 
 
-def aggregates(**values: str) -> list:
+def aggregates(**values: str) -> list[Column]:
     """Named SQL expressions, as ``agg`` takes them."""
     return [F.expr(f"{value} AS {name}") for name, value in values.items()]
 

@@ -10,6 +10,7 @@ from grantbook.operators.changes.batch import apply_requests
 from grantbook.operators.lookups import directory, documents
 from grantbook.operators.lookups.search import search
 from grantbook.operators.reports import access
+from grantbook.operators.reports.views import register_views
 from tests.support.tables import call, tuples, write_tables
 
 COMPANY = {
@@ -84,6 +85,18 @@ def test_lookups_by_id(company):
     ]
 
 
+def test_lookups_by_a_table_of_ids(spark, company):
+    ids = spark.sql("VALUES (1), (3), (3), (99), (NULL)")
+    found = directory.department_info(company, ids)
+    assert sorted(tuples(found, "name", "first_name")) == [("HQ", "Ann"), ("Ops", "Bob")]
+
+
+def test_sql_with_a_bound_parameter(spark, company):
+    register_views(company)
+    statement = "SELECT employee_id FROM employee_access_view WHERE access_count > :least"
+    assert tuples(spark.sql(statement, {"least": 1})) == [(4,), (5,)]
+
+
 @pytest.mark.parametrize(
     "lookup", [directory.employee_details, documents.employee_resources, documents.shared_resources]
 )
