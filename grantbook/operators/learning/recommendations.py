@@ -18,15 +18,18 @@ _PAIR = ["employee_id", "resource_id"]
 _MIN_TRAINING_PAIRS = 3
 
 
-def recommend(catalog: Catalog, count: int = 10) -> DataFrame:
+def recommend(catalog: Catalog, count: int = 10, hold_out: bool = True) -> DataFrame:
     """The best ``count`` new documents for every grantee, and whether one is their held-out one.
 
     Teams share documents, so an employee's neighbours are their department. Documents rank by how
     many of these colleagues hold them, and the company-wide ranking fills any places left. Each
     employee reads just as far down a ranking as it takes to find ``count`` documents they lack, so
     nobody is scored against the whole catalogue.
+
+    With ``hold_out``, everyone's latest document is hidden from the model in order to test it.
     """
-    pairs = _split_pairs(catalog)
+    pairs = _holdings(catalog)
+    pairs = _hold_out_latest(pairs) if hold_out else pairs.selectExpr("*", "false AS held_out")
     training = pairs.where("NOT held_out")
     owned = catalog["resources"].selectExpr("owner_id AS employee_id", "resource_id")
     known = training.select(_PAIR).unionByName(owned)
@@ -58,9 +61,9 @@ def recommend(catalog: Catalog, count: int = 10) -> DataFrame:
     return checked.select("employee_id", "position", "resource_id", "hit")
 
 
-def _split_pairs(catalog: Catalog) -> DataFrame:
-    """Who holds whose document, with ``held_out`` set on the latest of everyone who has enough."""
-    pairs = materialize(
+def _holdings(catalog: Catalog) -> DataFrame:
+    """Who holds somebody else's document, with the id of their first grant on it."""
+    return materialize(
         catalog["resource_access"]
         .groupBy(*_PAIR)
         .agg(F.expr("min(access_id) AS first_id"))
@@ -69,12 +72,15 @@ def _split_pairs(catalog: Catalog) -> DataFrame:
         .join(catalog["employees"].select("employee_id", "department_id"), "employee_id")
         .drop("owner_id")
     )
+
+
+def _hold_out_latest(pairs: DataFrame) -> DataFrame:
     latest = (
         pairs.groupBy("employee_id")
         .agg(*aggregates(pairs="count(*)", first_id="max(first_id)"))
         .where(f"pairs > {_MIN_TRAINING_PAIRS}")
     )
-    return mark_found(pairs, latest.select("first_id"), "held_out")
+    return materialize(mark_found(pairs, latest.select("first_id"), "held_out"))
 
 
 def _first_unknown(
@@ -86,8 +92,10 @@ def _first_unknown(
     even a very deep read is spread over tasks.
     """
     blocks = people.selectExpr("*", "explode(sequence(1L, floor(sqrt(depth)))) AS block")
+    # Spark's size estimate ignores the explode, so it must not choose a broadcast by it.
     unknown = (
-        blocks.join(ranking.selectExpr("*", "floor(sqrt(rank)) AS block"), [*on, "block"])
+        blocks.hint("merge")
+        .join(ranking.selectExpr("*", "floor(sqrt(rank)) AS block"), [*on, "block"])
         .where("rank <= depth")
         .join(known, _PAIR, "left_anti")
     )

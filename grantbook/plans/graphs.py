@@ -115,6 +115,8 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
             )
         )
         inner = links.where("source IS NOT NULL").withColumnRenamed("source", "node")
+        # Each edge yields one from the origin, if its source has been reached, and itself or its
+        # shortcut, if its source can still be reached in another way.
         onward = lookup(inner, inbound, ["graph", "node"], "inner").selectExpr(
             "graph",
             "target",
