@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.plans.joins import union_all
 from grantbook.plans.lineage import materialize
 from grantbook.schema import REQUESTS_DDL, TABLES
 from grantbook.session import prepare
@@ -62,14 +61,15 @@ def run_stream(
 class StreamTable:
     """A table that a stream maintains. With a ``key`` it takes upserts, without one appends.
 
-    A batch writes only the rows that it changes, and readers keep the latest row of each key. After
-    ``max_parts`` batches, a keyed table is folded into a single part again.
+    A batch writes only the rows that it changes, and readers keep the latest row of each key. Every
+    ``fan_in`` parts of equal span are merged into one, so both the number of parts and the number of
+    times that a row is rewritten grow only with the logarithm of the number of batches.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
-    max_parts: int = 16
+    fan_in: int = 10
 
     def read(
         self, state: Manifest, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -84,19 +84,25 @@ class StreamTable:
             rows = self._latest(rows)
         return rows.where(f"NOT {DELETED}").drop("_batch", DELETED)
 
-    def stamped(self, changes: DataFrame, batch: int) -> DataFrame:
-        """``changes`` in the table's stored layout."""
+    def next_part(
+        self, state: Manifest, changes: DataFrame, batch: int
+    ) -> tuple[list[str], DataFrame]:
+        """The stored parts that stay, and a part with ``changes`` and the rows of the others."""
         columns = [declaration.split()[0] for declaration in self.ddl.split(",")]
-        if not self.key:
-            return changes.select(columns)
-        deleted = DELETED if DELETED in changes.columns else f"false AS {DELETED}"
-        return changes.selectExpr(*columns, f"{batch}L AS _batch", deleted)
-
-    def is_due_for_folding(self, state: Manifest) -> bool:
-        return bool(self.key) and len(state.parts.get(self.name, ())) >= self.max_parts
-
-    def folded(self, state: Manifest, stamped: DataFrame) -> DataFrame:
-        return self._latest(union_all([state.read(self.name), stamped])).where(f"NOT {DELETED}")
+        if self.key:
+            deleted = DELETED if DELETED in changes.columns else f"false AS {DELETED}"
+            columns += [f"{batch}L AS _batch", deleted]
+        rows, parts = changes.selectExpr(*columns), state.parts.get(self.name, [])
+
+        # Parts merge when the count of batches carries a digit.
+        batches, absorbed = batch + 1, 0
+        while batches and batches % self.fan_in == 0:
+            batches, absorbed = batches // self.fan_in, absorbed + self.fan_in - 1
+        if not absorbed:
+            return parts, rows
+        newest = replace(state, parts={self.name: parts[-absorbed:]})
+        merged = newest.read(self.name).unionByName(rows)
+        return parts[:-absorbed], self._latest(merged) if self.key else merged
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         row = f"max_by(struct({', '.join(versions.columns)}), _batch) AS row"
@@ -123,14 +129,10 @@ def maintain(
 
     def commit(changes: Changes, number: int) -> None:
         state = folder.latest or Manifest(folder.spark)
-        replace, append = {}, {}
+        kept, added = dict(state.parts), {}
         for table, rows in changes.items():
-            stamped = table.stamped(rows, number)
-            if table.is_due_for_folding(state):
-                replace[table.name] = table.folded(state, stamped)
-            else:
-                append[table.name] = stamped
-        folder.commit(replace=replace, append=append, base=state, notes={"batch": number})
+            kept[table.name], added[table.name] = table.next_part(state, rows, number)
+        folder.commit(append=added, base=replace(state, parts=kept), notes={"batch": number})
 
     def handle(batch: DataFrame, number: int) -> None:
         if number > folder.latest.notes["batch"]:

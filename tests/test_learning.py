@@ -85,6 +85,14 @@ def test_recommendations_are_complete_on_odd_rows(spark, crowd, as_on_a_cluster)
     check_recommendations(spark, crowd)
 
 
+def test_without_a_hold_out_nothing_held_is_recommended(spark, crowd):
+    catalog = Catalog.open(spark, crowd)
+    offered = recommendations.recommend(catalog, count=3, hold_out=False)
+    pair = ["employee_id", "resource_id"]
+    assert set(tuples(offered, "position")) == {(1,), (2,), (3,)}
+    assert offered.join(catalog["resource_access"], pair, "left_semi").isEmpty()
+
+
 def test_revocation_risk_ranks_well_without_seeing_later_revokes(spark, sample, tmp_path):
     rows = records(queries.predict_grant_revocation(spark, sample))
     settled = [row for row in rows if row["granted_at"] < datetime(2024, 12, 1)]

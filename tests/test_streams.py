@@ -85,16 +85,28 @@ def test_a_late_entry_joins_two_sessions(spark, tmp_path):
     assert sizes() == [3, 1]
 
 
-def test_a_keyed_table_is_folded_as_batches_pile_up(spark, tmp_path, configure):
+def test_parts_are_merged_as_batches_pile_up(spark, tmp_path, configure):
     configure({runner.FILES_PER_BATCH: "1"})
-    table = runner.StreamTable("sizes", "name string, count bigint", key=("name",), max_parts=2)
+    ddl = "name string, count bigint"
+    current = runner.StreamTable("current", ddl, key=("name",), fan_in=2)
+    history = runner.StreamTable("history", ddl, fan_in=2)
     deliver = deliverer(tmp_path, "departments")
-    for i in range(4):
+    for i in range(5):
         deliver([(2 * i, "Common"), (2 * i + 1, f"Only {i}")])
 
-    sizes = runner.read_stream(spark, str(tmp_path), "departments").groupBy("name").count()
-    state = runner.maintain(sizes, None, lambda changed, _: {table: changed})
+    def step(changed, _):
+        closing = changed.selectExpr("*", f"name = 'Only 0' AS {runner.DELETED}")
+        return {current: closing, history: changed}
 
-    assert state.notes["batch"] == 3
-    assert len(state.parts["sizes"]) <= 2
-    assert dict(tuples(table.read(state))) == {"Common": 4, **{f"Only {i}": 1 for i in range(4)}}
+    sizes = runner.read_stream(spark, str(tmp_path), "departments").groupBy("name").count()
+    initial = spark.sql("VALUES ('Only 0', 0L), ('Idle', 0L) AS t(name, count)")
+    state = runner.maintain(sizes, None, step, initial={current: initial})
+
+    assert state.notes["batch"] == 4
+    assert {name: len(parts) for name, parts in state.parts.items()} == {"current": 3, "history": 2}
+    assert history.read(state).count() == 10
+    assert sorted(tuples(current.read(state))) == [
+        ("Common", 5),
+        ("Idle", 0),
+        *((f"Only {i}", 1) for i in range(1, 5)),
+    ]
