@@ -169,15 +169,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             per_lane = inflows.selectExpr(
                 "target AS source", "explode(sequence(0L, lanes - 1)) AS lane", "inflow"
             )
-            passed_on = f"{damping!r}D * sum(share * ({base!r}D + coalesce(inflow, 0)))"
-            inflows, flow = measured(
+            # The base stays out of this stage, so that its generated code is compiled only once.
+            received, sums = measured(
                 shares.join(per_lane, ["source", "lane"], "left")
                 .groupBy("target", "lanes")
-                .agg(*aggregates(inflow=passed_on)),
-                total="coalesce(sum(inflow), 0D)",
+                .agg(*aggregates(bases="sum(share)", extra="sum(share * coalesce(inflow, 0))")),
+                bases="coalesce(sum(bases), 0D)",
+                extra="coalesce(sum(extra), 0D)",
+            )
+            inflows = received.selectExpr(
+                "target", "lanes", f"{damping!r}D * ({base!r}D * bases + extra) AS inflow"
             )
             # Scores sum to 1, so whatever did not travel along an edge is shared evenly.
-            base = (1 - flow["total"]) / size
+            base = (1 - damping * (base * sums["bases"] + sums["extra"])) / size
     finally:
         shares.unpersist()
     return nodes.join(inflows.withColumnRenamed("target", "id"), "id", "left").selectExpr(
