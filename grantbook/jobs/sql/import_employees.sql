@@ -3,13 +3,14 @@ WITH calls AS (
     SELECT DISTINCT * FROM requests WHERE operation = 'insert_employee'
 ), prepared AS (
     SELECT request_id,
-           coalesce(employee_id, count(*) FILTER (employee_id IS NULL) OVER (ORDER BY request_id) + (
+           coalesce(employee_id, count(*) FILTER (employee_id IS NULL) OVER in_turn + (
                SELECT coalesce(max(employee_id), 0)
                FROM (SELECT employee_id FROM employees UNION SELECT employee_id FROM calls)
            )) AS employee_id,
            nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name, department_id,
            1 AS allow_access, request_ts AS created_at
     FROM calls
+    WINDOW in_turn AS (ORDER BY request_id)
 ), checked AS (
     SELECT *,
            CASE WHEN first_name IS NULL OR last_name IS NULL THEN 'NOT_NULL'

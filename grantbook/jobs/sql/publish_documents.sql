@@ -6,8 +6,9 @@ WITH judged AS (
                 WHEN length(title) > 255 THEN 'VALUE_TOO_LARGE'
                 WHEN coalesce(name, '') = '' THEN 'NOT_NULL'
                 WHEN length(name) > 50 THEN 'VALUE_TOO_LARGE'
-                WHEN NOT EXISTS (FROM catalog_terms WHERE kind = 'category' AND term_id = category_id)
-                     THEN '-20015' END AS error_code,
+                WHEN NOT EXISTS (
+                    FROM catalog_terms WHERE kind = 'category' AND term_id = category_id
+                ) THEN '-20015' END AS error_code,
            (SELECT arg_min(name, term_id) FROM catalog_terms
             WHERE kind = 'tag' AND lower(name) = lower(q.name)) AS stored_name
     FROM requests AS q

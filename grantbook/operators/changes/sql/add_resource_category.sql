@@ -1,11 +1,13 @@
 -- Partial: the receipt for filing documents under categories, without the issued id.
 WITH checked AS (
     SELECT DISTINCT *,
-           CASE WHEN NOT EXISTS (FROM catalog_terms WHERE kind = 'category' AND term_id = category_id)
-                     THEN '-20015'
+           CASE WHEN NOT EXISTS (
+                    FROM catalog_terms WHERE kind = 'category' AND term_id = category_id
+                ) THEN '-20015'
                 WHEN EXISTS (
                     FROM resource_terms
-                    WHERE kind = 'category' AND term_id = category_id AND resource_id = q.resource_id
+                    WHERE kind = 'category' AND term_id = category_id
+                      AND resource_id = q.resource_id
                 ) THEN '-20016'
                 WHEN resource_id IS NULL OR actor_id IS NULL THEN 'NOT_NULL'
                 WHEN resource_id NOT IN (SELECT resource_id FROM resources)

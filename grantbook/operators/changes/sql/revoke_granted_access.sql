@@ -14,7 +14,8 @@ WITH checked AS (
     WHERE operation = 'revoke_granted_access'
 ), judged AS (
     SELECT *,
-           CASE WHEN request_id > min(request_id) FILTER (fault IS NULL) OVER (PARTITION BY access_id)
+           CASE WHEN request_id > min(request_id) FILTER (fault IS NULL)
+                                  OVER (PARTITION BY access_id)
                 THEN '-20033' ELSE fault END AS error_code
     FROM checked
 ), done AS (

@@ -117,11 +117,9 @@ def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 1
     hits = materialize(hits.select("search_id", "resource_id", "title", "created_at"))
 
     totals = hits.groupBy("search_id").agg(F.expr("count(*) AS total_hits"))
-    return (
-        top_rows(hits, ["search_id"], _NEWEST_FIRST, page)
-        .join(totals, "search_id")
-        .join(asked, "search_id")
-        .select("request_id", "position", "resource_id", "title", "total_hits")
+    pages = top_rows(hits, ["search_id"], _NEWEST_FIRST, page).join(totals, "search_id")
+    return lookup(asked, pages, "search_id", "inner").select(
+        "request_id", "position", "resource_id", "title", "total_hits"
     )
 
 

@@ -6,8 +6,9 @@ WITH searches AS (
     WHERE operation = 'search_resources'
 )
 SELECT request_id,
-       row_number() OVER (PARTITION BY request_id ORDER BY d.created_at DESC NULLS FIRST, resource_id)
-           AS position,
+       row_number() OVER (
+           PARTITION BY request_id ORDER BY d.created_at DESC NULLS FIRST, resource_id
+       ) AS position,
        resource_id, title, concat(first_name, ' ', last_name) AS owner_name, d.created_at
 FROM searches AS s
 JOIN resources AS d ON s.owner_id IS NULL OR s.owner_id = d.owner_id

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -9,7 +10,7 @@ from grantbook.cli import ENTRY_POINTS
 from grantbook.operators.lookups import documents, search
 from grantbook.operators.reports import access
 from grantbook.plans.joins import with_counts
-from grantbook.plans.lineage import materialize
+from grantbook.plans.lineage import materialize, scratch_folder
 from grantbook.session import prepare
 
 
@@ -73,3 +74,10 @@ def test_no_step_compares_all_rows_with_all_or_leaves_the_jvm(spark, crowd, monk
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     [file, *_] = materialize(spark.range(3)).inputFiles()
     assert spark.sparkContext.getCheckpointDir().removeprefix("file:") in file
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
