@@ -33,11 +33,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{context.getCheckpointDir()}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back, in session ``spark`` if one is given."""
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` once and read them back, in session ``spark`` if one is given.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
+    rows.write.options(**_SCRATCH_OPTIONS, **options).parquet(path)
     Location(spark, path).discard_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
