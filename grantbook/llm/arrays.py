@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -41,16 +40,23 @@ def flatten(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(strings) or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(strings) + 1, np.int64)
     bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
-    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    content = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    return content, bounds - bounds[0] if bounds[0] else bounds
 
 
 def binaries(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary array whose values are the items' bytes."""
-    offsets = bounds.astype(np.int64) * flat.itemsize
+    offsets = np.ascontiguousarray(bounds * flat.itemsize if flat.itemsize > 1 else bounds, np.int64)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(flat))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def unpacked(values: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`binaries`."""
+    data, bounds = flatten(values)
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize
+
+
 def lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
@@ -63,39 +69,3 @@ def concatenated(strings: pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def as_bytes(strings: pa.Array) -> list[bytes]:
     return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-
-
-def hashes_of(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string that is the same on every machine."""
-    return np.fromiter(map(xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
-
-
-class Memo:
-    """Remembers what a costly function makes of byte strings, since most words of a text recur.
-
-    The function gets all the strings that are new in a call at once. When the memory exceeds
-    ``max_bytes`` it starts afresh, which costs time and never changes a result.
-    """
-
-    _ENTRY_BYTES = 130
-
-    def __init__(
-        self, function: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 64 << 20
-    ):
-        self._function = function
-        self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
-
-    def __call__(self, strings: pa.Array) -> pa.DictionaryArray:
-        """The function's value for each string."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        encoded = strings.dictionary_encode()
-        keys = as_bytes(encoded.dictionary)
-        values = list(map(self._known.get, keys))
-        new = [i for i, value in enumerate(values) if value is None]
-        for i, value in zip(new, self._function([keys[i] for i in new]), strict=True):
-            self._known[keys[i]] = values[i] = value
-            self._bytes += len(keys[i]) + len(value) + self._ENTRY_BYTES
-        return pa.DictionaryArray.from_arrays(encoded.indices, pa.array(values, pa.large_binary()))

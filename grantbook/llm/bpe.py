@@ -21,8 +21,9 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from grantbook.llm.arrays import Memo, as_bytes, bounds_of, concatenated, lists, stretches
+from grantbook.llm.arrays import as_bytes, bounds_of, concatenated, lists, stretches
 from grantbook.llm.frames import texts_of
+from grantbook.llm.hashing import Memo
 from grantbook.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks
 from grantbook.llm.vocabulary import ID_TYPE, encode_by_word, is_plain_byte_level, read_tokenizer
 

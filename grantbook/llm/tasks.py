@@ -64,16 +64,16 @@ def map_batches(
 
 
 def map_chunks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text"
 ) -> DataFrame:
     """Turn each of the :func:`chunks` of ``rows`` into rows of ``schema``."""
-    return map_batches(rows, lambda batches: map(function, chunks(batches)), schema)
+    return map_batches(rows, lambda batches: map(function, chunks(batches, by)), schema)
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``CHUNK_BYTES`` in column ``text``. None is empty."""
+def chunks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``CHUNK_BYTES`` in column ``by``. None is empty."""
     for batch in batches:
-        for start, end in stretches(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+        for start, end in stretches(pc.binary_length(batch[by]).to_numpy(), CHUNK_BYTES):
             yield batch.slice(start, end - start)
 
 

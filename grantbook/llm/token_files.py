@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -25,23 +26,25 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from grantbook.files import Location
 from grantbook.llm import varint
-from grantbook.llm.arrays import Memo, as_bytes, binaries, bounds_of, flatten, stretches
+from grantbook.llm.arrays import as_bytes, binaries, bounds_of, flatten, stretches, unpacked
 from grantbook.llm.frames import texts_of
+from grantbook.llm.hashing import Memo
 from grantbook.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks
 from grantbook.llm.vocabulary import ID_TYPE, encode_by_word, is_plain_byte_level, read_tokenizer
+from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import running
 
 MAGIC = b"GBTOKEN1"
 
 _ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("data_size", "<i8")])
 _NO_DOC_ID = np.iinfo(np.int64).min
+_CODED = "part int, doc_id long, n_tokens long, control binary, data binary"
 _FILES = "file string, n_docs long, n_tokens long"
 
 
@@ -58,30 +61,31 @@ def write_token_files(
     are all written, in an order that their ids fix. A file takes about ``file_tokens`` ids and
     never splits a document. Executors write through ``pyarrow.fs``, which must reach ``folder``.
 
-    Texts are read twice, to rank the ids and to code them, and only coded bytes are shuffled.
+    Texts are encoded once, into a scratch table. Only the ranked and coded bytes are shuffled.
     """
     spark = docs.sparkSession
     target = Location(spark, folder)
     if target.exists():
         raise FileExistsError(f"{target.uri} already exists")
     texts = texts_of(docs)
-    encoder = spark.sparkContext.broadcast(_Encoder(read_tokenizer(tokenizer_file), end_id))
-    ranked_ids, total = _ids_by_frequency(texts, encoder)
+    encoder = _Encoder(read_tokenizer(tokenizer_file), end_id)
+    encoded, id_type = _encoded(texts, encoder), encoder.id_type
+    ranked_ids, total = _ids_by_frequency(encoded, id_type)
     (target / "ranks.bin").create(ranked_ids.tobytes())
 
     rank_of = np.zeros(ranked_ids.max(initial=0) + 1, ID_TYPE)
     rank_of[ranked_ids] = np.arange(len(ranked_ids))
     most_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _range_cuts(texts, min(most_ranges, math.ceil(total / file_tokens)))
+    cuts = _range_cuts(encoded, min(most_ranges, math.ceil(total / file_tokens)))
 
     def code(chunk: pa.RecordBatch) -> Columns:
         doc_ids = chunk["doc_id"].fill_null(_NO_DOC_ID).to_numpy()
-        ids, bounds = encoder.value.encode(chunk["text"])
-        coded = varint.encode(rank_of[ids], bounds)
+        ids, bounds = unpacked(chunk["ids"], id_type)
+        coded = varint.encode(rank_of.take(ids), bounds)
         return [np.searchsorted(cuts, doc_ids), doc_ids, np.diff(bounds), *coded]
 
     ordered = (
-        map_chunks(texts, code, "part int, doc_id long, n_tokens long, control binary, data binary")
+        map_chunks(encoded, code, _CODED, by="ids")
         .repartitionById(len(cuts) + 1, "part")
         .sortWithinPartitions("doc_id", "n_tokens", "control", "data")
     )
@@ -112,44 +116,57 @@ class _Encoder:
     def __init__(self, tokenizer_json: str, end_id: int):
         self._json, self._end_id = tokenizer_json, end_id
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
         by_word = is_plain_byte_level(json.loads(tokenizer_json))
         self._memo = Memo(self._encode_each) if by_word else None
 
     def __reduce__(self) -> tuple[type[_Encoder], tuple[str, int]]:
         return _Encoder, (self._json, self._end_id)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids and the end id, as bytes of ``id_type``."""
         if self._memo:
             ids, bounds = encode_by_word(texts, self._memo)
         else:
-            data, offsets = flatten(pa.array(self._encode_each(as_bytes(texts)), pa.binary()))
-            ids, bounds = data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+            ids, bounds = unpacked(pa.array(self._encode_each(as_bytes(texts))), ID_TYPE)
+        ended = np.insert(ids.astype(self.id_type), bounds[1:], self._end_id)
+        return binaries(ended, bounds + np.arange(len(bounds)))
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return [np.array(encode(t.decode(errors="replace")).ids, ID_TYPE).tobytes() for t in texts]
+        encode = self._tokenizer.encode
+        decoded = (text.decode(errors="replace") for text in texts)
+        return [array("I", encode(text, add_special_tokens=False).ids).tobytes() for text in decoded]
 
 
-def _ids_by_frequency(texts: DataFrame, encoder: Broadcast[_Encoder]) -> tuple[np.ndarray, int]:
+def _encoded(texts: DataFrame, encoder: _Encoder) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(encoder)
+    encoded = map_chunks(
+        texts,
+        lambda chunk: [chunk["doc_id"], shared.value.encode(chunk["text"])],
+        "doc_id long, ids binary",
+    )
+    return materialize(encoded, compression="zstd")
+
+
+def _ids_by_frequency(encoded: DataFrame, id_type: np.dtype) -> tuple[np.ndarray, int]:
     """The ids in use, commonest first and then by id, and the number of tokens."""
 
     def count(chunk: pa.RecordBatch) -> Columns:
-        counts = np.bincount(encoder.value.encode(chunk["text"])[0])
+        counts = np.bincount(unpacked(chunk["ids"], id_type)[0])
         return [np.flatnonzero(counts), counts[counts > 0]]
 
     # One row per entry of the vocabulary at most.
-    totals = map_chunks(texts, count, "id long, n long").groupBy("id").sum("n").toArrow()
+    totals = map_chunks(encoded, count, "id long, n long", by="ids").groupBy("id").sum("n").toArrow()
     ids, counts = (column.to_numpy() for column in totals.columns)
     return ids[np.lexsort((ids, -counts))].astype(ID_TYPE), int(counts.sum())
 
 
-def _range_cuts(texts: DataFrame, ranges: int) -> np.ndarray:
+def _range_cuts(rows: DataFrame, ranges: int) -> np.ndarray:
     """Ids that divide the documents evenly. Being fixed, they give a rerun task the same rows."""
     if ranges <= 1:
         return np.zeros(0, np.int64)
     shares = [i / ranges for i in range(1, ranges)]
-    cuts = texts.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * ranges))).first()[0]
+    cuts = rows.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * ranges))).first()[0]
     return np.array(sorted(set(cuts or [])), np.int64)
 
 

@@ -11,8 +11,9 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-from grantbook.llm.arrays import Memo, binaries, flatten
-from grantbook.llm.words import is_space
+from grantbook.llm.arrays import flatten, unpacked
+from grantbook.llm.hashing import Memo
+from grantbook.llm.words import is_ascii_letter, is_space
 
 ID_TYPE = np.dtype("<u4")
 
@@ -51,16 +52,28 @@ def is_plain_byte_level(definition: Mapping[str, Any]) -> bool:
 def encode_by_word(texts: pa.Array, encode: Memo) -> tuple[np.ndarray, np.ndarray]:
     """The flat token ids of ``texts`` and their bounds, for a plain byte-level tokenizer.
 
-    Texts are cut wherever ASCII white space follows a character that is surely no white space. No
-    token spans such a cut, so the pieces encode alone as they would in place. ``encode`` gives a
-    piece's ids as bytes of ``ID_TYPE``.
+    Texts are cut where no token can span the cut, so the pieces encode alone as they would in place.
+    ``encode`` gives a piece's ids as bytes of ``ID_TYPE``.
     """
     data, text_bounds = flatten(texts)
-    space = is_space(data)
-    cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    doubtful = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[cuts[~doubtful]] = is_cut[text_bounds] = True
+    is_cut = _safe_cuts(data)
+    is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
-    ids, piece_bounds = flatten(encode(binaries(data, cuts)).dictionary_decode())
-    return ids.view(ID_TYPE), piece_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
+    ids, piece_bounds = unpacked(encode(data, cuts[:-1], cuts[1:]).dictionary_decode(), ID_TYPE)
+    return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether the bytes around it prove that a pre-token ends there.
+
+    That is so where white space begins, where an ASCII letter meets any other ASCII character, and
+    between a lone line feed and an ASCII letter.
+    """
+    space, letter, wide = is_space(data), is_ascii_letter(data), data >= 0x80
+    solid = ~space
+    beyond_ascii = np.flatnonzero(wide)
+    solid[beyond_ascii] = ~np.isin(data[beyond_ascii - 1], _WIDE_SPACE_BYTES)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = solid[:-1] & space[1:] | letter[:-1] & ~(letter | wide)[1:]
+    is_cut[2:-1] |= solid[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
+    return is_cut

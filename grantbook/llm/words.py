@@ -1,16 +1,15 @@
-"""Splitting many texts into words at once, and hashing runs of words."""
+"""Splitting many texts into words at once."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from grantbook.llm.arrays import binaries, bounds_of, flatten, hashes_of, owners_of
-
-# Odd multipliers with well-spread bits, from the SplitMix64 generator.
-_MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+from grantbook.llm.arrays import flatten
+from grantbook.llm.hashing import Memo, slice_hashes
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -18,47 +17,47 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    lower = data | 0x20
+    return (lower >= ord("a")) & (lower <= ord("z"))
+
+
 @dataclass(frozen=True)
 class Words:
-    """The runs of anything but ASCII white space in some texts, in order.
+    """The words of some texts, in order.
 
-    ``starts`` and ``ends`` are byte offsets into the texts laid end to end, and text i has the
-    words from ``bounds[i]`` up to ``bounds[i + 1]``.
+    ``starts`` and ``ends`` are offsets into ``data``, the texts' bytes laid end to end. Text i has
+    the words from ``bounds[i]`` up to ``bounds[i + 1]``.
     """
 
-    values: pa.Array
+    data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
+    def of(cls, texts: pa.Array, separates: Callable[[np.ndarray], np.ndarray] = is_space) -> Words:
         data, text_bounds = flatten(texts)
-        inside = ~is_space(data)
+        inside = ~separates(data)
         continues = np.zeros(len(data) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[text_bounds] = False
         starts = np.flatnonzero(inside & ~continues[:-1])
         ends = np.flatnonzero(inside & ~continues[1:]) + 1
-        values = binaries(data[inside], bounds_of(ends - starts))
-        return cls(values, starts, ends, np.searchsorted(starts, text_bounds))
+        return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
 
     def hashes(self) -> np.ndarray:
-        encoded = self.values.dictionary_encode()
-        return hashes_of(encoded.dictionary)[encoded.indices.to_numpy()]
-
-    def sum_by_text(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners_of(self.bounds), values, len(self.bounds) - 1)
-
-
-def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """One hash for every run of ``width`` consecutive ``hashes``, in log2(width) passes."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        hashes = hashes[:-step] * _MULTIPLIERS[0] + hashes[step:]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= _MULTIPLIERS[1]
-        hashes ^= hashes >> np.uint64(29)
-        covered += step
-    return hashes
+        return slice_hashes(self.data, self.starts, self.ends)
+
+    def mapped(self, memo: Memo) -> pa.DictionaryArray:
+        return memo(self.data, self.starts, self.ends)
+
+    def totals(self, memo: Memo, width: int) -> np.ndarray:
+        """A row per text: the sum of the ``width`` float32 that ``memo`` gives for each word."""
+        mapped = self.mapped(memo)
+        table = flatten(mapped.dictionary)[0].view(np.float32).reshape(-1, width)
+        totals = np.zeros((len(self.bounds) - 1, width))
+        filled = np.flatnonzero(np.diff(self.bounds))
+        values = table.take(mapped.indices.to_numpy(), axis=0)
+        totals[filled] = np.add.reduceat(values, self.bounds[filled], dtype=np.float64)
+        return totals
