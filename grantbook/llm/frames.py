@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantbook.plans.lineage import measured
 from grantbook.session import prepare
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -21,6 +25,31 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others)
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: str) -> DataFrame:
+    """Materialize ``rows`` for a join, given a SQL estimate of each one's size.
+
+    Up to ``MAX_BROADCAST_BYTES`` they are broadcast, which spares shuffling the texts on the other
+    side. Beyond that the join shuffles as usual.
+    """
+    rows, size = measured(rows, total=f"coalesce(sum({row_bytes}), 0)")
+    return F.broadcast(rows) if size["total"] <= MAX_BROADCAST_BYTES else rows
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
+    ids = broadcast_if_small(unwanted.select("doc_id"), "32")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so when their plans are garbage collected, which an idle JVM puts off for half an hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
