@@ -10,9 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.llm import bpe, token_files
-from grantbook.llm.frames import read_table
+from grantbook.llm.decontamination import flag_contaminated
+from grantbook.llm.frames import read_table, texts_of
+from grantbook.llm.jaccard import near_duplicate_groups
+from grantbook.llm.language import identify_languages, train_language_model
+from grantbook.llm.lines import drop_repeated_lines
+from grantbook.llm.passages import drop_repeated_passages
 from grantbook.llm.personal_data import find_personal_data
 from grantbook.llm.quality import judge_quality
+from grantbook.llm.toxicity import score_toxicity, train_toxicity_model
 from grantbook.plans.lineage import scratch_folder
 
 
@@ -39,6 +45,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each document whether it holds an item of ``benchmark.parquet``, and which."""
+    return flag_contaminated(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict each document's language. A fifth are ``held_out`` of training, to judge it by."""
+    docs, held_out = _documents(spark, folder), _in_fold(0, folds=5)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def bpe_round_trip(
     spark: SparkSession, folder: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -75,5 +93,42 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the lines that three documents share from all but the newest, and digest what stays."""
+    cleaned = drop_repeated_lines(texts_of(_documents(spark, folder)), keep="largest")
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 0.8 on five-word shingles connects."""
+    return near_duplicate_groups(_documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document for toxicity. A quarter of the labels are ``held_out`` of training."""
+    docs, held_out = _documents(spark, folder), _in_fold(2, folds=4)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = F.expr("CAST(score >= 0.3D AS int) AS predicted")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 50 words or more that occur earlier, and count and digest the outcome."""
+    return drop_repeated_passages(_documents(spark, folder)).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_repeated_words",
+        "n_removed_words",
+        "array_join(transform(removed, r -> r.start || ':' || r.end), ',') AS removed",
+        "sha2(text, 256) AS kept_sha256",
+    )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
