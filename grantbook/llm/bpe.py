@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame
 
 from grantbook.llm.arrays import as_bytes, bounds_of, concatenated, lists, stretches
 from grantbook.llm.frames import texts_of
-from grantbook.llm.hashing import Memo
 from grantbook.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks
-from grantbook.llm.vocabulary import ID_TYPE, encode_by_word, is_plain_byte_level, read_tokenizer
+from grantbook.llm.vocabulary import ID_TYPE, WordwiseEncoder, is_plain_byte_level, read_tokenizer
 
 # The pattern by which byte-level tokenizers split a text before they merge.
 _PRE_TOKEN = regex.compile(
@@ -115,15 +114,11 @@ class Codec:
         # The extra, empty spelling at the end serves all unknown ids.
         spellings = [spelt.get(i, b"") for i in range(max(spelt) + 2)]
         self._spellings = pa.array(spellings, pa.large_binary())
-        self._memo = Memo(self._encode_pieces)
+        self.encode = WordwiseEncoder(definition, self._encode_pieces)
 
     def __reduce__(self) -> tuple[type[Codec], tuple[str]]:
         return Codec, (self._json,)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The flat ids of ``texts`` and their bounds."""
-        return encode_by_word(texts, self._memo)
-
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         unknown = len(self._spellings) - 1
         spelt = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))

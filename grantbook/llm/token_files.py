@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +35,8 @@ from grantbook.files import Location
 from grantbook.llm import varint
 from grantbook.llm.arrays import as_bytes, binaries, bounds_of, flatten, stretches, unpacked
 from grantbook.llm.frames import texts_of
-from grantbook.llm.hashing import Memo
 from grantbook.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks
-from grantbook.llm.vocabulary import ID_TYPE, encode_by_word, is_plain_byte_level, read_tokenizer
+from grantbook.llm.vocabulary import ID_TYPE, WordwiseEncoder, is_plain_byte_level, read_tokenizer
 from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import running
 
@@ -117,21 +117,22 @@ class _Encoder:
         self._json, self._end_id = tokenizer_json, end_id
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self.id_type = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
-        by_word = is_plain_byte_level(json.loads(tokenizer_json))
-        self._memo = Memo(self._encode_each) if by_word else None
+        definition = json.loads(tokenizer_json)
+        by_word = WordwiseEncoder(definition, self._encode_each)
+        self._encode = by_word if is_plain_byte_level(definition) else self._encode_whole
 
     def __reduce__(self) -> tuple[type[_Encoder], tuple[str, int]]:
         return _Encoder, (self._json, self._end_id)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids and the end id, as bytes of ``id_type``."""
-        if self._memo:
-            ids, bounds = encode_by_word(texts, self._memo)
-        else:
-            ids, bounds = unpacked(pa.array(self._encode_each(as_bytes(texts))), ID_TYPE)
+        ids, bounds = self._encode(texts)
         ended = np.insert(ids.astype(self.id_type), bounds[1:], self._end_id)
         return binaries(ended, bounds + np.arange(len(bounds)))
 
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return unpacked(pa.array(self._encode_each(as_bytes(texts))), ID_TYPE)
+
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         encode = self._tokenizer.encode
         decoded = (text.decode(errors="replace") for text in texts)
@@ -170,6 +171,11 @@ def _range_cuts(rows: DataFrame, ranges: int) -> np.ndarray:
     return np.array(sorted(set(cuts or [])), np.int64)
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop prints a URI without escapes, and has a scheme of its own for S3."""
+    return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def _write_range(
     folder: str, file_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
@@ -177,7 +183,7 @@ def _write_range(
 
     A file appears by renaming, and a repeated attempt writes the same bytes under the same name.
     """
-    files, path = FileSystem.from_uri(folder)
+    files, path = _file_system(folder)
     for number, pieces in groupby(_by_file(batches, file_tokens), itemgetter(0)):
         rows = pa.concat_batches([piece for _, piece in pieces])
         (control, _), (data, data_bounds) = flatten(rows["control"]), flatten(rows["data"])
@@ -206,7 +212,7 @@ def _by_file(
 
 
 def _read_files(folder: str, index: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    files, path = FileSystem.from_uri(folder)
+    files, path = _file_system(folder)
     with files.open_input_file(f"{path}/ranks.bin") as stream:
         ranked_ids = np.frombuffer(stream.read(), ID_TYPE)
     for file in (row for batch in index for row in batch.to_pylist()):

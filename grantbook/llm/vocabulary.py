@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 from typing import Any
 
@@ -40,27 +40,37 @@ def is_plain_byte_level(definition: Mapping[str, Any]) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-def encode_by_word(texts: pa.Array, encode: Memo) -> tuple[np.ndarray, np.ndarray]:
-    """The flat token ids of ``texts`` and their bounds, for a plain byte-level tokenizer.
+class WordwiseEncoder:
+    """Encodes texts for a plain byte-level tokenizer, given a way to encode a list of pieces.
 
-    Texts are cut where no token can span the cut, so the pieces encode alone as they would in place.
-    ``encode`` gives a piece's ids as bytes of ``ID_TYPE``.
+    Texts are cut where no token can span the cut, so the pieces encode alone as they would in
+    place. ``encode_pieces`` gives each piece's ids as bytes of ``ID_TYPE``.
     """
-    data, text_bounds = flatten(texts)
-    is_cut = _safe_cuts(data)
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    ids, piece_bounds = unpacked(encode(data, cuts[:-1], cuts[1:]).dictionary_decode(), ID_TYPE)
-    return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
+
+    def __init__(
+        self, definition: Mapping[str, Any], encode_pieces: Callable[[list[bytes]], Iterable[bytes]]
+    ):
+        self._added = [token["content"].encode() for token in definition.get("added_tokens", [])]
+        self._memo = Memo(encode_pieces)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The flat token ids of ``texts`` and their bounds."""
+        data, text_bounds = flatten(texts)
+        is_cut, content = _safe_cuts(data), data.tobytes()
+        for token in self._added:
+            start = -1
+            while (start := content.find(token, start + 1)) >= 0:
+                is_cut[start + 1 : start + len(token)] = False
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, bounds = unpacked(self._memo(data, cuts[:-1], cuts[1:]).dictionary_decode(), ID_TYPE)
+        return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
