@@ -231,7 +231,7 @@ def _account(at: _Anchor) -> _Parsed:
     if (start := at.value_start()) is None:
         return at.nothing()
     groups, end = at.groups(start, _DIGITS, "-")
-    return start, end, 6 <= sum(map(len, groups)) <= 20
+    return (start, end, 6 <= sum(map(len, groups)) <= 20) if groups else at.nothing()
 
 
 def _secret(at: _Anchor) -> _Parsed:
