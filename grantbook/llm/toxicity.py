@@ -29,7 +29,10 @@ _STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A stem counts for less in a longer text, where it may be there by chance.
 _SHORT_TEXT_WORDS = 100
 
-_L1_PENALTY, _L2_PENALTY, _STEPS = 0.05, 0.03, 2000
+# The log likelihood ratio that a stem needs, which chance reaches about once in 10,000 stems.
+_MIN_EVIDENCE = 7
+
+_L2_PENALTY, _STEPS = 0.1, 1000
 
 
 def train_toxicity_model(
@@ -114,10 +117,13 @@ def _stems_sql(word: str) -> str:
 
 
 def _typical_stems(examples: DataFrame, limit: int) -> list[str]:
-    """The stems that are mostly in toxic documents, the most telling by likelihood ratio first."""
-    stems = f"flatten(transform(array_distinct(split(text, ' ')), word -> {_stems_sql('word')}))"
+    """The stems that are mostly in toxic documents, the most telling by likelihood ratio first.
+
+    A document counts once for each different word with the stem, which favours whole word families.
+    """
     holders, totals = measured(
-        examples.selectExpr("toxic", f"explode(array_distinct({stems})) AS stem")
+        examples.selectExpr("toxic", "explode(array_distinct(split(text, ' '))) AS word")
+        .selectExpr("toxic", f"explode({_stems_sql('word')}) AS stem")
         .where("stem IS NOT NULL")
         .groupBy("stem")
         .agg(*aggregates(toxic="count_if(toxic)", other="count_if(NOT toxic)")),
@@ -126,7 +132,7 @@ def _typical_stems(examples: DataFrame, limit: int) -> list[str]:
     prior, share = f"{totals['prior']!r}D", "toxic / (toxic + other)"
     ratio = f"""toxic * ln({share} / {prior})
         + IF(other = 0, 0, other * ln((1 - {share}) / (1 - {prior})))"""
-    typical = holders.where("toxic >= 2 AND toxic >= 2 * other")
+    typical = holders.where(f"toxic >= 2 * other AND {ratio} >= {_MIN_EVIDENCE}")
     return [row.stem for row in typical.orderBy(F.expr(ratio).desc(), "stem").take(limit)]
 
 
@@ -150,7 +156,7 @@ def _fit(
     for step in range(_STEPS):
         errors = _logistic(np.bincount(rows, values * ahead[columns])) - toxic
         gradient = np.bincount(columns, values * errors[rows])
-        moved = ahead - (gradient + is_stem * (_L1_PENALTY + _L2_PENALTY * ahead)) / curvature
+        moved = ahead - (gradient + is_stem * _L2_PENALTY * ahead) / curvature
         moved[is_stem & (moved < 0)] = 0
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights[:-1], float(weights[-1])
