@@ -23,6 +23,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def discard(self) -> None:
+        """Remove a scratch folder that this application wrote."""
+        self._fs.delete(self._path, True)
+
     def discard_on_exit(self) -> None:
         """Have a scratch folder that this application wrote removed when the application ends."""
         self._fs.deleteOnExit(self._path)

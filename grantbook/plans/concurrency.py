@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,12 +18,14 @@ _MAX_ACTIONS = 12
 def in_parallel(actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run ``actions`` at the same time and return their results in order.
 
-    Each inherits the caller's job group and tags, so cancelling the caller cancels them too.
+    Each inherits the caller's scratch scope, job group and tags, so cancelling the caller cancels
+    them too.
     """
     actions = list(actions)
     if len(actions) <= 1:
         return [action() for action in actions]
     spark = SparkSession.active()
     with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]

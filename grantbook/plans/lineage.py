@@ -1,13 +1,17 @@
 """Cutting lineage with tables written to the cluster's shared checkpoint folder.
 
 A written table outlives any executor. It also gives Spark true sizes to choose joins by, and lets
-each consumer read only the columns that it needs. These tables last as long as the application.
+each consumer read only the columns that it needs. These tables last as long as the application,
+or as the :func:`scratch_scope` in which they are written.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +25,24 @@ _SCRATCH_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_scoped_steps: ContextVar[list[Location] | None] = ContextVar("scoped_steps", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends.
+
+    A job that commits batch after batch puts each in a scope, so its scratch space does not grow.
+    """
+    steps: list[Location] = []
+    token = _scoped_steps.set(steps)
+    try:
+        yield
+    finally:
+        _scoped_steps.reset(token)
+        for step in steps:
+            step.discard()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nobody uses yet, under the folder named by ``spark.checkpoint.dir``."""
@@ -41,7 +63,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: s
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.options(**_SCRATCH_OPTIONS, **options).parquet(path)
-    Location(spark, path).discard_on_exit()
+    if (steps := _scoped_steps.get()) is None:
+        Location(spark, path).discard_on_exit()
+    else:
+        steps.append(Location(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
