@@ -51,6 +51,9 @@ GRANT_NOT_FOUND = Refusal("-20033", "access record not found")
 NO_RIGHT_TO_WITHDRAW = Refusal("-20034", "insufficient rights to revoke access")
 MANAGER_MUST_WITHDRAW = Refusal("-20035", "granted by a manager, only a manager can revoke it")
 
+# Calls that take an argument from an earlier call.
+BAD_REFERENCE = Refusal("BAD_REFERENCE", "a reference names no earlier call that adds such a row")
+
 # Table constraints.
 NO_DATA_FOUND = Refusal("NO_DATA_FOUND", "no such row")
 NOT_NULL = Refusal("NOT_NULL", "a required value is missing")

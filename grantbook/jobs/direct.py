@@ -56,7 +56,7 @@ def _import(
         .with_rows(f"rejected_{table}", verdicts.where(REFUSED))
         .with_rows(OUTCOMES, outcomes(verdicts, f"import_{table}", layout.key))
         .with_last_ids({table: last_id})
-        .save(output)
+        .save(output, f"import_{table}")
     )
     return verdicts
 
@@ -71,7 +71,8 @@ def transfer_employees(
     journal = read_requests(spark, requests or folder)
     batch = apply_requests(Catalog.open(spark, folder), journal, update_employee)
     moves = batch.verdicts[update_employee].drop("department_exists")
-    snapshot = batch.catalog.with_rows("rejected_transfers", moves.where(REFUSED)).save(output)
+    snapshot = batch.catalog.with_rows("rejected_transfers", moves.where(REFUSED))
+    snapshot = snapshot.save(output, "transfer_employees")
     staff = snapshot["employees"].select("employee_id", "department_id", "updated_at")
     return with_counts(staff, moves.where(ACCEPTED), "employee_id", updates_applied="count(*)")
 
@@ -85,5 +86,6 @@ def purge_grants(
     orders = deliveries(journal, "delete_grant", "access_id", "resource_id", "employee_id")
     purged = materialize(first_matching_request(table, catalog[table], orders))
     remaining = delete_rows(catalog[table], purged.select("access_id"))
-    catalog.with_last_ids(catalog.last_ids([table])).with_table(table, remaining).save(output)
+    catalog = catalog.with_last_ids(catalog.last_ids([table]))
+    catalog.with_table(table, remaining).save(output, "purge_grants")
     return purged

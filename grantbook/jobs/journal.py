@@ -8,33 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.operators.changes import access, content, organisation, taxonomy
 from grantbook.operators.changes.batch import apply_requests, run_batch
+from grantbook.plans.joins import union_all
+from grantbook.plans.lineage import scratch_scope
 from grantbook.sources.catalog import OUTCOMES, Catalog
 from grantbook.sources.output import OutputFolder
-from grantbook.sources.requests import deliveries, read_requests, unanswered
+from grantbook.sources.requests import deliveries, read_chained_requests, read_requests, unanswered
 
 # Every change procedure, grouped so that most come after the ones whose effects they look at.
-# Removals look at everything but go first, since the stored rows alone nearly always decide them.
+# Removals look at everything and go last.
 ALL_PROCEDURES = (
-    (content.remove_resource, organisation.remove_employee),
+    (organisation.add_department, taxonomy.create_category, taxonomy.create_tag),
+    (organisation.add_child_department,),
+    (organisation.add_employee,),
+    (content.add_resource, organisation.update_access_setting, access.restrict_access),
     (
-        organisation.add_department,
-        organisation.add_child_department,
-        organisation.add_employee,
-        organisation.update_access_setting,
+        access.add_access_restriction,
         access.revoke_resource_access,
-        access.remove_access_restriction,
-        access.restrict_access,
-        content.add_resource,
         content.create_resource_version,
-        content.update_comment,
-        taxonomy.create_category,
-        taxonomy.create_tag,
-        taxonomy.add_tag_to_resource,
+        taxonomy.add_resource_category,
+    ),
+    (
+        access.remove_access_restriction,
+        access.revoke_granted_access,
         taxonomy.remove_resource_category,
     ),
-    (access.revoke_granted_access, access.add_access_restriction, taxonomy.add_resource_category),
-    (access.grant_resource_access, taxonomy.delete_category),
-    (content.add_comment, content.attach_file, taxonomy.update_category),
+    (access.grant_resource_access, taxonomy.add_tag_to_resource),
+    (content.add_comment, content.attach_file, taxonomy.delete_category),
+    (content.update_comment, content.remove_resource, taxonomy.update_category),
+    (organisation.remove_employee,),
 )
 
 
@@ -44,20 +45,31 @@ def process_request_journal(
     output: str | None = None,
     requests: str | None = None,
     batch_size: int = 500_000_000,
+    chained: str | None = None,
 ) -> DataFrame:
     """Apply all kinds of change requests in ``request_id`` order, and return their outcomes.
 
-    The journal is worked off in batches of about ``batch_size`` deliveries. Each batch commits its
-    tables, audit rows and outcomes together. If ``output`` already holds a snapshot, the job goes
-    on from there with the requests that have no outcome yet, whether the last run was stopped or
-    more requests have arrived since.
+    Each request sees all that earlier ones have done, and may name the rows that they have added.
+    ``chained`` is a folder with ``chained_requests.parquet``, further calls of the same numbering
+    that name such a row by the request that added it.
+
+    The journal is worked off in batches of about ``batch_size`` deliveries, and no outcome, row or
+    id depends on where it is cut. Each batch commits its tables, audit rows and outcomes together.
+    If ``output`` already holds a snapshot, the job goes on from there with the requests that have
+    no outcome yet, whether the last run was stopped or more requests have arrived since.
     """
     target = OutputFolder(spark, output)
     catalog = Catalog.open(spark, target.uri if target.latest else folder)
     journal = read_requests(spark, requests or folder)
+    if chained:
+        journal = union_all([journal, read_chained_requests(spark, chained)])
     for last_id in _batch_ends(unanswered(catalog, journal), batch_size):
-        batch = journal.where(f"request_id <= {last_id}")
-        catalog = apply_requests(catalog, batch, *ALL_PROCEDURES).catalog.save(target.uri)
+        with scratch_scope():
+            batch = journal.where(f"request_id <= {last_id}")
+            applied = apply_requests(catalog, batch, *ALL_PROCEDURES, chained=True)
+            catalog = applied.catalog.save(target, "process_request_journal")
+    if not target.latest:
+        catalog = catalog.save(target, "process_request_journal")
     return catalog[OUTCOMES]
 
 

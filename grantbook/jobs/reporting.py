@@ -35,7 +35,7 @@ def publish_access_reports(
     reports = {name: build(catalog) for name, (build, _) in ACCESS_REPORTS.items()}
     for name in REPORT_VIEWS:
         reports[name].createOrReplaceTempView(name)
-    written = OutputFolder(spark, output).commit(replace=reports)
+    written = OutputFolder(spark, output).commit(replace=reports, job="publish_access_reports")
     return union_all(
         written.read(name).selectExpr(
             f"'{name}' AS report", "count(*) AS row_count", f"coalesce(sum({column}), 0) AS total"
@@ -49,4 +49,6 @@ def resource_catalog_export(
 ) -> DataFrame:
     """Write the table ``documents``: one self-contained record per document, for other systems."""
     records = document_records(Catalog.open(spark, folder))
-    return OutputFolder(spark, output).commit(replace={"documents": records}).read("documents")
+    target = OutputFolder(spark, output)
+    written = target.commit(replace={"documents": records}, job="resource_catalog_export")
+    return written.read("documents")

@@ -41,7 +41,7 @@ def load_catalog_snapshot(spark: SparkSession, folder: str, output: str | None =
     sound, rejected = validate_catalog(export)
     quarantine = union_all(_as_quarantine(name, rows) for name, rows in rejected.items())
     snapshot = sound.with_rows(QUARANTINE, quarantine).with_last_ids(export.last_ids(TABLES))
-    snapshot = snapshot.save(output)
+    snapshot = snapshot.save(output, "load_catalog_snapshot")
     register_views(snapshot)
     return _control_totals(export, snapshot)
 
@@ -58,7 +58,7 @@ def compact_snapshot(spark: SparkSession, folder: str, output: str | None = None
         # The key comes last, so that a hot document's rows still spread over many files.
         order = _ACCESS_PATHS.get(name, []) + ([TABLES[name].key] if name in TABLES else [])
         catalog = catalog.with_table(name, catalog[name].orderBy(order) if order else catalog[name])
-    compacted = catalog.save(output)
+    compacted = catalog.save(output, "compact_snapshot")
     return union_all(
         compacted[name].selectExpr(f"'{name}' AS table_name", "count(*) AS rows_written")
         for name in TABLES

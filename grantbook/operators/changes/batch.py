@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from grantbook.operators.changes.intake import Intake, take_in
 from grantbook.operators.changes.procedure import Delete, Effect, Insert, Procedure, Update
-from grantbook.operators.changes.timeline import Change, Timeline
+from grantbook.operators.changes.timeline import Change, StoredRows, Timeline
 from grantbook.operators.integrity.rows import apply_insert_defaults, delete_rows, update_rows
 from grantbook.operators.integrity.rules import outcomes
 from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.joins import lookup, union_all
 from grantbook.plans.lineage import measured
 from grantbook.schema import TABLES
-from grantbook.sources.catalog import OUTCOMES, Catalog
+from grantbook.sources.catalog import OUTCOMES, RESERVED_IDS, Catalog
 from grantbook.sources.requests import deliveries, read_requests
 
 Stage = Procedure | Sequence[Procedure]
@@ -37,30 +37,42 @@ class Batch:
 class _Judgement:
     verdicts: DataFrame
     state: Timeline
-    # A checksum of the requests that have each effect. Effects that none has are left out.
+    # A checksum of what each effect does. Effects that no request has are left out.
     digests: Mapping[Effect, int]
 
 
-def apply_requests(catalog: Catalog, requests: DataFrame, *stages: Stage) -> Batch:
+def apply_requests(
+    catalog: Catalog,
+    requests: DataFrame,
+    *stages: Stage,
+    chained: bool = False,
+    judged_by: Catalog | None = None,
+) -> Batch:
     """Judge and apply the requests for the given procedures, interleaved in ``request_id`` order.
 
     Each stage is a procedure, or several to be judged side by side. The result does not depend on
     how they are arranged, but it is reached soonest if a procedure follows those that it depends
     on. Requests that the catalogue has answered before are skipped. Nothing is saved.
+
+    Ids name stored rows, or in a ``chained`` batch also the rows that earlier requests have added.
+    ``judged_by`` is a narrower catalogue that holds all that these requests can ask about.
     """
     groups = [[stage] if isinstance(stage, Procedure) else list(stage) for stage in stages]
     procedures = [procedure for group in groups for procedure in group]
     if len(procedures) > 1 and (alone := [p.operation for p in procedures if p.runs_alone]):
         raise ValueError(f"{', '.join(alone)} cannot share a batch with other procedures")
-    intake = take_in(catalog, requests, procedures)
-    judged = _settle(catalog, intake, groups)
+    intake = take_in(catalog, requests, procedures, chained)
+    judged = _settle(judged_by or catalog, intake, groups, chained)
 
-    answers = union_all(outcomes(judged[p].verdicts, p.operation, p.subject) for p in procedures)
+    answers = [outcomes(judged[p].verdicts, p.operation, p.subject) for p in procedures]
+    answers = union_all([*answers, *intake.refusals])
     verdicts = {p: _with_payload(judged[p].verdicts, requests, p) for p in procedures}
     changes = [Change(effect, verdicts[p]) for p in procedures for effect in p.effects]
     for table in TABLES:
         catalog = _apply(catalog, table, [c for c in changes if c.effect.table == table])
     catalog = catalog.with_rows(OUTCOMES, answers).with_last_ids(intake.last_ids)
+    if chained:
+        catalog = catalog.with_rows(RESERVED_IDS, intake.reserved_ids)
     return Batch(catalog, verdicts, answers)
 
 
@@ -70,11 +82,12 @@ def run_batch(
     """Apply the journal in ``requests``, or else in ``folder``, and commit to ``output``."""
     journal = read_requests(spark, requests or folder)
     batch = apply_requests(Catalog.open(spark, folder), journal, *stages)
-    return replace(batch, catalog=batch.catalog.save(output))
+    job = " and ".join(procedure.operation for procedure in batch.verdicts)
+    return replace(batch, catalog=batch.catalog.save(output, job))
 
 
 def _settle(
-    catalog: Catalog, intake: Intake, groups: Sequence[Sequence[Procedure]]
+    catalog: Catalog, intake: Intake, groups: Sequence[Sequence[Procedure]], chained: bool
 ) -> dict[Procedure, _Judgement]:
     """Judge every procedure against the effects of the others until no verdict changes.
 
@@ -83,36 +96,59 @@ def _settle(
     pass puts at least the earliest wrong one right, and the fixed point is the serial result. The
     number of passes follows the longest chain of such reversals, not the number of requests.
     """
+    stored = {
+        procedure: StoredRows(catalog, calls, intake.size, repeatedly=len(intake.calls) > 1)
+        for procedure, calls in intake.calls.items()
+    }
     judged: dict[Procedure, _Judgement] = {}
     stale = set(intake.calls)
     while stale:
         for group in groups:
-            due = [procedure for procedure in group if procedure in stale]
-            stale.difference_update(due)
-            earlier = dict(judged)
-            results = in_parallel(partial(_judge, catalog, p, intake, earlier) for p in due)
-            judged.update(zip(due, results))
-            for procedure, result in zip(due, results):
-                before = earlier[procedure].digests if procedure in earlier else {}
-                changed = [e for e in procedure.effects if result.digests.get(e) != before.get(e)]
-                stale.update(
-                    other
-                    for other, judgement in judged.items()
-                    if other is not procedure and any(map(judgement.state.depends_on, changed))
+            while due := [procedure for procedure in group if procedure in stale]:
+                stale.difference_update(due)
+                earlier = dict(judged)
+                results = in_parallel(
+                    partial(_judge, p, intake.calls[p], stored[p], earlier, chained) for p in due
                 )
+                judged.update(zip(due, results))
+                stale.update(*(_affected(p, earlier, judged) for p in due))
     return judged
 
 
+def _affected(
+    procedure: Procedure,
+    earlier: Mapping[Procedure, _Judgement],
+    judged: Mapping[Procedure, _Judgement],
+) -> list[Procedure]:
+    """The procedures that were judged against effects of ``procedure`` which have since changed."""
+    before = earlier[procedure].digests if procedure in earlier else {}
+    changed = [e for e in procedure.effects if judged[procedure].digests.get(e) != before.get(e)]
+    return [
+        other
+        for other, judgement in judged.items()
+        if any(judgement.state.depends_on(effect, other is procedure) for effect in changed)
+    ]
+
+
 def _judge(
-    catalog: Catalog, procedure: Procedure, intake: Intake, judged: Mapping[Procedure, _Judgement]
+    procedure: Procedure,
+    calls: DataFrame,
+    stored: StoredRows,
+    judged: Mapping[Procedure, _Judgement],
+    chained: bool,
 ) -> _Judgement:
-    others = [judgement for other, judgement in judged.items() if other is not procedure]
-    changes = [Change(effect, other.verdicts) for other in others for effect in other.digests]
-    state = Timeline(catalog, intake.calls[procedure], intake.size, changes)
+    changes = [Change(effect, j.verdicts) for j in judged.values() for effect in j.digests]
+    others = [change for change in changes if change.effect not in procedure.effects]
+    inserts = [change for change in changes if isinstance(change.effect, Insert)]
+    state = Timeline(stored, others, inserts if chained else None)
+
+    def checksum(effect: Effect) -> str:
+        values = ", ".join(v for v in effect.values.values() if v not in procedure.payload)
+        return f"bit_xor(IF({effect.applies}, xxhash64(request_id, {values}), NULL))"
+
     effects = {f"effect_{i}": effect for i, effect in enumerate(procedure.effects)}
     verdicts, digests = measured(
-        procedure.judge(state, intake.calls[procedure]),
-        **{n: f"bit_xor(IF({e.applies}, xxhash64(request_id), NULL))" for n, e in effects.items()},
+        procedure.judge(state, calls), **{name: checksum(e) for name, e in effects.items()}
     )
     return _Judgement(verdicts, state, {effects[n]: d for n, d in digests.items() if d is not None})
 
@@ -128,19 +164,19 @@ def _apply(catalog: Catalog, table: str, changes: Sequence[Change]) -> Catalog:
     """The catalogue after all ``changes`` to one table."""
     inserts, updates = _rows(changes, Insert), _rows(changes, Update)
     deletes = [change for change in changes if isinstance(change.effect, Delete)]
-    if updates or deletes:
-        rows = catalog[table]
-        if updates:
-            rows = update_rows(rows, union_all(updates), TABLES[table].key)
-        for effect, verdicts in deletes:
-            rows = delete_rows(rows, effect.rows(verdicts).select(*effect.values))
-        catalog = catalog.with_table(table, rows)
-    if inserts:
-        added = union_all(apply_insert_defaults(table, new, "request_ts") for new in inserts)
-        for effect, verdicts in deletes:
-            if effect.reaches_new_rows:
-                added = _not_deleted_later(added, effect.rows(verdicts), list(effect.values))
-        catalog = catalog.with_rows(table, added.select(*TABLES[table].columns))
+    added = [apply_insert_defaults(table, new, "request_ts") for new in inserts]
+    for effect, verdicts in (change for change in deletes if not change.effect.by_key):
+        events, on = effect.rows(verdicts), list(effect.values)
+        catalog = catalog.with_table(table, delete_rows(catalog[table], events.select(*on)))
+        added = [_not_deleted_later(rows, events, on) for rows in added]
+    if added:
+        catalog = catalog.with_rows(table, union_all(added).select(*TABLES[table].columns))
+
+    key = TABLES[table].key
+    if by_key := _rows((change for change in deletes if change.effect.by_key), Delete):
+        catalog = catalog.with_table(table, delete_rows(catalog[table], union_all(by_key).select(key)))
+    if updates:
+        catalog = catalog.with_table(table, update_rows(catalog[table], union_all(updates), key))
     return catalog
 
 

@@ -112,8 +112,8 @@ def create_resource_version(state: Timeline, requests: DataFrame) -> DataFrame:
         totals={"added_so_far": f"IF({ACCEPTED}, 1, 0)"},
         at_most=state.batch_size,
     )
-    versions = state.catalog["resource_versions"].groupBy("resource_id")
-    highest = versions.agg(F.expr("max(version_number) AS highest_stored"))
+    versions = state.stored(Matching("resource_versions", "resource_id"), "version_number")
+    highest = versions.groupBy("resource_id").agg(F.expr("max(version_number) AS highest_stored"))
     return lookup(verdicts, highest, "resource_id").selectExpr(
         "*", "coalesce(highest_stored, 0) + added_so_far AS version_number"
     )

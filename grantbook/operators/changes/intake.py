@@ -6,83 +6,150 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from grantbook import errors
+from grantbook.functions.text import quoted
 from grantbook.operators.changes.procedure import Procedure, Update
 from grantbook.plans.concurrency import in_parallel
-from grantbook.plans.lineage import materialize
-from grantbook.plans.ordering import numbered
-from grantbook.sources.catalog import Catalog
+from grantbook.plans.joins import aggregates, union_all
+from grantbook.plans.lineage import materialize, measured
+from grantbook.plans.ordering import running
+from grantbook.schema import REFERENCES
+from grantbook.sources.catalog import RESERVED_IDS, Catalog
 from grantbook.sources.requests import deliveries, unanswered
 
-# Request ids that lie further apart than this, on average, are ranked before ids are derived.
-_MAX_ID_SPACING = 1024
-
 
 @dataclass(frozen=True)
 class Intake:
-    """The calls by procedure, a bound on their total number, and the last id reserved by table."""
+    """The calls by procedure, a bound on their total number, and the last id reserved by table.
+
+    ``reserved_ids`` has the ``new_id`` of every call that has one. ``refusals`` are the outcomes of
+    calls that cannot be judged at all.
+    """
 
     calls: Mapping[Procedure, DataFrame]
     size: int
     last_ids: Mapping[str, int]
+    reserved_ids: DataFrame
+    refusals: Sequence[DataFrame]
 
 
-class _Queue(NamedTuple):
-    """At most ``size`` calls, each with a ``_turn`` that rises from 0 and is below ``turns``."""
-
-    calls: DataFrame
-    size: int
-    turns: int
-
-
-def take_in(catalog: Catalog, requests: DataFrame, procedures: Sequence[Procedure]) -> Intake:
+def take_in(
+    catalog: Catalog, requests: DataFrame, procedures: Sequence[Procedure], chained: bool
+) -> Intake:
     """Select the calls that ``catalog`` has not answered yet, and reserve their ids.
 
-    An id is the table's last id plus the call's distance from the start of the batch. That rises
-    with ``request_id``, needs no sort and is the same after a retry. Calls that add nothing leave
-    gaps, as with a database sequence.
+    In ``request_id`` order, each distinct call takes a table's next id for every row that it may
+    add to it. A call that adds nothing leaves a gap, as with a database sequence. An id thus depends
+    on earlier calls alone, and not on verdicts, on later calls or on where a journal is cut.
     """
+    refs = [f"{name}_ref" for name in REFERENCES if chained and f"{name}_ref" in requests.columns]
+    arguments = dict.fromkeys(name for procedure in procedures for name in procedure.arguments)
+    delivered = deliveries(
+        unanswered(catalog, requests),
+        [procedure.operation for procedure in procedures],
+        *("operation", "request_ts", *arguments, *refs),
+    )
     # A table that loses rows needs its last id on record too, or that id could be issued again.
     tables = [e.table for p in procedures for e in p.effects if not isinstance(e, Update)]
-    queue, last_ids = in_parallel(
-        [
-            partial(_line_up, unanswered(catalog, requests), procedures),
-            partial(catalog.last_ids, tables),
-        ]
+    (queue, size, taken), last_ids = in_parallel(
+        [partial(_line_up, delivered, procedures), partial(catalog.last_ids, tables)]
     )
-    ids_per_turn = Counter()
-    for procedure in procedures:
-        ids_per_turn |= Counter(insert.table for insert in procedure.inserts)
-
-    calls = {}
-    for procedure in procedures:
-        used, new_ids = Counter(), []
-        for insert in procedure.inserts:
-            used[insert.table] += 1
-            first = last_ids[insert.table] + used[insert.table]
-            new_ids.append(f"{first} + _turn * {ids_per_turn[insert.table]} AS {insert.new_id}")
-        own = queue.calls.where(f"operation = '{procedure.operation}'")
-        calls[procedure] = own.selectExpr(
-            "request_id", "request_ts", *procedure.argument_names, *new_ids
+
+    new_ids = {procedure: _new_ids(procedure, last_ids) for procedure in procedures}
+    own_id = _by_operation({p: ids.get("new_id", "bigint(NULL)") for p, ids in new_ids.items()})
+    reserved = queue.selectExpr("request_id", "operation", f"{own_id} AS reserved_id").dropna()
+    refusals = []
+    if refs:
+        earlier = [catalog[RESERVED_IDS]] if RESERVED_IDS in catalog else []
+        resolved = materialize(_resolved(queue, union_all([*earlier, reserved]), procedures))
+        queue, refusals = resolved.where("NOT _broken"), [_refused(resolved.where("_broken"))]
+
+    calls = {
+        procedure: queue.where(f"operation = '{procedure.operation}'").selectExpr(
+            *("request_id", "request_ts", *procedure.argument_names),
+            *(f"{value} AS {name}" for name, value in ids.items()),
         )
-    reserved = {table: last + queue.turns * ids_per_turn[table] for table, last in last_ids.items()}
-    return Intake(calls, queue.size, reserved)
+        for procedure, ids in new_ids.items()
+    }
+    last_ids = {table: last + taken.get(table, 0) for table, last in last_ids.items()}
+    return Intake(calls, size, last_ids, reserved, refusals)
 
 
-def _line_up(requests: DataFrame, procedures: Sequence[Procedure]) -> _Queue:
-    arguments = dict.fromkeys(name for procedure in procedures for name in procedure.arguments)
-    operations = [procedure.operation for procedure in procedures]
-    delivered = deliveries(requests, operations, "operation", "request_ts", *arguments)
-    size, lowest, highest = delivered.selectExpr(
-        "count(*)", "coalesce(min(request_id), 0)", "coalesce(max(request_id), -1)"
-    ).first()
-
-    calls, span = delivered.distinct(), highest - lowest + 1
-    if span > size * _MAX_ID_SPACING:
-        ranked = numbered(calls, "_rank", [], ["request_id"])
-        return _Queue(materialize(ranked.selectExpr("*", "_rank - 1 AS _turn")), size, size)
-    calls = calls.selectExpr("*", f"request_id - ({lowest}) AS _turn")
-    return _Queue(materialize(calls) if len(procedures) > 1 else calls, size, span)
+def _line_up(
+    delivered: DataFrame, procedures: Sequence[Procedure]
+) -> tuple[DataFrame, int, dict[str, int]]:
+    """The distinct calls, their number, and how many ids they take from each table.
+
+    Column ``_<table>`` counts the ids taken up to and including a call.
+    """
+    needs = {p: Counter(insert.table for insert in p.inserts) for p in procedures}
+    steps = {
+        table: _by_operation({p: str(need[table]) for p, need in needs.items()})
+        for table in sorted(set().union(*needs.values()))
+    }
+    sums = {table: f"coalesce(sum({step}), 0)" for table, step in steps.items()}
+    calls, taken = measured(delivered.distinct(), size="count(*)", **sums)
+    size = taken.pop("size")
+    if steps:
+        totals = {f"_{table}": step for table, step in steps.items()}
+        calls = running(calls, [], ["request_id"], totals=totals, at_most=size)
+    return materialize(calls) if steps and len(procedures) > 1 else calls, size, taken
+
+
+def _new_ids(procedure: Procedure, last_ids: Mapping[str, int]) -> dict[str, str]:
+    """By request column, SQL for the id of each row that ``procedure`` may add."""
+    still_to_come, ids = Counter(insert.table for insert in procedure.inserts), {}
+    for insert in procedure.inserts:
+        still_to_come[insert.table] -= 1
+        base = last_ids[insert.table] - still_to_come[insert.table]
+        ids[insert.new_id] = f"{base} + _{insert.table}"
+    return ids
+
+
+def _resolved(queue: DataFrame, reserved: DataFrame, procedures: Sequence[Procedure]) -> DataFrame:
+    """Put the reserved id in the place of each reference, even if a plain value stands beside it.
+
+    If that call is refused, the id names no row, which the rules then find. A call is ``_broken``
+    if one of its own arguments refers to anything but an earlier call that adds a row of that kind.
+    """
+    names = [name for name in REFERENCES if {name, f"{name}_ref"} <= {*queue.columns}]
+    if not names:
+        return queue.withColumn("_broken", F.lit(False))
+
+    def reference(name: str) -> str:
+        users = ", ".join(quoted(p.operation) for p in procedures if name in p.argument_names)
+        makers = ", ".join(map(quoted, REFERENCES[name]))
+        return f"'{name}', array({makers}), IF(operation IN ({users}), {name}_ref, NULL)"
+
+    listed = f"stack({len(names)}, {', '.join(map(reference, names))}) AS (argument, makers, ref)"
+    ids = {f"_{name}": f"max(IF(argument = '{name}', reserved_id, NULL))" for name in names}
+    is_broken = "bool_or((ref < request_id AND array_contains(makers, operation)) IS NOT TRUE)"
+    answers = (
+        queue.selectExpr("request_id", listed)
+        .where("ref IS NOT NULL")
+        .join(reserved.withColumnRenamed("request_id", "ref"), "ref", "left")
+        .groupBy("request_id")
+        .agg(*aggregates(**ids, _broken=is_broken))
+    )
+    filled = {name: F.coalesce(f"_{name}", name) for name in names}
+    resolved = queue.join(answers, "request_id", "left").withColumns(filled)
+    return resolved.drop(*ids).fillna(False, "_broken")
+
+
+def _refused(calls: DataFrame) -> DataFrame:
+    return calls.selectExpr(
+        "request_id",
+        "operation",
+        "false AS accepted",
+        f"{quoted(errors.BAD_REFERENCE.code)} AS error_code",
+        f"{quoted(errors.BAD_REFERENCE.message)} AS error_message",
+    )
+
+
+def _by_operation(values: Mapping[Procedure, str]) -> str:
+    branches = (f"WHEN '{procedure.operation}' THEN {value}" for procedure, value in values.items())
+    return f"CASE operation {' '.join(branches)} END"

@@ -34,9 +34,13 @@ class Effect:
     def rows(self, verdicts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """``request_id``, ``request_ts`` and the table's ``columns`` for each request concerned."""
         columns = self.values if columns is None else columns
-        values = (f"{self.values.get(name, 'NULL')} AS {name}" for name in columns)
+        values = (f"{self._value(name)} AS {name}" for name in columns)
         return verdicts.where(self.applies).selectExpr("request_id", "request_ts", *values)
 
+    def _value(self, column: str) -> str:
+        default = TABLES[self.table].field(column).default
+        return self.values.get(column, "NULL" if default is None else str(default))
+
 
 class Insert(Effect):
     """Add a row. The id that the request has reserved for it is in request column ``new_id``."""
@@ -54,9 +58,9 @@ class Delete(Effect):
     """Remove the rows that hold all the values."""
 
     @property
-    def reaches_new_rows(self) -> bool:
-        """Ids of the same batch are unknown to callers, but other columns can match a new row."""
-        return TABLES[self.table].key not in self.values
+    def by_key(self) -> bool:
+        """An id names one row for ever, while other values may match again after the delete."""
+        return TABLES[self.table].key in self.values
 
 
 class Audit(Insert):

@@ -27,14 +27,10 @@ UNFILED = "removed category from resource {resource_id}"
 CREATED_TAG = "created new tag: {name}"
 TAGGED = "added tag to resource {resource_id}"
 
-_IS_CATEGORY = "kind = 'category'"
-
 
 def with_category(state: Timeline, requests: DataFrame) -> DataFrame:
     """Add ``category_exists`` for the requests' ``category_id``."""
-    return state.find(
-        requests, "catalog_terms", "category_id", "category_exists", where=_IS_CATEGORY
-    )
+    return state.find(requests, "catalog_terms", "category_id", "category_exists", kind="category")
 
 
 def with_stored_tag(state: Timeline, requests: DataFrame) -> DataFrame:
@@ -113,7 +109,7 @@ def _judge_link(
 ) -> DataFrame:
     term = f"{kind}_id"
     facts = _of_kind(requests, kind)
-    facts = state.find(facts, "catalog_terms", term, "term_exists", where=f"kind = '{kind}'")
+    facts = state.find(facts, "catalog_terms", term, "term_exists", kind=kind)
     links = Matching("resource_terms", "resource_id", "kind", term_id=term)
     facts = state.any_row(facts, "linked", links)
     facts = state.find(facts, "resources", "resource_id", "resource_exists")
@@ -168,7 +164,7 @@ def remove_resource_category(state: Timeline, requests: DataFrame) -> DataFrame:
         "resource_terms",
         "link_id",
         "link_exists",
-        where=_IS_CATEGORY,
+        kind="category",
         resource_id="resource_id",
         category_id="term_id",
     )

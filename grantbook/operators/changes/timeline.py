@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from grantbook.operators.changes.procedure import Delete, Effect, Insert, Update
 from grantbook.plans.joins import aggregates, lookup, union_all
+from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import running
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import Catalog
@@ -41,6 +43,42 @@ class Matching:
         self.on: Mapping[str, str] = {name: name for name in columns} | renamed
 
 
+class StoredRows:
+    """The stored rows that one procedure's ``calls`` name.
+
+    ``batch_size`` bounds the number of all requests. If the calls may be judged ``repeatedly``,
+    each excerpt of a large table is written once, and later passes do not scan the table again.
+    """
+
+    def __init__(self, catalog: Catalog, calls: DataFrame, batch_size: int, repeatedly: bool = False):
+        self.catalog = catalog
+        self.batch_size = batch_size
+        self._calls = calls
+        self._repeatedly = repeatedly
+        self._excerpts: dict[tuple, DataFrame] = {}
+
+    def matching(self, source: Matching, columns: Sequence[str]) -> DataFrame:
+        """The ``columns`` of at least those rows that match a call."""
+        rows = self.catalog[source.table].select(*columns)
+        if source.table in _DIMENSIONS:
+            return rows
+        key = (source.table, *source.on.items(), *columns)
+        if key not in self._excerpts:
+            named = self._named(rows, source)
+            self._excerpts[key] = materialize(named) if self._repeatedly else named
+        return self._excerpts[key]
+
+    def _named(self, rows: DataFrame, source: Matching) -> DataFrame:
+        """If the batch is small, the table is not shuffled at all."""
+        known = {column: key for column, key in source.on.items() if key in self._calls.columns}
+        if not known:
+            return rows
+        named = self._calls.selectExpr(*(f"{key} AS {column}" for column, key in known.items()))
+        if self.batch_size <= MAX_BROADCAST_CALLS:
+            return rows.join(F.broadcast(named), list(known), "left_semi")
+        return lookup(rows, named.distinct(), list(known), "left_semi")
+
+
 class Timeline:
     """Answers questions about the catalogue for many requests, each as of its own turn.
 
@@ -48,24 +86,40 @@ class Timeline:
     the one that removes it (``_until``). Without ``changes``, every question is a plain join to the
     stored table. ``consulted`` records which kinds of change could alter the answers given so far.
 
-    ``calls`` are the requests that will ask, and ``batch_size`` bounds the number of all requests.
+    Added rows always match by their values. ``nameable`` are the inserts whose rows a request may
+    also name by id, or None if ids can only mean stored rows.
     """
 
     def __init__(
-        self, catalog: Catalog, calls: DataFrame, batch_size: int, changes: Iterable[Change] = ()
+        self,
+        stored: StoredRows,
+        changes: Iterable[Change] = (),
+        nameable: Sequence[Change] | None = None,
     ):
-        self.catalog = catalog
+        self.catalog = stored.catalog
+        self.batch_size = stored.batch_size
         self.consulted: set[tuple[type[Effect], str]] = set()
-        self.batch_size = batch_size
-        self._calls = calls
+        self.named_tables: set[str] = set()
+        self._stored = stored
         self._changes = list(changes)
+        self._nameable = nameable
 
     def include(self, effect: Effect, verdicts: DataFrame) -> None:
         """Let later questions see an effect of the procedure that is being judged."""
         self._changes.append(Change(effect, verdicts))
 
-    def depends_on(self, effect: Effect) -> bool:
-        return any(isinstance(effect, kind) and effect.table == t for kind, t in self.consulted)
+    def depends_on(self, effect: Effect, is_own: bool) -> bool:
+        """A procedure settles conflicts between its own requests, but cannot foresee their ids."""
+        if isinstance(effect, Insert) and effect.table in self.named_tables:
+            return True
+        consulted = (isinstance(effect, kind) and effect.table == t for kind, t in self.consulted)
+        return not is_own and any(consulted)
+
+    def stored(self, source: Matching, *columns: str) -> DataFrame:
+        """The matching rows as they were before the batch, with their ids and ``columns``."""
+        table = TABLES[source.table]
+        ids = [table.key, *(key.column for key in table.foreign_keys)]
+        return self._stored.matching(source, sorted({*ids, *source.on, *columns}))
 
     def find(
         self,
@@ -74,31 +128,41 @@ class Timeline:
         key: str,
         flag: str,
         *,
-        where: str = "true",
+        kind: str | None = None,
         **columns: str,
     ) -> DataFrame:
-        """Look up request column ``key`` by primary key.
+        """Look up request column ``key`` by primary key, among the rows of one ``kind`` if given.
 
-        Adds ``flag``, whether the row exists at the request's turn, and its stored ``columns``.
+        Adds ``flag``, whether the row exists at the request's turn, and if so its ``columns`` as
+        they were before any update.
         """
         primary = TABLES[table].key
-        rows = self.catalog[table].where(where)
-        rows = self._stored_lifetimes(rows, Matching(table, **{primary: key})).selectExpr(
-            f"{primary} AS {key}", "_until", *(f"{v} AS {name}" for name, v in columns.items())
+        source = Matching(table, **{primary: key})
+        needed = [primary, *columns.values(), *(["kind"] if kind else [])]
+        lives = [self._stored_lifetimes(source, *needed).selectExpr("*", "bigint(NULL) AS _since")]
+        if self._nameable is not None:
+            self.named_tables.add(table)
+            if inserts := [change for change in self._nameable if change.effect.table == table]:
+                lives.append(self._added_lifetimes(inserts, needed))
+        rows = union_all(lives).where(f"kind = '{kind}'" if kind else "true")
+        renamed = (f"{column} AS {name}" for name, column in columns.items())
+        until = f"coalesce(_until, {_FOREVER}) AS _until"
+        found = lookup(requests, rows.selectExpr(f"{primary} AS {key}", "_since", until, *renamed), key)
+        exists = "(request_id <= _until) IS TRUE AND (request_id > _since) IS NOT FALSE"
+        return found.selectExpr(
+            *requests.columns,
+            *(f"IF({exists}, {name}, NULL) AS {name}" for name in columns),
+            f"{exists} AS {flag}",
         )
-        found = lookup(requests, rows, key)
-        return found.selectExpr("* EXCEPT (_until)", f"(request_id <= _until) IS TRUE AS {flag}")
 
     def find_employee(self, requests: DataFrame, key: str, role: str, **columns: str) -> DataFrame:
         """Add ``<role>_exists``, and as ``<role>_manager_id`` the head of their own department."""
-        department = f"{role}_department_id"
         requests = self.find(
-            requests, "employees", key, f"{role}_exists", **{department: "department_id"}, **columns
+            requests, "employees", key, f"{role}_exists", _department="department_id", **columns
         )
-        managers = self.catalog["departments"].selectExpr(
-            f"department_id AS {department}", f"manager_id AS {role}_manager_id"
-        )
-        return requests.join(managers, department, "left").drop(department)
+        manager = {f"{role}_manager_id": "manager_id"}
+        requests = self.find(requests, "departments", "_department", "_is_posted", **manager)
+        return requests.drop("_department", "_is_posted")
 
     def any_row(self, requests: DataFrame, flag: str, *sources: Matching) -> DataFrame:
         """Add ``flag``: whether any source has a matching row at the request's turn.
@@ -110,12 +174,14 @@ class Timeline:
         lasting, passing = [], []
         for source in sources:
             renamed = [f"{column} AS {key}" for column, key in source.on.items()]
-            stored = self._stored_lifetimes(self.catalog[source.table], source)
+            stored = self._stored_lifetimes(source)
             lasting.append(stored.selectExpr(*renamed, "CAST(NULL AS bigint) AS _since", "_until"))
-            added = self._added_lifetimes(source)
-            if added is not None and "_until" in added.columns:
+            if not (inserts := self._consult(Insert, source.table)):
+                continue
+            added = self._added_lifetimes(inserts, list(source.on))
+            if "_until" in added.columns:
                 passing.append(added.selectExpr(*renamed, "_since", "_until"))
-            elif added is not None:
+            else:
                 lasting.append(added.selectExpr(*renamed, "_since"))
 
         spans = union_all(lasting).groupBy(*keys)
@@ -165,40 +231,33 @@ class Timeline:
         self.consulted.add((kind, table))
         return [c for c in self._changes if isinstance(c.effect, kind) and c.effect.table == table]
 
-    def _stored_lifetimes(self, rows: DataFrame, source: Matching) -> DataFrame:
-        """Stored ``rows`` with ``_until``, the first request that deletes each."""
-        if source.table not in _DIMENSIONS:
-            rows = self._asked_for(rows, source)
-        rows = rows.selectExpr("*", f"{_FOREVER} AS _until")
-        for effect, verdicts in self._consult(Delete, source.table):
-            on = list(effect.values)
-            first = effect.rows(verdicts).groupBy(*on).agg(F.expr("min(request_id) AS _gone"))
+    def _stored_lifetimes(self, source: Matching, *columns: str) -> DataFrame:
+        """The stored rows with ``_until``, the first request that deletes each."""
+        rows = self.stored(source, *columns).selectExpr("*", f"{_FOREVER} AS _until")
+        return self._until_first(rows, self._consult(Delete, source.table))
+
+    @staticmethod
+    def _until_first(rows: DataFrame, deletes: Iterable[Change]) -> DataFrame:
+        by_columns = defaultdict(list)
+        for effect, verdicts in deletes:
+            by_columns[tuple(effect.values)].append(effect.rows(verdicts))
+        for on, events in by_columns.items():
+            first = union_all(events).groupBy(*on).agg(F.expr("min(request_id) AS _gone"))
             rows = lookup(rows, first, on).selectExpr(
                 "* EXCEPT (_until, _gone)", "least(_until, _gone) AS _until"
             )
         return rows
 
-    def _asked_for(self, rows: DataFrame, source: Matching) -> DataFrame:
-        """The ``rows`` that the batch names. If it is small, the table is not shuffled at all."""
-        known = {column: key for column, key in source.on.items() if key in self._calls.columns}
-        if not known:
-            return rows
-        named = self._calls.selectExpr(*(f"{key} AS {column}" for column, key in known.items()))
-        if self.batch_size <= MAX_BROADCAST_CALLS:
-            return rows.join(F.broadcast(named), list(known), "left_semi")
-        return lookup(rows, named.distinct(), list(known), "left_semi")
-
-    def _added_lifetimes(self, source: Matching) -> DataFrame | None:
-        """The rows added in this batch with ``_since``, and ``_until`` if they can be deleted."""
-        inserts = self._consult(Insert, source.table)
-        if not inserts:
-            return None
-        deletes = [c for c in self._consult(Delete, source.table) if c.effect.reaches_new_rows]
-        columns = sorted({*source.on, *(name for c in deletes for name in c.effect.values)})
+    def _added_lifetimes(self, inserts: Sequence[Change], columns: Sequence[str]) -> DataFrame:
+        """The rows added to one table with ``_since``, and ``_until`` if they can be deleted."""
+        deletes = self._consult(Delete, inserts[0].effect.table)
+        by_key = [c for c in deletes if c.effect.by_key and self._nameable is not None]
+        by_values = [c for c in deletes if not c.effect.by_key]
+        columns = sorted({*columns, *(name for c in by_key + by_values for name in c.effect.values)})
         rows = union_all(effect.rows(verdicts, columns) for effect, verdicts in inserts)
-        if deletes:
-            rows = rows.selectExpr("*", f"{_FOREVER} AS _until")
-        for effect, verdicts in deletes:
+        if by_key or by_values:
+            rows = self._until_first(rows.selectExpr("*", f"{_FOREVER} AS _until"), by_key)
+        for effect, verdicts in by_values:
             events = effect.rows(verdicts).selectExpr("*", "request_id AS _delete")
             # Read backwards, the previous delete is the next one.
             merged = running(

@@ -251,6 +251,26 @@ REQUESTS_DDL = """
     created_from timestamp_ntz, created_to timestamp_ntz, row_ts timestamp_ntz
 """
 
+# A chained call may give ``<argument>_ref``, the request whose new id it means. By argument, these
+# are the operations that such a request can have.
+_HIRES = ("add_employee",)
+REFERENCES = {
+    "actor_id": _HIRES,
+    "employee_id": _HIRES,
+    "target_id": _HIRES,
+    "owner_id": _HIRES,
+    "manager_id": _HIRES,
+    "department_id": ("add_department", "add_child_department"),
+    "resource_id": ("add_resource",),
+    "category_id": ("create_category",),
+    "tag_id": ("create_tag",),
+    "access_id": ("grant_resource_access",),
+    "restriction_id": ("add_access_restriction", "restrict_access"),
+    "link_id": ("add_resource_category", "add_tag_to_resource"),
+    "comment_id": ("add_comment",),
+}
+CHAINED_REQUESTS_DDL = ", ".join([REQUESTS_DDL, *(f"{name}_ref bigint" for name in REFERENCES)])
+
 # One row per request that has been judged. entity_id is the row that an accepted one concerns.
 OUTCOMES_DDL = """
     request_id bigint, operation string, accepted boolean, error_code string,

@@ -16,9 +16,7 @@ from grantbook.sources.output import Manifest, OutputFolder
 
 AUDIT_LOG = "audit_logs"
 OUTCOMES = "request_outcomes"
-
-# Session setting that turns on ``in_parts`` for every save.
-APPEND_PARTS = "spark.grantbook.appendParts"
+RESERVED_IDS = "reserved_ids"
 
 
 @dataclass(frozen=True)
@@ -42,7 +40,7 @@ class Catalog:
         parts = {name: [f"{source.uri}/{name}.parquet"] for name in TABLES}
         for name in (AUDIT_LOG, *optional):
             parts[name] = [path for path in parts[name] if Location(spark, path).exists()]
-        return cls(replace(cls.empty(spark).stored, parts=parts))
+        return cls(replace(cls.empty(spark).stored, parts=parts, folder=source.uri))
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Catalog:
@@ -88,6 +86,13 @@ class Catalog:
             rows = self.appended[name].unionByName(rows)
         return replace(self, appended={**self.appended, name: rows})
 
+    def with_merged_parts(self, count: int) -> Catalog:
+        """The same catalogue, but each append also rewrites its table's ``count`` newest parts."""
+        stored, appended = self.stored, {}
+        for name, rows in self.appended.items():
+            stored, appended[name] = stored.with_newest(name, rows, count)
+        return replace(self, stored=stored, appended=appended)
+
     def with_last_ids(self, last_ids: Mapping[str, int]) -> Catalog:
         return replace(self, issued={**self.issued, **last_ids})
 
@@ -108,23 +113,21 @@ class Catalog:
             known |= largest.first().asDict()
         return {name: known[name] or 0 for name in names}
 
-    def save(self, folder: str | None = None, *, in_parts: bool = False) -> Catalog:
+    def save(self, folder: str | OutputFolder | None = None, job: str = "a script") -> Catalog:
         """Commit the changes to ``folder`` as the next snapshot, and open that snapshot.
 
-        Changed tables are written whole and unchanged ones stay where they are. The audit log,
-        the outcomes and the quarantines only ever grow, so only their new rows are written.
-        ``in_parts`` extends that to every table that has just gained rows.
+        A table that has only gained rows gets one more part, and no stored row is copied. Tables
+        with updates or deletes are written whole, and unchanged ones stay where they are.
+
+        A snapshot already in ``folder`` is either the one that was opened, or the result of the same
+        ``job`` on the same input. Anything else would be lost, and raises ``FileExistsError``.
         """
-        in_parts = in_parts or self.spark.conf.get(APPEND_PARTS, "false").lower() == "true"
-        append = {
-            name: rows
-            for name, rows in self.appended.items()
-            if name not in self.replaced and (in_parts or name == AUDIT_LOG or name not in TABLES)
-        }
-        whole = {
-            name: self[name] for name in {**self.replaced, **self.appended} if name not in append
-        }
-        manifest = OutputFolder(self.spark, folder).commit(
-            replace=whole, append=append, base=self.stored, notes={"last_ids": dict(self.issued)}
+        target = folder if isinstance(folder, OutputFolder) else OutputFolder(self.spark, folder)
+        manifest = target.commit(
+            replace={name: self[name] for name in self.replaced},
+            append={name: rows for name, rows in self.appended.items() if name not in self.replaced},
+            base=self.stored,
+            notes={"last_ids": dict(self.issued)},
+            job=f"{job} on {self.stored.folder}",
         )
         return Catalog(manifest, issued=self.issued)

@@ -9,11 +9,12 @@ lists the Parquet folders of every table::
 
 Readers follow the highest manifest. A run that stops early leaves none, so nobody sees its files,
 and a rerun replaces a result without deleting or overwriting anything. One writer at a time is
-assumed.
+assumed. A manifest names the job that wrote it. Another job may build on it, but not replace it.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Mapping
@@ -36,6 +37,7 @@ class Manifest:
     parts: Mapping[str, list[str]] = field(default_factory=dict)
     schemas: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    folder: str | None = None
     # Listing a large table's files is slow, so each is opened only once.
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -51,6 +53,32 @@ class Manifest:
             self._opened[name] = reader.parquet(*self.parts[name])
         return self._opened[name]
 
+    def without_parts_of(self, other: Manifest) -> Manifest:
+        shared = {path for paths in other.parts.values() for path in paths}
+        own = {name: [p for p in paths if p not in shared] for name, paths in self.parts.items()}
+        return dataclasses.replace(self, parts=own)
+
+    def with_newest(self, name: str, rows: DataFrame, count: int) -> tuple[Manifest, DataFrame]:
+        """This state without the ``count`` newest parts of a table, and their rows plus ``rows``."""
+        parts = self.parts.get(name)
+        if not (count and parts):
+            return self, rows
+        newest = dataclasses.replace(self, parts={name: parts[-count:]}).read(name)
+        rest = dataclasses.replace(self, parts={**self.parts, name: parts[:-count]})
+        return rest, newest.unionByName(rows)
+
+
+def parts_to_merge(appends: int, fan_in: int) -> int:
+    """How many of the newest parts the ``appends``-th append should take into its own.
+
+    Parts merge when the count carries a digit in base ``fan_in``. So the number of parts, and of
+    times that a row is rewritten, grow only with the logarithm of the number of appends.
+    """
+    merged = 0
+    while appends and appends % fan_in == 0:
+        appends, merged = appends // fan_in, merged + fan_in - 1
+    return merged
+
 
 class OutputFolder:
     """A folder of committed states. Without a ``path`` it is a new one in the shared folder."""
@@ -59,7 +87,7 @@ class OutputFolder:
         self.spark = spark
         self._location = Location(spark, path or scratch_folder(spark, "output"))
         self.uri = self._location.uri
-        self._number = 0
+        self.commits = 0
         self.latest: Manifest | None = None
         if newest := self._location.last_match("manifest-*.json"):
             self._adopt(json.loads(newest.read_text()))
@@ -71,14 +99,18 @@ class OutputFolder:
         append: Mapping[str, DataFrame] | None = None,
         base: Manifest | None = None,
         notes: Mapping[str, Any] | None = None,
+        job: str | None = None,
     ) -> Manifest:
         """Write tables side by side, then publish them all at once.
 
         The new state is ``base`` with the tables in ``replace`` exchanged and the rows in
-        ``append`` added. Whatever else ``base`` holds is listed where it lies, not copied.
+        ``append`` added. Whatever else ``base`` holds is listed where it lies, not copied. Unless
+        ``base`` comes from this folder, the folder must be new or last written by the same ``job``.
         """
         replace, append, base = replace or {}, append or {}, base or Manifest(self.spark)
-        number = self._number + 1
+        if self.latest and base.folder != self.uri and (last := self.latest.notes.get("job")) != job:
+            raise FileExistsError(f"{job} would replace the result of {last} in {self.uri}")
+        number = self.commits + 1
         data = f"{self.uri}/data-{number:010d}-{uuid.uuid4().hex[:8]}"
         written = {**replace, **append}
         in_parallel(partial(rows.write.parquet, f"{data}/{name}") for name, rows in written.items())
@@ -90,7 +122,7 @@ class OutputFolder:
             "number": number,
             "parts": {name: [self._relative(p) for p in paths] for name, paths in parts.items()},
             "schemas": {**base.schemas, **schemas},
-            "notes": {**base.notes, **(notes or {})},
+            "notes": {**base.notes, **(notes or {}), "job": job},
         }
         (self._location / f"manifest-{number:010d}.json").create_text(json.dumps(content, indent=1))
         return self._adopt(content)
@@ -104,8 +136,8 @@ class OutputFolder:
 
     def _adopt(self, content: Mapping[str, Any]) -> Manifest:
         parts = {name: list(map(self._absolute, paths)) for name, paths in content["parts"].items()}
-        self._number = content["number"]
-        self.latest = Manifest(self.spark, parts, content["schemas"], content["notes"])
+        self.commits = content["number"]
+        self.latest = Manifest(self.spark, parts, content["schemas"], content["notes"], self.uri)
         return self.latest
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.functions.text import quoted
 from grantbook.plans.joins import not_yet_in
-from grantbook.schema import REQUESTS_DDL
+from grantbook.schema import CHAINED_REQUESTS_DDL, REQUESTS_DDL
 from grantbook.sources.catalog import OUTCOMES, Catalog
 
 
@@ -17,6 +17,11 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REQUESTS_DDL).parquet(f"{folder}/requests.parquet")
 
 
+def read_chained_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """``chained_requests.parquet``: calls that may take an id from the result of an earlier one."""
+    return spark.read.schema(CHAINED_REQUESTS_DDL).parquet(f"{folder}/chained_requests.parquet")
+
+
 def deliveries(requests: DataFrame, operations: str | Iterable[str], *arguments: str) -> DataFrame:
     """``request_id`` and ``arguments`` of every delivery of the named operations.
 

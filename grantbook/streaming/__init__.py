@@ -1,8 +1,11 @@
 """Streaming jobs that keep written tables current as files of requests, grants or entries arrive.
 
-Each takes the session, the ``folder`` to watch, an ``output`` folder and optionally ``every``, a
+Each takes the session, the catalogue's ``folder``, an ``output`` folder and optionally ``every``, a
 trigger interval such as ``"1 minute"``. Without an interval, a job takes in what has arrived, stops
 and returns its table; the next call with the same ``output`` goes on from there.
 
+Files arrive in ``NAME.parquet`` under ``source``, which is by default ``folder``. A snapshot has no
+such place, so with a snapshot the ``source`` must be named.
+
 There are no watermarks, because no row may be dropped for being late.
 """

@@ -40,7 +40,11 @@ QUICK_REVOKES = StreamTable(
 
 
 def stream_audit_hourly_activity(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Count audit entries per hour and kind of change as they arrive.
 
@@ -53,18 +57,28 @@ def stream_audit_hourly_activity(
         last_at="max(performed_at)",
     )
     hourly = (
-        read_stream(spark, folder, "audit_logs")
+        read_stream(spark, source or folder, "audit_logs")
         .where("performed_at IS NOT NULL")
         .selectExpr("*", f"{hour_start('performed_at')} AS hour_start")
         .groupBy(*HOURLY_ACTIVITY.key)
         .agg(*counters)
     )
-    state = maintain(hourly, output, lambda changed, _: {HOURLY_ACTIVITY: changed}, every=every)
+    state = maintain(
+        hourly,
+        output,
+        lambda changed, _: {HOURLY_ACTIVITY: changed},
+        job="stream_audit_hourly_activity",
+        every=every,
+    )
     return HOURLY_ACTIVITY.read(state)
 
 
 def stream_audit_sessions(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Group each employee's entries into sessions that end after a pause of over 30 minutes.
 
@@ -72,7 +86,7 @@ def stream_audit_sessions(
     watermark, or rewrite all sessions in each batch, so the written table serves as the state.
     """
     entries = (
-        read_stream(spark, folder, "audit_logs")
+        read_stream(spark, source or folder, "audit_logs")
         .where("performed_by IS NOT NULL AND performed_at IS NOT NULL")
         .selectExpr(
             "performed_by AS employee_id",
@@ -82,7 +96,8 @@ def stream_audit_sessions(
             "IF(action_type = 'grant', 1L, 0L) AS grants",
         )
     )
-    return SESSIONS.read(maintain(entries, output, _merge_sessions, every=every))
+    state = maintain(entries, output, _merge_sessions, job="stream_audit_sessions", every=every)
+    return SESSIONS.read(state)
 
 
 def _merge_sessions(entries: DataFrame, state: Manifest) -> Changes:
@@ -129,16 +144,21 @@ def _merge_sessions(entries: DataFrame, state: Manifest) -> Changes:
 
 
 def stream_quick_revokes(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Raise an alert for every grant entry that a revoke entry follows within 24 hours.
 
     Either entry may arrive first, however late. They wait for each other in a written table, where
     a stream-stream join would have to hold all of them in executor state.
     """
-    entries = read_stream(spark, folder, "audit_logs").where(DATED_ACCESS_ENTRY)
+    entries = read_stream(spark, source or folder, "audit_logs").where(DATED_ACCESS_ENTRY)
     entries = entries.drop("entity_type", "details")
-    return QUICK_REVOKES.read(maintain(entries, output, _match_revokes, every=every))
+    state = maintain(entries, output, _match_revokes, job="stream_quick_revokes", every=every)
+    return QUICK_REVOKES.read(state)
 
 
 def _match_revokes(entries: DataFrame, state: Manifest) -> Changes:

@@ -8,8 +8,9 @@ from grantbook.operators.changes.batch import apply_requests
 from grantbook.operators.changes.content import add_comment
 from grantbook.operators.integrity.rules import REFUSED
 from grantbook.sources.catalog import OUTCOMES, Catalog
-from grantbook.sources.output import OutputFolder
-from grantbook.streaming.runner import read_stream, run_stream
+from grantbook.sources.output import OutputFolder, parts_to_merge
+from grantbook.streaming.held_pairs import HeldPairs
+from grantbook.streaming.runner import FAN_IN, read_stream, run_stream
 
 REJECTED_COMMENTS = "rejected_comments"
 
@@ -17,7 +18,11 @@ _REQUEST = ["request_id", "request_ts", "resource_id", "actor_id", "body"]
 
 
 def stream_comment_intake(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Store arriving comments whose authors have access, and return all that were taken in.
 
@@ -25,20 +30,23 @@ def stream_comment_intake(
     ``rejected_comments`` in one commit. A request that has an outcome is skipped, which covers both
     redelivered calls and batches that are replayed after a stop.
     """
+    is_comment = f"operation = '{add_comment.operation}'"
+    arriving = read_stream(spark, source or folder, "requests").where(is_comment)
     target = OutputFolder(spark, output)
     start = target.uri if target.latest else folder
     catalog = Catalog.open(spark, start, optional=["resource_comments"])
+    stored = HeldPairs(catalog, target.uri)
 
     def take_in(requests: DataFrame, _: int) -> None:
         nonlocal catalog
-        batch = apply_requests(catalog, requests, add_comment)
+        relevant = stored.catalog_for(requests.select("resource_id", "actor_id"))
+        batch = apply_requests(catalog, requests, add_comment, judged_by=relevant)
         refused = batch.verdicts[add_comment].where(REFUSED)
         refused = refused.select(*_REQUEST, "error_code", "error_message")
         changed = batch.catalog.with_rows(REJECTED_COMMENTS, refused)
-        catalog = changed.save(target.uri, in_parts=True)
+        merged = changed.with_merged_parts(parts_to_merge(target.commits + 1, FAN_IN))
+        catalog = merged.save(target, "stream_comment_intake")
 
-    is_comment = f"operation = '{add_comment.operation}'"
-    arriving = read_stream(spark, folder, "requests").where(is_comment)
     run_stream(arriving.select("operation", *_REQUEST), target, take_in, every)
 
     accepted = catalog[OUTCOMES].where(f"accepted AND {is_comment}")

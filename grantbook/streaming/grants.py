@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.operators.changes.access import GRANT_RULES, grant_facts, grant_resource_access
-from grantbook.operators.changes.timeline import Timeline
+from grantbook.operators.changes.timeline import StoredRows, Timeline
 from grantbook.operators.integrity.rules import ACCEPTED, REFUSED, classify_requests
 from grantbook.operators.staff import named_members
 from grantbook.plans.joins import aggregates, not_yet_in
 from grantbook.plans.lineage import materialize
 from grantbook.sources.catalog import Catalog
-from grantbook.sources.output import Manifest
+from grantbook.sources.output import Manifest, OutputFolder
 from grantbook.sources.requests import deliveries
+from grantbook.streaming.held_pairs import HeldPairs
 from grantbook.streaming.runner import Changes, StreamTable, maintain, read_stream
 
 ACCESS_COUNTS = StreamTable(
@@ -36,11 +37,16 @@ REJECTED_GRANTS = StreamTable(
 
 
 def stream_access_counts(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Keep the number of grants that each employee holds current as grants arrive.
 
-    The stream's state is one row of counters per grantee.
+    Staff come from the catalogue, and exactly the grants in the source are counted. The stream's
+    state is one row of counters per grantee.
     """
     staff = named_members(Catalog.open(spark, folder))
     without_grants = staff.selectExpr(
@@ -54,10 +60,12 @@ def stream_access_counts(
         manager_granted_count="count_if(is_manager_granted = 1)",
         last_granted_at="max(granted_at)",
     )
+    grants = read_stream(spark, source or folder, "resource_access")
     state = maintain(
-        read_stream(spark, folder, "resource_access").groupBy("employee_id").agg(*counters),
+        grants.groupBy("employee_id").agg(*counters),
         output,
         lambda changed, _: {ACCESS_COUNTS: staff.join(changed, "employee_id")},
+        job="stream_access_counts",
         initial={ACCESS_COUNTS: without_grants},
         every=every,
     )
@@ -65,18 +73,30 @@ def stream_access_counts(
 
 
 def stream_grant_requests(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Judge grant requests against the stored catalogue as they arrive.
 
     A pair's grant comes from its valid request with the lowest id, so a late call can replace it.
     Invalid requests go to ``rejected_grants``, once each.
     """
-    catalog = Catalog.open(spark, folder)
+    requests = deliveries(
+        read_stream(spark, source or folder, "requests"),
+        grant_resource_access.operation,
+        "request_ts",
+        *grant_resource_access.arguments,
+    )
+    output = OutputFolder(spark, output).uri
+    stored = HeldPairs(Catalog.open(spark, folder), output)
     pair = list(NEW_GRANTS.key)
 
     def step(batch: DataFrame, state: Manifest) -> Changes:
-        facts = grant_facts(Timeline(catalog, batch, batch.count()), batch.distinct())
+        named = StoredRows(stored.catalog_for(batch.select(pair)), batch, batch.count())
+        facts = grant_facts(Timeline(named), batch.distinct())
         uncontested = facts.selectExpr("*", "false AS taken")
         verdicts = materialize(classify_requests(uncontested, GRANT_RULES))
         grant = "request_id, actor_id AS granted_by, request_ts AS granted_at, is_manager_granted"
@@ -91,10 +111,5 @@ def stream_grant_requests(
         rejected = not_yet_in(verdicts.where(REFUSED), REJECTED_GRANTS.read(state), "request_id")
         return {NEW_GRANTS: better, REJECTED_GRANTS: rejected}
 
-    requests = deliveries(
-        read_stream(spark, folder, "requests"),
-        grant_resource_access.operation,
-        "request_ts",
-        *grant_resource_access.arguments,
-    )
-    return NEW_GRANTS.read(maintain(requests, output, step, every=every))
+    state = maintain(requests, output, step, job="stream_grant_requests", every=every)
+    return NEW_GRANTS.read(state)

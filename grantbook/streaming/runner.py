@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.plans.lineage import materialize
+from grantbook.files import Location
+from grantbook.plans.lineage import materialize, scratch_scope
 from grantbook.schema import REQUESTS_DDL, TABLES
 from grantbook.session import prepare
-from grantbook.sources.output import Manifest, OutputFolder
+from grantbook.sources.output import Manifest, OutputFolder, parts_to_merge
 
 # Session setting: the most input files that one micro-batch takes.
 FILES_PER_BATCH = "spark.grantbook.filesPerBatch"
 
+# How many parts of equal span are merged into one.
+FAN_IN = 10
+
 # Change rows that have this Boolean column set remove their key from a keyed table.
 DELETED = "_deleted"
 
 
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` as a stream. ``NAME.parquet`` is a file, or a folder in which files arrive."""
+    """Table ``name`` as a stream. ``NAME.parquet`` is a file, or a folder in which files arrive.
+
+    It must exist, if only as an empty folder. A snapshot has no such input.
+    """
+    if not Location(spark, f"{folder}/{name}.parquet").exists():
+        raise FileNotFoundError(f"{folder} has no {name}.parquet; name a source folder that has")
     schema = REQUESTS_DDL if name == "requests" else TABLES[name].ddl
     reader = prepare(spark).readStream.schema(schema)
     reader = reader.option("maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH, "1000"))
@@ -40,13 +49,19 @@ def run_stream(
     """Pass each micro-batch and its number to ``handle``, saving progress inside ``output``.
 
     An aggregated stream yields the groups that changed. The batch is materialized first, so that
-    ``handle`` can read it often, or not at all, without disturbing the stream's state.
+    ``handle`` can read it often, or not at all, without disturbing the stream's state. Whatever is
+    materialized for a batch is removed once it has been handled.
     """
     spark = stream.sparkSession
+
+    def handle_in_scope(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(materialize(batch, spark), number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: handle(materialize(batch, spark), number))
+        .foreachBatch(handle_in_scope)
         .option("checkpointLocation", f"{output.uri}/_progress")
         .trigger(**trigger)
         .start()
@@ -62,14 +77,13 @@ class StreamTable:
     """A table that a stream maintains. With a ``key`` it takes upserts, without one appends.
 
     A batch writes only the rows that it changes, and readers keep the latest row of each key. Every
-    ``fan_in`` parts of equal span are merged into one, so both the number of parts and the number of
-    times that a row is rewritten grow only with the logarithm of the number of batches.
+    ``fan_in`` parts of equal span are merged into one.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
-    fan_in: int = 10
+    fan_in: int = FAN_IN
 
     def read(
         self, state: Manifest, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -84,25 +98,15 @@ class StreamTable:
             rows = self._latest(rows)
         return rows.where(f"NOT {DELETED}").drop("_batch", DELETED)
 
-    def next_part(
-        self, state: Manifest, changes: DataFrame, batch: int
-    ) -> tuple[list[str], DataFrame]:
-        """The stored parts that stay, and a part with ``changes`` and the rows of the others."""
+    def next_part(self, state: Manifest, changes: DataFrame, batch: int) -> tuple[Manifest, DataFrame]:
+        """The state with the parts that stay, and a part with ``changes`` and the other rows."""
         columns = [declaration.split()[0] for declaration in self.ddl.split(",")]
         if self.key:
             deleted = DELETED if DELETED in changes.columns else f"false AS {DELETED}"
             columns += [f"{batch}L AS _batch", deleted]
-        rows, parts = changes.selectExpr(*columns), state.parts.get(self.name, [])
-
-        # Parts merge when the count of batches carries a digit.
-        batches, absorbed = batch + 1, 0
-        while batches and batches % self.fan_in == 0:
-            batches, absorbed = batches // self.fan_in, absorbed + self.fan_in - 1
-        if not absorbed:
-            return parts, rows
-        newest = replace(state, parts={self.name: parts[-absorbed:]})
-        merged = newest.read(self.name).unionByName(rows)
-        return parts[:-absorbed], self._latest(merged) if self.key else merged
+        absorbed = parts_to_merge(batch + 1, self.fan_in)
+        state, rows = state.with_newest(self.name, changes.selectExpr(*columns), absorbed)
+        return state, self._latest(rows) if self.key and absorbed else rows
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         row = f"max_by(struct({', '.join(versions.columns)}), _batch) AS row"
@@ -117,6 +121,7 @@ def maintain(
     output: str | None,
     step: Callable[[DataFrame, Manifest], Changes],
     *,
+    job: str,
     initial: Changes | None = None,
     every: str | None = None,
 ) -> Manifest:
@@ -129,10 +134,10 @@ def maintain(
 
     def commit(changes: Changes, number: int) -> None:
         state = folder.latest or Manifest(folder.spark)
-        kept, added = dict(state.parts), {}
+        added = {}
         for table, rows in changes.items():
-            kept[table.name], added[table.name] = table.next_part(state, rows, number)
-        folder.commit(append=added, base=replace(state, parts=kept), notes={"batch": number})
+            state, added[table.name] = table.next_part(state, rows, number)
+        folder.commit(append=added, base=state, notes={"batch": number}, job=job)
 
     def handle(batch: DataFrame, number: int) -> None:
         if number > folder.latest.notes["batch"]:
@@ -140,5 +145,7 @@ def maintain(
 
     if folder.latest is None:
         commit(initial or {}, -1)
+    elif folder.latest.notes.get("job", job) != job:
+        raise FileExistsError(f"{folder.uri} belongs to {folder.latest.notes['job']}")
     run_stream(stream, folder, handle, every)
     return folder.latest

@@ -17,7 +17,11 @@ ACCESS_SETTINGS = StreamTable(
 
 
 def stream_access_settings(
-    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    every: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Keep each employee's ``allow_access`` current as setting changes arrive.
 
@@ -33,7 +37,7 @@ def stream_access_settings(
         IF({sets_flag}, flag, IF(flag = 1, 0, 1)) AS allow_access,
         request_ts AS updated_at)"""
     latest = (
-        read_stream(spark, folder, "requests")
+        read_stream(spark, source or folder, "requests")
         .where(f"({sets_flag}) OR ({restricts_everyone})")
         .groupBy("employee_id")
         .agg(F.expr(f"max({change}) AS change"))
@@ -43,6 +47,7 @@ def stream_access_settings(
         latest,
         output,
         lambda changed, _: {ACCESS_SETTINGS: changed.join(employees, "employee_id", "left_semi")},
+        job="stream_access_settings",
         initial={ACCESS_SETTINGS: employees.selectExpr("*", "bigint(NULL) AS last_request_id")},
         every=every,
     )

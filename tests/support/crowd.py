@@ -6,6 +6,7 @@ All names, texts and damaged log lines here are made up for the tests.
 import random
 from datetime import datetime, timedelta
 
+from tests.support.serial import ADDS
 from tests.support.tables import SCHEMAS
 
 # Central Europe skips 02:00 to 03:00 on this day.
@@ -104,6 +105,23 @@ def crowded_tables(seed, requests=900):
     return {**tables, "requests": journal}
 
 
+def chained_calls(seed, tables, count=1500):
+    """Change requests of the crowd's kind in which many ids are references to recent calls.
+
+    Their request ids are odd. A few references name a later call, or one of the wrong kind.
+    """
+    pick, recent, calls = _Crowd(seed), {}, []
+    for number in range(count):
+        call = _request(pick, tables, 2 * number + 1)
+        for name in _OPERATIONS[call["operation"]][1].split():
+            if name in recent and pick.random() < 0.6:
+                call[f"{name}_ref"] = pick.rarely(pick.choice(recent[name][-2:]), 2 * number + 1, 7)
+        for name in ADDS.get(call["operation"], ("", ""))[1].split():
+            recent.setdefault(name, []).append(call["request_id"])
+        calls.append(call)
+    return calls + calls[::20]
+
+
 def _stored(pick):
     def rows(count, make):
         return [(key, *make()) for key in range(1, count + 1)]

@@ -5,13 +5,71 @@ from types import SimpleNamespace
 from grantbook.schema import TABLES, keys_into
 
 
+# The message that clients get with each code. Code -20002 has several, given where it is raised.
+MESSAGES = {
+    "-20001": "department not found",
+    "-20002": "employee not found",
+    "-20003": "cannot remove department manager",
+    "-20004": "resource not found",
+    "-20005": "only resource owner can delete it",
+    "-20006": "only owner or manager can grant access",
+    "-20007": "employee does not allow access",
+    "-20008": "employee restricted access for this user",
+    "-20009": "access already granted",
+    "-20010": "no rights to revoke this access",
+    "-20011": "only manager can revoke manager-granted access",
+    "-20012": "restriction already exists",
+    "-20013": "only restriction owner can remove it",
+    "-20014": "parent department not found",
+    "-20015": "category not found",
+    "-20016": "resource already has this category",
+    "-20017": "no access to resource",
+    "-20018": "only comment author can edit it",
+    "-20019": "tag not found",
+    "-20020": "tag already added to resource",
+    "-20021": "tag already exists",
+    "-20022": "category is in use and cannot be deleted",
+    "-20030": "employee not found",
+    "-20031": "employee to restrict not found",
+    "-20032": "cannot restrict your own manager",
+    "-20033": "access record not found",
+    "-20034": "insufficient rights to revoke access",
+    "-20035": "granted by a manager, only a manager can revoke it",
+    "BAD_REFERENCE": "a reference names no earlier call that adds such a row",
+    "NO_DATA_FOUND": "no such row",
+    "NOT_NULL": "a required value is missing",
+    "VALUE_TOO_LARGE": "a value exceeds the limit of its column",
+    "FK_PARENT_MISSING": "a foreign key names no row",
+    "FK_CHILD_EXISTS": "other rows still point to this one",
+}
+
+# Operation -> the table whose next id each call takes, and the arguments that can name its row.
+ADDS = {
+    "add_department": ("departments", "department_id"),
+    "add_child_department": ("departments", "department_id"),
+    "add_employee": ("employees", "actor_id employee_id target_id owner_id manager_id"),
+    "add_resource": ("resources", "resource_id"),
+    "grant_resource_access": ("resource_access", "access_id"),
+    "add_access_restriction": ("access_restrictions", "restriction_id"),
+    "restrict_access": ("access_restrictions", "restriction_id"),
+    "create_resource_version": ("resource_versions", ""),
+    "create_category": ("catalog_terms", "category_id"),
+    "create_tag": ("catalog_terms", "tag_id"),
+    "add_resource_category": ("resource_terms", "link_id"),
+    "add_tag_to_resource": ("resource_terms", "link_id"),
+    "add_comment": ("resource_comments", "comment_id"),
+    "attach_file": ("resource_files", ""),
+}
+_UNLOGGED = ("restrict_access", "revoke_granted_access")
+
+
 class _Refused(Exception):
     pass
 
 
-def _need(condition, code):
+def _need(condition, code, message=None):
     if not condition:
-        raise _Refused(code)
+        raise _Refused(code, message or MESSAGES[code])
 
 
 def _storable(*required, limits=()):
@@ -20,31 +78,54 @@ def _storable(*required, limits=()):
 
 
 class SerialCatalog:
-    """New rows get the id ``("new", request_id)``, which no request can name."""
+    """Every call takes the next id of each table that it may add to, even if it is refused.
+
+    Unless the calls are ``chained``, an id names a stored row or none.
+    """
 
-    def __init__(self, tables):
+    def __init__(self, tables, chained=True):
         self.tables = {name: [dict(row) for row in tables[name]] for name in TABLES}
-        self.tables["audit_logs"].sort(key=lambda entry: entry["log_id"])
-        self.error_codes = {}
+        self.last_ids = {
+            name: max((row[table.key] for row in tables[name]), default=0)
+            for name, table in TABLES.items()
+        }
+        self.error_codes, self.messages, self.reserved = {}, {}, {}
+        self._highest_nameable = None if chained else dict(self.last_ids)
         self._call = None
 
     def replay(self, requests, operations):
         calls = {row["request_id"]: row for row in requests if row["operation"] in operations}
-        for request_id, row in sorted(calls.items()):
-            self._call = SimpleNamespace(**{k: None if v == "" else v for k, v in row.items()})
-            try:
-                getattr(self, row["operation"])(self._call)
-                self.error_codes[request_id] = None
-            except _Refused as refusal:
-                self.error_codes[request_id] = str(refusal)
+        for _, row in sorted(calls.items()):
+            self.apply(row)
         return self
 
+    def apply(self, row):
+        request_id, operation = row["request_id"], row["operation"]
+        self.last_ids["audit_logs"] += operation not in _UNLOGGED
+        if operation in ADDS:
+            table, arguments = ADDS[operation]
+            self.last_ids[table] += 1
+            self.reserved |= {(request_id, name): self.last_ids[table] for name in arguments.split()}
+        self._call = SimpleNamespace(**{k: None if v == "" else v for k, v in row.items()})
+        self.error_codes[request_id] = self.messages[request_id] = None
+        try:
+            for name, ref in row.items():
+                if name.endswith("_ref") and ref is not None:
+                    name = name.removesuffix("_ref")
+                    _need(ref < request_id and (ref, name) in self.reserved, "BAD_REFERENCE")
+                    setattr(self._call, name, self.reserved[ref, name])
+            getattr(self, operation)(self._call)
+        except _Refused as refusal:
+            self.error_codes[request_id], self.messages[request_id] = refusal.args
+
     def _all(self, table, **values):
         if None in values.values():
             return []
         return [row for row in self.tables[table] if values.items() <= row.items()]
 
     def _get(self, table, key, **values):
+        if self._highest_nameable and key is not None and key > self._highest_nameable[table]:
+            return {}
         return next(iter(self._all(table, **{TABLES[table].key: key}, **values)), {})
 
     def _person(self, key):
@@ -60,7 +141,7 @@ class SerialCatalog:
 
     def _insert(self, table, **values):
         layout = TABLES[table]
-        row = dict.fromkeys(layout.columns) | values | {layout.key: ("new", self._call.request_id)}
+        row = dict.fromkeys(layout.columns) | values | {layout.key: self.last_ids[table]}
         if layout.created_column:
             row[layout.created_column] = self._call.request_ts
         self.tables[table].append(row)
@@ -112,7 +193,9 @@ class SerialCatalog:
         pair = {"resource_id": q.resource_id, "employee_id": q.employee_id}
         by_manager = self._manages(q.actor_id, q.employee_id)
         _need(document := self._get("resources", q.resource_id), "-20004")
-        _need(all(map(self._person, (q.owner_id, q.employee_id, q.actor_id))), "-20002")
+        _need(self._person(q.owner_id), "-20002", "owner not found")
+        _need(self._person(q.employee_id), "-20002")
+        _need(self._person(q.actor_id), "-20002", "grantor not found")
         _need(by_manager or q.actor_id == document["owner_id"], "-20006")
         _need(self._person(q.employee_id)["allow_access"] != 0, "-20007")
         _need(by_manager or not self._restricts(q.employee_id, q.actor_id), "-20008")
@@ -145,7 +228,8 @@ class SerialCatalog:
         return self._all("access_restrictions", employee_id=employee, restricted_employee_id=other)
 
     def add_access_restriction(self, q):
-        _need(self._person(q.employee_id) and self._person(q.target_id), "-20002")
+        _need(self._person(q.employee_id), "-20002")
+        _need(self._person(q.target_id), "-20002", "restricted employee not found")
         _need(not self._restricts(q.employee_id, q.target_id), "-20012")
         pair = {"employee_id": q.employee_id, "restricted_employee_id": q.target_id}
         key = self._insert("access_restrictions", **pair)
@@ -172,7 +256,7 @@ class SerialCatalog:
             self._insert("access_restrictions", **pair)
 
     def add_resource(self, q):
-        _need(self._person(q.owner_id), "-20002")
+        _need(self._person(q.owner_id), "-20002", "owner not found")
         _storable(q.title, limits=[(q.title, 255)])
         key = self._insert("resources", title=q.title, owner_id=q.owner_id)
         self._log("add resource", key, f"added new resource: {q.title}", q.owner_id)

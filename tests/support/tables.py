@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import grantbook
-from grantbook.schema import REQUESTS_DDL, TABLES
+from grantbook.cli import ENTRY_POINTS
+from grantbook.schema import CHAINED_REQUESTS_DDL, REQUESTS_DDL, TABLES
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -30,6 +31,7 @@ SCHEMAS["requests"] = _arrow_schema(REQUESTS_DDL)
 SQL = {
     path.stem: path.read_text(encoding="utf-8")
     for path in sorted(Path(grantbook.__file__).parent.rglob("*.sql"))
+    if path.stem in ENTRY_POINTS
 }
 
 NOW = datetime(2025, 1, 1)
@@ -55,6 +57,13 @@ def write_tables(folder, without=(), **tables):
     return str(folder)
 
 
+def write_chained_requests(folder, rows):
+    """Write the calls that may hold references, and return them with all their columns."""
+    table = pa.Table.from_pylist(rows, _arrow_schema(CHAINED_REQUESTS_DDL))
+    pq.write_table(table, f"{folder}/chained_requests.parquet")
+    return table.to_pylist()
+
+
 def read_tables(folder):
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
 

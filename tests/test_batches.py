@@ -1,49 +1,162 @@
 """A batch equals its requests applied one at a time, and is applied exactly once."""
 
+import threading
+from collections import Counter, defaultdict
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from grantbook import Catalog, read_requests
 from grantbook.jobs import journal
-from grantbook.operators.changes import access, content, organisation, queries
+from grantbook.operators.changes import access, batch, content, organisation, queries
 from grantbook.operators.changes.batch import apply_requests
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import AUDIT_LOG, OUTCOMES
+from tests.support.crowd import chained_calls, crowded_tables
 from tests.support.serial import SerialCatalog
-from tests.support.tables import bag, call, read_tables, records, tuples, write_tables
+from tests.support.tables import bag, call, read_tables, tuples, write_chained_requests, write_tables
 
 PROCEDURES = [procedure for stage in journal.ALL_PROCEDURES for procedure in stage]
+ON_PLAN = {"resource_id": "plan", "actor_id": "ann"}
 
 
-def assert_equals_serial(catalog, folder, procedures):
+def assert_equals_serial(catalog, folder, procedures, chained=None):
     tables = read_tables(folder)
-    serial = SerialCatalog(tables).replay(tables["requests"], {p.operation for p in procedures})
-    outcomes = records(catalog[OUTCOMES])
-    verdicts = [(outcome["request_id"], outcome["error_code"]) for outcome in outcomes]
-    assert bag(verdicts) == bag(serial.error_codes.items())
-    assert all(o["accepted"] == (o["error_message"] is None) for o in outcomes)
-
-    issued = {("new", outcome["request_id"]): outcome["entity_id"] for outcome in outcomes}
+    requests = tables["requests"] + (chained or [])
+    serial = SerialCatalog(tables, chained is not None)
+    serial.replay(requests, {procedure.operation for procedure in procedures})
+    outcomes = tuples(catalog[OUTCOMES], "request_id", "accepted", "error_code", "error_message")
+    codes = serial.error_codes.items()
+    assert bag(outcomes) == bag((i, code is None, code, serial.messages[i]) for i, code in codes)
     for name in {effect.table for procedure in procedures for effect in procedure.effects}:
-        actual = tuples(catalog[name], *TABLES[name].columns)
-        assert len({row[0] for row in actual}) == len(actual)
-        expected = [[issued.get(v, v) for v in row.values()] for row in serial.tables[name]]
-        if name == AUDIT_LOG:
-            assert [row[1:] for row in sorted(actual)] == [tuple(row[1:]) for row in expected]
-        else:
-            assert bag(actual) == bag(expected), name
+        assert bag(tuples(catalog[name], *TABLES[name].columns)) == bag(serial.tables[name]), name
     return serial
 
 
 @pytest.mark.parametrize("procedure", PROCEDURES, ids=lambda procedure: procedure.operation)
 def test_one_procedure_equals_serial(spark, crowd, procedure):
-    batch = apply_requests(Catalog.open(spark, crowd), read_requests(spark, crowd), procedure)
-    serial = assert_equals_serial(batch.catalog, crowd, [procedure])
+    applied = apply_requests(Catalog.open(spark, crowd), read_requests(spark, crowd), procedure)
+    serial = assert_equals_serial(applied.catalog, crowd, [procedure])
     assert None in serial.error_codes.values()
 
 
-def test_the_whole_journal_equals_serial(spark, crowd, tmp_path):
-    journal.process_request_journal(spark, crowd, str(tmp_path))
-    assert_equals_serial(Catalog.open(spark, str(tmp_path)), crowd, PROCEDURES)
+def script(first_id):
+    """A client's script in which each call builds on the ids that earlier ones returned."""
+    steps = {
+        "unit": ("add_department", {"name": "IT"}),
+        "team": ("add_child_department", {"name": "Dev", "department_id": "unit"}),
+        "ann": ("add_employee", {"first_name": "A", "last_name": "B", "department_id": "team"}),
+        "desk": ("add_child_department", {"name": "QA", "department_id": "team", "manager_id": "ann"}),
+        "bob": ("add_employee", {"first_name": "C", "last_name": "D", "department_id": "desk"}),
+        "temp": ("add_employee", {"first_name": "E", "last_name": "F", "department_id": "desk"}),
+        "plan": ("add_resource", {"title": "Plan", "owner_id": "ann"}),
+        "note": ("add_resource", {"title": "Note", "owner_id": "ann"}),
+        "v1": ("create_resource_version", {"resource_id": "plan", "title": "P", "actor_id": "ann"}),
+        "shelf": ("create_category", {"name": "Shelf"}),
+        "label": ("create_tag", {"name": "Label"}),
+        "filed": ("add_resource_category", {**ON_PLAN, "category_id": "shelf"}),
+        "tagged": ("add_tag_to_resource", {**ON_PLAN, "tag_id": "label"}),
+        "grant": ("grant_resource_access", {**ON_PLAN, "owner_id": "ann", "employee_id": "bob"}),
+        "remark": ("add_comment", {"resource_id": "plan", "actor_id": "bob", "body": "Hm"}),
+        "edit": ("update_comment", {"comment_id": "remark", "actor_id": "bob", "body": "Yes"}),
+        "revoke": ("revoke_resource_access", {"access_id": "grant", "actor_id": "ann"}),
+        "block": ("add_access_restriction", {"employee_id": "bob", "target_id": "temp"}),
+        "unblock": ("remove_access_restriction", {"restriction_id": "block", "actor_id": "bob"}),
+        "unfile": ("remove_resource_category", {"link_id": "filed"}),
+        "clear": ("delete_category", {"category_id": "shelf"}),
+        "bin": ("remove_resource", {"resource_id": "note", "actor_id": "ann"}),
+        "leave": ("remove_employee", {"employee_id": "temp"}),
+    }
+    ids = {step: first_id + i for i, step in enumerate(steps)}
+    return [
+        call(ids[step], op, **{k + "_ref" * (v in ids): ids.get(v, v) for k, v in values.items()})
+        for step, (op, values) in steps.items()
+    ]
+
+
+def stop_after_first_save(monkeypatch):
+    save = Catalog.save
+
+    def save_then_stop(*arguments):
+        save(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(Catalog, "save", save_then_stop)
+
+
+@pytest.mark.parametrize("batch_size", [10**6, 1200], ids=["one batch", "stopped and resumed"])
+def test_the_whole_journal_equals_serial_wherever_it_is_cut(spark, tmp_path, monkeypatch, batch_size):
+    tables, output = crowded_tables(seed=1, requests=500), str(tmp_path / "out")
+    tables["requests"] = [{**row, "request_id": 2 * row["request_id"]} for row in tables["requests"]]
+    folder = write_tables(tmp_path / "in", **tables)
+    chained = write_chained_requests(folder, chained_calls(2, tables) + script(5000))
+    run = partial(journal.process_request_journal, spark, folder, output, chained=folder)
+    if batch_size < len(chained):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_after_first_save(patch)
+            run(batch_size=batch_size)
+        assert Catalog.open(spark, output)[OUTCOMES].where("request_id >= 2500").isEmpty()
+    run(batch_size=batch_size)
+    serial = assert_equals_serial(Catalog.open(spark, output), folder, PROCEDURES, chained)
+    assert {serial.error_codes[row["request_id"]] for row in script(5000)} == {None}
+
+
+@pytest.mark.parametrize("batch_size", [1, 100])
+def test_a_request_may_name_an_id_just_issued(spark, tmp_path, monkeypatch, batch_size):
+    stages = [[organisation.add_employee, organisation.add_department]]
+    monkeypatch.setattr(journal, "ALL_PROCEDURES", stages)
+    hire = {"first_name": "A", "last_name": "B", "department_id": 1}
+    calls = [call(i, "add_employee", **hire) for i in (1, 10**9)] + [call(5, "add_department", name="A")]
+    folder = write_tables(tmp_path, requests=calls)
+    outcomes = journal.process_request_journal(spark, folder, batch_size=batch_size)
+    answers = sorted(tuples(outcomes, "request_id", "error_code", "entity_id"))
+    assert answers == [(1, "-20001", None), (5, None, 1), (10**9, None, 2)]
+
+
+def test_later_passes_scan_no_large_table_again(spark, crowd, monkeypatch):
+    judge, passes, scanned = batch._judge, Counter(), defaultdict(set)
+    writer, judging = type(spark.range(1).write), threading.local()
+    write = writer.parquet
+
+    def counting(procedure, *arguments):
+        passes[procedure] += 1
+        judging.again = passes[procedure] > 1
+        return judge(procedure, *arguments)
+
+    def recording(self, path):
+        scanned[getattr(judging, "again", False)].update(self._df.inputFiles())
+        write(self, path)
+
+    monkeypatch.setattr(batch, "_judge", counting)
+    monkeypatch.setattr(writer, "parquet", recording)
+    stages = [content.remove_resource, content.create_resource_version]
+    apply_requests(Catalog.open(spark, crowd), read_requests(spark, crowd), *stages)
+    first, later = ({Path(f).stem for f in scanned[again] if crowd in f} for again in (False, True))
+    assert {"resources", "resource_versions", "resource_comments"} <= first
+    assert scanned[True] and later <= {"employees"}
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (queries.grant_resource_access, "resource_access"),
+        (queries.create_resource_version, "resource_versions"),
+        (queries.attach_file, "resource_files"),
+    ],
+)
+def test_an_append_copies_no_stored_row(spark, crowd, tmp_path, job, table):
+    new_ids = tuples(job(spark, crowd, str(tmp_path)).where("error_code IS NULL"), "new_id")
+    key, [written] = TABLES[table].key, tmp_path.glob(f"data-*/{table}")
+    assert bag(tuples(spark.read.parquet(str(written)), key)) == bag(new_ids)
+    stored_ids = tuples(Catalog.open(spark, crowd)[table], key)
+    assert bag(tuples(Catalog.open(spark, str(tmp_path))[table], key)) == bag(stored_ids + new_ids)
+
+
+def test_access_changes_write_what_serial_calls_would(spark, crowd, tmp_path):
+    journal.apply_access_changes(spark, crowd, str(tmp_path))
+    procedures = [access.restrict_access, access.revoke_resource_access, access.grant_resource_access]
+    assert_equals_serial(Catalog.open(spark, str(tmp_path)), crowd, procedures)
 
 
 def test_a_chain_of_removals_and_reversals(spark, tmp_path, as_on_a_cluster):
@@ -63,8 +176,8 @@ def test_a_chain_of_removals_and_reversals(spark, tmp_path, as_on_a_cluster):
         ],
     )
     stages = [organisation.remove_employee, content.remove_resource, access.grant_resource_access]
-    batch = apply_requests(Catalog.open(spark, folder), read_requests(spark, folder), stages)
-    serial = assert_equals_serial(batch.catalog, folder, stages)
+    applied = apply_requests(Catalog.open(spark, folder), read_requests(spark, folder), stages)
+    serial = assert_equals_serial(applied.catalog, folder, stages)
     assert list(serial.error_codes.values()) == [
         *(None, "FK_CHILD_EXISTS", None, "-20002"),
         *(None, None, "-20004"),
@@ -81,14 +194,8 @@ def test_the_journal_resumes_after_a_stop_and_takes_in_late_calls(spark, tmp_pat
     monkeypatch.setattr(journal, "ALL_PROCEDURES", [[organisation.add_department]])
     calls = [call(i, "add_department", name=f"Unit {i}") for i in range(10, 19)]
     folder, output = write_tables(tmp_path / "in", requests=calls), str(tmp_path / "out")
-    save = Catalog.save
-
-    def save_then_stop(catalog, target):
-        save(catalog, target)
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Catalog, "save", save_then_stop)
+        stop_after_first_save(patch)
         journal.process_request_journal(spark, folder, output, batch_size=3)
     assert 0 < Catalog.open(spark, output)["departments"].count() < len(calls)
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from grantbook import Catalog, read_output
-from grantbook.sources.catalog import APPEND_PARTS
 from grantbook.sources.output import OutputFolder
 from tests.support.tables import tuples, write_tables
 
@@ -40,15 +39,13 @@ def test_an_output_folder_can_be_copied(spark, tmp_path):
     assert all("copy" in file for file in copy.inputFiles())
 
 
-@pytest.mark.parametrize(("in_parts", "parts"), [("false", 1), ("true", 2)])
-def test_saving_appended_rows(catalog_of, configure, in_parts, parts):
-    configure({APPEND_PARTS: in_parts})
+def test_saving_appended_rows(catalog_of):
     catalog = catalog_of(departments=[(1, "A")], employees=[(1, "B", "C")])
     more = catalog["departments"].selectExpr("2L AS department_id", "* EXCEPT (department_id)")
     saved = catalog.with_rows("departments", more).save()
 
     assert sorted(tuples(saved["departments"], "department_id")) == [(1,), (2,)]
-    assert len(saved.stored.parts["departments"]) == parts
+    assert saved.stored.parts["departments"][:-1] == catalog.stored.parts["departments"]
     assert saved.stored.parts["employees"] == catalog.stored.parts["employees"]
 
 

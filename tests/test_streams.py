@@ -3,14 +3,17 @@
 import random
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from grantbook import Catalog, read_output
 from grantbook.cli import ENTRY_POINTS
+from grantbook.jobs.snapshot import compact_snapshot
+from grantbook.plans.lineage import scratch_folder
 from grantbook.sources.output import OutputFolder
-from grantbook.streaming import audit, runner
+from grantbook.streaming import audit, comments, held_pairs, runner
 from tests.support.tables import SQL, bag, read_tables, run_sql, tuples, write_table, write_tables
 
 SOURCES = {
@@ -68,6 +71,48 @@ def test_shuffled_arrival_with_crashes(spark, crowd, tmp_path, monkeypatch, name
         assert saved["audit_logs"].count() == len(tables["audit_logs"]) + len(result)
 
 
+@pytest.fixture(scope="module")
+def compacted(spark, crowd, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("compacted"))
+    compact_snapshot(spark, crowd, folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_a_snapshot_needs_an_inbox(spark, crowd, compacted, name):
+    with pytest.raises(FileNotFoundError, match=SOURCES[name]):
+        ENTRY_POINTS[name](spark, compacted)
+    result = ENTRY_POINTS[name](spark, compacted, source=crowd)
+    assert bag(tuples(result)) == bag(run_sql(crowd, SQL[name])[1])
+
+
+def test_many_batches_leave_no_scratch_and_few_parts(spark, crowd, tmp_path, configure, monkeypatch):
+    configure({runner.FILES_PER_BATCH: "1"})
+    monkeypatch.setattr(comments, "FAN_IN", 2)
+    monkeypatch.setattr(held_pairs, "ROWS_PER_BUCKET", 1)
+    deliver, output = deliverer(tmp_path, "requests"), str(tmp_path / "out")
+    for i in range(6):
+        deliver(read_tables(crowd)["requests"][i::6])
+    scratch = Path(scratch_folder(spark, "step").removeprefix("file:")).parent
+    steps = set(scratch.glob("step-*"))
+    result = comments.stream_comment_intake(spark, crowd, output, source=str(tmp_path))
+
+    assert set(scratch.glob("step-*")) == steps
+    assert bag(tuples(result)) == bag(run_sql(crowd, SQL["stream_comment_intake"])[1])
+    for parts in Catalog.open(spark, output).stored.parts.values():
+        assert sum(output in part for part in parts) in (0, 2)
+
+
+def test_a_batch_reads_only_the_grants_near_its_own(spark, crowd, tmp_path, monkeypatch):
+    monkeypatch.setattr(held_pairs, "ROWS_PER_BUCKET", 1)
+    for _ in range(2):
+        pairs = held_pairs.HeldPairs(Catalog.open(spark, crowd), str(tmp_path))
+    near = pairs.catalog_for(spark.sql("VALUES (1L, 4L)"))["resource_access"]
+    assert (1, 4) in tuples(near, "resource_id", "employee_id") and near.count() < 6
+    assert "EqualTo(bucket" in near._jdf.queryExecution().executedPlan().toString()
+    assert len(list(tmp_path.glob("held_pairs/data-*"))) == 1
+
+
 def test_a_late_entry_joins_two_sessions(spark, tmp_path):
     start, output = datetime(2024, 6, 1, 9), str(tmp_path / "out")
     deliver = deliverer(tmp_path, "audit_logs")
@@ -100,7 +145,7 @@ def test_parts_are_merged_as_batches_pile_up(spark, tmp_path, configure):
 
     sizes = runner.read_stream(spark, str(tmp_path), "departments").groupBy("name").count()
     initial = spark.sql("VALUES ('Only 0', 0L), ('Idle', 0L) AS t(name, count)")
-    state = runner.maintain(sizes, None, step, initial={current: initial})
+    state = runner.maintain(sizes, None, step, job="sizes", initial={current: initial})
 
     assert state.notes["batch"] == 4
     assert {name: len(parts) for name, parts in state.parts.items()} == {"current": 3, "history": 2}
