@@ -3,31 +3,39 @@
 Text is found, ignoring case, in the current title or in the content of any version. In it, ``%``
 matches any run of characters and ``_`` any one. Time bounds are inclusive.
 
-A table of searches is never compared with the whole catalogue. Each search gets an *anchor* from
-its most selective filter, such as ``owner:7`` or ``tag:104``. An equi-join on the anchor yields its
-candidates, and the other filters then narrow them down.
+A table of searches is never joined to the whole catalogue. Each search gets an *anchor* from its
+most selective filter: a kind, such as owner or tag, and an id. An equi-join on the anchor, with the
+period and the terms in its condition, yields the candidates. Their texts are looked at last.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.text import longest_literal, matches, quoted, wildcard_regex
+from grantbook.functions.text import longest_literal, matches, wildcard_regex
 from grantbook.functions.times import newest_first, timestamp
 from grantbook.operators.staff import names, owned_resources
 from grantbook.plans.joins import aggregates, lookup, union_all
-from grantbook.plans.lineage import materialize
+from grantbook.plans.lineage import materialize, measured
 from grantbook.plans.ordering import numbered, top_rows
 from grantbook.sources.catalog import Catalog
 
 FILTERS = ("search_text", "category_id", "tag_id", "owner_id", "created_from", "created_to")
 
-# Up to this many catalogue-wide texts are looked for directly while scanning.
-MAX_SCANNED_LITERALS = 128
-_GRAM_LENGTH = 4
+# Texts that nothing else narrows are sought in all documents, about this many in each scan.
+LITERALS_PER_SCAN = 4096
+
+# The kinds of anchor, from the most selective.
+_OWNER, _TAG, _CATEGORY, _TEXT, _MONTH = range(5)
+_ANCHOR = ["anchor_kind", "anchor_id"]
+_ANCHOR_KIND = f"""CASE
+    WHEN owner_id IS NOT NULL THEN {_OWNER} WHEN tag_id IS NOT NULL THEN {_TAG}
+    WHEN category_id IS NOT NULL THEN {_CATEGORY} WHEN literal != '' THEN {_TEXT}
+    ELSE {_MONTH} END"""
 
 _PATTERN_PARTS = (
     f"{longest_literal('pattern')} AS literal",
@@ -39,9 +47,6 @@ _PERIOD_AND_TERMS_MATCH = """
     AND (created_to IS NULL OR created_at <= created_to)
     AND (category_id IS NULL OR array_contains(categories, category_id))
     AND (tag_id IS NULL OR array_contains(tags, tag_id))"""
-_ANCHOR = """coalesce(
-    'owner:' || owner_id, 'tag:' || tag_id, 'category:' || category_id,
-    'text:' || nullif(literal, ''))"""
 _NEWEST_FIRST = [newest_first("created_at"), "resource_id"]
 
 
@@ -86,14 +91,12 @@ def answer_searches(catalog: Catalog, requests: DataFrame) -> DataFrame:
 
     ``requests`` has a unique ``request_id`` and the ``FILTERS``, null where a filter is off.
     """
-    asked, searches = _distinct_searches(requests)
-    index = _index(catalog, searches)
-    reached = lookup(_fully_anchored(catalog, searches), index, "anchor", "inner")
-    documents = _with_terms(catalog, owned_resources(catalog).drop("owner_id"), searches)
-    candidates = lookup(reached, documents, "resource_id", "inner")
-    hits = _narrow(catalog, candidates, proven="has_literal AND regex IS NULL")
+    asked, searches, kinds = _distinct_searches(requests)
+    candidates = _candidates(catalog, searches, kinds)
+    hits, most = _narrow(catalog, candidates, proven=f"anchor_kind = {_TEXT} AND regex IS NULL")
     shown = ["resource_id", "title", "owner_name", "created_at"]
-    listed = numbered(hits.select("search_id", *shown), "position", ["search_id"], _NEWEST_FIRST)
+    hits = hits.select("search_id", *shown)
+    listed = numbered(hits, "position", ["search_id"], _NEWEST_FIRST, at_most=most)
     return listed.join(asked, "search_id").select("request_id", "position", *shown)
 
 
@@ -102,7 +105,7 @@ def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 1
 
     A search starts from the documents of the owner that it names, or else from the caller's own.
     """
-    asked, searches = _distinct_searches(requests.where("actor_id IS NOT NULL"), "actor_id")
+    asked, searches, _ = _distinct_searches(requests.where("actor_id IS NOT NULL"), "actor_id")
     documents = _with_terms(catalog, catalog["resources"], searches)
     owned = catalog["resources"].selectExpr("resource_id", "owner_id AS actor_id")
     held = catalog["resource_access"].selectExpr("resource_id", "employee_id AS actor_id")
@@ -113,7 +116,7 @@ def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 1
     by_owner = lookup(by_owner, visible, ["resource_id", "actor_id"], "left_semi")
     by_caller = lookup(searches.where("owner_id IS NULL"), visible, "actor_id", "inner")
     by_caller = lookup(by_caller, documents.drop("owner_id"), "resource_id", "inner")
-    hits = _narrow(catalog, by_owner.unionByName(by_caller))
+    hits, _ = _narrow(catalog, by_owner.unionByName(by_caller))
     hits = materialize(hits.select("search_id", "resource_id", "title", "created_at"))
 
     totals = hits.groupBy("search_id").agg(F.expr("count(*) AS total_hits"))
@@ -123,77 +126,68 @@ def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 1
     )
 
 
-def _distinct_searches(requests: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
-    """``(request_id, search_id)``, and each different search once, with its text prepared."""
+def _distinct_searches(
+    requests: DataFrame, *also: str
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """``(request_id, search_id)``; each different search once, with its text prepared; and how many
+    of those are anchored to ``texts`` and to ``months``."""
     criteria = ["nullif(lower(search_text), '') AS pattern", *FILTERS[1:], *also]
     keyed = requests.selectExpr("request_id", f"struct({', '.join(criteria)}) AS criteria")
     ids = keyed.groupBy("criteria").agg(F.expr("min(request_id) AS search_id"))
-    prepared = materialize(
+    prepared, kinds = measured(
         lookup(keyed, ids, "criteria", "inner")
         .select("request_id", "search_id", "criteria.*")
         .selectExpr("*", *_PATTERN_PARTS)
-        .selectExpr("*", f"{_ANCHOR} AS anchor")
+        .selectExpr("*", f"{_ANCHOR_KIND} AS anchor_kind"),
+        texts=f"count_if(request_id = search_id AND anchor_kind = {_TEXT})",
+        months=f"count_if(request_id = search_id AND anchor_kind = {_MONTH})",
     )
     searches = prepared.where("request_id = search_id").drop("request_id")
-    return prepared.select("request_id", "search_id"), searches
+    return prepared.select("request_id", "search_id"), searches, kinds
 
 
 def _month(time: str) -> str:
     return f"(year({time}) * 100 + month({time}))"
 
 
-def _dated(catalog: Catalog) -> DataFrame:
-    """Documents with their ``month`` of creation, which is 0 if unknown."""
-    return catalog["resources"].selectExpr("*", f"coalesce({_month('created_at')}, 0) AS month")
-
-
-def _fully_anchored(catalog: Catalog, searches: DataFrame) -> DataFrame:
-    """A search that has nothing but a period is anchored to each of the months in it."""
-    months = _dated(catalog).agg(F.expr("collect_set(month)")).scalar()
-    outside = f"m < {_month('created_from')} OR m > {_month('created_to')}"
-    covered = f"transform(filter(months, m -> ({outside}) IS NOT TRUE), m -> 'month:' || m)"
-    return searches.withColumn("months", months).selectExpr(
-        "* EXCEPT (anchor, months)",
-        f"explode(IF(anchor IS NULL, {covered}, array(anchor))) AS anchor",
-    )
-
-
-def _index(catalog: Catalog, searches: DataFrame) -> DataFrame:
-    """The distinct ``(resource_id, anchor)`` under which documents can be reached."""
-    own = "explode(array('owner:' || owner_id, 'month:' || month)) AS anchor"
-    links = catalog["resource_terms"].select("resource_id", "kind", "term_id").distinct()
-    literals = searches.where("startswith(anchor, 'text:')").select("literal").distinct()
-    mentions = _mentions(catalog, literals)
-    return union_all(
-        [
-            _dated(catalog).selectExpr("resource_id", own),
-            links.selectExpr("resource_id", "kind || ':' || term_id AS anchor"),
-            mentions.selectExpr("resource_id", "'text:' || literal AS anchor", "has_literal"),
-        ]
+def _candidates(catalog: Catalog, searches: DataFrame, kinds: dict[str, int]) -> DataFrame:
+    """The pairs of a search and a document that has its anchor and passes its other id filters."""
+    own_id = "array(coalesce(owner_id, tag_id, category_id, search_id))"
+    month = f"coalesce({_month('created_at')}, 0L)"
+    documents = _with_terms(catalog, owned_resources(catalog), searches)
+    ids = {_OWNER: "array(owner_id)", _TAG: "tags", _CATEGORY: "categories"}
+    if kinds["texts"]:
+        mentions = _mentions(catalog, searches.where(f"anchor_kind = {_TEXT}"), kinds["texts"])
+        documents, ids[_TEXT] = documents.join(mentions, "resource_id", "left"), "mentions"
+    if kinds["months"]:
+        # A search that has nothing but a period is anchored to each of the months in it.
+        months = catalog["resources"].agg(F.expr(f"collect_set({month})")).scalar()
+        outside = f"m < {_month('created_from')} OR m > {_month('created_to')}"
+        own_id = f"IF(anchor_kind = {_MONTH}, filter(months, m -> ({outside}) IS NOT TRUE), {own_id})"
+        searches, ids[_MONTH] = searches.withColumn("months", months), f"array({month})"
+
+    listed = ", ".join(f"struct({kind} AS anchor_kind, {own} AS ids)" for kind, own in ids.items())
+    anchored = documents.selectExpr("*", f"inline(array({listed}))")
+    anchored = anchored.selectExpr("*", "explode(ids) AS anchor_id")
+    return (
+        searches.selectExpr("*", f"explode({own_id}) AS anchor_id")
+        .join(anchored.drop("ids", "mentions", "owner_id"), _ANCHOR)
+        .where(_PERIOD_AND_TERMS_MATCH)
+        .drop("months")
     )
 
 
-def _mentions(catalog: Catalog, literals: DataFrame) -> DataFrame:
-    """Distinct ``(resource_id, literal)``, covering every document that contains the literal.
-
-    A few literals are tested in one scan, which sets ``has_literal``. Any larger number meets the
-    texts on character n-grams, which only finds the documents that may have them.
-    """
-    few = [literal for (literal,) in literals.take(MAX_SCANNED_LITERALS + 1)]
-    texts = _texts(catalog) if few else _texts(catalog).limit(0)
-    if len(few) <= MAX_SCANNED_LITERALS:
-        texts = texts.withColumn("wanted", F.lit(few).cast("array<string>"))
-        found = "explode_outer(filter(wanted, w -> contains(text, w))) AS literal"
-        mentions = texts.selectExpr("resource_id", found).where("literal IS NOT NULL")
-        return mentions.distinct().selectExpr("*", "true AS has_literal")
-
-    keys = literals.selectExpr("literal", f"left(literal, {_GRAM_LENGTH}) AS gram")
-    lengths = keys.agg(F.expr("collect_set(char_length(gram))")).first()[0]
-    overlapping = (quoted(f"(?s)(?=(.{{{length}}})).") for length in lengths)
-    grams = ", ".join(f"regexp_extract_all(text, {pattern}, 1)" for pattern in overlapping)
-    held = texts.selectExpr("resource_id", f"explode(array_distinct(concat({grams}))) AS gram")
-    mentions = held.join(keys, "gram").select("resource_id", "literal")
-    return mentions.distinct().selectExpr("*", "false AS has_literal")
+def _mentions(catalog: Catalog, searches: DataFrame, count: int) -> DataFrame:
+    """Per document, as ``mentions``, the ids of the ``searches`` whose literal it contains."""
+    scans, found = ceil(count / LITERALS_PER_SCAN), []
+    for scan in range(scans):
+        block = searches.where(f"pmod(xxhash64(search_id), {scans}) = {scan}")
+        sought = block.agg(F.expr("collect_list(struct(search_id, literal))")).scalar()
+        held = "explode(filter(sought, s -> contains(text, s.literal)).search_id) AS search_id"
+        # Passing the text through a generator has it lower-cased once, not once per literal.
+        texts = _texts(catalog).selectExpr("resource_id", "explode(array(text)) AS text")
+        found.append(texts.withColumn("sought", sought).selectExpr("resource_id", held))
+    return union_all(found).groupBy("resource_id").agg(F.expr("collect_set(search_id) AS mentions"))
 
 
 def _with_terms(catalog: Catalog, documents: DataFrame, searches: DataFrame) -> DataFrame:
@@ -209,37 +203,39 @@ def _with_terms(catalog: Catalog, documents: DataFrame, searches: DataFrame) ->
     return documents.join(terms, "resource_id", "left")
 
 
-def _narrow(catalog: Catalog, candidates: DataFrame, proven: str = "false") -> DataFrame:
-    """Of pairs of a search and a document, those that pass the period, term and text filters.
+def _narrow(catalog: Catalog, candidates: DataFrame, proven: str = "false") -> tuple[DataFrame, int]:
+    """Of pairs of a search and a document, those that pass all filters, and a bound on their number.
 
     Where ``proven`` holds, the text is already known to match.
     """
     in_title = matches("lower(title)", "literal", "regex")
-    candidates = materialize(
+    candidates, counts = measured(
         candidates.where(_PERIOD_AND_TERMS_MATCH)
         .selectExpr("*", f"(pattern IS NULL OR ({proven}) OR {in_title}) IS TRUE AS settled")
-        .drop(*FILTERS, "anchor", "updated_at", "categories", "tags")
+        .drop(*FILTERS, *_ANCHOR, "updated_at", "categories", "tags"),
+        total="count(*)",
     )
 
-    # Content is searched once per document and pattern, however many searches ask.
-    unsettled = candidates.where("NOT settled")
-    questions = unsettled.select("resource_id", "pattern", "literal", "regex")
-    in_question = questions.select("resource_id").distinct()
+    # Content is searched once per version and pattern, however many searches ask. The questions
+    # fan out over the versions' ids, so that the content itself is joined on a unique key.
+    unsettled, versions = candidates.where("NOT settled"), catalog["resource_versions"]
+    questions = unsettled.select("resource_id", "pattern", "literal", "regex").distinct()
+    keys = versions.select("resource_id", "version_id")
     answers = (
-        _contents(lookup(catalog["resource_versions"], in_question, "resource_id", "left_semi"))
-        .join(questions.distinct(), "resource_id")
+        materialize(lookup(keys, questions, "resource_id", "inner"))
+        .join(_contents(versions, "version_id"), "version_id")
         .where(_TEXT_MATCHES)
         .select("resource_id", "pattern")
         .distinct()
     )
     in_content = lookup(unsettled, answers, answers.columns, "left_semi")
-    return candidates.where("settled").unionByName(in_content)
+    return candidates.where("settled").unionByName(in_content), counts["total"]
 
 
-def _contents(versions: DataFrame) -> DataFrame:
-    return versions.where("content IS NOT NULL").selectExpr("resource_id", "lower(content) AS text")
+def _contents(versions: DataFrame, key: str) -> DataFrame:
+    return versions.where("content IS NOT NULL").selectExpr(key, "lower(content) AS text")
 
 
 def _texts(catalog: Catalog) -> DataFrame:
     titles = catalog["resources"].selectExpr("resource_id", "lower(title) AS text")
-    return titles.unionByName(_contents(catalog["resource_versions"]))
+    return titles.unionByName(_contents(catalog["resource_versions"], "resource_id"))

@@ -28,9 +28,11 @@ _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 
-def numbered(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def numbered(
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """Add column ``name``, which numbers each group's rows from 1."""
-    return running(rows, by, order, totals={name: "1"})
+    return running(rows, by, order, totals={name: "1"}, at_most=at_most)
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:

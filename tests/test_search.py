@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from grantbook import Catalog
+from grantbook import Catalog, read_requests
 from grantbook.operators.lookups import search
 from grantbook.operators.lookups.queries import search_resources
 from grantbook.plans.joins import union_all
@@ -65,12 +65,26 @@ def test_a_batch_with_every_combination_of_filters(spark, tmp_path):
     assert_batch_is_answered(spark, tmp_path, EVERY_COMBINATION)
 
 
-@pytest.mark.parametrize("limit", [0, 100], ids=["joined on n-grams", "scanned"])
-def test_catalogue_wide_patterns(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(search, "MAX_SCANNED_LITERALS", limit)
+@pytest.mark.parametrize("per_scan", [5, 100])
+def test_catalogue_wide_patterns(spark, tmp_path, monkeypatch, per_scan):
+    monkeypatch.setattr(search, "LITERALS_PER_SCAN", per_scan)
     assert_batch_is_answered(spark, tmp_path, [{"search_text": text} for text in PATTERNS])
 
 
+@pytest.mark.parametrize("texts", [128, 129, 5000])
+def test_texts_that_occur_nowhere_make_no_candidates(spark, tmp_path, texts):
+    requests = [call(i, "search_resources", search_text=f"guide no {i}") for i in range(texts)]
+    folder = write_tables(tmp_path, **{**TABLES, "requests": requests})
+    _, searches, kinds = search._distinct_searches(read_requests(spark, folder))
+    assert search._candidates(Catalog.open(spark, folder), searches, kinds).isEmpty()
+
+
+def test_many_different_searches_of_one_owner(spark, tmp_path, as_on_a_cluster):
+    texts = [f"{a}%{b}" for a in PATTERNS for b in PATTERNS]
+    searches = [{"owner_id": VALUES["owner_id"], "search_text": text} for text in texts]
+    assert_batch_is_answered(spark, tmp_path, searches)
+
+
 def test_single_searches(spark, crowd):
     catalog = Catalog.open(spark, crowd)
     searches = EVERY_COMBINATION[:8] + EVERY_COMBINATION[-7:]
