@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.plans.joins import aggregates, mark_found, with_counts
+from grantbook.plans.joins import aggregates, lookup, mark_found, with_counts
 from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import numbered, top_rows
 from grantbook.sources.catalog import Catalog
@@ -17,6 +17,8 @@ _PAIR = ["employee_id", "resource_id"]
 # An employee's latest document is held out only if they have more than this many.
 _MIN_TRAINING_PAIRS = 3
 
+_READERS_PER_LANE = 1000
+
 
 def recommend(catalog: Catalog, count: int = 10, hold_out: bool = True) -> DataFrame:
     """The best ``count`` new documents for every grantee, and whether one is their held-out one.
@@ -89,14 +91,21 @@ def _first_unknown(
     """For each person, the first ``count`` documents of their ranking that are not ``known``.
 
     They lie within the person's ``depth``. The ranking is met in blocks of growing size, so that
-    even a very deep read is spread over tasks.
+    even a very deep read is spread over tasks. Everybody reads the first blocks, so people are dealt
+    into lanes, and a block is copied to the lanes that read it.
     """
-    blocks = people.selectExpr("*", "explode(sequence(1L, floor(sqrt(depth)))) AS block")
-    # Spark's size estimate ignores the explode, so it must not choose a broadcast by it.
-    unknown = (
-        blocks.hint("merge")
-        .join(ranking.selectExpr("*", "floor(sqrt(rank)) AS block"), [*on, "block"])
-        .where("rank <= depth")
-        .join(known, _PAIR, "left_anti")
+    key, lanes = [*on, "block", "lane"], people.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    if on:
+        people = lookup(people, people.groupBy(*on).count(), on, "inner")
+        lanes = f"least(ceil(count / {_READERS_PER_LANE}), {lanes})"
+    blocks = people.selectExpr(
+        "*",
+        f"pmod(xxhash64(employee_id), {lanes}) AS lane",
+        "explode(sequence(1L, floor(sqrt(depth)))) AS block",
     )
+    ranking = ranking.selectExpr("*", "floor(sqrt(rank)) AS block")
+    # Spark's size estimate ignores the explode, so it must not choose a broadcast by it.
+    copies = ranking.join(blocks.select(key).distinct().hint("merge"), key[:-1])
+    unknown = blocks.hint("merge").join(copies, key).where("rank <= depth")
+    unknown = unknown.join(known, _PAIR, "left_anti")
     return top_rows(unknown, ["employee_id"], ["rank"], count).select(*_PAIR, "position")

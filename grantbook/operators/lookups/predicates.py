@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantbook import errors
 from grantbook.operators.staff import members
@@ -12,8 +13,14 @@ from grantbook.sources.catalog import Catalog
 
 
 def mark_existing(catalog: Catalog, rows: DataFrame, table: str, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether column ``key`` of ``rows`` is an id in ``table``."""
-    return mark_found(rows, catalog[table].selectExpr(f"{TABLES[table].key} AS {key}"), flag)
+    """Add ``flag``: whether column ``key`` of ``rows`` is an id in ``table``.
+
+    Most requests leave most ids null. Those rows are joined on a hash of their first column, to
+    spread them over the tasks, and what they meet is ignored.
+    """
+    probes = rows.withColumn("_id", F.coalesce(key, F.xxhash64(rows.columns[0])))
+    found = mark_found(probes, catalog[table].selectExpr(f"{TABLES[table].key} AS _id"), flag)
+    return found.select(*rows.columns, (F.col(flag) & F.col(key).isNotNull()).alias(flag))
 
 
 def validate_department(catalog: Catalog, rows: DataFrame, key: str = "department_id") -> DataFrame:

@@ -17,6 +17,8 @@ from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import numbered
 from grantbook.sources.catalog import Catalog
 
+_MEMBERS_PER_BLOCK = 64
+
 
 def identical_roles(catalog: Catalog, more_than: int = 3) -> DataFrame:
     """Employees who share exactly the same set of more than ``more_than`` documents."""
@@ -49,17 +51,33 @@ def similar_pairs(
     equal = leaders.where("members > 1").selectExpr(
         "role_id AS a", "role_id AS b", "2 * resource_count AS sizes", "resource_count AS shared"
     )
+    pairs = _with_members(_with_members(alike.unionByName(equal), roles, "a", "x"), roles, "b", "y")
+    return pairs.where("a != b OR x < y").selectExpr(
+        "least(x, y) AS employee_a",
+        "greatest(x, y) AS employee_b",
+        "shared AS shared_resources",
+        "shared / (sizes - shared) AS similarity",
+    )
+
+
+def _with_members(rows: DataFrame, roles: DataFrame, role: str, member: str) -> DataFrame:
+    """Repeat each row for every ``member`` of its ``role``.
+
+    Members are met block by block. The partitions are fixed, because Spark sizes them by the rows
+    going in and would leave a large role's few rows and many pairs to a single task.
+    """
+    blocks = f"ceil(members / {_MEMBERS_PER_BLOCK})"
+    sizes = roles.where("employee_id = role_id").selectExpr(f"role_id AS {role}", f"{blocks} blocks")
+    members = roles.selectExpr(
+        f"role_id AS {role}", f"pmod(xxhash64(employee_id), {blocks}) block", f"employee_id {member}"
+    )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        alike.unionByName(equal)
-        .join(roles.selectExpr("role_id AS a", "employee_id AS x"), "a")
-        .join(roles.selectExpr("role_id AS b", "employee_id AS y"), "b")
-        .where("a != b OR x < y")
-        .selectExpr(
-            "least(x, y) AS employee_a",
-            "greatest(x, y) AS employee_b",
-            "shared AS shared_resources",
-            "shared / (sizes - shared) AS similarity",
-        )
+        rows.join(sizes, role)
+        .selectExpr("* EXCEPT (blocks)", "explode(sequence(0L, blocks - 1)) AS block")
+        .repartition(partitions, role, "block")
+        .join(members, [role, "block"])
+        .drop("block")
     )
 
 

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantbook.operators.networks import roles
 from tests.support.tables import tuples
@@ -29,6 +30,14 @@ def test_all_similar_pairs_are_found(catalog_of, as_on_a_cluster, threshold):
     assert sorted(tuples(found.drop("similarity"))) == expected
 
 
+def test_a_large_role_is_expanded_by_many_tasks(catalog_of, as_on_a_cluster):
+    sets = dict.fromkeys(range(2000), {1, 2, 3, 4})
+    pairs = roles.similar_pairs(catalog_of(resource_access=grants_for(sets)))
+    per_task = [n for _, n in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000 * 1999 // 2
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_documents_that_everyone_holds_make_no_candidates(spark):
     sets = spark.range(2000).selectExpr(
         "id AS role_id", "explode(array(-1, -2, -3, -4, id)) AS resource_id", "5L AS size"
