@@ -1,17 +1,28 @@
-"""Lookups over a folder: for the whole catalogue, or for the journal's lookup requests."""
+"""Lookups over a folder.
+
+Given an id or a search, each answers just that. Otherwise it answers for the whole catalogue, or for
+all of the journal's requests of its name.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grantbook.operators.lookups import directory, documents, predicates, search
+from grantbook.schema import REQUESTS_DDL
 from grantbook.sources.catalog import Catalog
 from grantbook.sources.requests import calls, deliveries, read_requests
 
 
-def get_department_info(spark: SparkSession, folder: str) -> DataFrame:
+def get_department_info(
+    spark: SparkSession, folder: str, department_id: int | None = None
+) -> DataFrame:
     """Show every department with its manager."""
-    return directory.department_info(Catalog.open(spark, folder))
+    return directory.department_info(Catalog.open(spark, folder), department_id)
 
 
 def get_employees_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,9 +30,11 @@ def get_employees_list(spark: SparkSession, folder: str) -> DataFrame:
     return directory.employee_list(Catalog.open(spark, folder))
 
 
-def get_employee_details(spark: SparkSession, folder: str) -> DataFrame:
+def get_employee_details(
+    spark: SparkSession, folder: str, employee_id: int | None = None
+) -> DataFrame:
     """Answer the journal's profile lookups, refusing those for unknown employees."""
-    requests = calls(read_requests(spark, folder), "get_employee_details", "employee_id")
+    requests = _asked(spark, folder, "get_employee_details", employee_id=employee_id).distinct()
     return directory.answer_employee_details(Catalog.open(spark, folder), requests)
 
 
@@ -30,31 +43,50 @@ def get_categories_list(spark: SparkSession, folder: str) -> DataFrame:
     return directory.category_list(Catalog.open(spark, folder))
 
 
-def get_category_resources(spark: SparkSession, folder: str) -> DataFrame:
+def get_category_resources(
+    spark: SparkSession, folder: str, category_id: int | None = None
+) -> DataFrame:
     """Number the documents of every category, newest first."""
-    return documents.category_resources(Catalog.open(spark, folder))
+    return documents.category_resources(Catalog.open(spark, folder), category_id)
 
 
-def get_employee_resources(spark: SparkSession, folder: str) -> DataFrame:
+def get_employee_resources(
+    spark: SparkSession, folder: str, employee_id: int | None = None
+) -> DataFrame:
     """List the documents owned by each employee whom the journal asks about."""
-    requests = deliveries(read_requests(spark, folder), "get_employee_resources", "employee_id")
+    requests = _asked(spark, folder, "get_employee_resources", employee_id=employee_id)
     return documents.answer_employee_resources(Catalog.open(spark, folder), requests)
 
 
-def get_shared_resources(spark: SparkSession, folder: str) -> DataFrame:
+def get_shared_resources(
+    spark: SparkSession, folder: str, employee_id: int | None = None
+) -> DataFrame:
     """List the documents granted to each employee whom the journal asks about."""
-    requests = deliveries(read_requests(spark, folder), "get_shared_resources", "employee_id")
+    requests = _asked(spark, folder, "get_shared_resources", employee_id=employee_id)
     return documents.answer_shared_resources(Catalog.open(spark, folder), requests)
 
 
-def get_resource_versions(spark: SparkSession, folder: str) -> DataFrame:
+def get_resource_versions(
+    spark: SparkSession, folder: str, resource_id: int | None = None
+) -> DataFrame:
     """Number the versions of every document, latest first, with their authors."""
-    return documents.resource_versions(Catalog.open(spark, folder))
-
-
-def search_resources(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer the journal's searches with all of their hits."""
-    requests = calls(read_requests(spark, folder), "search_resources", *search.FILTERS)
+    return documents.resource_versions(Catalog.open(spark, folder), resource_id)
+
+
+def search_resources(
+    spark: SparkSession,
+    folder: str,
+    search_text: str | None = None,
+    category_id: int | None = None,
+    tag_id: int | None = None,
+    owner_id: int | None = None,
+    created_from: datetime | None = None,
+    created_to: datetime | None = None,
+) -> DataFrame:
+    """Answer the given search, or else the journal's searches, with all of their hits."""
+    given = (search_text, category_id, tag_id, owner_id, created_from, created_to)
+    filters = dict(zip(search.FILTERS, given))
+    requests = _asked(spark, folder, "search_resources", **filters).distinct()
     return search.answer_searches(Catalog.open(spark, folder), requests)
 
 
@@ -79,3 +111,13 @@ def can_manage_access(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the journal's questions on whether one employee may manage another's access."""
     requests = calls(read_requests(spark, folder), "can_manage_access", "employee_id", "target_id")
     return predicates.can_manage(Catalog.open(spark, folder), requests)
+
+
+def _asked(spark: SparkSession, folder: str, operation: str, **arguments: object) -> DataFrame:
+    """The given ``arguments`` as request 0, or if all are None the journal's deliveries."""
+    if all(value is None for value in arguments.values()):
+        return deliveries(read_requests(spark, folder), operation, *arguments)
+    types = StructType.fromDDL(REQUESTS_DDL)
+    texts = {name: None if value is None else str(value) for name, value in arguments.items()}
+    values = {name: F.lit(text).cast(types[name].dataType) for name, text in texts.items()}
+    return spark.range(1).toDF("request_id").withColumns(values)

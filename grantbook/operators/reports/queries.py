@@ -1,4 +1,4 @@
-"""Reports over the catalogue in a folder, each for all departments at once."""
+"""Reports over the catalogue in a folder, for all departments unless one is named."""
 
 from __future__ import annotations
 
@@ -22,19 +22,25 @@ def resource_access_view(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
-def grants_issued_by_employee(spark: SparkSession, folder: str) -> DataFrame:
+def grants_issued_by_employee(
+    spark: SparkSession, folder: str, department_id: int | None = None
+) -> DataFrame:
     """Count the grants that each employee has made."""
-    return access.grants_issued(Catalog.open(spark, folder))
+    return access.grants_issued(Catalog.open(spark, folder), department_id)
 
 
-def cross_department_grants(spark: SparkSession, folder: str) -> DataFrame:
+def cross_department_grants(
+    spark: SparkSession, folder: str, department_id: int | None = None
+) -> DataFrame:
     """Count the grants that flow from each department to each other one."""
-    return access.grants_across_departments(Catalog.open(spark, folder))
+    return access.grants_across_departments(Catalog.open(spark, folder), department_id)
 
 
-def employees_with_many_grants(spark: SparkSession, folder: str) -> DataFrame:
+def employees_with_many_grants(
+    spark: SparkSession, folder: str, department_id: int | None = None
+) -> DataFrame:
     """List the employees who hold more than three grants."""
-    return access.heavy_holders(Catalog.open(spark, folder))
+    return access.heavy_holders(Catalog.open(spark, folder), department_id)
 
 
 def opted_out_by_department(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,20 @@
 
 from datetime import datetime
 
-from grantbook import cli
+import pytest
+
+from grantbook import Catalog, cli
+from grantbook.operators.lookups.search import search
+from tests.support.tables import SQL, bag, run_sql, tuples
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    def result_of(*arguments):
+        cli.main([*arguments, "--save", str(tmp_path / "result")])
+        return spark.read.parquet(str(tmp_path / "result"))
+
+    return result_of
 
 
 def test_parameters_become_typed_options():
@@ -24,3 +37,40 @@ def test_saving_a_result(spark, crowd, tmp_path):
 def test_sql_over_the_views(spark, crowd, capsys):
     cli.main(["sql", crowd, "SELECT count(*) * 111 FROM tags WHERE tag_id > 0"])
     assert "999" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("grants_issued_by_employee", "department_id"),
+        ("get_department_info", "department_id"),
+        ("get_category_resources", "category_id"),
+        ("get_resource_versions", "resource_id"),
+    ],
+)
+def test_asking_about_one_id(crowd, run, name, key):
+    _, expected = run_sql(crowd, f"FROM ({SQL[name]}) WHERE {key} = 2")
+    assert bag(tuples(run(name, crowd, f"--{key.replace('_', '-')}", "2"))) == bag(expected) != {}
+
+
+def test_asking_about_one_employee(crowd, run):
+    assert tuples(run("get_employee_details", crowd, "--employee-id", "99"), "error_code") == [
+        ("-20002",)
+    ]
+
+
+def test_one_search(spark, crowd, run):
+    found = run("search_resources", crowd, "--search-text", "g_IDE", "--created-to", "2024-03-31")
+    expected = search(Catalog.open(spark, crowd), "guide", created_to=datetime(2024, 3, 31))
+    assert tuples(found.orderBy("position"), *expected.columns) == tuples(expected) != []
+
+
+def test_a_job_may_rerun_or_build_on_an_output_but_not_replace_another(spark, crowd, tmp_path):
+    output = ["--output", str(tmp_path)]
+    for _ in range(2):
+        cli.main(["add_employee", crowd, *output])
+    staff = Catalog.open(spark, str(tmp_path))["employees"].count()
+    with pytest.raises(FileExistsError, match="add_resource .* add_employee"):
+        cli.main(["add_resource", crowd, *output])
+    cli.main(["add_resource", str(tmp_path), "--requests", crowd, *output])
+    assert Catalog.open(spark, str(tmp_path))["employees"].count() == staff > 60
