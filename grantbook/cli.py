@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook import session
-from grantbook.jobs import archive, direct, journal, reporting, snapshot, workflows
+from grantbook.jobs import archive, direct, feed, journal, reporting, snapshot, upkeep, workflows
 from grantbook.operators.changes import queries as changes
 from grantbook.operators.integrity import queries as integrity
 from grantbook.operators.learning import queries as learning
@@ -24,7 +24,7 @@ from grantbook.streaming import audit, comments, grants, settings
 
 _MODULES = (
     *(reports, lookups, integrity, changes, reviews, networks, learning),
-    *(snapshot, reporting, workflows, journal, direct, archive),
+    *(snapshot, reporting, workflows, journal, direct, upkeep, feed, archive),
     *(grants, settings, comments, audit),
 )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantbook.operators.lookups.predicates import validate_employee
 from grantbook.operators.staff import department_resources, postings
 from grantbook.plans.graphs import ancestry
-from grantbook.plans.joins import aggregates, union_all
+from grantbook.plans.joins import aggregates, mark_found, union_all
 from grantbook.plans.lineage import materialize
 from grantbook.sources.catalog import Catalog
 
@@ -101,6 +101,13 @@ def escalation_routes(catalog: Catalog) -> DataFrame:
     )
 
 
+def nearest_managers(catalog: Catalog, eligible: DataFrame) -> DataFrame:
+    """For every department, the first ``manager_id`` from it upwards that is an ``eligible`` id."""
+    departments = mark_found(catalog["departments"], eligible.toDF("manager_id"), "is_eligible")
+    walks = _walk_up(materialize(departments), "IF(is_eligible, manager_id, NULL)")
+    return walks.selectExpr("department_id", "get(array_compact(labels), 0) AS manager_id")
+
+
 def _walk_up(departments: DataFrame, label: str = "true") -> DataFrame:
     nodes = departments.selectExpr(
         "department_id AS id", "parent_id AS parent", f"{label} AS label"
