@@ -57,7 +57,7 @@ def test_a_loaded_snapshot_is_complete_consistent_and_queryable(spark, crowd, st
 def test_a_compacted_snapshot_has_the_same_rows_in_files_of_its_own(spark, crowd, tmp_path, output):
     changed = str(tmp_path / "changed")
     direct.import_grants(spark, crowd, changed)
-    snapshot.compact_snapshot(spark, changed, output)
+    counts = dict(tuples(snapshot.compact_snapshot(spark, changed, output)))
     before, after = Catalog.open(spark, changed), Catalog.open(spark, output)
 
     assert before.issued.items() <= after.issued.items()
@@ -65,6 +65,15 @@ def test_a_compacted_snapshot_has_the_same_rows_in_files_of_its_own(spark, crowd
         [part] = after.stored.parts[name]
         assert output in part
         assert bag(tuples(after[name])) == bag(tuples(before[name]))
+    assert counts == {name: before[name].count() for name in TABLES}
+    for name, order in {
+        "resource_access": ["employee_id", "resource_id", "access_id"],
+        "resource_versions": ["resource_id", "version_number", "version_id"],
+        "resource_terms": ["kind", "term_id", "link_id"],
+    }.items():
+        files = sorted(Path(output).glob(f"data-*/{name}/*.parquet"))
+        keys = [tuple(row.values()) for row in pq.read_table(files, columns=order).to_pylist()]
+        assert keys == sorted(keys) != []
 
 
 def test_reports_are_written_in_order_and_replaced_by_a_rerun(spark, crowd, output):

@@ -1,7 +1,7 @@
 """Models beat their baselines on held-out rows, and those rows do not leak into them."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 
@@ -12,11 +12,18 @@ from tests.support.tables import read_tables, records, tuples, write_tables
 
 def test_suggested_categories_beat_the_commonest_one(spark, sample):
     rows = records(queries.suggest_resource_category(spark, sample))
-    agreed = [row["agrees"] for row in rows if row["labelled"]]
-    assert len({row["resource_id"] for row in rows}) == len(rows)
-    assert all(row["suggested_category_id"] is not None for row in rows)
-    assert all(row["agrees"] is None for row in rows if not row["labelled"])
-    assert np.mean(agreed) > 0.65
+    tables, labels = read_tables(sample), defaultdict(set)
+    known = {term["term_id"] for term in tables["catalog_terms"] if term["kind"] == "category"}
+    for link in tables["resource_terms"]:
+        if link["kind"] == "category" and link["term_id"] in known:
+            labels[link["resource_id"]].add(link["term_id"])
+    stored = sorted(row["resource_id"] for row in tables["resources"])
+    assert sorted(row["resource_id"] for row in rows) == stored
+    for key, labelled, suggested, agrees in map(dict.values, rows):
+        assert suggested in known
+        assert labelled == bool(labels[key])
+        assert agrees == (suggested in labels[key] if labelled else None)
+    assert np.mean([row["agrees"] for row in rows if row["labelled"]]) > 0.65
 
 
 def suggestions(catalog_of, *documents):
@@ -101,7 +108,15 @@ def test_revocation_risk_ranks_well_without_seeing_later_revokes(spark, sample,
     assert area_under_curve > 0.65
     assert all(0 <= row["risk"] <= 1 for row in rows)
 
-    tables = read_tables(sample)
+    tables, times = read_tables(sample), defaultdict(list)
+    for entry in tables["audit_logs"]:
+        if entry["entity_type"] == "access" and entry["performed_at"]:
+            times[entry["action_type"], entry["entity_id"]].append(entry["performed_at"])
+    for key, granted_at, was_revoked, _ in map(dict.values, rows):
+        assert granted_at == min(times["grant", key])
+        delays = [time - granted_at for time in times["revoke", key]]
+        assert was_revoked == any(timedelta(0) <= delay <= timedelta(30) for delay in delays)
+
     tables["audit_logs"] = [
         row
         for row in tables["audit_logs"]
@@ -125,11 +140,18 @@ def test_segments_explain_most_of_the_variation(spark, sample):
 
 def test_activity_counts(spark, crowd):
     tables = read_tables(crowd)
-    grantors = Counter(row["granted_by"] for row in tables["resource_access"])
-    uploaders = Counter(row["uploaded_by"] for row in tables["resource_files"])
+    traces = {
+        "owned": ("resources", "owner_id"),
+        "grants_made": ("resource_access", "granted_by"),
+        "grants_held": ("resource_access", "employee_id"),
+        "versions": ("resource_versions", "created_by"),
+        "comments": ("resource_comments", "employee_id"),
+        "files": ("resource_files", "uploaded_by"),
+    }
+    expected = [Counter(row[column] for row in tables[name]) for name, column in traces.values()]
     counts = segments.activity_counts(Catalog.open(spark, crowd))
-    assert sorted(tuples(counts, "employee_id", "grants_made", "files")) == [
-        (key, grantors[key], uploaders[key]) for key in range(1, 61)
+    assert sorted(tuples(counts, "employee_id", *traces)) == [
+        (key, *(counter[key] for counter in expected)) for key in range(1, 61)
     ]
 
 

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from itertools import pairwise
 
 import pytest
@@ -28,6 +29,22 @@ NEW_IDS = {
     "publish_documents": {"new_resource_id": "resources"},
 }
 
+# Whole numbers are bigint, except for these flags, levels and small counts.
+INT_COLUMNS = {
+    *("allow_access", "final_allow_access", "is_manager_granted"),
+    *("depth", "levels_up", "hops", "rows_added"),
+}
+TOP_LISTS = {"search_visible_resources", "top_shared_resources"}
+TYPES = {
+    bool: "boolean",
+    int: "bigint",
+    float: "double",
+    str: "string",
+    bytes: "binary",
+    date: "date",
+    datetime: "timestamp_ntz",
+}
+
 
 def run_side_by_side(spark, folder, request):
     """Run the queries of the selected tests together, since each leaves most cores idle."""
@@ -62,6 +79,10 @@ def assert_matches_sql(name, folder, frame, rows):
     assert bag(actual) == bag(expected)
     if SQL[name].splitlines()[-1].startswith("ORDER BY"):
         assert actual == expected
+    types, small = dict(frame.dtypes), INT_COLUMNS | ({"position"} if name in TOP_LISTS else set())
+    for column, values in zip(columns, zip(*expected)):
+        for kind in set(map(type, values)) & TYPES.keys():
+            assert types[column] == ("int" if column in small else TYPES[kind]), column
 
     for column, table in new_ids.items():
         _, [(highest,)] = run_sql(folder, f"SELECT max({TABLES[table].key}) FROM {table}")
