@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,18 +29,25 @@ _MODULES = (
     *(grants, settings, comments, audit),
 )
 
-# An entry point is a public function whose first parameters are a session and a folder.
-ENTRY_POINTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-}
-
 _CONVERTERS = {"int": int, "datetime": datetime.fromisoformat}
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+
+
+def entry_points(*modules: ModuleType) -> Commands:
+    """The public functions of ``modules`` whose first parameters are a session and a folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+    }
+
+
+ENTRY_POINTS = entry_points(*_MODULES)
+
 
 def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
     """Run a SQL statement over the catalogue's tables and views."""
@@ -47,11 +55,11 @@ def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Commands | None = None) -> argparse.ArgumentParser:
     """One subcommand per entry point, with the function's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="grantbook", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for name, function in {**ENTRY_POINTS, "sql": sql}.items():
+    for name, function in (functions or {**ENTRY_POINTS, "sql": sql}).items():
         description = inspect.getdoc(function).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -68,8 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, functions: Commands | None = None) -> None:
+    arguments = vars(build_parser(functions).parse_args(argv))
     function, save, show = (arguments.pop(name) for name in ("function", "save", "show"))
     spark = SparkSession.getActiveSession() or session.builder(function.__name__).getOrCreate()
     result = function(spark, **arguments)

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,6 +70,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: s
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def result_of(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it wrote on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
 def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate SQL ``aggregates`` over them in the same pass."""
     observation = Observation()
