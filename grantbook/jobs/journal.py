@@ -20,18 +20,20 @@ ALL_PROCEDURES = (
     (organisation.add_department, taxonomy.create_category, taxonomy.create_tag),
     (organisation.add_child_department,),
     (organisation.add_employee,),
-    (content.add_resource, organisation.update_access_setting, access.restrict_access),
     (
-        access.add_access_restriction,
+        content.add_resource,
+        organisation.update_access_setting,
+        access.restrict_access,
         access.revoke_resource_access,
-        content.create_resource_version,
-        taxonomy.add_resource_category,
+        taxonomy.remove_resource_category,
     ),
     (
-        access.remove_access_restriction,
+        access.add_access_restriction,
         access.revoke_granted_access,
-        taxonomy.remove_resource_category,
+        content.create_resource_version,
+        taxonomy.add_resource_category,
     ),
+    (access.remove_access_restriction,),
     (access.grant_resource_access, taxonomy.add_tag_to_resource),
     (content.add_comment, content.attach_file, taxonomy.delete_category),
     (content.update_comment, content.remove_resource, taxonomy.update_category),

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.operators.changes.procedure import Delete, Effect, Insert, Update
+from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.joins import aggregates, lookup, union_all
 from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import running
@@ -172,9 +174,9 @@ class Timeline:
         """
         keys = list(sources[0].on.values())
         lasting, passing = [], []
-        for source in sources:
+        excerpts = in_parallel(partial(self._stored_lifetimes, source) for source in sources)
+        for source, stored in zip(sources, excerpts):
             renamed = [f"{column} AS {key}" for column, key in source.on.items()]
-            stored = self._stored_lifetimes(source)
             lasting.append(stored.selectExpr(*renamed, "CAST(NULL AS bigint) AS _since", "_until"))
             if not (inserts := self._consult(Insert, source.table)):
                 continue
