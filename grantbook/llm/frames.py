@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.plans.lineage import measured
+from grantbook.plans.lineage import result_of
 from grantbook.session import prepare
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -26,18 +26,21 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: str) -> DataFrame:
-    """Materialize ``rows`` for a join, given a SQL estimate of each one's size.
+    """Prepare written ``rows`` for a join, given a SQL estimate of each one's size.
 
     Up to ``MAX_BROADCAST_BYTES`` they are broadcast, which spares shuffling the texts on the other
     side. Beyond that the join shuffles as usual.
     """
-    rows, size = measured(rows, total=f"coalesce(sum({row_bytes}), 0)")
-    return F.broadcast(rows) if size["total"] <= MAX_BROADCAST_BYTES else rows
+    size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    ids = broadcast_if_small(unwanted.select("doc_id"), "32")
+def without(docs: DataFrame, unwanted: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted()``.
+
+    The scratch tables that finding them takes are gone when this returns.
+    """
+    ids = broadcast_if_small(result_of(lambda: unwanted().select("doc_id")), "32")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 

@@ -22,7 +22,7 @@ from grantbook.llm.hashing import Memo
 from grantbook.llm.lexicon import LETTER_WORD, letter_tokens, ngram_counts, word_counts
 from grantbook.llm.tasks import Columns, map_chunks
 from grantbook.plans.joins import lookup
-from grantbook.plans.lineage import counted, materialize
+from grantbook.plans.lineage import counted, materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -33,6 +33,7 @@ _WHOLE_WORDS = 0
 _ABSENCE_FACTOR = 10
 
 
+@scratch_scope()
 def train_language_model(
     docs: DataFrame, max_ngram: int = 5, max_entries: int = 4_000_000
 ) -> LanguageModel:

@@ -7,6 +7,7 @@ filter costs a shuffled line and never changes the result.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any, Literal, NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from grantbook.llm.frames import broadcast_if_small, let, positions, texts_of
 from grantbook.llm.hashing import hashes_of
 from grantbook.llm.tasks import Columns, map_chunks
 from grantbook.plans.joins import aggregates, lookup
-from grantbook.plans.lineage import materialize
+from grantbook.plans.lineage import materialize, result_of
 
 _N_LINES = r"1L + octet_length(text) - octet_length(replace(text, '\n'))"
 _KEEPERS = {"smallest": "min(doc_id)", "largest": "max(doc_id)"}
@@ -65,19 +66,23 @@ def losses(
     nothing. When the corpus outgrows ``max_filter_bytes``, more lines are shuffled.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
-    suspects = materialize(suspected_repeats(texts, min_chars, max_filter_bytes))
+    sift = partial(suspected_repeats, texts, min_chars, max_filter_bytes)
+    lost = result_of(lambda: _confirmed_losses(materialize(sift()), min_docs, _KEEPERS[keep]))
+    return broadcast_if_small(lost, "80 + 4 * size(lines)")
+
+
+def _confirmed_losses(suspects: DataFrame, min_docs: int, keeper: str) -> DataFrame:
     confirmed = (
         suspects.groupBy("key")
-        .agg(*aggregates(holders="count(DISTINCT doc_id)", keeper=_KEEPERS[keep]))
+        .agg(*aggregates(holders="count(DISTINCT doc_id)", keeper=keeper))
         .where(F.col("holders") >= min_docs)
     )
-    lost = (
+    return (
         lookup(suspects, confirmed, "key", "inner")
         .where("doc_id != keeper")
         .groupBy("doc_id", "version")
         .agg(F.collect_set("line").alias("lines"))
     )
-    return broadcast_if_small(lost, "80 + 4 * size(lines)")
 
 
 def suspected_repeats(texts: DataFrame, min_chars: int, max_filter_bytes: int) -> DataFrame:

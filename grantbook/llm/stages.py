@@ -26,8 +26,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str)
     because no later stage could name them.
     """
     predicted = identify_languages(docs, train_language_model(docs))
-    rejected = predicted.where(F.col("score") < MIN_LANGUAGE_SCORE)
-    return without(docs.where("doc_id IS NOT NULL"), rejected)
+    named = docs.where("doc_id IS NOT NULL")
+    return without(named, lambda: predicted.where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,12 +44,12 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Rows with one id share their fate."""
-    return without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    return without(docs, lambda: near_duplicate_groups(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark.parquet``."""
-    return without(docs, benchmark_matches(docs, read_table(spark, folder, "benchmark")))
+    return without(docs, lambda: benchmark_matches(docs, read_table(spark, folder, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ from grantbook.llm.arrays import as_bytes, binaries, bounds_of, flatten, stretch
 from grantbook.llm.frames import texts_of
 from grantbook.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks
 from grantbook.llm.vocabulary import ID_TYPE, WordwiseEncoder, is_plain_byte_level, read_tokenizer
-from grantbook.plans.lineage import materialize
+from grantbook.plans.lineage import materialize, scratch_scope
 from grantbook.plans.ordering import running
 
 MAGIC = b"GBTOKEN1"
@@ -48,6 +48,7 @@ _CODED = "part int, doc_id long, n_tokens long, control binary, data binary"
 _FILES = "file string, n_docs long, n_tokens long"
 
 
+@scratch_scope()
 def write_token_files(
     docs: DataFrame,
     folder: str,

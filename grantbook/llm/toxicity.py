@@ -22,7 +22,7 @@ from grantbook.llm.frames import texts_of
 from grantbook.llm.hashing import Memo
 from grantbook.llm.tasks import map_chunks
 from grantbook.plans.joins import aggregates
-from grantbook.plans.lineage import materialize, measured
+from grantbook.plans.lineage import materialize, measured, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 
@@ -35,6 +35,7 @@ _MIN_EVIDENCE = 7
 _L2_PENALTY, _STEPS = 0.1, 1000
 
 
+@scratch_scope()
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_stems: int = 500
 ) -> ToxicityModel:
