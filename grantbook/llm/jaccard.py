@@ -104,7 +104,7 @@ class _Join:
     def __init__(self, docs: DataFrame, width: int, percent: int):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent between 1 and 100")
-        self._percent = percent
+        self.percent = percent
         sets = materialize(rare_first_sets(docs, width, percent))
         free_shuffles(docs.sparkSession)
         takes_part = F.expr("digest IS NOT NULL AND doc_id IS NOT NULL")
@@ -141,7 +141,7 @@ class _Join:
 
         Against sets of at least its own size a set needs a larger overlap, and so a shorter prefix.
         """
-        percent = self._percent
+        percent = self.percent
         indexed = smaller.where(f"{100 + percent}L * rest >= {2 * percent} * size")
         return (
             indexed.selectExpr("token", "struct(size, node, rest, group) AS a")
@@ -156,7 +156,7 @@ class _Join:
         Side ``b`` may be hot. It is joined last, when the rows are large enough for Spark to see
         that they need splitting.
         """
-        percent = self._percent
+        percent = self.percent
         for side in "ab":
             columns = [f"node AS {side}", f"size AS size_{side}", f"shared AS shared_{side}"]
             pairs = pairs.join(self.nodes.selectExpr(*columns), side)
@@ -211,14 +211,15 @@ def _across_groups(join: _Join, groups: DataFrame) -> DataFrame:
     """The distinct candidates whose nodes lie in different ``groups``.
 
     On each token, the postings of its most typical holder's group are not joined with each other.
+    A posting that fails the positional filter even against the smallest holder is not joined at all.
     """
     postings = join.postings(join.prefixes.join(groups, "node"))
-    contested = (
-        postings.groupBy("token")
-        .agg(*aggregates(main="max_by(group, commonness)", mixed="min(group) != max(group)"))
-        .where("mixed")
+    holders = aggregates(
+        main="max_by(group, commonness)", mixed="min(group) != max(group)", smallest="min(size)"
     )
-    postings = materialize(lookup(postings, contested, "token", "inner"))
+    contested = postings.groupBy("token").agg(*holders).where("mixed")
+    has_a_chance = f"{100 + join.percent}L * rest >= {join.percent} * (size + smallest)"
+    postings = materialize(lookup(postings, contested, "token", "inner").where(has_a_chance))
     inside, outside = postings.where("group = main"), postings.where("group != main")
     return join.candidates(outside, postings).union(join.candidates(inside, outside)).distinct()
 
