@@ -46,7 +46,8 @@ def flatten(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binaries(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary array whose values are the items' bytes."""
-    offsets = np.ascontiguousarray(bounds * flat.itemsize if flat.itemsize > 1 else bounds, np.int64)
+    bounds = np.ascontiguousarray(bounds, np.int64)
+    offsets = bounds * flat.itemsize if flat.itemsize > 1 else bounds
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(flat))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 

@@ -136,7 +136,7 @@ class Codec:
             yield from (packed[a:b] for a, b in pairwise(offsets.tolist()))
 
     def _lay_out(self, pieces: list[bytes]) -> tuple[list[int], list[int]]:
-        """One symbol per byte or added token with gaps around pre-tokens, and the pieces' bounds."""
+        """A symbol per byte or added token, with gaps around pre-tokens; and the pieces' bounds."""
         symbols, bounds = [_GAP], [0]
         for piece in pieces:
             for part in self._added_token.split(piece.decode(errors="replace")):

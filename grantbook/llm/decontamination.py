@@ -32,7 +32,7 @@ MIN_LINE_WORDS = 10
 # A longer item is sought in even pieces, any of which gives it away.
 MAX_PASSAGE_WORDS = 64
 
-# Window sizes in word pairs. They are odd, so no vote is tied, and the last is a power of two less 1.
+# Window sizes in word pairs. They are odd, so no vote is tied, and the last must be 2**n - 1.
 WINDOW_SIZES = (3, 5, 7, 11, 15, 21, 31)
 
 # One pass over the documents broadcasts about this many index rows of some 60 bytes at most.
@@ -149,7 +149,7 @@ def with_block_keys(windows: DataFrame) -> DataFrame:
 
 
 def _passages(benchmark: DataFrame) -> DataFrame:
-    """What is sought: ``passage``, ``item_id``, ``words``, their ``length`` and a window ``size``."""
+    """What is sought: ``passage``, ``item_id``, ``words``, ``length`` and a window ``size``."""
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
     own_lines = (
         items.withColumn("line", F.explode(F.split("text", "\n")))

@@ -58,7 +58,7 @@ _FURTHER_REPEAT_COST = 0.5
 # Paths that cost this much more than the best one so far are given up.
 _BEAM = 20.0
 
-_IS_PLAIN_SIGN = np.isin(np.arange(256), [ord(c) for c in string.punctuation if c not in LOOK_ALIKES])
+_IS_PLAIN_SIGN = np.isin(np.arange(256), [ord(c) for c in {*string.punctuation} - {*LOOK_ALIKES}])
 # By its first byte, the length of a character in UTF-8.
 _CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
 _LETTER = regex.compile(r"[\p{L}\p{M}]")
@@ -75,7 +75,7 @@ def train_restorer(docs: DataFrame, order: int = 5, max_ngrams: int = 5_000_000)
 
 
 def restore_texts(docs: DataFrame, restorer: Restorer) -> DataFrame:
-    """``(doc_id, text)`` for every row: its restored words, in lower case, between single spaces."""
+    """``(doc_id, text)`` for every row: its restored words in lower case, joined by spaces."""
     shared = docs.sparkSession.sparkContext.broadcast(restorer)
     return map_chunks(
         texts_of(docs),
@@ -90,7 +90,8 @@ def units_of(texts: pa.Array) -> Words:
     A closing sign that resembles no letter is left out.
     """
     words = Words.of(pc.ascii_lower(texts))
-    ends = words.ends - (_IS_PLAIN_SIGN[words.data[words.ends - 1]] & (words.ends > words.starts + 1))
+    has_sign = _IS_PLAIN_SIGN[words.data[words.ends - 1]] & (words.ends > words.starts + 1)
+    ends = words.ends - has_sign
     is_lone = ends - words.starts == _CHARACTER_BYTES[words.data[words.starts]]
     continues = np.zeros(len(ends) + 1, bool)
     continues[1:-1] = is_lone[1:] & is_lone[:-1]

@@ -67,7 +67,9 @@ class Memo:
         self._function, self._max_entries, self._max_bytes = function, max_entries, max_bytes
         self._reset(0)
 
-    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    def __call__(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> pa.DictionaryArray:
         """The function's value for each ``data[start:end]``."""
         has_room = self._size + len(starts) < len(self._bounds)
         if not has_room or self._bounds[self._size] > self._max_bytes:

@@ -70,8 +70,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     join = _Join(docs, width, percent)
     postings = join.postings(join.prefixes)
     hubs = postings.groupBy("token").agg(F.expr("max(struct(commonness, node, size, rest)) AS b"))
+    holders = postings.selectExpr("token", "struct(node, size, rest) AS a")
     spokes = materialize(
-        lookup(postings.selectExpr("token", "struct(node, size, rest) AS a"), hubs, "token", "inner")
+        lookup(holders, hubs, "token", "inner")
         .where(f"a.node != b.node AND {join.filters}")
         .selectExpr("a.node AS a", "b.node AS b")
         .distinct()
@@ -99,7 +100,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 class _Join:
-    """The sets of a corpus, with one of the ``nodes`` for each distinct set that may have a match."""
+    """The sets of a corpus. ``nodes`` has a row for each distinct set that may have a match."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int):
         if width < 1 or not 0 < percent <= 100:
@@ -134,7 +135,8 @@ class _Join:
     def postings(prefixes: DataFrame) -> DataFrame:
         """A row per ``token`` of a prefix, with ``rest``, the number of tokens from it onwards."""
         tokens = prefixes.selectExpr("*", "posexplode(prefix) AS (position, token)")
-        return tokens.selectExpr("* EXCEPT (prefix, n_shared, position)", "n_shared - position rest")
+        tokens = tokens.withColumn("rest", F.expr("n_shared - position"))
+        return tokens.drop("prefix", "n_shared", "position")
 
     def candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
         """The nodes ``a < b`` of different groups that meet on a token and pass the filters.

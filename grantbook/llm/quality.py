@@ -163,7 +163,8 @@ def certify_cutoffs(
     best = f"""min_by(
         struct(cutoff, good_rejected, bad_kept, p_value), IF(p_value <= {level!r}D, {merit}, NULL)
     ) AS best"""
-    return trials.groupBy("stratum", "n_good").agg(F.expr(best)).select("stratum", "n_good", "best.*")
+    chosen = trials.groupBy("stratum", "n_good").agg(F.expr(best))
+    return chosen.select("stratum", "n_good", "best.*")
 
 
 def binomial_tail(hits: Column, trials: Column, chance: float) -> Column:
@@ -200,6 +201,6 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
     width = F.lit(REPEAT_WINDOW)
-    entries = F.transform(windows, lambda words, i: F.struct(words.alias("words"), i.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    entries = F.transform(windows, lambda run, i: F.struct(run.alias("words"), i.alias("start")))
+    in_repeats = let(let(F.sort_array(entries), repeated_starts), covered)
+    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(in_repeats)

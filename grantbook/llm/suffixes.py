@@ -46,7 +46,7 @@ class Sampling:
 
     @property
     def reach(self) -> int:
-        """The words of a window outside its minimiser. About one position in ``reach / 2`` is kept."""
+        """The words of a window outside its minimiser. Anchors lie about half as far apart."""
         return self.min_words * 3 // 5
 
     @property
@@ -70,7 +70,7 @@ class Sampling:
         return Anchors(rows[positions], positions, heads, windows[is_first], windows[is_last])
 
     def contexts(self, anchors: Anchors, hashes: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """The words before each head, backwards, and after it, as 32-bit hashes that are never 0."""
+        """The words before each head, backwards, and those after it, as non-zero 32-bit hashes."""
         codes = hashes.astype(np.uint32) | np.uint32(1)
         before = anchors.positions - anchors.first_windows
         after = anchors.last_windows + self.reach - anchors.positions

@@ -136,8 +136,8 @@ class _Encoder:
 
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         encode = self._tokenizer.encode
-        decoded = (text.decode(errors="replace") for text in texts)
-        return [array("I", encode(text, add_special_tokens=False).ids).tobytes() for text in decoded]
+        encoded = (encode(t.decode(errors="replace"), add_special_tokens=False) for t in texts)
+        return [array("I", encoding.ids).tobytes() for encoding in encoded]
 
 
 def _encoded(texts: DataFrame, encoder: _Encoder) -> DataFrame:
@@ -157,8 +157,9 @@ def _ids_by_frequency(encoded: DataFrame, id_type: np.dtype) -> tuple[np.ndarray
         counts = np.bincount(unpacked(chunk["ids"], id_type)[0])
         return [np.flatnonzero(counts), counts[counts > 0]]
 
+    partial_counts = map_chunks(encoded, count, "id long, n long", by="ids")
     # One row per entry of the vocabulary at most.
-    totals = map_chunks(encoded, count, "id long, n long", by="ids").groupBy("id").sum("n").toArrow()
+    totals = partial_counts.groupBy("id").sum("n").toArrow()
     ids, counts = (column.to_numpy() for column in totals.columns)
     return ids[np.lexsort((ids, -counts))].astype(ID_TYPE), int(counts.sum())
 
@@ -233,4 +234,5 @@ def _read_file(stream: pa.NativeFile, ranked_ids: np.ndarray, start: int) -> Ite
         data = np.frombuffer(stream.read(data_sizes[a:b].sum()), np.uint8)
         ranks = varint.decode(control[control_bounds[a] : control_bounds[b]], data, counts[a:b])
         ids = binaries(ranked_ids[ranks], bounds_of(counts[a:b]))
-        yield [pa.array(doc_ids[a:b], mask=doc_ids[a:b] == _NO_DOC_ID), starts[a:b], counts[a:b], ids]
+        names = pa.array(doc_ids[a:b], mask=doc_ids[a:b] == _NO_DOC_ID)
+        yield [names, starts[a:b], counts[a:b], ids]

@@ -37,7 +37,7 @@ def with_odd_rows(texts):
 
 
 def frame(spark, rows, *others):
-    """Rows of ``doc_id``, ``text`` and ``others`` over several partitions, with clashing columns."""
+    """Rows of ``doc_id``, ``text`` and ``others`` in several partitions, with clashing columns."""
     types = {"doc_id": pa.int64()} | dict.fromkeys(["text", *others, *CLASHING], pa.string())
     records = [dict.fromkeys(CLASHING, "clash") | dict(zip(types, row)) for row in rows]
     table = pa.Table.from_pylist(records, pa.schema(types))

@@ -84,6 +84,7 @@ def test_odd_rows_templates_lines_and_long_items(spark):
 
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
-    assert tuples(flag_contaminated(frame(spark, [(1, prose(1, 50))]), nothing), "n_items") == [(0,)]
+    docs = frame(spark, [(1, prose(1, 50))])
+    assert tuples(flag_contaminated(docs, nothing), "n_items") == [(0,)]
     one = spark.createDataFrame([(1, prose(1, 50))], ITEMS)
     assert tuples(flag_contaminated(frame(spark, []), one)) == []

@@ -18,7 +18,8 @@ QUICK = settings(deadline=None, database=None)
 def test_words_end_at_white_space_and_with_their_text(texts):
     words = Words.of(pa.array(["skipped", *texts])[1:])
     found = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts, words.ends)]
-    assert [found[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == list(map(words_of, texts))
+    by_text = [found[a:b] for a, b in zip(words.bounds, words.bounds[1:])]
+    assert by_text == list(map(words_of, texts))
 
 
 def test_hashes_are_equal_just_where_the_strings_are():

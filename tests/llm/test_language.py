@@ -34,7 +34,8 @@ def test_words_come_first_then_ever_shorter_ngrams():
 
 
 def test_counts_equal_brute_force(spark):
-    texts = spark.createDataFrame([("a", "Été, été—ab1ab"), ("b", "ab")], "label string, text string")
+    rows = [("a", "Été, été—ab1ab"), ("b", "ab")]
+    texts = spark.createDataFrame(rows, "label string, text string")
     expected = Counter(
         (label, word[start : start + length])
         for label, word in [("a", " été "), ("a", " ab ")] * 2 + [("b", " ab ")]

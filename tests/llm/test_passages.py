@@ -26,7 +26,8 @@ def expected(rows, length):
     for i, text in rows:
         text = text or ""
         words = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
-        runs = [list(run) for gone, run in groupby(range(len(words)), removed[i].__contains__) if gone]
+        stretches = groupby(range(len(words)), removed[i].__contains__)
+        runs = [list(run) for is_removed, run in stretches if is_removed]
         for run in reversed(runs):
             text = text[: words[run[0]].start()] + text[words[run[-1]].end() :]
         spans = [(run[0], run[-1] + 1) for run in runs]
@@ -46,7 +47,8 @@ def corpus():
     texts = [rng.choice([" ", "\n", " \t"]).join(words) for words in sources]
     rng.shuffle(texts)
     borderline = [prose(500, 50), f"x {prose(500, 50)} y", prose(501, 49), f"x {prose(501, 49)} y"]
-    return with_odd_rows([*texts, *borderline, "ha " * 300, "a b c " * 40, f"{prose(9, 9000)} " * 2])
+    periodic = ["ha " * 300, "a b c " * 40, f"{prose(9, 9000)} " * 2]
+    return with_odd_rows([*texts, *borderline, *periodic])
 
 
 @pytest.mark.parametrize(("min_words", "max_neighbours"), [(50, 20_000), (50, 4), (7, 20_000)])

@@ -26,7 +26,8 @@ PATTERNS = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
 }
-FRAGMENTS = [*"@@..+ -()éA\n", "b.c", "😀", "1", "0255", "256", "1.2", "4111 1111", "11111111", "+49"]
+NUMBERS = ["1", "0255", "256", "1.2", "4111 1111", "11111111", "+49"]
+FRAGMENTS = [*"@@..+ -()éA\n", "b.c", "😀", *NUMBERS]
 
 
 def expected_spans(text):

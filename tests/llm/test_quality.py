@@ -38,7 +38,8 @@ def test_signals(spark):
     rows = with_odd_rows([*texts, prose(1, 30_000) + " again" * 20_000])
     signals = quality.quality_signals(frame(spark, rows, "lang"))
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    assert bag(tuples(signals, "doc_id", *columns)) == bag((i, *expected_signals(t)) for i, t in rows)
+    expected = [(i, *expected_signals(text)) for i, text in rows]
+    assert bag(tuples(signals, "doc_id", *columns)) == bag(expected)
 
 
 def test_the_binomial_tail_is_exact(spark):
@@ -59,14 +60,15 @@ def test_cutoffs_are_the_best_that_the_holdout_certifies(spark):
     table = [(i, *row, False) for i, row in enumerate(rows)]
     schema = "doc_id long, stratum string, quality int, severity double, base_failed boolean"
     signals = spark.createDataFrame(table * 2, schema)
-    found = {r["stratum"]: r for r in records(quality.certify_cutoffs(signals, signals, 0.05, 0.05))}
+    cutoffs = quality.certify_cutoffs(signals, signals, 0.05, 0.05)
+    found = {row["stratum"]: row for row in records(cutoffs)}
 
     assert found.keys() == {"clear", "blurred", None}
     assert (found[None]["n_good"], found[None]["cutoff"]) == (40, None)
     for stratum in ("clear", "blurred"):
         mistakes, certified = {}, []
         for cutoff in quality.CUTOFFS:
-            wrong = Counter(g for s, g, severity in rows if s == stratum and (severity > cutoff) == g)
+            wrong = Counter(g for s, g, value in rows if s == stratum and (value > cutoff) == g)
             mistakes[cutoff] = wrong.total()
             if wrong[1] < 50 and exact_tail(wrong[1], sizes[stratum]) <= 0.05 / len(sizes):
                 certified.append(cutoff)
@@ -81,7 +83,8 @@ def test_unlabelled_junk_goes_and_clean_text_stays(spark):
     rows = [(i, spoil[i % 5](prose(i, 40)), lang) for i, lang in enumerate(langs)]
     rows += [(600, None, "en"), (603, prose(1, 40).upper(), "unseen"), (None, prose(1, 40), "en")]
     labels = [(i, int(i % 5 < 3)) for i in range(0, 600, 2)] + [(1, None), (None, 0), (0, 0)]
-    judged = quality.judge_quality(frame(spark, rows, "lang"), spark.createDataFrame(labels, LABELS))
+    docs = frame(spark, rows, "lang")
+    judged = quality.judge_quality(docs, spark.createDataFrame(labels, LABELS))
     expected = {i: (i % 5 < 3,) for i in range(600)} | {600: (False,), 603: (False,), None: (True,)}
     assert by_id(judged, "kept") == expected
 

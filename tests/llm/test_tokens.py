@@ -86,7 +86,7 @@ def test_token_files_hold_all_rows_in_order(spark, tokenizer_dir, tmp_path, name
     rows = sorted(rows, key=lambda row: -1 if row[0] is None else row[0])
     ids = [np.array([*ids_of(library, text), 70_000], "<u4") for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(i, start, len(own), own.tobytes()) for (i, _), start, own in zip(rows, starts, ids)]
+    expected = [(i, at, len(own), own.tobytes()) for (i, _), at, own in zip(rows, starts, ids)]
     assert bag(tuples(read_token_files(spark, str(folder)))) == bag(expected)
 
     assert len(list(folder.glob("tokens-*.bin"))) > 8
