@@ -51,7 +51,7 @@ def table_changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
         for side, rows in (("before", old), ("after", new))
     )
     differing = ", ".join(f"IF(before.{c} <=> after.{c}, NULL, '{c}')" for c in sorted(values))
-    change = "CASE WHEN before IS NULL THEN 'insert' WHEN after IS NULL THEN 'delete' ELSE 'update' END"
+    change = "IF(before IS NULL, 'insert', IF(after IS NULL, 'delete', 'update'))"
     return (
         before.join(after, table.key, "full")
         .where("NOT before <=> after")

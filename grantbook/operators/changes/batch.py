@@ -174,7 +174,8 @@ def _apply(catalog: Catalog, table: str, changes: Sequence[Change]) -> Catalog:
 
     key = TABLES[table].key
     if by_key := _rows((change for change in deletes if change.effect.by_key), Delete):
-        catalog = catalog.with_table(table, delete_rows(catalog[table], union_all(by_key).select(key)))
+        gone = union_all(by_key).select(key)
+        catalog = catalog.with_table(table, delete_rows(catalog[table], gone))
     if updates:
         catalog = catalog.with_table(table, update_rows(catalog[table], union_all(updates), key))
     return catalog

@@ -43,7 +43,7 @@ def take_in(
     """Select the calls that ``catalog`` has not answered yet, and reserve their ids.
 
     In ``request_id`` order, each distinct call takes a table's next id for every row that it may
-    add to it. A call that adds nothing leaves a gap, as with a database sequence. An id thus depends
+    add to it. A call that adds nothing leaves a gap, as with a database sequence. So an id depends
     on earlier calls alone, and not on verdicts, on later calls or on where a journal is cut.
     """
     refs = [f"{name}_ref" for name in REFERENCES if chained and f"{name}_ref" in requests.columns]

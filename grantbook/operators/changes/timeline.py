@@ -52,7 +52,9 @@ class StoredRows:
     each excerpt of a large table is written once, and later passes do not scan the table again.
     """
 
-    def __init__(self, catalog: Catalog, calls: DataFrame, batch_size: int, repeatedly: bool = False):
+    def __init__(
+        self, catalog: Catalog, calls: DataFrame, batch_size: int, repeatedly: bool = False
+    ):
         self.catalog = catalog
         self.batch_size = batch_size
         self._calls = calls
@@ -149,7 +151,8 @@ class Timeline:
         rows = union_all(lives).where(f"kind = '{kind}'" if kind else "true")
         renamed = (f"{column} AS {name}" for name, column in columns.items())
         until = f"coalesce(_until, {_FOREVER}) AS _until"
-        found = lookup(requests, rows.selectExpr(f"{primary} AS {key}", "_since", until, *renamed), key)
+        rows = rows.selectExpr(f"{primary} AS {key}", "_since", until, *renamed)
+        found = lookup(requests, rows, key)
         exists = "(request_id <= _until) IS TRUE AND (request_id > _since) IS NOT FALSE"
         return found.selectExpr(
             *requests.columns,
@@ -255,7 +258,7 @@ class Timeline:
         deletes = self._consult(Delete, inserts[0].effect.table)
         by_key = [c for c in deletes if c.effect.by_key and self._nameable is not None]
         by_values = [c for c in deletes if not c.effect.by_key]
-        columns = sorted({*columns, *(name for c in by_key + by_values for name in c.effect.values)})
+        columns = sorted(set(columns).union(*(c.effect.values for c in by_key + by_values)))
         rows = union_all(effect.rows(verdicts, columns) for effect, verdicts in inserts)
         if by_key or by_values:
             rows = self._until_first(rows.selectExpr("*", f"{_FOREVER} AS _until"), by_key)

@@ -91,10 +91,11 @@ def _first_unknown(
     """For each person, the first ``count`` documents of their ranking that are not ``known``.
 
     They lie within the person's ``depth``. The ranking is met in blocks of growing size, so that
-    even a very deep read is spread over tasks. Everybody reads the first blocks, so people are dealt
+    even a very deep read is spread over tasks. All read the first blocks, so people are dealt
     into lanes, and a block is copied to the lanes that read it.
     """
-    key, lanes = [*on, "block", "lane"], people.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    key = [*on, "block", "lane"]
+    lanes = people.sparkSession.conf.get("spark.sql.shuffle.partitions")
     if on:
         people = lookup(people, people.groupBy(*on).count(), on, "inner")
         lanes = f"least(ceil(count / {_READERS_PER_LANE}), {lanes})"

@@ -1,7 +1,7 @@
 """Lookups over a folder.
 
-Given an id or a search, each answers just that. Otherwise it answers for the whole catalogue, or for
-all of the journal's requests of its name.
+Given an id or a search, each answers just that. Otherwise it answers for the whole catalogue, or
+for all of the journal's requests of its name.
 """
 
 from __future__ import annotations

@@ -163,7 +163,8 @@ def _candidates(catalog: Catalog, searches: DataFrame, kinds: dict[str, int]) ->
         # A search that has nothing but a period is anchored to each of the months in it.
         months = catalog["resources"].agg(F.expr(f"collect_set({month})")).scalar()
         outside = f"m < {_month('created_from')} OR m > {_month('created_to')}"
-        own_id = f"IF(anchor_kind = {_MONTH}, filter(months, m -> ({outside}) IS NOT TRUE), {own_id})"
+        covered = f"filter(months, m -> ({outside}) IS NOT TRUE)"
+        own_id = f"IF(anchor_kind = {_MONTH}, {covered}, {own_id})"
         searches, ids[_MONTH] = searches.withColumn("months", months), f"array({month})"
 
     listed = ", ".join(f"struct({kind} AS anchor_kind, {own} AS ids)" for kind, own in ids.items())
@@ -203,8 +204,10 @@ def _with_terms(catalog: Catalog, documents: DataFrame, searches: DataFrame) ->
     return documents.join(terms, "resource_id", "left")
 
 
-def _narrow(catalog: Catalog, candidates: DataFrame, proven: str = "false") -> tuple[DataFrame, int]:
-    """Of pairs of a search and a document, those that pass all filters, and a bound on their number.
+def _narrow(
+    catalog: Catalog, candidates: DataFrame, proven: str = "false"
+) -> tuple[DataFrame, int]:
+    """The pairs of a search and a document that pass all filters, and a bound on their number.
 
     Where ``proven`` holds, the text is already known to match.
     """

@@ -66,11 +66,13 @@ def _with_members(rows: DataFrame, roles: DataFrame, role: str, member: str) ->
     Members are met block by block. The partitions are fixed, because Spark sizes them by the rows
     going in and would leave a large role's few rows and many pairs to a single task.
     """
-    blocks = f"ceil(members / {_MEMBERS_PER_BLOCK})"
-    sizes = roles.where("employee_id = role_id").selectExpr(f"role_id AS {role}", f"{blocks} blocks")
-    members = roles.selectExpr(
-        f"role_id AS {role}", f"pmod(xxhash64(employee_id), {blocks}) block", f"employee_id {member}"
+    roles = roles.selectExpr(
+        f"role_id AS {role}",
+        f"employee_id AS {member}",
+        f"ceil(members / {_MEMBERS_PER_BLOCK}) AS blocks",
     )
+    sizes = roles.where(f"{member} = {role}").drop(member)
+    members = roles.selectExpr(role, member, f"pmod(xxhash64({member}), blocks) AS block")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.join(sizes, role)

@@ -119,13 +119,13 @@ class Catalog:
         A table that has only gained rows gets one more part, and no stored row is copied. Tables
         with updates or deletes are written whole, and unchanged ones stay where they are.
 
-        A snapshot already in ``folder`` is either the one that was opened, or the result of the same
+        A snapshot already in ``folder`` must be the one that was opened, or the result of the same
         ``job`` on the same input. Anything else would be lost, and raises ``FileExistsError``.
         """
         target = folder if isinstance(folder, OutputFolder) else OutputFolder(self.spark, folder)
         manifest = target.commit(
             replace={name: self[name] for name in self.replaced},
-            append={name: rows for name, rows in self.appended.items() if name not in self.replaced},
+            append={name: new for name, new in self.appended.items() if name not in self.replaced},
             base=self.stored,
             notes={"last_ids": dict(self.issued)},
             job=f"{job} on {self.stored.folder}",

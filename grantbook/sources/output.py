@@ -59,7 +59,7 @@ class Manifest:
         return dataclasses.replace(self, parts=own)
 
     def with_newest(self, name: str, rows: DataFrame, count: int) -> tuple[Manifest, DataFrame]:
-        """This state without the ``count`` newest parts of a table, and their rows plus ``rows``."""
+        """This state without a table's ``count`` newest parts, and their rows plus ``rows``."""
         parts = self.parts.get(name)
         if not (count and parts):
             return self, rows
@@ -108,7 +108,8 @@ class OutputFolder:
         ``base`` comes from this folder, the folder must be new or last written by the same ``job``.
         """
         replace, append, base = replace or {}, append or {}, base or Manifest(self.spark)
-        if self.latest and base.folder != self.uri and (last := self.latest.notes.get("job")) != job:
+        last = self.latest.notes.get("job") if self.latest else job
+        if last != job and base.folder != self.uri:
             raise FileExistsError(f"{job} would replace the result of {last} in {self.uri}")
         number = self.commits + 1
         data = f"{self.uri}/data-{number:010d}-{uuid.uuid4().hex[:8]}"

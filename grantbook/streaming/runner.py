@@ -98,7 +98,9 @@ class StreamTable:
             rows = self._latest(rows)
         return rows.where(f"NOT {DELETED}").drop("_batch", DELETED)
 
-    def next_part(self, state: Manifest, changes: DataFrame, batch: int) -> tuple[Manifest, DataFrame]:
+    def next_part(
+        self, state: Manifest, changes: DataFrame, batch: int
+    ) -> tuple[Manifest, DataFrame]:
         """The state with the parts that stay, and a part with ``changes`` and the other rows."""
         columns = [declaration.split()[0] for declaration in self.ddl.split(",")]
         if self.key:

@@ -105,7 +105,8 @@ class SerialCatalog:
         if operation in ADDS:
             table, arguments = ADDS[operation]
             self.last_ids[table] += 1
-            self.reserved |= {(request_id, name): self.last_ids[table] for name in arguments.split()}
+            for name in arguments.split():
+                self.reserved[request_id, name] = self.last_ids[table]
         self._call = SimpleNamespace(**{k: None if v == "" else v for k, v in row.items()})
         self.error_codes[request_id] = self.messages[request_id] = None
         try:

@@ -15,7 +15,14 @@ from grantbook.schema import TABLES
 from grantbook.sources.catalog import AUDIT_LOG, OUTCOMES
 from tests.support.crowd import chained_calls, crowded_tables
 from tests.support.serial import SerialCatalog
-from tests.support.tables import bag, call, read_tables, tuples, write_chained_requests, write_tables
+from tests.support.tables import (
+    bag,
+    call,
+    read_tables,
+    tuples,
+    write_chained_requests,
+    write_tables,
+)
 
 PROCEDURES = [procedure for stage in journal.ALL_PROCEDURES for procedure in stage]
 ON_PLAN = {"resource_id": "plan", "actor_id": "ann"}
@@ -47,7 +54,10 @@ def script(first_id):
         "unit": ("add_department", {"name": "IT"}),
         "team": ("add_child_department", {"name": "Dev", "department_id": "unit"}),
         "ann": ("add_employee", {"first_name": "A", "last_name": "B", "department_id": "team"}),
-        "desk": ("add_child_department", {"name": "QA", "department_id": "team", "manager_id": "ann"}),
+        "desk": (
+            "add_child_department",
+            {"name": "QA", "department_id": "team", "manager_id": "ann"},
+        ),
         "bob": ("add_employee", {"first_name": "C", "last_name": "D", "department_id": "desk"}),
         "temp": ("add_employee", {"first_name": "E", "last_name": "F", "department_id": "desk"}),
         "plan": ("add_resource", {"title": "Plan", "owner_id": "ann"}),
@@ -86,9 +96,9 @@ def stop_after_first_save(monkeypatch):
 
 
 @pytest.mark.parametrize("batch_size", [10**6, 1200], ids=["one batch", "stopped and resumed"])
-def test_the_whole_journal_equals_serial_wherever_it_is_cut(spark, tmp_path, monkeypatch, batch_size):
+def test_the_whole_journal_equals_serial(spark, tmp_path, monkeypatch, batch_size):
     tables, output = crowded_tables(seed=1, requests=500), str(tmp_path / "out")
-    tables["requests"] = [{**row, "request_id": 2 * row["request_id"]} for row in tables["requests"]]
+    tables["requests"] = [{**r, "request_id": 2 * r["request_id"]} for r in tables["requests"]]
     folder = write_tables(tmp_path / "in", **tables)
     chained = write_chained_requests(folder, chained_calls(2, tables) + script(5000))
     run = partial(journal.process_request_journal, spark, folder, output, chained=folder)
@@ -107,7 +117,8 @@ def test_a_request_may_name_an_id_just_issued(spark, tmp_path, monkeypatch, batc
     stages = [[organisation.add_employee, organisation.add_department]]
     monkeypatch.setattr(journal, "ALL_PROCEDURES", stages)
     hire = {"first_name": "A", "last_name": "B", "department_id": 1}
-    calls = [call(i, "add_employee", **hire) for i in (1, 10**9)] + [call(5, "add_department", name="A")]
+    calls = [call(i, "add_employee", **hire) for i in (1, 10**9)]
+    calls.append(call(5, "add_department", name="A"))
     folder = write_tables(tmp_path, requests=calls)
     outcomes = journal.process_request_journal(spark, folder, batch_size=batch_size)
     answers = sorted(tuples(outcomes, "request_id", "error_code", "entity_id"))
@@ -155,7 +166,8 @@ def test_an_append_copies_no_stored_row(spark, crowd, tmp_path, job, table):
 
 def test_access_changes_write_what_serial_calls_would(spark, crowd, tmp_path):
     journal.apply_access_changes(spark, crowd, str(tmp_path))
-    procedures = [access.restrict_access, access.revoke_resource_access, access.grant_resource_access]
+    withdrawals = [access.restrict_access, access.revoke_resource_access]
+    procedures = [*withdrawals, access.grant_resource_access]
     assert_equals_serial(Catalog.open(spark, str(tmp_path)), crowd, procedures)
 
 

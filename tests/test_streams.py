@@ -86,7 +86,9 @@ def test_a_snapshot_needs_an_inbox(spark, crowd, compacted, name):
     assert bag(tuples(result)) == bag(run_sql(crowd, SQL[name])[1])
 
 
-def test_many_batches_leave_no_scratch_and_few_parts(spark, crowd, tmp_path, configure, monkeypatch):
+def test_many_batches_leave_no_scratch_and_few_parts(
+    spark, crowd, tmp_path, configure, monkeypatch
+):
     configure({runner.FILES_PER_BATCH: "1"})
     monkeypatch.setattr(comments, "FAN_IN", 2)
     monkeypatch.setattr(held_pairs, "ROWS_PER_BUCKET", 1)

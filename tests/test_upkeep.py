@@ -48,14 +48,15 @@ def test_leavers_hand_over_to_the_nearest_manager_who_stays(spark, tmp_path, out
 def test_merging_keeps_every_right_and_sets_the_rest_aside(spark, crowd, tmp_path, output):
     stored = read_tables(crowd)
     stored["access_restrictions"].append({**stored["access_restrictions"][0], "restriction_id": 99})
-    dropped = tuples(upkeep.merge_duplicate_records(spark, write_tables(tmp_path, **stored), output))
+    folder = write_tables(tmp_path, **stored)
+    dropped = tuples(upkeep.merge_duplicate_records(spark, folder, output))
     saved = Catalog.open(spark, output)
     tags = {key: kept for table, key, kept in dropped if table == "catalog_terms"}
 
     for name in ("catalog_terms", "resource_terms", "resource_access", "access_restrictions"):
         key = TABLES[name].key
         kept_ids = {row_id: kept for table, row_id, kept in dropped if table == name}
-        aside = [(*row.values(), kept_ids[row[key]]) for row in stored[name] if row[key] in kept_ids]
+        aside = [(*r.values(), kept_ids[r[key]]) for r in stored[name] if r[key] in kept_ids]
         assert bag(tuples(saved[f"merged_{name}"])) == bag(aside) != {}
         staying = [row for row in stored[name] if row[key] not in kept_ids]
         for link in staying if name == "resource_terms" else []:
@@ -92,7 +93,8 @@ def test_the_feed_turns_the_old_tables_into_the_new(spark, crowd, tmp_path, outp
 def test_by_default_the_feed_follows_both_journals(spark, tmp_path, monkeypatch):
     stages = [[organisation.add_employee], [organisation.remove_employee]]
     monkeypatch.setattr(journal, "ALL_PROCEDURES", stages)
-    hires = [call(i, "add_employee", first_name="A", last_name="B", department_id=1) for i in (1, 2)]
+    hire = {"first_name": "A", "last_name": "B", "department_id": 1}
+    hires = [call(i, "add_employee", **hire) for i in (1, 2)]
     folder = write_tables(tmp_path, departments=[(1, "Unit")], requests=hires)
     write_chained_requests(folder, [call(3, "remove_employee", employee_id_ref=1)])
     assert tuples(feed.diff_snapshots(spark, folder)) == [("employees", 2, "insert", [])]
