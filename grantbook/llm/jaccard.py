@@ -213,7 +213,7 @@ def _across_groups(join: _Join, groups: DataFrame) -> DataFrame:
     """The distinct candidates whose nodes lie in different ``groups``.
 
     On each token, the postings of its most typical holder's group are not joined with each other.
-    A posting that fails the positional filter even against the smallest holder is not joined at all.
+    A posting that fails the positional filter even against the smallest holder is left out.
     """
     postings = join.postings(join.prefixes.join(groups, "node"))
     holders = aggregates(
