@@ -25,7 +25,9 @@ from grantbook.llm.hashing import run_hashes
 from grantbook.llm.tasks import arrow_schema, chunks, equip_workers
 from grantbook.llm.words import Words
 
-PART_BYTES = 8 << 20
+# Session setting: the bytes of text in a part. A worker needs some twenty times as much memory.
+# Larger parts send fewer and fuller messages, which pays from about a terabyte on.
+PART_BYTES = "spark.grantbook.shinglePartBytes"
 
 _COUNTS = "bucket int, part int, keys binary, counts binary"
 _SUMS = "part int, entries binary"
@@ -35,6 +37,7 @@ _SETS = "doc_id long, size long, digest binary, commonness double, shared array<
 _LEVELS_PER_DOUBLING = 6
 _LEVEL_BITS = 8
 _KEY_BITS = 32
+_MAX_PARTS = 2 ** (64 - _KEY_BITS - _LEVEL_BITS) - 1
 
 
 def rare_first_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -48,7 +51,8 @@ def rare_first_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     equip_workers(docs.sparkSession)
     texts = texts_of(docs)
     total = texts.selectExpr("coalesce(sum(octet_length(text) + 16), 1)").first()[0]
-    parts = math.ceil(total / PART_BYTES)
+    part_bytes = int(docs.sparkSession.conf.get(PART_BYTES, str(8 << 20)))
+    parts = min(math.ceil(total / part_bytes), _MAX_PARTS)
     part = F.expr(f"int(pmod(xxhash64(doc_id, octet_length(text)), {parts}))")
     by_part = texts.withColumn("part", part).repartition("part").groupBy("part")
 

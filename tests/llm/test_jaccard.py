@@ -39,8 +39,8 @@ def corpus():
     return with_odd_rows([*texts, *at_threshold, *short, prose(60, 20_000), prose(60, 19_000)])
 
 
-def test_groups_equal_brute_force(spark, monkeypatch, as_on_a_cluster):
-    monkeypatch.setattr(shingle_sets, "PART_BYTES", 40_000)
+def test_groups_equal_brute_force(spark, configure, as_on_a_cluster):
+    configure({shingle_sets.PART_BYTES: "40000"})
     rows = corpus()
     component = {i: i for i, _ in rows}
     for i, j, _ in expected_links(rows):
