@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.plans.lineage import result_of
 from grantbook.session import prepare
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -35,13 +34,14 @@ def broadcast_if_small(rows: DataFrame, row_bytes: str) -> DataFrame:
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
-def without(docs: DataFrame, unwanted: Callable[[], DataFrame]) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted()``.
+def among(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is in the written ``ids``."""
+    ids = broadcast_if_small(ids.select("doc_id"), "32")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
-    The scratch tables that finding them takes are gone when this returns.
-    """
-    ids = broadcast_if_small(result_of(lambda: unwanted().select("doc_id")), "32")
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return among(docs, ids, "left_anti")
 
 
 def free_shuffles(spark: SparkSession) -> None:

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from grantbook.llm import bpe
 from grantbook.llm.decontamination import benchmark_matches
-from grantbook.llm.frames import read_table, without
+from grantbook.llm.frames import among, read_table, without
 from grantbook.llm.jaccard import near_duplicate_groups
 from grantbook.llm.language import identify_languages, train_language_model
 from grantbook.llm.lines import without_repeated_lines
+from grantbook.plans.joins import aggregates
+from grantbook.plans.lineage import materialize, result_of
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -22,12 +24,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents in which no language has most of the evidence, as when they lack letters.
 
-    Languages are learned from the documents' own ``lang``. Rows without a ``doc_id`` go too,
-    because no later stage could name them.
+    Languages are learned from the documents' own ``lang``, so some of them must have one. Rows
+    without a ``doc_id`` go too, because no later stage could name them.
     """
     predicted = identify_languages(docs, train_language_model(docs))
-    named = docs.where("doc_id IS NOT NULL")
-    return without(named, lambda: predicted.where(F.col("score") < MIN_LANGUAGE_SCORE))
+    rejected = materialize(predicted.where(F.col("score") < MIN_LANGUAGE_SCORE))
+    return without(docs.where("doc_id IS NOT NULL"), rejected)
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +45,19 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Rows with one id share their fate."""
-    return without(docs, lambda: near_duplicate_groups(docs).where("doc_id != component_id"))
+    """Keep the smallest id of each group of near duplicates, and of a repeated row only one."""
+    fate = aggregates(goes="bool_or(doc_id != component_id)", copies="count(*)")
+    affected = result_of(
+        lambda: near_duplicate_groups(docs).groupBy("doc_id").agg(*fate).where("goes OR copies > 1")
+    )
+    repeated = among(docs, affected.where("NOT goes")).dropDuplicates(["doc_id", "text"])
+    return without(docs, affected).union(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark.parquet``."""
-    return without(docs, lambda: benchmark_matches(docs, read_table(spark, folder, "benchmark")))
+    benchmark = read_table(spark, folder, "benchmark")
+    return without(docs, result_of(lambda: benchmark_matches(docs, benchmark)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

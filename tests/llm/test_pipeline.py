@@ -55,7 +55,7 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer, inputs):
     assert ids_before("decontamination") == [1, 2, 3, 4, 5, 9]
     assert inputs["bpe_encoding"].where("n_chars != length(text)").isEmpty()
     kept = clean | {2: texts[2]}
-    assert sorted(result) == [(i, tokenizer.encode(kept[i]).ids) for i in (1, 2, 3, 4, 4, 5)]
+    assert sorted(result) == [(i, tokenizer.encode(kept[i]).ids) for i in range(1, 6)]
 
 
 def test_an_empty_corpus(spark, tmp_path):
