@@ -11,6 +11,7 @@ from grantbook import Catalog, read_requests
 from grantbook.jobs import journal
 from grantbook.operators.changes import access, batch, content, organisation, queries
 from grantbook.operators.changes.batch import apply_requests
+from grantbook.plans.concurrency import in_parallel
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import AUDIT_LOG, OUTCOMES
 from tests.support.crowd import chained_calls, crowded_tables
@@ -85,31 +86,37 @@ def script(first_id):
     ]
 
 
-def stop_after_first_save(monkeypatch):
+def stop_after_first_save(monkeypatch, output):
     save = Catalog.save
 
-    def save_then_stop(*arguments):
-        save(*arguments)
-        raise InterruptedError
+    def save_then_stop(catalog, target, job):
+        saved = save(catalog, target, job)
+        if target.uri.endswith(output) and target.commits == 1:
+            raise InterruptedError
+        return saved
 
     monkeypatch.setattr(Catalog, "save", save_then_stop)
 
 
-@pytest.mark.parametrize("batch_size", [10**6, 1200], ids=["one batch", "stopped and resumed"])
-def test_the_whole_journal_equals_serial(spark, tmp_path, monkeypatch, batch_size):
-    tables, output = crowded_tables(seed=1, requests=500), str(tmp_path / "out")
+def test_the_whole_journal_equals_serial_whether_or_not_it_is_cut(spark, tmp_path, monkeypatch):
+    tables = crowded_tables(seed=1)
     tables["requests"] = [{**r, "request_id": 2 * r["request_id"]} for r in tables["requests"]]
     folder = write_tables(tmp_path / "in", **tables)
-    chained = write_chained_requests(folder, chained_calls(2, tables) + script(5000))
-    run = partial(journal.process_request_journal, spark, folder, output, chained=folder)
-    if batch_size < len(chained):
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            stop_after_first_save(patch)
-            run(batch_size=batch_size)
-        assert Catalog.open(spark, output)[OUTCOMES].where("request_id >= 2500").isEmpty()
-    run(batch_size=batch_size)
-    serial = assert_equals_serial(Catalog.open(spark, output), folder, PROCEDURES, chained)
-    assert {serial.error_codes[row["request_id"]] for row in script(5000)} == {None}
+    chained = write_chained_requests(folder, chained_calls(2, tables) + script(6000))
+    run = partial(journal.process_request_journal, spark, folder, chained=folder)
+    whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
+    stop_after_first_save(monkeypatch, cut)
+
+    def stop_and_resume():
+        with pytest.raises(InterruptedError):
+            run(cut, batch_size=1400)
+        assert Catalog.open(spark, cut)[OUTCOMES].where("request_id >= 2500").isEmpty()
+        run(cut, batch_size=1400)
+
+    in_parallel([partial(run, whole), stop_and_resume])
+    for output in (whole, cut):
+        serial = assert_equals_serial(Catalog.open(spark, output), folder, PROCEDURES, chained)
+    assert {serial.error_codes[row["request_id"]] for row in script(6000)} == {None}
 
 
 @pytest.mark.parametrize("batch_size", [1, 100])
@@ -206,8 +213,8 @@ def test_the_journal_resumes_after_a_stop_and_takes_in_late_calls(spark, tmp_pat
     monkeypatch.setattr(journal, "ALL_PROCEDURES", [[organisation.add_department]])
     calls = [call(i, "add_department", name=f"Unit {i}") for i in range(10, 19)]
     folder, output = write_tables(tmp_path / "in", requests=calls), str(tmp_path / "out")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after_first_save(patch)
+    stop_after_first_save(monkeypatch, output)
+    with pytest.raises(InterruptedError):
         journal.process_request_journal(spark, folder, output, batch_size=3)
     assert 0 < Catalog.open(spark, output)["departments"].count() < len(calls)
 
