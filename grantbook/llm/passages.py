@@ -20,14 +20,15 @@ from grantbook.llm.arrays import binaries, bounds_of, flatten, lists, owners_of,
 from grantbook.llm.frames import free_shuffles, texts_of
 from grantbook.llm.hashing import run_hashes
 from grantbook.llm.suffixes import Anchors, Sampling, ranges
-from grantbook.llm.tasks import Columns, map_batches, map_chunks
+from grantbook.llm.tasks import Columns, chunks, map_batches, map_chunks
 from grantbook.llm.words import Words
 from grantbook.plans.joins import aggregates, lookup
-from grantbook.plans.lineage import counted, materialize
+from grantbook.plans.lineage import materialize
 
 # ``version`` is a hash of the text, which tells apart rows that share an id.
 _ROW = ["doc_id", "version"]
 _PLACE = "doc_id long, version int, position int"
+_SUFFIX = f"{_PLACE}, head long, before binary, after binary"
 _SPANS = "doc_id long, version int, start int, end int, is_copy boolean"
 _RESULT = """doc_id long, text string, n_words long, n_repeated_words long, n_removed_words long,
     removed array<struct<start long, end long>>"""
@@ -49,17 +50,23 @@ def drop_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    spark, sampling = docs.sparkSession, Sampling(min_words)
+    sampling = Sampling(min_words)
     texts = texts_of(docs).withColumn("version", F.hash("text"))
-    shared, crowded = counted(_shared_anchors(texts, sampling, max_neighbours), "size(crowded) > 0")
-    free_shuffles(spark)
-    spans = materialize(_repeated_spans(texts.join(shared, _ROW), sampling, crowded > 0))
-    free_shuffles(spark)
+    shared = _settled(_shared_anchors(texts, sampling, max_neighbours))
+    anchored = texts.join(shared, _ROW)
+    suffixes = _settled(map_batches(anchored, partial(_suffixes, sampling), _SUFFIX))
+    spans = _settled(_repeated_spans(suffixes, sampling))
     return map_chunks(texts.join(spans, _ROW, "left"), _cut, _RESULT)
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    table = materialize(rows)
+    free_shuffles(table.sparkSession)
+    return table
+
+
 def _shared_anchors(texts: DataFrame, sampling: Sampling, max_neighbours: int) -> DataFrame:
-    """Per row, the positions of the suffixes that begin like another: ``sparse`` and ``crowded``."""
+    """Per row, where its suffixes that begin like another stand: ``sparse`` and ``crowded``."""
 
     def list_anchors(chunk: pa.RecordBatch) -> Columns:
         words = Words.of(chunk["text"])
@@ -76,23 +83,32 @@ def _shared_anchors(texts: DataFrame, sampling: Sampling, max_neighbours: int) -
     return lookup(anchors, repeated, "head", "inner").groupBy(*_ROW).agg(*positions)
 
 
-def _repeated_spans(anchored: DataFrame, sampling: Sampling, any_crowded: bool) -> DataFrame:
-    schema = f"{_PLACE}, head long, before binary, after binary"
-    suffix_array = (
-        map_chunks(anchored, partial(_suffixes, sampling), schema)
-        .repartition("head")
-        .sortWithinPartitions("head", "after")
-    )
-    spans = map_batches(suffix_array, partial(_compare_neighbours, sampling), _SPANS)
-    if any_crowded:
-        spans = spans.union(_crowded_spans(anchored.where("size(crowded) > 0"), sampling))
-    return spans.groupBy(*_ROW).agg(F.expr("collect_list(struct(start, end, is_copy)) AS spans"))
+def _suffixes(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The sparse suffixes with their contexts, and the windows of the crowded ones with none.
+
+    The ``head`` of such a window is a hash of all its words.
+    """
+    for chunk in chunks(batches):
+        words = Words.of(chunk["text"])
+        hashes = words.hashes()
+        anchors = sampling.anchors(words, hashes)
+        sparse, crowded = (_listed(anchors, words, chunk[name]) for name in ("sparse", "crowded"))
+        places = _places(chunk, words, sparse.rows, sparse.positions)
+        yield [*places, sparse.heads, *sampling.contexts(sparse, hashes)]
+
+        counts = crowded.last_windows - crowded.first_windows + 1
+        starts = ranges(crowded.first_windows, counts)
+        places = _places(chunk, words, np.repeat(crowded.rows, counts), starts)
+        contents = run_hashes(hashes, sampling.min_words)[starts].view(np.int64)
+        yield [*places, contents, pa.nulls(len(starts)), pa.nulls(len(starts))]
 
 
-def _suffixes(sampling: Sampling, chunk: pa.RecordBatch) -> Columns:
-    words, hashes, anchors = _listed_anchors(sampling, chunk, "sparse")
-    places = _places(chunk, words, anchors.rows, anchors.positions)
-    return [*places, anchors.heads, *sampling.contexts(anchors, hashes)]
+def _repeated_spans(suffixes: DataFrame, sampling: Sampling) -> DataFrame:
+    sparse, windows = suffixes.where("after IS NOT NULL"), suffixes.where("after IS NULL")
+    suffix_array = sparse.repartition("head").sortWithinPartitions("head", "after")
+    spans = map_batches(suffix_array, partial(_compare_neighbours, sampling), _SPANS)
+    spans = spans.union(_repeated_windows(windows, sampling))
+    return spans.groupBy(*_ROW).agg(F.expr("collect_list(struct(start, end, is_copy)) AS spans"))
 
 
 def _compare_neighbours(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -120,35 +136,25 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from waiting
 
 
-def _crowded_spans(anchored: DataFrame, sampling: Sampling) -> DataFrame:
-    def list_windows(chunk: pa.RecordBatch) -> Columns:
-        words, hashes, anchors = _listed_anchors(sampling, chunk, "crowded")
-        counts = anchors.last_windows - anchors.first_windows + 1
-        starts = ranges(anchors.first_windows, counts)
-        contents = run_hashes(hashes, sampling.min_words)[starts].view(np.int64)
-        return [*_places(chunk, words, np.repeat(anchors.rows, counts), starts), contents]
-
-    windows = materialize(map_chunks(anchored, list_windows, f"{_PLACE}, content long"))
+def _repeated_windows(windows: DataFrame, sampling: Sampling) -> DataFrame:
     place = "struct(doc_id, version, position)"
-    ends = windows.groupBy("content").agg(*aggregates(first=f"min({place})", last=f"max({place})"))
-    return lookup(windows, ends.where("first < last").drop("last"), "content", "inner").selectExpr(
+    ends = windows.groupBy("head").agg(*aggregates(first=f"min({place})", last=f"max({place})"))
+    return lookup(windows, ends.where("first < last").drop("last"), "head", "inner").selectExpr(
         *_ROW, "position", f"position + {sampling.min_words}", f"first < {place}"
     )
 
 
-def _listed_anchors(
-    sampling: Sampling, chunk: pa.RecordBatch, column: str
-) -> tuple[Words, np.ndarray, Anchors]:
-    """A chunk's words, their hashes, and the anchors whose positions ``column`` lists."""
-    words = Words.of(chunk["text"])
-    hashes = words.hashes()
-    anchors, listed = sampling.anchors(words, hashes), chunk[column]
-    is_listed = np.zeros(len(hashes), bool)
-    is_listed[words.bounds[owners_of(listed.offsets.to_numpy())] + listed.flatten().to_numpy()] = 1
-    return words, hashes, anchors.where(is_listed[anchors.positions])
+def _listed(anchors: Anchors, words: Words, positions: pa.ListArray) -> Anchors:
+    """The ``anchors`` that stand at their text's ``positions``."""
+    origins = words.bounds[owners_of(positions.offsets.to_numpy())]
+    is_listed = np.zeros(len(words.starts), bool)
+    is_listed[origins + positions.flatten().to_numpy()] = True
+    return anchors.where(is_listed[anchors.positions])
 
 
-def _places(chunk: pa.RecordBatch, words: Words, rows: np.ndarray, positions: np.ndarray) -> Columns:
+def _places(
+    chunk: pa.RecordBatch, words: Words, rows: np.ndarray, positions: np.ndarray
+) -> Columns:
     return [*chunk.select(_ROW).take(rows).columns, positions - words.bounds[rows]]
 
 
