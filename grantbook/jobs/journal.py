@@ -15,10 +15,10 @@ from grantbook.sources.output import OutputFolder
 from grantbook.sources.requests import deliveries, read_chained_requests, read_requests, unanswered
 
 # Every change procedure, grouped so that most come after the ones whose effects they look at.
-# Removals look at everything and go last.
+# Removals look at everything but go first, since the stored rows alone nearly always decide them.
 ALL_PROCEDURES = (
-    (organisation.add_department, taxonomy.create_category, taxonomy.create_tag),
-    (organisation.add_child_department,),
+    (content.remove_resource, organisation.add_department, taxonomy.create_category),
+    (organisation.remove_employee, organisation.add_child_department, taxonomy.create_tag),
     (organisation.add_employee,),
     (
         content.add_resource,
@@ -36,8 +36,7 @@ ALL_PROCEDURES = (
     (access.remove_access_restriction,),
     (access.grant_resource_access, taxonomy.add_tag_to_resource),
     (content.add_comment, content.attach_file, taxonomy.delete_category),
-    (content.update_comment, content.remove_resource, taxonomy.update_category),
-    (organisation.remove_employee,),
+    (content.update_comment, taxonomy.update_category),
 )
 
 

@@ -39,6 +39,13 @@ class _Judgement:
     state: Timeline
     # A checksum of what each effect does. Effects that no request has are left out.
     digests: Mapping[Effect, int]
+    # The tables of which some request names an id that this batch has issued.
+    builds_on: set[str]
+
+    def depends_on(self, effect: Effect, is_own: bool) -> bool:
+        """A procedure settles conflicts between its own requests, but cannot foresee their rows."""
+        is_named = isinstance(effect, Insert) and effect.table in self.builds_on
+        return is_named or (not is_own and self.state.depends_on(effect))
 
 
 def apply_requests(
@@ -70,7 +77,8 @@ def apply_requests(
     changes = [Change(effect, verdicts[p]) for p in procedures for effect in p.effects]
     for table in TABLES:
         catalog = _apply(catalog, table, [c for c in changes if c.effect.table == table])
-    catalog = catalog.with_rows(OUTCOMES, answers).with_last_ids(intake.last_ids)
+    last_ids = {table: ids.stop - 1 for table, ids in intake.issued.items()}
+    catalog = catalog.with_rows(OUTCOMES, answers).with_last_ids(last_ids)
     if chained:
         catalog = catalog.with_rows(RESERVED_IDS, intake.reserved_ids)
     return Batch(catalog, verdicts, answers)
@@ -108,7 +116,7 @@ def _settle(
                 stale.difference_update(due)
                 earlier = dict(judged)
                 results = in_parallel(
-                    partial(_judge, p, intake.calls[p], stored[p], earlier, chained) for p in due
+                    partial(_judge, p, intake, stored[p], earlier, chained) for p in due
                 )
                 judged.update(zip(due, results))
                 stale.update(*(_affected(p, earlier, judged) for p in due))
@@ -126,13 +134,13 @@ def _affected(
     return [
         other
         for other, judgement in judged.items()
-        if any(judgement.state.depends_on(effect, other is procedure) for effect in changed)
+        if any(judgement.depends_on(effect, other is procedure) for effect in changed)
     ]
 
 
 def _judge(
     procedure: Procedure,
-    calls: DataFrame,
+    intake: Intake,
     stored: StoredRows,
     judged: Mapping[Procedure, _Judgement],
     chained: bool,
@@ -146,11 +154,20 @@ def _judge(
         values = ", ".join(v for v in effect.values.values() if v not in procedure.payload)
         return f"bit_xor(IF({effect.applies}, xxhash64(request_id, {values}), NULL))"
 
+    def names_new_id(table: str, key: str) -> str:
+        ids = intake.issued.get(table, range(0))
+        return f"bool_or({key} >= {ids.start} AND {key} < {ids.stop})"
+
     effects = {f"effect_{i}": effect for i, effect in enumerate(procedure.effects)}
-    verdicts, digests = measured(
-        procedure.judge(state, calls), **{name: checksum(e) for name, e in effects.items()}
+    verdicts = procedure.judge(state, intake.calls[procedure])
+    verdicts, found = measured(
+        verdicts,
+        **{name: checksum(effect) for name, effect in effects.items()},
+        **{f"{table}_{key}": names_new_id(table, key) for table, key in sorted(state.named)},
     )
-    return _Judgement(verdicts, state, {effects[n]: d for n, d in digests.items() if d is not None})
+    digests = {effect: found[name] for name, effect in effects.items() if found[name] is not None}
+    builds_on = {table for table, key in state.named if found[f"{table}_{key}"]}
+    return _Judgement(verdicts, state, digests, builds_on)
 
 
 def _with_payload(verdicts: DataFrame, requests: DataFrame, procedure: Procedure) -> DataFrame:

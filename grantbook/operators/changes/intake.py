@@ -24,7 +24,7 @@ from grantbook.sources.requests import deliveries, unanswered
 
 @dataclass(frozen=True)
 class Intake:
-    """The calls by procedure, a bound on their total number, and the last id reserved by table.
+    """The calls by procedure, a bound on their total number, and the ids reserved by table.
 
     ``reserved_ids`` has the ``new_id`` of every call that has one. ``refusals`` are the outcomes of
     calls that cannot be judged at all.
@@ -32,7 +32,7 @@ class Intake:
 
     calls: Mapping[Procedure, DataFrame]
     size: int
-    last_ids: Mapping[str, int]
+    issued: Mapping[str, range]
     reserved_ids: DataFrame
     refusals: Sequence[DataFrame]
 
@@ -75,8 +75,8 @@ def take_in(
         )
         for procedure, ids in new_ids.items()
     }
-    last_ids = {table: last + taken.get(table, 0) for table, last in last_ids.items()}
-    return Intake(calls, size, last_ids, reserved, refusals)
+    issued = {t: range(last + 1, last + 1 + taken.get(t, 0)) for t, last in last_ids.items()}
+    return Intake(calls, size, issued, reserved, refusals)
 
 
 def _line_up(

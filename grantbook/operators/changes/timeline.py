@@ -91,7 +91,8 @@ class Timeline:
     stored table. ``consulted`` records which kinds of change could alter the answers given so far.
 
     Added rows always match by their values. ``nameable`` are the inserts whose rows a request may
-    also name by id, or None if ids can only mean stored rows.
+    also name by id, or None if ids can only mean stored rows. ``named`` records the tables and
+    request columns for which that mattered.
     """
 
     def __init__(
@@ -103,7 +104,7 @@ class Timeline:
         self.catalog = stored.catalog
         self.batch_size = stored.batch_size
         self.consulted: set[tuple[type[Effect], str]] = set()
-        self.named_tables: set[str] = set()
+        self.named: set[tuple[str, str]] = set()
         self._stored = stored
         self._changes = list(changes)
         self._nameable = nameable
@@ -112,12 +113,8 @@ class Timeline:
         """Let later questions see an effect of the procedure that is being judged."""
         self._changes.append(Change(effect, verdicts))
 
-    def depends_on(self, effect: Effect, is_own: bool) -> bool:
-        """A procedure settles conflicts between its own requests, but cannot foresee their ids."""
-        if isinstance(effect, Insert) and effect.table in self.named_tables:
-            return True
-        consulted = (isinstance(effect, kind) and effect.table == t for kind, t in self.consulted)
-        return not is_own and any(consulted)
+    def depends_on(self, effect: Effect) -> bool:
+        return any(isinstance(effect, kind) and effect.table == t for kind, t in self.consulted)
 
     def stored(self, source: Matching, *columns: str) -> DataFrame:
         """The matching rows as they were before the batch, with their ids and ``columns``."""
@@ -145,7 +142,7 @@ class Timeline:
         needed = [primary, *columns.values(), *(["kind"] if kind else [])]
         lives = [self._stored_lifetimes(source, *needed).selectExpr("*", "bigint(NULL) AS _since")]
         if self._nameable is not None:
-            self.named_tables.add(table)
+            self.named.add((table, key))
             if inserts := [change for change in self._nameable if change.effect.table == table]:
                 lives.append(self._added_lifetimes(inserts, needed))
         rows = union_all(lives).where(f"kind = '{kind}'" if kind else "true")
@@ -162,12 +159,10 @@ class Timeline:
 
     def find_employee(self, requests: DataFrame, key: str, role: str, **columns: str) -> DataFrame:
         """Add ``<role>_exists``, and as ``<role>_manager_id`` the head of their own department."""
-        requests = self.find(
-            requests, "employees", key, f"{role}_exists", _department="department_id", **columns
-        )
-        manager = {f"{role}_manager_id": "manager_id"}
-        requests = self.find(requests, "departments", "_department", "_is_posted", **manager)
-        return requests.drop("_department", "_is_posted")
+        department, manager = f"{role}_department_id", {f"{role}_manager_id": "manager_id"}
+        columns[department] = "department_id"
+        requests = self.find(requests, "employees", key, f"{role}_exists", **columns)
+        return self.find(requests, "departments", department, f"{role}_is_posted", **manager)
 
     def any_row(self, requests: DataFrame, flag: str, *sources: Matching) -> DataFrame:
         """Add ``flag``: whether any source has a matching row at the request's turn.
@@ -244,10 +239,14 @@ class Timeline:
     @staticmethod
     def _until_first(rows: DataFrame, deletes: Iterable[Change]) -> DataFrame:
         by_columns = defaultdict(list)
-        for effect, verdicts in deletes:
-            by_columns[tuple(effect.values)].append(effect.rows(verdicts))
-        for on, events in by_columns.items():
-            first = union_all(events).groupBy(*on).agg(F.expr("min(request_id) AS _gone"))
+        for change in deletes:
+            by_columns[tuple(change.effect.values)].append(change)
+        for on, changes in by_columns.items():
+            first = union_all(effect.rows(verdicts) for effect, verdicts in changes)
+            first = first.selectExpr(*on, "request_id AS _gone")
+            # One procedure never deletes an id twice.
+            if len(changes) > 1 or not changes[0].effect.by_key:
+                first = first.groupBy(*on).agg(F.expr("min(_gone) AS _gone"))
             rows = lookup(rows, first, on).selectExpr(
                 "* EXCEPT (_until, _gone)", "least(_until, _gone) AS _until"
             )
