@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from grantbook.llm.arrays import as_bytes, bounds_of, concatenated, lists, stretches
 from grantbook.llm.frames import texts_of
-from grantbook.llm.tasks import CHUNK_BYTES, Columns, map_batches, map_chunks
+from grantbook.llm.tasks import Columns, map_batches, map_chunks
 from grantbook.llm.vocabulary import ID_TYPE, WordwiseEncoder, is_plain_byte_level, read_tokenizer
 
 # The pattern by which byte-level tokenizers split a text before they merge.
@@ -34,6 +34,10 @@ _PRE_TOKEN = regex.compile(
 # Stands between pre-tokens and in the place of a symbol that was merged away. It is in no pair.
 _GAP = -1
 
+# The ids and their spellings take many times the size of a text, and the index a hundred times
+# that of the new words in it.
+_TEXT_BYTES, _INDEXED_BYTES = 512 << 10, 64 << 10
+
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``(doc_id, ids)`` for every row, repeated or without an id. An empty text has no ids.
@@ -45,6 +49,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         texts_of(docs),
         lambda chunk: [chunk["doc_id"], lists(*codec.value.encode(chunk["text"]))],
         "doc_id long, ids array<int>",
+        size=_TEXT_BYTES,
     )
 
 
@@ -59,7 +64,7 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for start, end in stretches(lengths, CHUNK_BYTES // ID_TYPE.itemsize):
+            for start, end in stretches(lengths, _TEXT_BYTES // ID_TYPE.itemsize):
                 ids = batch["ids"][start:end].flatten().fill_null(_GAP).to_numpy()
                 texts = codec.value.decode(ids, bounds_of(lengths[start:end]))
                 yield [batch["doc_id"][start:end], texts]
@@ -76,7 +81,8 @@ def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
         ids, bounds = codec.value.encode(chunk["text"])
         return [chunk["doc_id"], lists(ids, bounds), codec.value.decode(ids, bounds)]
 
-    return map_chunks(texts_of(docs), both_ways, "doc_id long, ids array<int>, decoded string")
+    schema = "doc_id long, ids array<int>, decoded string"
+    return map_chunks(texts_of(docs), both_ways, schema, size=_TEXT_BYTES)
 
 
 def _shared_codec(rows: DataFrame, tokenizer_file: str | None) -> Broadcast[Codec]:
@@ -125,8 +131,7 @@ class Codec:
         return [text.decode(errors="replace") for text in as_bytes(concatenated(spelt, bounds))]
 
     def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
-        # The index takes about a hundred times the size of the words in it.
-        for start, end in stretches(np.fromiter(map(len, pieces), np.int64), CHUNK_BYTES // 8):
+        for start, end in stretches(np.fromiter(map(len, pieces), np.int64), _INDEXED_BYTES):
             symbols, bounds = self._lay_out(pieces[start:end])
             self._merge(symbols)
             merged = np.array(symbols)

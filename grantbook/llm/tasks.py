@@ -57,6 +57,8 @@ def map_batches(
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and this one may still hold the memory of a hungrier stage.
+        pa.default_memory_pool().release_unused()
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=fields)
 
@@ -64,16 +66,22 @@ def map_batches(
 
 
 def map_chunks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, by: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    by: str = "text",
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn each of the :func:`chunks` of ``rows`` into rows of ``schema``."""
-    return map_batches(rows, lambda batches: map(function, chunks(batches, by)), schema)
+    return map_batches(rows, lambda batches: map(function, chunks(batches, by, size)), schema)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``CHUNK_BYTES`` in column ``by``. None is empty."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], by: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``size`` bytes in column ``by``. None is empty."""
     for batch in batches:
-        for start, end in stretches(pc.binary_length(batch[by]).to_numpy(), CHUNK_BYTES):
+        for start, end in stretches(pc.binary_length(batch[by]).to_numpy(), size):
             yield batch.slice(start, end - start)
 
 
