@@ -45,8 +45,11 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and of a repeated row only one."""
-    fate = aggregates(goes="bool_or(doc_id != component_id)", copies="count(*)")
+    """Keep the smallest id of each group of near duplicates, and of a repeated row only one.
+
+    Different texts under one id all stay if any of them is the one that its group keeps.
+    """
+    fate = aggregates(goes="bool_and(doc_id != component_id)", copies="count(*)")
     affected = result_of(
         lambda: near_duplicate_groups(docs).groupBy("doc_id").agg(*fate).where("goes OR copies > 1")
     )

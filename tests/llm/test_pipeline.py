@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from grantbook.llm import stages
 from tests.llm.corpus import frame, prose
 from tests.support.tables import tuples
 
@@ -58,6 +59,13 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer, inputs):
     assert sorted(result) == [(i, tokenizer.encode(kept[i]).ids) for i in range(1, 6)]
 
 
+def test_no_group_is_lost_through_an_id_with_two_texts(spark, tmp_path):
+    first, second = prose(1, 60), prose(2, 60)
+    rows = [(1, first), (2, first), (2, second), (3, second)]
+    kept = stages.drop_near_duplicates(spark, frame(spark, rows), str(tmp_path))
+    assert sorted(tuples(kept, "doc_id", "text")) == sorted(rows[:3])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
