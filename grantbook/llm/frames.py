@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantbook.plans.lineage import materialize
 from grantbook.session import prepare
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -53,6 +54,13 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, and free the shuffles and broadcasts that went into them."""
+    table = materialize(rows)
+    free_shuffles(table.sparkSession)
+    return table
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even if ``body`` uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import binaries, bounds_of, flatten, lists, owners_of, starts_run
-from grantbook.llm.frames import free_shuffles, texts_of
+from grantbook.llm.frames import settled, texts_of
 from grantbook.llm.hashing import run_hashes
 from grantbook.llm.suffixes import Anchors, Sampling, ranges
 from grantbook.llm.tasks import Columns, chunks, map_batches, map_chunks
@@ -52,19 +52,13 @@ def drop_repeated_passages(
         raise ValueError("min_words must be positive")
     sampling = Sampling(min_words)
     texts = texts_of(docs).withColumn("version", F.hash("text"))
-    shared = _settled(_shared_anchors(texts, sampling, max_neighbours))
+    shared = settled(_shared_anchors(texts, sampling, max_neighbours))
     anchored = texts.join(shared, _ROW)
-    suffixes = _settled(map_batches(anchored, partial(_suffixes, sampling), _SUFFIX))
-    spans = _settled(_repeated_spans(suffixes, sampling))
+    suffixes = settled(map_batches(anchored, partial(_suffixes, sampling), _SUFFIX))
+    spans = settled(_repeated_spans(suffixes, sampling))
     return map_chunks(texts.join(spans, _ROW, "left"), _cut, _RESULT)
 
 
-def _settled(rows: DataFrame) -> DataFrame:
-    table = materialize(rows)
-    free_shuffles(table.sparkSession)
-    return table
-
-
 def _shared_anchors(texts: DataFrame, sampling: Sampling, max_neighbours: int) -> DataFrame:
     """Per row, where its suffixes that begin like another stand: ``sparse`` and ``crowded``."""
 
