@@ -1,103 +1,130 @@
 """A pair of Bloom filters, for hashes seen once and seen twice, built by many tasks together.
 
-A hash sets a few bits of one 64-bit word. Bits that are already set in the once-seen filter go into
-the twice-seen filter, so that holds every hash that came twice, and a few that did not. Two pairs
-merge by the same rule, in any order. Tasks therefore fill pairs of their own and send just the
-words that they have touched, and executors merge them segment by segment.
+A hash sets one bit in each byte of one 64-bit word. Where two once-seen filters overlap in every
+byte of a word, the overlap goes into the twice-seen filter, so that holds every hash that came
+twice, and a few that did not. Tasks fill pairs of their own and send just the words that they have
+touched, and executors merge them by the same rule, segment by segment.
+
+The once-seen filter grows with the corpus and never leaves the executors. The twice-seen filter is
+folded down to the size that the repeated hashes need, so unique hashes take up no room in it.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import as_bytes, binaries, starts_run
-from grantbook.llm.tasks import Columns, map_batches, map_chunks
-
-_SEGMENTS = 64
-_BITS_PER_HASH = 16
-_MAX_PROBES = 6
-_TOUCHED_WORD = np.dtype([("index", "<u4"), ("once", "<u8"), ("twice", "<u8")])
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The size of a filter, and how many bits a hash sets."""
+from grantbook.llm.arrays import binaries, starts_run, unpacked
+from grantbook.llm.tasks import Columns, chunks, map_batches
+from grantbook.plans.lineage import counted, scratch_scope
 
-    segment_words: int
-    probes: int
+# At this load, the folded filter takes under one in a thousand unique hashes for a repeat.
+_REPEATS_PER_WORD = 2
 
-    @classmethod
-    def fitting(cls, hashes: int, max_bytes: int) -> Layout:
-        bits = min(hashes * _BITS_PER_HASH, max_bytes * 8)
-        probes = round(math.log(2) * bits / max(hashes, 1))
-        return cls(max(1, bits // (64 * _SEGMENTS)), min(max(probes, 1), _MAX_PROBES))
-
-    def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's word, chosen by its high bits, and its mask, chosen by its low bits."""
-        masks = np.zeros(len(hashes), np.uint64)
-        for probe in range(self.probes):
-            masks |= np.uint64(1) << (hashes >> np.uint64(6 * probe) & np.uint64(63))
-        high = (hashes >> np.uint64(6 * _MAX_PROBES)).astype(np.int64)
-        return high % (self.segment_words * _SEGMENTS), masks
+_MIN_SEGMENTS = 256
+_MAX_SEGMENT_WORDS = 1 << 20
+_CHUNKS_PER_PAIR = 16
+_MASK_BITS = 24
+_TOUCHED_WORD = np.dtype([("index", "<i8"), ("once", "<u8"), ("twice", "<u8")])
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    layout: Layout
+    """The ``words`` of a filter that had ``full_size`` of them before it was folded."""
+
+    full_size: int
     words: np.ndarray
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        index, masks = self.layout.locate(hashes)
-        return self.words[index] & masks == masks
+        index, masks = _locate(hashes, self.full_size)
+        return self.words[index % len(self.words)] & masks == masks
 
 
+@scratch_scope()
 def seen_twice(
-    texts: DataFrame, hashes_in: Callable[[pa.Array], np.ndarray], layout: Layout
+    texts: DataFrame, hashes_in: Callable[[pa.Array], np.ndarray], n_hashes: int, max_bytes: int
 ) -> BloomFilter:
-    """The twice-seen filter over the ``hashes_in`` all of column ``text``."""
-
-    def fill(chunk: pa.RecordBatch) -> Columns:
-        touched = _touched_words(*layout.locate(hashes_in(chunk["text"])))
-        segments, touched["index"] = np.divmod(touched["index"], layout.segment_words)
-        starts = np.flatnonzero(starts_run(segments))
-        return [segments[starts], binaries(touched, np.append(starts, len(touched)))]
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        pairs = defaultdict(lambda: np.zeros((2, layout.segment_words), np.uint64))
-        for batch in batches:
-            for segment, words in zip(batch["segment"].to_pylist(), as_bytes(batch["words"])):
-                (once, twice), new = pairs[segment], np.frombuffer(words, _TOUCHED_WORD)
-                twice[new["index"]] |= new["twice"] | once[new["index"]] & new["once"]
-                once[new["index"]] |= new["once"]
-        for segment, (_, twice) in pairs.items():
-            yield [[segment], [twice.tobytes()]]
-
-    schema = "segment int, words binary"
-    parts = map_chunks(texts.select("text"), fill, schema).repartition("segment")
-    words = np.zeros((_SEGMENTS, layout.segment_words), np.uint64)
-    for segment, content in map_batches(parts, merge, schema).collect():
-        words[segment] = np.frombuffer(content, np.uint64)
-    return BloomFilter(layout, words.ravel())
-
-
-def _touched_words(index: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """The non-empty words, by index, of a pair of filters to which ``masks`` were added."""
-    order = np.argsort(index)
-    words = np.zeros(len(index), _TOUCHED_WORD)
-    words["index"], words["once"] = index[order], masks[order]
+    """The twice-seen filter over the ``hashes_in`` column ``text``, at most ``n_hashes`` in all.
+
+    It takes some four bytes per repeated hash. Held to ``max_bytes``, it raises more false alarms
+    but still misses no repeat.
+    """
+    # With a word for each hash, hardly any two words overlap by chance.
+    size = max(1, n_hashes)
+    segment_words = min(math.ceil(size / _MIN_SEGMENTS), _MAX_SEGMENT_WORDS)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        pending = (hashes_in(chunk["text"]) for chunk in chunks(batches))
+        while hashes := list(islice(pending, _CHUNKS_PER_PAIR)):
+            singles = np.zeros(sum(map(len, hashes)), _TOUCHED_WORD)
+            singles["index"], singles["once"] = _locate(np.concatenate(hashes), size)
+            touched = _combined(singles)
+            segments = touched["index"] // segment_words
+            starts = np.flatnonzero(starts_run(segments))
+            yield [segments[starts], binaries(touched, np.append(starts, len(touched)))]
+
+    parts = map_batches(texts.select("text"), fill, "segment int, words binary")
+    parts = parts.repartition("segment").sortWithinPartitions("segment")
+    merge = partial(_merge, segment_words)
+    twice, used = counted(map_batches(parts, merge, "word long, bits long"))
+    words = np.zeros(max(1, min(used // _REPEATS_PER_WORD, max_bytes // 8)), np.int64)
+    index, bits = twice.groupBy(F.col("word") % len(words)).agg(F.bit_or("bits")).toArrow().columns
+    words[index.to_numpy()] = bits.to_numpy()
+    return BloomFilter(size, words.view(np.uint64))
+
+
+def _locate(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's word, chosen by its high bits, and its mask, chosen by its low bits."""
+    masks = np.zeros(len(hashes), np.uint64)
+    for byte in range(8):
+        masks |= np.uint64(1 << 8 * byte) << (hashes >> 3 * byte & 7)
+    return (hashes >> _MASK_BITS).astype(np.int64) % size, masks
+
+
+def _merge(segment_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The non-empty twice-seen words of parts sorted by segment, with one segment in memory."""
+    for segment, pieces in groupby(_by_segment(batches), itemgetter(0)):
+        once, twice = np.zeros((2, segment_words), np.uint64)
+        for _, new in pieces:
+            index = new["index"] % segment_words
+            twice[index] |= new["twice"] | _in_both(once[index], new["once"])
+            once[index] |= new["once"]
+        used = np.flatnonzero(twice)
+        yield [segment * segment_words + used, twice[used].view(np.int64)]
+
+
+def _by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        segments = batch["segment"].to_numpy()
+        words, bounds = unpacked(batch["words"], _TOUCHED_WORD)
+        for first, end in pairwise([*np.flatnonzero(starts_run(segments)), len(segments)]):
+            yield int(segments[first]), _combined(words[bounds[first] : bounds[end]])
+
+
+def _combined(words: np.ndarray) -> np.ndarray:
+    """Touched ``words`` of many pairs of filters as those of one pair, by ascending index."""
+    words = words[np.argsort(words["index"])]
     # Neighbours with one index merge two by two, which halves even a very frequent hash quickly.
     while not (is_first := starts_run(words["index"])).all():
         places = np.arange(len(words))
         odd = np.flatnonzero((places - np.maximum.accumulate(places * is_first)) % 2)
         once, twice = words["once"], words["twice"]
-        twice[odd - 1] |= twice[odd] | once[odd - 1] & once[odd]
+        twice[odd - 1] |= twice[odd] | _in_both(once[odd - 1], once[odd])
         once[odd - 1] |= once[odd]
         words = np.delete(words, odd)
     return words
+
+
+def _in_both(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The overlap of two words if a whole hash fits into it, and else 0."""
+    overlap = a & b
+    return overlap * overlap.view(np.uint8).reshape(-1, 8).all(axis=1)

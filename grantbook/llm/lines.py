@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import owners_of
-from grantbook.llm.bloom import Layout, seen_twice
+from grantbook.llm.bloom import seen_twice
 from grantbook.llm.frames import broadcast_if_small, let, positions, texts_of
 from grantbook.llm.hashing import hashes_of
 from grantbook.llm.tasks import Columns, map_chunks
@@ -63,7 +63,8 @@ def losses(
     first of them, counting from the ``keep`` end of the ids.
 
     Rows that share a ``doc_id`` are one document. A row without one is not counted and loses
-    nothing. When the corpus outgrows ``max_filter_bytes``, more lines are shuffled.
+    nothing. The filter that is broadcast takes some four bytes per repeated key. If those outgrow
+    ``max_filter_bytes``, more lines are shuffled.
     """
     texts = texts_of(docs).where("doc_id IS NOT NULL")
     sift = partial(suspected_repeats, texts, min_chars, max_filter_bytes)
@@ -92,9 +93,7 @@ def suspected_repeats(texts: DataFrame, min_chars: int, max_filter_bytes: int) -
     """
     lines = texts.selectExpr(f"coalesce(sum({_N_LINES}), 0)").first()[0]
     twice = seen_twice(
-        texts,
-        lambda chunk: hashes_of(_long_lines(chunk, min_chars).keys),
-        Layout.fitting(lines, max_filter_bytes),
+        texts, lambda chunk: hashes_of(_long_lines(chunk, min_chars).keys), lines, max_filter_bytes
     )
     shared = texts.sparkSession.sparkContext.broadcast(twice)
 

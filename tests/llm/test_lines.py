@@ -55,6 +55,16 @@ def test_hardly_any_unique_line_is_suspected(spark):
     assert numbers.count(1) == 2000 and numbers.count(0) < 40
 
 
+def test_unique_lines_do_not_fill_the_broadcast_filter(spark):
+    def text(i):
+        unique = (f"{i:020} {n}" for n in range(500))
+        return "\n".join([f"a header that two share {i // 2}", *unique])
+
+    texts = frames.texts_of(frame(spark, [(i, text(i)) for i in range(200)]))
+    numbers = [line for (line,) in tuples(lines.suspected_repeats(texts, 20, 1024), "line")]
+    assert numbers.count(0) == 200 and len(numbers) < 1000
+
+
 def test_other_columns_and_null_texts_are_passed_on(spark):
     footer = "All rights reserved here"
     rows = [(1, f"a\n{footer}"), (2, f"{footer}\nb"), (3, footer), (4, None)]
