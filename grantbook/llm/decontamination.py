@@ -20,7 +20,7 @@ from itertools import combinations, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.frames import let, positions, shingles, texts_of
+from grantbook.llm.frames import let, positions, settled, shingles, texts_of
 from grantbook.plans.joins import aggregates, lookup, union_all
 from grantbook.plans.lineage import materialize, measured
 
@@ -93,13 +93,12 @@ def benchmark_matches(
     probes = _probes(docs, sorted(found["sizes"]) or WINDOW_SIZES[-1:])
     passes = max(1, math.ceil(found["entries"] / MAX_INDEX_ROWS))
     slices = (index.where(f"pmod(xxhash64(passage), {passes}) = {i}") for i in range(passes))
-    near = union_all(probes.join(F.broadcast(part.drop("size")), "key") for part in slices)
-    candidates = near.where(f"bit_count(fingerprint ^ sought) <= {radius}").selectExpr(
-        "doc_id",
-        "passage",
-        f"slice(words, greatest(start - offset - {_MARGIN}, 0) + 1, length + {2 * _MARGIN}) words",
+    # Each pass is written before the next begins, so only one slice is broadcast at a time.
+    matches = union_all(
+        settled(_verified(_candidates(probes, part, radius), passages, threshold))
+        for part in slices
     )
-    return _verified(candidates.distinct(), passages, threshold)
+    return matches.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def fingerprinted(windows: DataFrame, start: str) -> DataFrame:
@@ -190,6 +189,17 @@ def _probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
     return with_block_keys(fingerprinted(windows, "start"))
 
 
+def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """``(doc_id, passage, words)``: the stretch around each probe near an indexed window."""
+    stretch = f"slice(words, greatest(start - offset - {_MARGIN}, 0) + 1, length + {2 * _MARGIN})"
+    return (
+        probes.join(F.broadcast(index.drop("size")), "key")
+        .where(f"bit_count(fingerprint ^ sought) <= {radius}")
+        .selectExpr("doc_id", "passage", f"{stretch} AS words")
+        .distinct()
+    )
+
+
 def _verified(candidates: DataFrame, passages: DataFrame, threshold: float) -> DataFrame:
     distinct_shingles = F.array_distinct(shingles(F.col("words"), SHINGLE_WORDS))
     sought = passages.select("passage", "item_id", F.explode(distinct_shingles).alias("shingle"))

@@ -82,6 +82,20 @@ def test_odd_rows_templates_lines_and_long_items(spark):
     assert bag(tuples(flagged)) == bag((i, *hits.get(i, (False, 0, None, 0.0))) for i, _ in rows)
 
 
+def test_an_item_that_spans_passes_is_reported_once(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 20_000)
+    passes, settled = [], decontamination.settled
+
+    def recording(rows):
+        passes.append(settled(rows))
+        return passes[-1]
+
+    monkeypatch.setattr(decontamination, "settled", recording)
+    item = prose(1, 1000)
+    found = benchmark_matches(frame(spark, [(7, item)]), spark.createDataFrame([(1, item)], ITEMS))
+    assert list(map(tuples, [*passes, found])) == [[(7, 1, 1.0)]] * 3
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
     docs = frame(spark, [(1, prose(1, 50))])
