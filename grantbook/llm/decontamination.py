@@ -35,8 +35,10 @@ MAX_PASSAGE_WORDS = 64
 # Window sizes in word pairs. They are odd, so no vote is tied, and the last must be 2**n - 1.
 WINDOW_SIZES = (3, 5, 7, 11, 15, 21, 31)
 
-# One pass over the documents broadcasts about this many index rows of some 60 bytes at most.
-MAX_INDEX_ROWS = 2_000_000
+# One pass over the documents broadcasts at most about this many index entries of 8 bytes,
+# and this many windows of some 100 bytes.
+MAX_INDEX_ENTRIES = 12_000_000
+MAX_WINDOWS = 200_000
 
 _BLOCK_BITS = math.ceil(64 / BLOCKS)
 # Words around a candidate, for what a copy may have had inserted.
@@ -82,17 +84,17 @@ def benchmark_matches(
     Verbatim copies are always found, and edited ones if a window stays within ``radius`` bits.
     """
     passages = materialize(_passages(benchmark))
-    windows = passages.withColumn("offset", F.explode(positions(F.expr("length - size"))))
-    index, found = measured(
-        hamming_index(fingerprinted(_with_features(windows), "offset"), radius).select(
-            "key", "size", F.col("fingerprint").alias("sought"), "passage", "offset", "length"
-        ),
-        entries="count(*)",
+    offsets = F.explode(positions(F.expr("length - size")))
+    windows = fingerprinted(_with_features(passages).withColumn("offset", offsets), "offset")
+    windows, found = measured(
+        windows.select("size", "fingerprint", "passage", "offset", "length"),
+        total="count(*)",
         sizes="collect_set(size)",
     )
     probes = _probes(docs, sorted(found["sizes"]) or WINDOW_SIZES[-1:])
-    passes = max(1, math.ceil(found["entries"] / MAX_INDEX_ROWS))
-    slices = (index.where(f"pmod(xxhash64(passage), {passes}) = {i}") for i in range(passes))
+    per_pass = min(MAX_WINDOWS, MAX_INDEX_ENTRIES / (BLOCKS * len(_flips(radius))))
+    passes = max(1, math.ceil(found["total"] / per_pass))
+    slices = (windows.where(f"pmod(xxhash64(passage), {passes}) = {i}") for i in range(passes))
     # Each pass is written before the next begins, so only one slice is broadcast at a time.
     matches = union_all(
         settled(_verified(_candidates(probes, part, radius), passages, threshold))
@@ -127,14 +129,16 @@ def fingerprinted(windows: DataFrame, start: str) -> DataFrame:
 
 
 def hamming_index(windows: DataFrame, radius: int) -> DataFrame:
-    """A row for each ``key`` at which a fingerprint within ``radius`` must be able to find this."""
-    flips = [
-        sum(1 << bit for bit in bits)
-        for wrong in range(radius // BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), wrong)
-    ]
-    variants = with_block_keys(windows).withColumn("_flip", F.explode(F.lit(flips)))
-    return variants.withColumn("key", F.expr("key ^ _flip")).drop("_flip")
+    """``(key, bucket)``. A probe finds all fingerprints within ``radius`` under its block keys.
+
+    A bucket is one array of distinct fingerprints, which is compact and is scanned in sequence.
+    """
+    return (
+        with_block_keys(windows)
+        .withColumn("flip", F.explode(F.lit(_flips(radius))))
+        .groupBy(F.expr("key ^ flip").alias("key"))
+        .agg(F.collect_set("fingerprint").alias("bucket"))
+    )
 
 
 def with_block_keys(windows: DataFrame) -> DataFrame:
@@ -189,12 +193,14 @@ def _probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
     return with_block_keys(fingerprinted(windows, "start"))
 
 
-def _candidates(probes: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """``(doc_id, passage, words)``: the stretch around each probe near an indexed window."""
+def _candidates(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
+    """``(doc_id, passage, words)``: the stretch around each probe near one of the ``windows``."""
     stretch = f"slice(words, greatest(start - offset - {_MARGIN}, 0) + 1, length + {2 * _MARGIN})"
     return (
-        probes.join(F.broadcast(index.drop("size")), "key")
+        probes.join(F.broadcast(hamming_index(windows, radius)), "key")
+        .withColumn("sought", F.explode("bucket"))
         .where(f"bit_count(fingerprint ^ sought) <= {radius}")
+        .join(F.broadcast(windows.withColumnRenamed("fingerprint", "sought")), ["size", "sought"])
         .selectExpr("doc_id", "passage", f"{stretch} AS words")
         .distinct()
     )
@@ -239,5 +245,14 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", pairs)
 
 
+def _flips(radius: int) -> list[int]:
+    """The masks by which the closest block of two fingerprints within ``radius`` may differ."""
+    return [
+        sum(1 << bit for bit in bits)
+        for wrong in range(radius // BLOCKS + 1)
+        for bits in combinations(range(_BLOCK_BITS), wrong)
+    ]
+
+
 def _stride(size: int) -> int:
     return (size + 1) // 4

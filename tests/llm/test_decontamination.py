@@ -41,8 +41,14 @@ def test_the_index_meets_every_fingerprint_within_the_radius(spark):
     assert set(tuples(met, "size", "fingerprint")) == {(7, signed(f)) for f in near}
 
 
+def test_equal_windows_share_their_index_entries(spark):
+    windows = spark.createDataFrame([(7, 5)] * 100 + [(7, 4)], "size int, fingerprint long")
+    buckets = [sorted(b) for (b,) in tuples(decontamination.hamming_index(windows, 0), "bucket")]
+    assert sorted(buckets) == [[4], *[[4, 5]] * (decontamination.BLOCKS - 1), [5]]
+
+
 def test_copies_are_found_and_scored_exactly(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 40_000)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ENTRIES", 40_000)
     rng = random.Random(3)
     items = {length: prose(length, length) for length in range(5, 65)}
     texts = []
@@ -83,7 +89,7 @@ def test_odd_rows_templates_lines_and_long_items(spark):
 
 
 def test_an_item_that_spans_passes_is_reported_once(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 20_000)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ENTRIES", 20_000)
     passes, settled = [], decontamination.settled
 
     def recording(rows):
