@@ -24,12 +24,15 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents in which no language has most of the evidence, as when they lack letters.
 
-    Languages are learned from the documents' own ``lang``, so some of them must have one. Rows
-    without a ``doc_id`` go too, because no later stage could name them.
+    Languages are learned from the documents' own ``lang``. If none can be learned, there is no
+    evidence against any text, and only those without a letter go. Rows without a ``doc_id`` always
+    go, because no later stage could name them.
     """
-    predicted = identify_languages(docs, train_language_model(docs))
-    rejected = materialize(predicted.where(F.col("score") < MIN_LANGUAGE_SCORE))
-    return without(docs.where("doc_id IS NOT NULL"), rejected)
+    model, named = train_language_model(docs), docs.where("doc_id IS NOT NULL")
+    if not model.languages:
+        return named.where(F.col("text").rlike(r"\p{L}"))
+    rejected = identify_languages(docs, model).where(F.col("score") < MIN_LANGUAGE_SCORE)
+    return without(named, materialize(rejected))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

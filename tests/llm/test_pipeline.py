@@ -66,6 +66,14 @@ def test_no_group_is_lost_through_an_id_with_two_texts(spark, tmp_path):
     assert sorted(tuples(kept, "doc_id", "text")) == sorted(rows[:3])
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, tmp_path):
+    texts = {1: prose(1, 30), 2: "日本語", 3: "12 + 34", 4: "", 5: None, None: prose(2, 30)}
+    docs = frame(spark, [(i, text, None) for i, text in texts.items()], "lang")
+    kept = stages.keep_identified_languages(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert sorted(tuples(kept, "doc_id")) == [(1,), (2,)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
