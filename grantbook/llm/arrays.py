@@ -26,6 +26,18 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(sizes)])
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray:
+    """For each start in turn, ``length`` numbers from it."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - step * bounds[:-1], lengths) + step * np.arange(bounds[-1])
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Whether each position below ``length`` lies in any of the ranges."""
+    steps = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
+    return np.cumsum(steps[:length]) > 0
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

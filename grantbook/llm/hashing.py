@@ -50,6 +50,14 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def hashes_of_runs(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """One hash for the ``width`` consecutive ``hashes`` from each of ``starts``, and no others."""
+    runs = hashes[starts]
+    for offset in range(1, width):
+        runs = _mixed(runs, hashes[offset:][starts])
+    return runs
+
+
 class Memo:
     """Remembers what a costly function makes of byte strings, since most words of a text recur.
 

@@ -16,10 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import binaries, bounds_of, flatten, lists, owners_of, starts_run
+from grantbook.llm.arrays import (
+    binaries,
+    bounds_of,
+    covered,
+    flatten,
+    lists,
+    owners_of,
+    ranges,
+    starts_run,
+)
 from grantbook.llm.frames import settled, texts_of
 from grantbook.llm.hashing import run_hashes
-from grantbook.llm.suffixes import Anchors, Sampling, ranges
+from grantbook.llm.suffixes import Anchors, Sampling
 from grantbook.llm.tasks import Columns, chunks, map_batches, map_chunks
 from grantbook.llm.words import Words
 from grantbook.plans.joins import aggregates, lookup
@@ -157,8 +166,8 @@ def _cut(chunk: pa.RecordBatch) -> Columns:
     origins = words.bounds[owners_of(chunk["spans"].offsets.to_numpy())]
     starts, ends, is_copy = (c.to_numpy(False) for c in chunk["spans"].flatten().flatten())
     starts, ends = origins + starts, origins + ends
-    repeated = _covered(starts, ends, len(words.starts))
-    removed = _covered(starts[is_copy], ends[is_copy], len(words.starts))
+    repeated = covered(starts, ends, len(words.starts))
+    removed = covered(starts[is_copy], ends[is_copy], len(words.starts))
 
     continues = np.append(False, removed & np.append(removed[1:], False))
     continues[words.bounds] = False
@@ -173,9 +182,3 @@ def _cut(chunk: pa.RecordBatch) -> Columns:
     texts = binaries(remaining, text_bounds - bounds_of(sizes)[bounds])
     counts = [np.diff(bounds_of(flags)[words.bounds]) for flags in (repeated, removed)]
     return [chunk["doc_id"], texts, np.diff(words.bounds), *counts, lists(passages, bounds)]
-
-
-def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Whether each position below ``length`` lies in any of the ranges."""
-    steps = np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
-    return np.cumsum(steps[:length]) > 0

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from grantbook.llm.arrays import binaries, bounds_of, owners_of, starts_run, unpacked
+from grantbook.llm.arrays import binaries, bounds_of, owners_of, ranges, starts_run, unpacked
 from grantbook.llm.hashing import run_hashes
 from grantbook.llm.words import Words
 
@@ -122,12 +122,6 @@ class Sampling:
         return matrix
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray:
-    """For each start in turn, ``length`` numbers from it."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - step * bounds[:-1], lengths) + step * np.arange(bounds[-1])
-
-
 def _common_prefixes(matrix: np.ndarray) -> np.ndarray:
     """How many words of context each row shares with the row above; -1 if their heads differ."""
     agrees = (matrix[1:] == matrix[:-1]) & (matrix[1:] > 0)
