@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.llm import bpe, token_files
+from grantbook.llm import bpe, lexical_search, token_files
 from grantbook.llm.decontamination import flag_contaminated
 from grantbook.llm.frames import read_table, texts_of
 from grantbook.llm.jaccard import near_duplicate_groups
 from grantbook.llm.language import identify_languages, train_language_model
 from grantbook.llm.lines import drop_repeated_lines
+from grantbook.llm.negatives import mine_hard_negatives
 from grantbook.llm.passages import drop_repeated_passages
 from grantbook.llm.personal_data import find_personal_data
 from grantbook.llm.quality import judge_quality
+from grantbook.llm.substrings import drop_copied_substrings
 from grantbook.llm.toxicity import score_toxicity, train_toxicity_model
 from grantbook.plans.lineage import scratch_folder
 
@@ -126,6 +128,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for each item of ``benchmark.parquet`` by BM25, and keep the best ten."""
+    index = lexical_search.build_index(_documents(spark, folder))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, folder: str, anchor_every: int = 100) -> DataFrame:
+    """Mine five negatives for each of five positives of every hundredth row of ``embeddings``."""
+    is_anchor = F.col("vec_id") % anchor_every == 0
+    return mine_hard_negatives(read_table(spark, folder, "embeddings"), is_anchor)
+
+
+def copied_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut each run of 50 words that a smaller id holds too, and digest the words that stay."""
+    irregular_gap = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+    words = F.trim(F.regexp_replace("text", irregular_gap, " "))
+    return drop_copied_substrings(_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 

@@ -3,9 +3,12 @@
 import random
 import re
 import string
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 
+from grantbook import llm
 from tests.support.tables import tuples
 
 # Names that the operators use for their own columns.
@@ -46,3 +49,12 @@ def frame(spark, rows, *others):
 
 def by_id(result, *columns):
     return {row[0]: row[1:] for row in tuples(result, "doc_id", *columns)}
+
+
+def run_sql(folder, name):
+    """The rows that DuckDB gives for the SQL of the query ``name``."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark", "embeddings"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        statement = (Path(llm.__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+        return connection.sql(statement).fetchall()
