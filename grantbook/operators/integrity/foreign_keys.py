@@ -8,7 +8,9 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantbook.plans.bloom import narrowed
 from grantbook.plans.joins import mark_found, union_all
+from grantbook.plans.lineage import counted
 from grantbook.schema import FOREIGN_KEYS, TABLES, ForeignKey, keys_into
 from grantbook.sources.catalog import Catalog
 
@@ -47,15 +49,16 @@ def delete_blockers(catalog: Catalog, table: str, keys: DataFrame) -> DataFrame:
     """How many rows of each child table and column point to each of ``keys``. Nothing cascades.
 
     ``keys`` has the ids to delete from ``table`` as ``parent_id``, and for terms also their
-    ``kind``. Children are counted before they meet the keys, so a hot parent costs one row per
-    task.
+    ``kind``. Children of other parents are dropped in the scan, and the rest are counted there. So
+    the shuffle follows the number of keys, and a hot parent costs one row per task.
     """
+    keys, count = counted(keys.distinct())
     counts = (
-        pointers(catalog, keys_into(table))
+        narrowed(pointers(catalog, keys_into(table)), keys, count)
         .groupBy(*keys.columns, "child_table", "child_column")
         .agg(F.expr("count(*) AS child_rows"))
     )
-    return counts.join(keys.distinct(), keys.columns).selectExpr(
+    return counts.join(keys, keys.columns).selectExpr(
         f"'{table}' AS parent_table", "parent_id", "child_table", "child_column", "child_rows"
     )
 

@@ -12,10 +12,7 @@ from grantbook.operators.reports import access
 from grantbook.plans.joins import with_counts
 from grantbook.plans.lineage import materialize, scratch_folder
 from grantbook.session import prepare
-
-
-def plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.support.metrics import plan
 
 
 @pytest.fixture(autouse=True)
