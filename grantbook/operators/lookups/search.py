@@ -6,18 +6,19 @@ matches any run of characters and ``_`` any one. Time bounds are inclusive.
 A table of searches is never joined to the whole catalogue. Each search gets an *anchor* from its
 most selective filter: a kind, such as owner or tag, and an id. An equi-join on the anchor, with the
 period and the terms in its condition, yields the candidates. Their texts are looked at last.
+A search that has no id to go by is anchored to its text, which an inverted join on n-grams finds.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import longest_literal, matches, wildcard_regex
 from grantbook.functions.times import newest_first, timestamp
+from grantbook.operators.lookups.ngrams import occurrences
 from grantbook.operators.staff import names, owned_resources
 from grantbook.plans.joins import aggregates, lookup, union_all
 from grantbook.plans.lineage import materialize, measured
@@ -26,9 +27,6 @@ from grantbook.sources.catalog import Catalog
 
 FILTERS = ("search_text", "category_id", "tag_id", "owner_id", "created_from", "created_to")
 
-# Texts that nothing else narrows are sought in all documents, about this many in each scan.
-LITERALS_PER_SCAN = 4096
-
 # The kinds of anchor, from the most selective.
 _OWNER, _TAG, _CATEGORY, _TEXT, _MONTH = range(5)
 _ANCHOR = ["anchor_kind", "anchor_id"]
@@ -157,7 +155,7 @@ def _candidates(catalog: Catalog, searches: DataFrame, kinds: dict[str, int]) ->
     documents = _with_terms(catalog, owned_resources(catalog), searches)
     ids = {_OWNER: "array(owner_id)", _TAG: "tags", _CATEGORY: "categories"}
     if kinds["texts"]:
-        mentions = _mentions(catalog, searches.where(f"anchor_kind = {_TEXT}"), kinds["texts"])
+        mentions = _mentions(catalog, searches.where(f"anchor_kind = {_TEXT}"))
         documents, ids[_TEXT] = documents.join(mentions, "resource_id", "left"), "mentions"
     if kinds["months"]:
         # A search that has nothing but a period is anchored to each of the months in it.
@@ -178,17 +176,10 @@ def _candidates(catalog: Catalog, searches: DataFrame, kinds: dict[str, int]) ->
     )
 
 
-def _mentions(catalog: Catalog, searches: DataFrame, count: int) -> DataFrame:
+def _mentions(catalog: Catalog, searches: DataFrame) -> DataFrame:
     """Per document, as ``mentions``, the ids of the ``searches`` whose literal it contains."""
-    scans, found = ceil(count / LITERALS_PER_SCAN), []
-    for scan in range(scans):
-        block = searches.where(f"pmod(xxhash64(search_id), {scans}) = {scan}")
-        sought = block.agg(F.expr("collect_list(struct(search_id, literal))")).scalar()
-        held = "explode(filter(sought, s -> contains(text, s.literal)).search_id) AS search_id"
-        # Passing the text through a generator has it lower-cased once, not once per literal.
-        texts = _texts(catalog).selectExpr("resource_id", "explode(array(text)) AS text")
-        found.append(texts.withColumn("sought", sought).selectExpr("resource_id", held))
-    return union_all(found).groupBy("resource_id").agg(F.expr("collect_set(search_id) AS mentions"))
+    found = occurrences(_texts(catalog), searches.select("search_id", "literal"))
+    return found.groupBy("resource_id").agg(F.expr("collect_set(search_id) AS mentions"))
 
 
 def _with_terms(catalog: Catalog, documents: DataFrame, searches: DataFrame) -> DataFrame:
@@ -235,10 +226,14 @@ def _narrow(
     return candidates.where("settled").unionByName(in_content), counts["total"]
 
 
-def _contents(versions: DataFrame, key: str) -> DataFrame:
-    return versions.where("content IS NOT NULL").selectExpr(key, "lower(content) AS text")
+def _contents(versions: DataFrame, *keys: str) -> DataFrame:
+    return versions.where("content IS NOT NULL").selectExpr(*keys, "lower(content) AS text")
 
 
 def _texts(catalog: Catalog) -> DataFrame:
-    titles = catalog["resources"].selectExpr("resource_id", "lower(title) AS text")
-    return titles.unionByName(_contents(catalog["resource_versions"], "resource_id"))
+    """Every title and content. ``resource_id``, ``is_title`` and ``version_id`` identify one."""
+    titles = catalog["resources"].selectExpr(
+        "resource_id", "true AS is_title", "0L AS version_id", "lower(title) AS text"
+    )
+    keys = ("resource_id", "false AS is_title", "version_id")
+    return titles.unionByName(_contents(catalog["resource_versions"], *keys))

@@ -70,6 +70,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: s
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in at least a partition per core, for work that is far heavier than their size."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else materialize(rows.repartition(cores))
+
+
 def result_of(build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the tables that it wrote on the way."""
     outside = copy_context()

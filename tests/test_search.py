@@ -1,13 +1,14 @@
 """Search against a direct Python version."""
 
+import random
 import re
 from datetime import datetime
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from grantbook import Catalog, read_requests
-from grantbook.operators.lookups import search
+from grantbook.operators.lookups import ngrams, search
 from grantbook.operators.lookups.queries import search_resources
 from grantbook.plans.joins import union_all
 from tests.support.crowd import crowded_tables
@@ -65,9 +66,7 @@ def test_a_batch_with_every_combination_of_filters(spark, tmp_path):
     assert_batch_is_answered(spark, tmp_path, EVERY_COMBINATION)
 
 
-@pytest.mark.parametrize("per_scan", [5, 100])
-def test_catalogue_wide_patterns(spark, tmp_path, monkeypatch, per_scan):
-    monkeypatch.setattr(search, "LITERALS_PER_SCAN", per_scan)
+def test_catalogue_wide_patterns(spark, tmp_path):
     assert_batch_is_answered(spark, tmp_path, [{"search_text": text} for text in PATTERNS])
 
 
@@ -79,6 +78,28 @@ def test_texts_that_occur_nowhere_make_no_candidates(spark, tmp_path, texts):
     assert search._candidates(Catalog.open(spark, folder), searches, kinds).isEmpty()
 
 
+def test_many_literals_of_every_length_in_many_texts(spark, as_on_a_cluster):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("ab я🙂\n", k=length)) for length in [*range(150), 50_000]]
+    literals = [text[:length] for length in range(1, 14) for text in rng.sample(texts[1:], 20)]
+    literals += ["".join(rng.choices("abc ", k=rng.randint(1, 12))) for _ in range(200)]
+    literals += texts[-2:]
+    found = ngrams.occurrences(
+        spark.createDataFrame(list(enumerate([*texts, None])), "text_id long, text string"),
+        spark.createDataFrame(list(enumerate(literals)), "literal_id long, literal string"),
+    )
+    pairs = product(enumerate(texts), enumerate(literals))
+    assert set(tuples(found)) == {(i, j) for (i, text), (j, literal) in pairs if literal in text}
+
+
+def test_a_literal_is_compared_only_where_its_rarest_ngram_stands(spark):
+    phrase = "binary('the user guide no ' || (id + 1000) || ' for all staff')"
+    texts = spark.range(2000).selectExpr("id AS text_id", f"{phrase} AS bytes")
+    literals = spark.range(1000, 3000).selectExpr("id AS literal_id", f"{phrase} AS literal")
+    places = tuples(ngrams.likely_places(texts, literals))
+    assert sorted(places) == [(i, i, 1) for i in range(1000, 2000)]
+
+
 def test_many_different_searches_of_one_owner(spark, tmp_path, as_on_a_cluster):
     texts = [f"{a}%{b}" for a in PATTERNS for b in PATTERNS]
     searches = [{"owner_id": VALUES["owner_id"], "search_text": text} for text in texts]
