@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def path_of(uri: str) -> str:
+    """An encoded URI, as scans report their files, in the plain form that readers take."""
+    scheme, authority, path, *_ = urlsplit(uri)
+    return f"{scheme}:{authority and f'//{authority}'}{unquote(path)}"
+
+
 class Location:
     """A file or folder on a Hadoop file system: HDFS, an object store or a local disk."""
 

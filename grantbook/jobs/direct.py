@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantbook.operators.changes.batch import apply_requests
 from grantbook.operators.changes.organisation import update_employee
 from grantbook.operators.integrity.constraints import judge_load
-from grantbook.operators.integrity.rows import delete_rows, first_matching_request
+from grantbook.operators.integrity.rows import delete_from, first_matching_request
 from grantbook.operators.integrity.rules import ACCEPTED, REFUSED, outcomes
 from grantbook.plans.joins import with_counts
 from grantbook.plans.lineage import materialize
@@ -85,7 +85,6 @@ def purge_grants(
     catalog, journal = Catalog.open(spark, folder), read_requests(spark, requests or folder)
     orders = deliveries(journal, "delete_grant", "access_id", "resource_id", "employee_id")
     purged = materialize(first_matching_request(table, catalog[table], orders))
-    remaining = delete_rows(catalog[table], purged.select("access_id"))
     catalog = catalog.with_last_ids(catalog.last_ids([table]))
-    catalog.with_table(table, remaining).save(output, "purge_grants")
+    delete_from(catalog, table, purged.select("access_id")).save(output, "purge_grants")
     return purged

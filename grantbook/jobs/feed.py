@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.files import Location
 from grantbook.jobs.journal import process_request_journal
+from grantbook.plans.bloom import narrowed
+from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.joins import union_all
-from grantbook.plans.lineage import scratch_folder
+from grantbook.plans.lineage import counted, scratch_folder
 from grantbook.schema import TABLES, Table
 from grantbook.sources.catalog import AUDIT_LOG, Catalog
-from grantbook.sources.output import OutputFolder
+from grantbook.sources.output import Manifest, OutputFolder
 
 
 def diff_snapshots(
@@ -27,13 +31,9 @@ def diff_snapshots(
         has_chains = Location(spark, f"{folder}/chained_requests.parquet").exists()
         process_request_journal(spark, folder, newer, chained=folder if has_chains else None)
     old, new = Catalog.open(spark, folder).stored, Catalog.open(spark, newer).stored
-    # A part that both snapshots list holds the same rows in both, so it is not even read.
-    old, new = old.without_parts_of(new), new.without_parts_of(old)
-    feeds = {
-        name: table_changes(table, old.read(name), new.read(name))
-        for name, table in TABLES.items()
-        if name != AUDIT_LOG
-    }
+    names = [name for name in TABLES if name != AUDIT_LOG]
+    compare = (partial(table_changes, TABLES[n], *_unshared_rows(n, old, new)) for n in names)
+    feeds = dict(zip(names, in_parallel(compare)))
     written = OutputFolder(spark, output).commit(replace=feeds, job="diff_snapshots")
     return union_all(
         written.read(name).selectExpr(
@@ -44,15 +44,20 @@ def diff_snapshots(
 
 
 def table_changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``new`` row, or just the id, of every key that differs. Values are compared exactly."""
-    values = table.columns[1:]
+    """The ``new`` row, or just the id, of every key that differs.
+
+    Contents and attachments are compared by their SHA-256 digests, and fetched afterwards for the
+    rows that differ. So unchanged ones are never shuffled.
+    """
+    values, bulky = table.columns[1:], [field.name for field in table.fields if field.is_bulky]
+    compared = ", ".join(f"unhex(sha2({c}, 256)) AS {c}" if c in bulky else c for c in values)
     before, after = (
-        rows.selectExpr(table.key, f"struct({', '.join(values)}) AS {side}")
+        rows.selectExpr(table.key, f"struct({compared}) AS {side}")
         for side, rows in (("before", old), ("after", new))
     )
     differing = ", ".join(f"IF(before.{c} <=> after.{c}, NULL, '{c}')" for c in sorted(values))
     change = "IF(before IS NULL, 'insert', IF(after IS NULL, 'delete', 'update'))"
-    return (
+    changes = (
         before.join(after, table.key, "full")
         .where("NOT before <=> after")
         .selectExpr(
@@ -62,3 +67,17 @@ def table_changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
             f"IF({change} = 'update', array_compact(array({differing})), array()) changed_columns",
         )
     )
+    if not bulky:
+        return changes
+    found, count = counted(changes.drop(*bulky))
+    contents = narrowed(new.select(table.key, *bulky), found.select(table.key), count)
+    return found.join(contents, table.key, "left").select(changes.columns)
+
+
+def _unshared_rows(name: str, *snapshots: Manifest) -> list[DataFrame]:
+    """Each snapshot's table without the files that both list, which hold the same rows in both."""
+    shared = set.intersection(*(set(each.parts.get(name, ())) for each in snapshots))
+    rest = [s.with_parts(name, sorted({*s.parts.get(name, ())} - shared)) for s in snapshots]
+    if shared := set.intersection(*(each.files(name) for each in rest)):
+        rest = [each.with_parts(name, sorted(each.files(name) - shared)) for each in rest]
+    return [each.read(name) for each in rest]

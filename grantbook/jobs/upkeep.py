@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.operators.integrity.rows import delete_rows, update_rows
+from grantbook.operators.integrity.rows import delete_from, update_table
 from grantbook.operators.networks.hierarchy import nearest_managers
 from grantbook.plans.joins import aggregates, lookup, union_all
 from grantbook.plans.lineage import materialize
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import Catalog
+from grantbook.sources.edits import Edit
 from grantbook.sources.requests import deliveries, read_requests
 
 OFFBOARDING_ACTIONS = "offboarding_actions"
@@ -85,10 +86,10 @@ def _with_actions(catalog: Catalog, actions: DataFrame) -> Catalog:
         ("employees", "0 AS allow_access"),
     ):
         changes = concerning(table, "request_id", "request_ts", value)
-        catalog = catalog.with_table(table, update_rows(catalog[table], changes, TABLES[table].key))
+        catalog = update_table(catalog, table, changes)
     grants = "resource_access"
     catalog = catalog.with_last_ids(catalog.last_ids([grants]))
-    return catalog.with_table(grants, delete_rows(catalog[grants], concerning(grants)))
+    return delete_from(catalog, grants, concerning(grants))
 
 
 def merge_duplicate_records(
@@ -100,17 +101,19 @@ def merge_duplicate_records(
     appended as they were, with their ``kept_id``, to ``merged_<table>``. Returns both ids of each.
     """
     stored = Catalog.open(spark, folder)
-    terms, links = stored["catalog_terms"], stored["resource_terms"]
-    dropped = {"catalog_terms": _duplicates(terms.where("kind = 'tag'"), ["lower(name)"])}
-    moved = links.join(dropped["catalog_terms"], "term_id", "left").withColumn(
-        "term_id", F.expr("IF(kind = 'tag', coalesce(kept_id, term_id), term_id)")
-    )
-    merged = stored.with_table("resource_terms", moved.select(links.columns))
+    tags = _duplicates(stored["catalog_terms"].where("kind = 'tag'"), ["lower(name)"])
+
+    def follow_merged_tags(links: DataFrame) -> DataFrame:
+        kept = F.expr("IF(kind = 'tag', coalesce(kept_id, term_id), term_id)")
+        return links.join(tags, "term_id", "left").withColumn("term_id", kept).select(links.columns)
+
+    merged = stored.with_edit("resource_terms", Edit(tags.select("term_id"), follow_merged_tags))
+    dropped = {"catalog_terms": tags}
     dropped |= {table: _duplicates(merged[table], same) for table, same in _UNIQUE_LINKS.items()}
 
     for table, ids in dropped.items():
         key = TABLES[table].key
-        merged = merged.with_table(table, delete_rows(merged[table], ids.select(key)))
+        merged = delete_from(merged, table, ids.select(key))
         merged = merged.with_rows(f"merged_{table}", stored[table].join(ids, key))
     merged.with_last_ids(stored.last_ids(dropped)).save(output, "merge_duplicate_records")
     return union_all(

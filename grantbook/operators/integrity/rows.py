@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from grantbook.plans.joins import lookup, union_all
 from grantbook.plans.ordering import numbered
 from grantbook.schema import TABLES
+from grantbook.sources.catalog import Catalog
+from grantbook.sources.edits import Edit
 
 
 def assign_ids(rows: DataFrame, key: str, last_id: int, order: Sequence[str]) -> DataFrame:
@@ -74,6 +76,18 @@ def delete_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
 
 
+def update_table(catalog: Catalog, table: str, changes: DataFrame) -> Catalog:
+    """:func:`update_rows` on a stored table. Saving rewrites the files that hold a changed key."""
+    key = TABLES[table].key
+    edit = Edit(changes.select(key), lambda rows: update_rows(rows, changes, key))
+    return catalog.with_edit(table, edit)
+
+
+def delete_from(catalog: Catalog, table: str, keys: DataFrame) -> Catalog:
+    """:func:`delete_rows` on a stored table. Saving rewrites the files that hold such a row."""
+    return catalog.with_edit(table, Edit(keys, lambda rows: delete_rows(rows, keys)))
+
+
 def first_matching_request(table: str, rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows that any request describes, each with the lowest such ``request_id``.
 

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 FLAG_LIMIT = 9
 
+_BODIES = ("content", "comment_text")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -27,6 +29,11 @@ class Field:
     parent: str | None = None
     also_equal: tuple[str, ...] = ()
 
+    @property
+    def is_bulky(self) -> bool:
+        """Whether a value may have any size."""
+        return self.type == "binary" or self.name in _BODIES
+
     def within_limit(self, value: str) -> str | None:
         """SQL that is true if ``value`` fits this column, or None if the column has no limit."""
         if self.max_length is not None:

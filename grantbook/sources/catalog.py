@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.files import Location
+from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.joins import union_all
 from grantbook.schema import OUTCOMES_DDL, TABLES
 from grantbook.session import prepare
+from grantbook.sources.edits import Edit, edited, touched_files
+from grantbook.sources.layouts import Layout
 from grantbook.sources.output import Manifest, OutputFolder
 
 AUDIT_LOG = "audit_logs"
@@ -27,6 +31,7 @@ class Catalog:
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
     issued: Mapping[str, int] = field(default_factory=dict)
+    edits: Mapping[str, Sequence[Edit]] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, optional: Iterable[str] = ()) -> Catalog:
@@ -72,13 +77,22 @@ class Catalog:
         if name in self.replaced:
             return union_all([self.replaced[name], *added])
         if name in self.stored:
-            return union_all([self.stored.read(name), *added])
+            return union_all([edited(self.stored.read(name), self.edits.get(name, ())), *added])
         return self.appended[name]
 
     def with_table(self, name: str, rows: DataFrame) -> Catalog:
         """The catalogue with ``rows`` as the whole of table ``name``."""
         appended = {other: added for other, added in self.appended.items() if other != name}
-        return replace(self, replaced={**self.replaced, name: rows}, appended=appended)
+        edits = {other: edits for other, edits in self.edits.items() if other != name}
+        return replace(self, replaced={**self.replaced, name: rows}, appended=appended, edits=edits)
+
+    def with_edit(self, name: str, edit: Edit) -> Catalog:
+        """The catalogue with an update or delete of the rows that table ``name`` has by now."""
+        if name in self.replaced or name not in self.stored:
+            return self.with_table(name, edit.change(self[name]))
+        added = {name: edit.change(self.appended[name])} if name in self.appended else {}
+        edits = {**self.edits, name: [*self.edits.get(name, ()), edit]}
+        return replace(self, appended={**self.appended, **added}, edits=edits)
 
     def with_rows(self, name: str, rows: DataFrame) -> Catalog:
         """The catalogue with ``rows`` appended to table ``name``."""
@@ -88,10 +102,11 @@ class Catalog:
 
     def with_merged_parts(self, count: int) -> Catalog:
         """The same catalogue, but each append also rewrites its table's ``count`` newest parts."""
-        stored, appended = self.stored, {}
-        for name, rows in self.appended.items():
+        plain = self._with_edits_as_appends()
+        stored, appended = plain.stored, {}
+        for name, rows in plain.appended.items():
             stored, appended[name] = stored.with_newest(name, rows, count)
-        return replace(self, stored=stored, appended=appended)
+        return replace(plain, stored=stored, appended=appended)
 
     def with_last_ids(self, last_ids: Mapping[str, int]) -> Catalog:
         return replace(self, issued={**self.issued, **last_ids})
@@ -113,21 +128,38 @@ class Catalog:
             known |= largest.first().asDict()
         return {name: known[name] or 0 for name in names}
 
-    def save(self, folder: str | OutputFolder | None = None, job: str = "a script") -> Catalog:
+    def save(
+        self,
+        folder: str | OutputFolder | None = None,
+        job: str = "a script",
+        layouts: Mapping[str, Layout] | None = None,
+    ) -> Catalog:
         """Commit the changes to ``folder`` as the next snapshot, and open that snapshot.
 
-        A table that has only gained rows gets one more part, and no stored row is copied. Tables
-        with updates or deletes are written whole, and unchanged ones stay where they are.
+        A changed table gets one more part, with its new rows and the next state of the files that
+        an update or delete touches. All other files are listed where they lie.
 
         A snapshot already in ``folder`` must be the one that was opened, or the result of the same
         ``job`` on the same input. Anything else would be lost, and raises ``FileExistsError``.
         """
         target = folder if isinstance(folder, OutputFolder) else OutputFolder(self.spark, folder)
+        plain = self._with_edits_as_appends()
         manifest = target.commit(
             replace={name: self[name] for name in self.replaced},
-            append={name: new for name, new in self.appended.items() if name not in self.replaced},
-            base=self.stored,
+            append={name: new for name, new in plain.appended.items() if name not in self.replaced},
+            base=plain.stored,
+            layouts=layouts,
             notes={"last_ids": dict(self.issued)},
             job=f"{job} on {self.stored.folder}",
         )
         return Catalog(manifest, issued=self.issued)
+
+    def _with_edits_as_appends(self) -> Catalog:
+        """The same catalogue, in which the touched files are dropped and their rows added anew."""
+        touched = in_parallel(partial(touched_files, self.stored, *e) for e in self.edits.items())
+        plain = replace(self, edits={})
+        for (name, edits), files in zip(self.edits.items(), touched):
+            if files:
+                stored, rows = plain.stored.without_files(name, files)
+                plain = replace(plain, stored=stored).with_rows(name, edited(rows, edits))
+        return plain

@@ -1,7 +1,7 @@
 """Output folders in which several Parquet tables change together or not at all.
 
 A job writes its tables into a fresh subfolder and then creates the next numbered manifest, which
-lists the Parquet folders of every table::
+lists the *parts* of every table, which are Parquet folders or single files::
 
     output/
         manifest-0000000001.json
@@ -17,27 +17,34 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Set
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.files import Location
+from grantbook.files import Location, path_of
 from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.lineage import scratch_folder
+from grantbook.sources.layouts import Buckets, Layout
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One committed state: each table's Parquet folders and schema, and the job's own notes."""
+    """One committed state: each table's parts and schema, and the job's own notes.
+
+    ``buckets`` has the layout of the parts that were written in buckets. It is used while such a
+    part is all of its table.
+    """
 
     spark: SparkSession
     parts: Mapping[str, list[str]] = field(default_factory=dict)
     schemas: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     folder: str | None = None
+    buckets: Mapping[str, Buckets] = field(default_factory=dict)
     # Listing a large table's files is slow, so each is opened only once.
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -46,26 +53,46 @@ class Manifest:
 
     def read(self, name: str) -> DataFrame:
         """Table ``name``, read with its recorded schema. It is empty if it has no parts."""
-        if not self.parts.get(name):
-            return self.spark.createDataFrame([], self.schemas[name]).limit(0)
-        if name not in self._opened:
-            reader = self.spark.read.schema(self.schemas[name])
-            self._opened[name] = reader.parquet(*self.parts[name])
-        return self._opened[name]
-
-    def without_parts_of(self, other: Manifest) -> Manifest:
-        shared = {path for paths in other.parts.values() for path in paths}
-        own = {name: [p for p in paths if p not in shared] for name, paths in self.parts.items()}
-        return dataclasses.replace(self, parts=own)
+        parts, schema = self.parts.get(name), self.schemas[name]
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        if name in self._opened:
+            return self._opened[name]
+        if len(parts) == 1 and parts[0] in self.buckets:
+            rows = self.buckets[parts[0]].read(self.spark, schema, parts[0])
+        else:
+            rows = self.spark.read.schema(schema).parquet(*parts)
+        return self._opened.setdefault(name, rows)
+
+    def files(self, name: str) -> set[str]:
+        return set(map(path_of, self.read(name).inputFiles())) if self.parts.get(name) else set()
+
+    def with_parts(self, name: str, parts: list[str]) -> Manifest:
+        return dataclasses.replace(self, parts={**self.parts, name: parts})
+
+    def without_files(self, name: str, files: Set[str]) -> tuple[Manifest, DataFrame]:
+        """This state without some ``files`` of a table, and the rows that it has lost.
+
+        A folder that loses a file is listed as its other files from then on. A table in partition
+        folders leaves whole, since its files lack the values that are in the folders' names.
+        """
+        parts, held = dict.fromkeys(self.parts[name]), defaultdict(set)
+        for file in self.files(name):
+            held[file if file in parts else file.rpartition("/")[0]].add(file)
+        if not held.keys() <= parts.keys():
+            return self.with_parts(name, []), self.read(name)
+        staying = []
+        for part in parts:
+            staying += sorted(held[part] - files) if held[part] & files else [part]
+        return self.with_parts(name, staying), self.with_parts(name, sorted(files)).read(name)
 
     def with_newest(self, name: str, rows: DataFrame, count: int) -> tuple[Manifest, DataFrame]:
         """This state without a table's ``count`` newest parts, and their rows plus ``rows``."""
         parts = self.parts.get(name)
         if not (count and parts):
             return self, rows
-        newest = dataclasses.replace(self, parts={name: parts[-count:]}).read(name)
-        rest = dataclasses.replace(self, parts={**self.parts, name: parts[:-count]})
-        return rest, newest.unionByName(rows)
+        newest = self.with_parts(name, parts[-count:]).read(name)
+        return self.with_parts(name, parts[:-count]), newest.unionByName(rows)
 
 
 def parts_to_merge(appends: int, fan_in: int) -> int:
@@ -98,6 +125,7 @@ class OutputFolder:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         base: Manifest | None = None,
+        layouts: Mapping[str, Layout] | None = None,
         notes: Mapping[str, Any] | None = None,
         job: str | None = None,
     ) -> Manifest:
@@ -114,14 +142,22 @@ class OutputFolder:
         number = self.commits + 1
         data = f"{self.uri}/data-{number:010d}-{uuid.uuid4().hex[:8]}"
         written = {**replace, **append}
-        in_parallel(partial(rows.write.parquet, f"{data}/{name}") for name, rows in written.items())
+        layouts = {name: (layouts or {}).get(name, Layout()) for name in written}
+        in_parallel(partial(layouts[n].write, rows, f"{data}/{n}") for n, rows in written.items())
 
         parts = {name: paths for name, paths in base.parts.items() if name not in replace}
         parts |= {name: [*parts.get(name, []), f"{data}/{name}"] for name in written}
         schemas = {name: rows.schema.toNullable().toDDL() for name, rows in written.items()}
+        laid_out = {**base.buckets, **{f"{data}/{name}": layouts[name] for name in written}}
         content = {
             "number": number,
             "parts": {name: [self._relative(p) for p in paths] for name, paths in parts.items()},
+            "buckets": {
+                self._relative(path): dataclasses.asdict(laid_out[path])
+                for paths in parts.values()
+                for path in paths
+                if isinstance(laid_out.get(path), Buckets)
+            },
             "schemas": {**base.schemas, **schemas},
             "notes": {**base.notes, **(notes or {}), "job": job},
         }
@@ -138,7 +174,9 @@ class OutputFolder:
     def _adopt(self, content: Mapping[str, Any]) -> Manifest:
         parts = {name: list(map(self._absolute, paths)) for name, paths in content["parts"].items()}
         self.commits = content["number"]
-        self.latest = Manifest(self.spark, parts, content["schemas"], content["notes"], self.uri)
+        buckets = {self._absolute(p): Buckets(**b) for p, b in content.get("buckets", {}).items()}
+        schemas, notes = content["schemas"], content["notes"]
+        self.latest = Manifest(self.spark, parts, schemas, notes, self.uri, buckets)
         return self.latest
 
 
