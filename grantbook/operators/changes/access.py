@@ -72,6 +72,7 @@ def grant_facts(state: Timeline, requests: DataFrame) -> DataFrame:
         ),
         Audit("grant", "access", "new_id", GRANT_DETAILS, by="actor_id"),
     ],
+    rivalry=["resource_id", "employee_id"],
 )
 def grant_resource_access(state: Timeline, requests: DataFrame) -> DataFrame:
     """Let ``employee_id`` use a document, at the request of its owner or of their manager.
@@ -104,6 +105,7 @@ def _with_grant(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("revoke", "access", "access_id", REVOKED, by="actor_id"),
     ],
     subject="access_id",
+    rivalry=["access_id"],
 )
 def revoke_resource_access(state: Timeline, requests: DataFrame) -> DataFrame:
     """Delete a grant for its grantor, its grantee or the grantee's manager.
@@ -124,6 +126,7 @@ def revoke_resource_access(state: Timeline, requests: DataFrame) -> DataFrame:
     arguments=["access_id", "actor_id"],
     effects=[Delete("resource_access", "access_id")],
     subject="access_id",
+    rivalry=["access_id"],
 )
 def revoke_granted_access(state: Timeline, requests: DataFrame) -> DataFrame:
     """Like ``revoke_resource_access``, but the owner takes the grantor's place. Not logged."""
@@ -148,6 +151,7 @@ def _with_pair_state(state: Timeline, requests: DataFrame) -> DataFrame:
         Insert("access_restrictions", "employee_id", restricted_employee_id="target_id"),
         Audit("add", "restriction", "new_id", ADDED_RESTRICTION, by="employee_id"),
     ],
+    rivalry=["employee_id", "target_id"],
 )
 def add_access_restriction(state: Timeline, requests: DataFrame) -> DataFrame:
     """Refuse future grants made by ``target_id``. Grants already held stay."""
@@ -168,6 +172,7 @@ def add_access_restriction(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("remove", "restriction", "restriction_id", REMOVED_RESTRICTION, by="actor_id"),
     ],
     subject="restriction_id",
+    rivalry=["restriction_id"],
 )
 def remove_access_restriction(state: Timeline, requests: DataFrame) -> DataFrame:
     """Delete one restriction for the employee who set it."""
@@ -212,6 +217,7 @@ _LIFT = Delete(
         ),
     ],
     subject="IF(effect = 'added', new_id, NULL)",
+    rivalry=["employee_id", "target_id"],
 )
 def restrict_access(state: Timeline, requests: DataFrame) -> DataFrame:
     """Switch a restriction on (``flag`` 1) or off, against ``target_id`` or else everyone.

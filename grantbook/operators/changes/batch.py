@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.operators.changes.intake import Intake, take_in
+from grantbook.operators.changes.intake import take_in
 from grantbook.operators.changes.procedure import Delete, Effect, Insert, Procedure, Update
-from grantbook.operators.changes.timeline import Change, StoredRows, Timeline
-from grantbook.operators.integrity.rows import apply_insert_defaults, delete_rows, update_rows
+from grantbook.operators.changes.settlement import settle
+from grantbook.operators.changes.timeline import Change
+from grantbook.operators.integrity.rows import apply_insert_defaults, delete_from, update_table
 from grantbook.operators.integrity.rules import outcomes
-from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.joins import lookup, union_all
-from grantbook.plans.lineage import measured
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import OUTCOMES, RESERVED_IDS, Catalog
 from grantbook.sources.requests import deliveries, read_requests
@@ -33,21 +31,6 @@ class Batch:
     outcomes: DataFrame
 
 
-@dataclass(frozen=True)
-class _Judgement:
-    verdicts: DataFrame
-    state: Timeline
-    # A checksum of what each effect does. Effects that no request has are left out.
-    digests: Mapping[Effect, int]
-    # The tables of which some request names an id that this batch has issued.
-    builds_on: set[str]
-
-    def depends_on(self, effect: Effect, is_own: bool) -> bool:
-        """A procedure settles conflicts between its own requests, but cannot foresee their rows."""
-        is_named = isinstance(effect, Insert) and effect.table in self.builds_on
-        return is_named or (not is_own and self.state.depends_on(effect))
-
-
 def apply_requests(
     catalog: Catalog,
     requests: DataFrame,
@@ -69,12 +52,17 @@ def apply_requests(
     if len(procedures) > 1 and (alone := [p.operation for p in procedures if p.runs_alone]):
         raise ValueError(f"{', '.join(alone)} cannot share a batch with other procedures")
     intake = take_in(catalog, requests, procedures, chained)
-    judged = _settle(judged_by or catalog, intake, groups, chained)
+    judged = settle(judged_by or catalog, intake, groups, chained)
 
     answers = [outcomes(judged[p].verdicts, p.operation, p.subject) for p in procedures]
     answers = union_all([*answers, *intake.refusals])
     verdicts = {p: _with_payload(judged[p].verdicts, requests, p) for p in procedures}
-    changes = [Change(effect, verdicts[p]) for p in procedures for effect in p.effects]
+    changes = [
+        Change(effect, verdicts[p])
+        for p in procedures
+        for effect in p.effects
+        if isinstance(effect, Insert) or effect in judged[p].digests
+    ]
     for table in TABLES:
         catalog = _apply(catalog, table, [c for c in changes if c.effect.table == table])
     last_ids = {table: ids.stop - 1 for table, ids in intake.issued.items()}
@@ -94,82 +82,6 @@ def run_batch(
     return replace(batch, catalog=batch.catalog.save(output, job))
 
 
-def _settle(
-    catalog: Catalog, intake: Intake, groups: Sequence[Sequence[Procedure]], chained: bool
-) -> dict[Procedure, _Judgement]:
-    """Judge every procedure against the effects of the others until no verdict changes.
-
-    Procedures depend on each other in circles: removing an employee voids their later grants, and
-    an earlier grant blocks the removal. But a verdict depends only on earlier requests, so each
-    pass puts at least the earliest wrong one right, and the fixed point is the serial result. The
-    number of passes follows the longest chain of such reversals, not the number of requests.
-    """
-    stored = {
-        procedure: StoredRows(catalog, calls, intake.size, repeatedly=len(intake.calls) > 1)
-        for procedure, calls in intake.calls.items()
-    }
-    judged: dict[Procedure, _Judgement] = {}
-    stale = set(intake.calls)
-    while stale:
-        for group in groups:
-            while due := [procedure for procedure in group if procedure in stale]:
-                stale.difference_update(due)
-                earlier = dict(judged)
-                results = in_parallel(
-                    partial(_judge, p, intake, stored[p], earlier, chained) for p in due
-                )
-                judged.update(zip(due, results))
-                stale.update(*(_affected(p, earlier, judged) for p in due))
-    return judged
-
-
-def _affected(
-    procedure: Procedure,
-    earlier: Mapping[Procedure, _Judgement],
-    judged: Mapping[Procedure, _Judgement],
-) -> list[Procedure]:
-    """The procedures that were judged against effects of ``procedure`` which have since changed."""
-    before = earlier[procedure].digests if procedure in earlier else {}
-    changed = [e for e in procedure.effects if judged[procedure].digests.get(e) != before.get(e)]
-    return [
-        other
-        for other, judgement in judged.items()
-        if any(judgement.depends_on(effect, other is procedure) for effect in changed)
-    ]
-
-
-def _judge(
-    procedure: Procedure,
-    intake: Intake,
-    stored: StoredRows,
-    judged: Mapping[Procedure, _Judgement],
-    chained: bool,
-) -> _Judgement:
-    changes = [Change(effect, j.verdicts) for j in judged.values() for effect in j.digests]
-    others = [change for change in changes if change.effect not in procedure.effects]
-    inserts = [change for change in changes if isinstance(change.effect, Insert)]
-    state = Timeline(stored, others, inserts if chained else None)
-
-    def checksum(effect: Effect) -> str:
-        values = ", ".join(v for v in effect.values.values() if v not in procedure.payload)
-        return f"bit_xor(IF({effect.applies}, xxhash64(request_id, {values}), NULL))"
-
-    def names_new_id(table: str, key: str) -> str:
-        ids = intake.issued.get(table, range(0))
-        return f"bool_or({key} >= {ids.start} AND {key} < {ids.stop})"
-
-    effects = {f"effect_{i}": effect for i, effect in enumerate(procedure.effects)}
-    verdicts = procedure.judge(state, intake.calls[procedure])
-    verdicts, found = measured(
-        verdicts,
-        **{name: checksum(effect) for name, effect in effects.items()},
-        **{f"{table}_{key}": names_new_id(table, key) for table, key in sorted(state.named)},
-    )
-    digests = {effect: found[name] for name, effect in effects.items() if found[name] is not None}
-    builds_on = {table for table, key in state.named if found[f"{table}_{key}"]}
-    return _Judgement(verdicts, state, digests, builds_on)
-
-
 def _with_payload(verdicts: DataFrame, requests: DataFrame, procedure: Procedure) -> DataFrame:
     if not procedure.payload:
         return verdicts
@@ -184,17 +96,15 @@ def _apply(catalog: Catalog, table: str, changes: Sequence[Change]) -> Catalog:
     added = [apply_insert_defaults(table, new, "request_ts") for new in inserts]
     for effect, verdicts in (change for change in deletes if not change.effect.by_key):
         events, on = effect.rows(verdicts), list(effect.values)
-        catalog = catalog.with_table(table, delete_rows(catalog[table], events.select(*on)))
+        catalog = delete_from(catalog, table, events.select(*on))
         added = [_not_deleted_later(rows, events, on) for rows in added]
     if added:
         catalog = catalog.with_rows(table, union_all(added).select(*TABLES[table].columns))
 
-    key = TABLES[table].key
     if by_key := _rows((change for change in deletes if change.effect.by_key), Delete):
-        gone = union_all(by_key).select(key)
-        catalog = catalog.with_table(table, delete_rows(catalog[table], gone))
+        catalog = delete_from(catalog, table, union_all(by_key).select(TABLES[table].key))
     if updates:
-        catalog = catalog.with_table(table, update_rows(catalog[table], union_all(updates), key))
+        catalog = update_table(catalog, table, union_all(updates))
     return catalog
 
 

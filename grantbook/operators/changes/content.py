@@ -47,6 +47,7 @@ def _with_access(state: Timeline, requests: DataFrame) -> DataFrame:
         Insert("resources", "title", "owner_id"),
         Audit("add", "resource", "new_id", ADDED_RESOURCE, by="owner_id"),
     ],
+    rivalry=["request_id"],
 )
 def add_resource(state: Timeline, requests: DataFrame) -> DataFrame:
     """Register a document for an existing owner. It starts without versions or grants."""
@@ -63,6 +64,7 @@ def add_resource(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("delete", "resource", "resource_id", REMOVED_RESOURCE, by="actor_id"),
     ],
     subject="resource_id",
+    rivalry=["resource_id"],
 )
 def remove_resource(state: Timeline, requests: DataFrame) -> DataFrame:
     """Delete a document and its grants for its owner. Anything else that hangs on it blocks."""
@@ -95,6 +97,7 @@ def remove_resource(state: Timeline, requests: DataFrame) -> DataFrame:
         Update("resources", "resource_id", "title"),
         Audit("version", "resource", "resource_id", ADDED_VERSION, by="actor_id"),
     ],
+    rivalry=["resource_id"],
 )
 def create_resource_version(state: Timeline, requests: DataFrame) -> DataFrame:
     """Append the next numbered version and retitle the document. Any employee may do so."""
@@ -126,6 +129,7 @@ def create_resource_version(state: Timeline, requests: DataFrame) -> DataFrame:
         Insert("resource_comments", "resource_id", employee_id="actor_id", comment_text="body"),
         Audit("add", "comment", "new_id", ADDED_COMMENT, by="actor_id"),
     ],
+    rivalry=["request_id"],
 )
 def add_comment(state: Timeline, requests: DataFrame) -> DataFrame:
     """Comment on a document that one owns or holds a grant on."""
@@ -141,6 +145,7 @@ def add_comment(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("update", "comment", "comment_id", UPDATED_COMMENT, by="actor_id"),
     ],
     subject="comment_id",
+    rivalry=["request_id"],
 )
 def update_comment(state: Timeline, requests: DataFrame) -> DataFrame:
     """Replace the text of one's own comment, even after losing access to the document."""
@@ -170,6 +175,7 @@ def update_comment(state: Timeline, requests: DataFrame) -> DataFrame:
         ),
         Audit("attach", "file", "new_id", ATTACHED_FILE, by="actor_id"),
     ],
+    rivalry=["request_id"],
 )
 def attach_file(state: Timeline, requests: DataFrame) -> DataFrame:
     """Attach a file to a document that one owns or holds a grant on. The stated size is trusted."""

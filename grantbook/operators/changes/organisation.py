@@ -32,6 +32,7 @@ UPDATED_SETTING = "access setting updated to: {flag}"
         Insert("departments", "name", "manager_id"),
         Audit("add", "department", "new_id", ADDED_ROOT),
     ],
+    rivalry=["request_id"],
 )
 def add_department(state: Timeline, requests: DataFrame) -> DataFrame:
     """Add a root department. The manager is not checked, because they may be hired later."""
@@ -44,6 +45,7 @@ def add_department(state: Timeline, requests: DataFrame) -> DataFrame:
         Insert("departments", "name", "manager_id", parent_id="department_id"),
         Audit("add", "department", "new_id", ADDED_CHILD),
     ],
+    rivalry=["request_id"],
 )
 def add_child_department(state: Timeline, requests: DataFrame) -> DataFrame:
     """Add a department below the existing ``department_id``."""
@@ -58,6 +60,7 @@ def add_child_department(state: Timeline, requests: DataFrame) -> DataFrame:
         Insert("employees", "first_name", "last_name", "department_id"),
         Audit("add", "employee", "new_id", ADDED_EMPLOYEE),
     ],
+    rivalry=["request_id"],
 )
 def add_employee(state: Timeline, requests: DataFrame) -> DataFrame:
     """Hire into an existing department. New employees accept grants."""
@@ -76,6 +79,7 @@ def add_employee(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("delete", "employee", "employee_id", REMOVED_EMPLOYEE),
     ],
     subject="employee_id",
+    rivalry=["employee_id"],
 )
 def remove_employee(state: Timeline, requests: DataFrame) -> DataFrame:
     """Remove an employee who manages nothing and to whom no row points, not even in the log."""
@@ -98,6 +102,7 @@ def remove_employee(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("update", "employee", "employee_id", UPDATED_SETTING),
     ],
     subject="employee_id",
+    rivalry=["request_id"],
 )
 def update_access_setting(state: Timeline, requests: DataFrame) -> DataFrame:
     """Store an employee's ``allow_access`` flag as given. Only 0 refuses grants."""

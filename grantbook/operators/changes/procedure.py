@@ -5,7 +5,7 @@ Effects map table columns to SQL expressions over an accepted request.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
@@ -37,6 +37,19 @@ class Effect:
         values = (f"{self._value(name)} AS {name}" for name in columns)
         return verdicts.where(self.applies).selectExpr("request_id", "request_ts", *values)
 
+    @property
+    def digest(self) -> str:
+        """SQL for a hash of all that a request does and other requests can see."""
+        fields = (TABLES[self.table].field(column) for column in self.values)
+        seen = (self.values[field.name] for field in fields if not field.is_bulky)
+        return f"xxhash64(request_id, {', '.join(f'{v}, ({v}) IS NULL' for v in seen)})"
+
+    def events(self, verdicts: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """Like :meth:`rows`, with each request's :attr:`digest` as ``_digest``."""
+        values = (f"{self._value(name)} AS {name}" for name in columns)
+        concerned = verdicts.where(self.applies)
+        return concerned.selectExpr("request_id", f"{self.digest} AS _digest", *values)
+
     def _value(self, column: str) -> str:
         default = TABLES[self.table].field(column).default
         return self.values.get(column, "NULL" if default is None else str(default))
@@ -100,6 +113,9 @@ class Procedure:
     of the judge's shuffles and are joined to the accepted requests afterwards. ``subject`` is the
     id that an accepted request's outcome reports. A procedure ``runs_alone`` if it changes
     something that other judges read only as stored.
+
+    Its requests bear on each other's verdicts only if they agree in the expressions ``rivalry``,
+    and such rivals are always judged together. Without any, that is all of them.
     """
 
     operation: str
@@ -109,6 +125,7 @@ class Procedure:
     subject: str
     payload: Sequence[str] = ()
     runs_alone: bool = False
+    rivalry: Sequence[str] = ()
 
     @property
     def argument_names(self) -> list[str]:
@@ -127,10 +144,12 @@ def procedure(
     subject: str = "new_id",
     payload: Sequence[str] = (),
     runs_alone: bool = False,
+    rivalry: Sequence[str] = (),
 ) -> Callable[[Judge], Procedure]:
     """Declare the decorated judge as the procedure for the operation of the same name."""
 
     def declare(judge: Judge) -> Procedure:
-        return Procedure(judge.__name__, judge, arguments, effects, subject, payload, runs_alone)
+        declared = (arguments, effects, subject, payload, runs_alone, rivalry)
+        return Procedure(judge.__name__, judge, *declared)
 
     return declare

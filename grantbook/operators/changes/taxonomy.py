@@ -56,6 +56,7 @@ def _of_kind(requests: DataFrame, kind: str) -> DataFrame:
         Insert("catalog_terms", "kind", "name", description="body"),
         Audit("create", "category", "new_id", CREATED_CATEGORY),
     ],
+    rivalry=["request_id"],
 )
 def create_category(state: Timeline, requests: DataFrame) -> DataFrame:
     """Add a category with ``body`` as its description. Names may repeat."""
@@ -76,6 +77,7 @@ def create_category(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("update", "category", "category_id", UPDATED_CATEGORY),
     ],
     subject="category_id",
+    rivalry=["request_id"],
 )
 def update_category(state: Timeline, requests: DataFrame) -> DataFrame:
     """Overwrite a category's name and description. An unknown id is accepted and just logged."""
@@ -93,6 +95,7 @@ def update_category(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("delete", "category", "category_id", DELETED_CATEGORY),
     ],
     subject="category_id",
+    rivalry=["category_id"],
 )
 def delete_category(state: Timeline, requests: DataFrame) -> DataFrame:
     """Delete a category that no document uses. An unknown id is accepted and just logged."""
@@ -131,6 +134,7 @@ def _judge_link(
         ),
         Audit("add", "category", "category_id", FILED, by="actor_id"),
     ],
+    rivalry=["resource_id", "category_id"],
 )
 def add_resource_category(state: Timeline, requests: DataFrame) -> DataFrame:
     """File a document under a category, once."""
@@ -143,6 +147,7 @@ def add_resource_category(state: Timeline, requests: DataFrame) -> DataFrame:
         Insert("resource_terms", "resource_id", "kind", term_id="tag_id", assigned_by="actor_id"),
         Audit("add", "tag", "tag_id", TAGGED, by="actor_id"),
     ],
+    rivalry=["resource_id", "tag_id"],
 )
 def add_tag_to_resource(state: Timeline, requests: DataFrame) -> DataFrame:
     """Tag a document, once per tag."""
@@ -156,6 +161,7 @@ def add_tag_to_resource(state: Timeline, requests: DataFrame) -> DataFrame:
         Audit("remove", "category", "category_id", UNFILED, by="actor_id"),
     ],
     subject="link_id",
+    rivalry=["link_id"],
 )
 def remove_resource_category(state: Timeline, requests: DataFrame) -> DataFrame:
     """Take a document out of a category. The actor is optional, but must exist to be logged."""
@@ -182,6 +188,7 @@ def remove_resource_category(state: Timeline, requests: DataFrame) -> DataFrame:
         Insert("catalog_terms", "kind", "name"),
         Audit("create", "tag", "new_id", CREATED_TAG),
     ],
+    rivalry=["lower(name)"],
 )
 def create_tag(state: Timeline, requests: DataFrame) -> DataFrame:
     """Add a tag as spelled, unless one differs from it only in case."""

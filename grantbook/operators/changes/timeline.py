@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.operators.changes.procedure import Delete, Effect, Insert, Update
+from grantbook.plans import bloom
 from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.joins import aggregates, lookup, union_all
-from grantbook.plans.lineage import materialize
+from grantbook.plans.lineage import counted, materialize
 from grantbook.plans.ordering import running
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import Catalog
@@ -23,9 +24,6 @@ _FOREVER = 2**63 - 1
 # Staff and vocabulary. Every other table is far larger than a batch of requests.
 _DIMENSIONS = {"departments", "employees", "catalog_terms"}
 
-# The ids named by a batch of up to this many calls are broadcast: some tens of megabytes at most.
-MAX_BROADCAST_CALLS = 500_000
-
 
 class Change(NamedTuple):
     """An effect, with the judged requests that may have it."""
@@ -45,6 +43,19 @@ class Matching:
         self.on: Mapping[str, str] = {name: name for name in columns} | renamed
 
 
+class Question(NamedTuple):
+    """That requests have looked at the rows of ``source``, so effects of a ``kind`` bear on them.
+
+    ``by_id`` is set if they can meet added rows only by naming their ids. For deletes, ``stored``
+    has all the ids of the stored rows that were looked at.
+    """
+
+    kind: type[Effect]
+    source: Matching
+    by_id: bool = False
+    stored: DataFrame | None = None
+
+
 class StoredRows:
     """The stored rows that one procedure's ``calls`` name.
 
@@ -57,7 +68,7 @@ class StoredRows:
     ):
         self.catalog = catalog
         self.batch_size = batch_size
-        self._calls = calls
+        self._calls, self._most_calls = calls, batch_size
         self._repeatedly = repeatedly
         self._excerpts: dict[tuple, DataFrame] = {}
 
@@ -72,15 +83,27 @@ class StoredRows:
             self._excerpts[key] = materialize(named) if self._repeatedly else named
         return self._excerpts[key]
 
+    def for_only(self, calls: DataFrame) -> StoredRows:
+        """The rows for some of the calls. The excerpts of a small batch are not worth cutting."""
+        return self if self.batch_size <= bloom.MAX_BROADCAST_KEYS else _FewerRows(self, calls)
+
     def _named(self, rows: DataFrame, source: Matching) -> DataFrame:
-        """If the batch is small, the table is not shuffled at all."""
+        """Whatever the size of the batch, the table is thinned out in its scan and not shuffled."""
         known = {column: key for column, key in source.on.items() if key in self._calls.columns}
         if not known:
             return rows
         named = self._calls.selectExpr(*(f"{key} AS {column}" for column, key in known.items()))
-        if self.batch_size <= MAX_BROADCAST_CALLS:
-            return rows.join(F.broadcast(named), list(known), "left_semi")
-        return lookup(rows, named.distinct(), list(known), "left_semi")
+        return bloom.narrowed(rows, named, self._most_calls)
+
+
+class _FewerRows(StoredRows):
+    def __init__(self, whole: StoredRows, calls: DataFrame):
+        super().__init__(whole.catalog, calls, whole.batch_size)
+        self._whole = whole
+        self._calls, self._most_calls = counted(calls)
+
+    def matching(self, source: Matching, columns: Sequence[str]) -> DataFrame:
+        return self._named(self._whole.matching(source, columns), source)
 
 
 class Timeline:
@@ -88,11 +111,11 @@ class Timeline:
 
     A row is visible from the request after the one that adds it (``_since``) up to and including
     the one that removes it (``_until``). Without ``changes``, every question is a plain join to the
-    stored table. ``consulted`` records which kinds of change could alter the answers given so far.
+    stored table. ``questions`` tell which changes could alter the answers given so far. The request
+    columns that they name must stay in the verdicts.
 
     Added rows always match by their values. ``nameable`` are the inserts whose rows a request may
-    also name by id, or None if ids can only mean stored rows. ``named`` records the tables and
-    request columns for which that mattered.
+    also name by id, or None if ids can only mean stored rows.
     """
 
     def __init__(
@@ -103,8 +126,7 @@ class Timeline:
     ):
         self.catalog = stored.catalog
         self.batch_size = stored.batch_size
-        self.consulted: set[tuple[type[Effect], str]] = set()
-        self.named: set[tuple[str, str]] = set()
+        self._questions: dict[tuple, Question] = {}
         self._stored = stored
         self._changes = list(changes)
         self._nameable = nameable
@@ -113,8 +135,9 @@ class Timeline:
         """Let later questions see an effect of the procedure that is being judged."""
         self._changes.append(Change(effect, verdicts))
 
-    def depends_on(self, effect: Effect) -> bool:
-        return any(isinstance(effect, kind) and effect.table == t for kind, t in self.consulted)
+    @property
+    def questions(self) -> list[Question]:
+        return list(self._questions.values())
 
     def stored(self, source: Matching, *columns: str) -> DataFrame:
         """The matching rows as they were before the batch, with their ids and ``columns``."""
@@ -142,7 +165,7 @@ class Timeline:
         needed = [primary, *columns.values(), *(["kind"] if kind else [])]
         lives = [self._stored_lifetimes(source, *needed).selectExpr("*", "bigint(NULL) AS _since")]
         if self._nameable is not None:
-            self.named.add((table, key))
+            self._ask(Question(Insert, source, by_id=True))
             if inserts := [change for change in self._nameable if change.effect.table == table]:
                 lives.append(self._added_lifetimes(inserts, needed))
         rows = union_all(lives).where(f"kind = '{kind}'" if kind else "true")
@@ -176,7 +199,7 @@ class Timeline:
         for source, stored in zip(sources, excerpts):
             renamed = [f"{column} AS {key}" for column, key in source.on.items()]
             lasting.append(stored.selectExpr(*renamed, "CAST(NULL AS bigint) AS _since", "_until"))
-            if not (inserts := self._consult(Insert, source.table)):
+            if not (inserts := self._ask(Question(Insert, source))):
                 continue
             added = self._added_lifetimes(inserts, list(source.on))
             if "_until" in added.columns:
@@ -199,7 +222,7 @@ class Timeline:
         renamed = [f"{column} AS {key}" for column, key in source.on.items()]
         steps = [
             effect.rows(verdicts).selectExpr(*renamed, "request_id", "1 AS _step")
-            for effect, verdicts in self._consult(Delete, source.table)
+            for effect, verdicts in self._ask(Question(Delete, source, stored=self.stored(source)))
             if effect.values.keys() == source.on.keys()
         ]
         return self._total_before(requests, steps, list(source.on.values()), name)
@@ -211,7 +234,7 @@ class Timeline:
             effect.rows(verdicts, [key, column]).selectExpr(
                 key, "request_id", f"struct({column} AS value) AS _set", "true AS _is_event"
             )
-            for effect, verdicts in self._consult(Update, table)
+            for effect, verdicts in self._ask(Question(Update, Matching(table, key)))
             if column in effect.values
         ]
         if not updates:
@@ -227,14 +250,19 @@ class Timeline:
         refreshed = merged.where("_is_event IS NULL").withColumn(column, current)
         return refreshed.select(requests.columns)
 
-    def _consult(self, kind: type[Effect], table: str) -> list[Change]:
-        self.consulted.add((kind, table))
+    def _ask(self, question: Question) -> list[Change]:
+        kind, source, by_id, _ = question
+        self._questions.setdefault((kind, source.table, *source.on.items(), by_id), question)
+        return self._changes_of(kind, source.table)
+
+    def _changes_of(self, kind: type[Effect], table: str) -> list[Change]:
         return [c for c in self._changes if isinstance(c.effect, kind) and c.effect.table == table]
 
     def _stored_lifetimes(self, source: Matching, *columns: str) -> DataFrame:
         """The stored rows with ``_until``, the first request that deletes each."""
-        rows = self.stored(source, *columns).selectExpr("*", f"{_FOREVER} AS _until")
-        return self._until_first(rows, self._consult(Delete, source.table))
+        rows = self.stored(source, *columns)
+        deletes = self._ask(Question(Delete, source, stored=rows))
+        return self._until_first(rows.selectExpr("*", f"{_FOREVER} AS _until"), deletes)
 
     @staticmethod
     def _until_first(rows: DataFrame, deletes: Iterable[Change]) -> DataFrame:
@@ -254,7 +282,7 @@ class Timeline:
 
     def _added_lifetimes(self, inserts: Sequence[Change], columns: Sequence[str]) -> DataFrame:
         """The rows added to one table with ``_since``, and ``_until`` if they can be deleted."""
-        deletes = self._consult(Delete, inserts[0].effect.table)
+        deletes = self._changes_of(Delete, inserts[0].effect.table)
         by_key = [c for c in deletes if c.effect.by_key and self._nameable is not None]
         by_values = [c for c in deletes if not c.effect.by_key]
         columns = sorted(set(columns).union(*(c.effect.values for c in by_key + by_values)))

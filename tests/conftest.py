@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from grantbook import Catalog, session
-from grantbook.operators.changes import timeline
+from grantbook.plans import bloom
 from tests.support.crowd import crowded_tables
 from tests.support.settings import AS_ON_A_CLUSTER, session_settings
 from tests.support.tables import write_tables
@@ -63,4 +63,4 @@ def configure(spark):
 @pytest.fixture
 def as_on_a_cluster(configure, monkeypatch):
     configure(AS_ON_A_CLUSTER)
-    monkeypatch.setattr(timeline, "MAX_BROADCAST_CALLS", 0)
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_KEYS", 0)

@@ -9,8 +9,9 @@ import pytest
 
 from grantbook import Catalog, read_requests
 from grantbook.jobs import journal
-from grantbook.operators.changes import access, batch, content, organisation, queries
+from grantbook.operators.changes import access, content, organisation, queries
 from grantbook.operators.changes.batch import apply_requests
+from grantbook.operators.changes.settlement import Settlement
 from grantbook.plans.concurrency import in_parallel
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import AUDIT_LOG, OUTCOMES
@@ -133,20 +134,20 @@ def test_a_request_may_name_an_id_just_issued(spark, tmp_path, monkeypatch, batc
 
 
 def test_later_passes_scan_no_large_table_again(spark, crowd, monkeypatch):
-    judge, passes, scanned = batch._judge, Counter(), defaultdict(set)
+    judge, passes, scanned = Settlement._judge, Counter(), defaultdict(set)
     writer, judging = type(spark.range(1).write), threading.local()
     write = writer.parquet
 
-    def counting(procedure, *arguments):
+    def counting(self, procedure, *arguments):
         passes[procedure] += 1
         judging.again = passes[procedure] > 1
-        return judge(procedure, *arguments)
+        return judge(self, procedure, *arguments)
 
     def recording(self, path):
         scanned[getattr(judging, "again", False)].update(self._df.inputFiles())
         write(self, path)
 
-    monkeypatch.setattr(batch, "_judge", counting)
+    monkeypatch.setattr(Settlement, "_judge", counting)
     monkeypatch.setattr(writer, "parquet", recording)
     stages = [content.remove_resource, content.create_resource_version]
     apply_requests(Catalog.open(spark, crowd), read_requests(spark, crowd), *stages)
