@@ -1,4 +1,4 @@
-"""A sorted copy of who holds what, so that a micro-batch need not scan all grants."""
+"""A copy of who holds what in hash folders, so that a micro-batch need not scan all grants."""
 
 from __future__ import annotations
 
@@ -8,30 +8,32 @@ import math
 from pyspark.sql import DataFrame
 
 from grantbook.sources.catalog import Catalog
+from grantbook.sources.layouts import Folders
 from grantbook.sources.output import OutputFolder
 
-# About one Parquet page, which is the least that a scan can read.
 ROWS_PER_BUCKET = 10_000
+# The folders are listed once when a stream starts. Beyond this many, they grow instead.
 _MAX_BUCKETS = 100_000
 
 
 class HeldPairs:
-    """The distinct ``(resource_id, employee_id)`` of the stored grants, sorted by a hash bucket.
+    """The distinct ``(resource_id, employee_id)`` of the stored grants, in a folder per bucket.
 
     The copy lies inside the stream's ``output``, and is written again only if the grants' files
-    have changed. Parquet statistics let a scan skip the buckets that a batch does not touch.
+    have changed. A pair's bucket is a hash of both ids, so a widely shared document fills none.
+    Spark prunes folders by name, so a batch reads one bucket per request at most.
     """
 
     def __init__(self, catalog: Catalog, output: str):
         grants = catalog["resource_access"]
         files = hashlib.sha256("\n".join(sorted(grants.inputFiles())).encode()).hexdigest()
-        version = {"files": files, "rows": grants.count()}
+        version = {"files": files, "rows": grants.count(), "layout": "folders"}
         copy = OutputFolder(catalog.spark, f"{output}/held_pairs")
         if copy.latest is None or copy.latest.notes["version"] != version:
             buckets = min(max(1, math.ceil(version["rows"] / ROWS_PER_BUCKET)), _MAX_BUCKETS)
             pairs = _with_bucket(grants.select("resource_id", "employee_id").distinct(), buckets)
             notes = {"version": version, "buckets": buckets}
-            copy.commit(replace={"pairs": pairs.orderBy("bucket")}, notes=notes)
+            copy.commit(replace={"pairs": pairs}, layouts={"pairs": Folders("bucket")}, notes=notes)
         self._catalog, self._copy = catalog, copy.latest
 
     def catalog_for(self, asked: DataFrame) -> Catalog:

@@ -14,6 +14,7 @@ from grantbook.jobs.snapshot import compact_snapshot
 from grantbook.plans.lineage import scratch_folder
 from grantbook.sources.output import OutputFolder
 from grantbook.streaming import audit, comments, held_pairs, runner
+from tests.support.metrics import rows_scanned
 from tests.support.tables import SQL, bag, read_tables, run_sql, tuples, write_table, write_tables
 
 SOURCES = {
@@ -105,13 +106,19 @@ def test_many_batches_leave_no_scratch_and_few_parts(
         assert sum(output in part for part in parts) in (0, 2)
 
 
-def test_a_batch_reads_only_the_grants_near_its_own(spark, crowd, tmp_path, monkeypatch):
-    monkeypatch.setattr(held_pairs, "ROWS_PER_BUCKET", 1)
+def test_a_batch_reads_only_the_grants_near_its_own(spark, tmp_path):
+    grants = spark.range(3_000_000).selectExpr(
+        "id AS access_id",
+        "IF(id % 3 = 0, 1, id) AS resource_id",
+        "id AS employee_id",
+        *(f"NULL AS {name}" for name in ("granted_by", "granted_at", "is_manager_granted")),
+    )
     for _ in range(2):
-        pairs = held_pairs.HeldPairs(Catalog.open(spark, crowd), str(tmp_path))
-    near = pairs.catalog_for(spark.sql("VALUES (1L, 4L)"))["resource_access"]
-    assert (1, 4) in tuples(near, "resource_id", "employee_id") and near.count() < 6
-    assert "EqualTo(bucket" in near._jdf.queryExecution().executedPlan().toString()
+        pairs = held_pairs.HeldPairs(Catalog.of(spark, resource_access=grants), str(tmp_path))
+    asked = spark.range(30).selectExpr("1L AS resource_id", "id * 1001 AS employee_id")
+    near = pairs.catalog_for(asked)["resource_access"]
+    assert asked.join(near, asked.columns).count() == 10
+    assert 0 < rows_scanned(near.selectExpr("max(employee_id)")) < 0.15 * 3_000_000
     assert len(list(tmp_path.glob("held_pairs/data-*"))) == 1
 
 
