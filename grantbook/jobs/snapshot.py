@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from grantbook.operators.reports.views import register_views
 from grantbook.plans.joins import aggregates, union_all
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import OUTCOMES, Catalog
+from grantbook.sources.layouts import Buckets
 
 QUARANTINE = "rejected_rows"
 
@@ -29,6 +32,17 @@ _ACCESS_PATHS = {
     OUTCOMES: ["request_id"],
 }
 
+# Most reports count grants by grantee and join them to the staff, so both go into matching buckets.
+_BUCKET_ORDERS = {
+    "employees": ["employee_id"],
+    "resource_access": ["employee_id", "resource_id", "access_id"],
+}
+GRANTS_PER_BUCKET = 4_000_000
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
+
+# A bucket is one task's work, so none may be more than this many times its due size.
+_MAX_BUCKET_SKEW = 2
+
 
 def load_catalog_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load an export into a snapshot in which all limits and foreign keys hold.
@@ -51,20 +65,36 @@ def compact_snapshot(spark: SparkSession, folder: str, output: str | None = None
 
     A snapshot lists unchanged tables where they lie and gathers a part per batch. The compacted
     one needs none of the older folders. Returns the number of rows written to each stored table.
+
+    Grants and employees are written in buckets by employee, unless somebody holds so many grants
+    that one bucket would hold up every report. Until either table changes, reports then count and
+    join them without a shuffle.
     """
     catalog = Catalog.open(spark, folder)
     catalog = catalog.with_last_ids(catalog.last_ids(TABLES))
+    layouts = _bucket_layouts(catalog["resource_access"])
     for name in catalog.stored.parts:
         # The key comes last, so that a hot document's rows still spread over many files.
         order = _ACCESS_PATHS.get(name, []) + ([TABLES[name].key] if name in TABLES else [])
-        catalog = catalog.with_table(name, catalog[name].orderBy(order) if order else catalog[name])
-    compacted = catalog.save(output, "compact_snapshot")
+        rows = catalog[name].orderBy(order) if order and name not in layouts else catalog[name]
+        catalog = catalog.with_table(name, rows)
+    compacted = catalog.save(output, "compact_snapshot", layouts)
     return union_all(
         compacted[name].selectExpr(f"'{name}' AS table_name", "count(*) AS rows_written")
         for name in TABLES
     )
 
 
+def _bucket_layouts(grants: DataFrame) -> dict[str, Buckets]:
+    total = grants.count()
+    count = min(max(ceil(total / GRANTS_PER_BUCKET), _MIN_BUCKETS), _MAX_BUCKETS)
+    sizes = grants.groupBy(F.expr(f"pmod(hash(employee_id), {count})")).count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    if largest > _MAX_BUCKET_SKEW * max(total / count, GRANTS_PER_BUCKET):
+        return {}
+    return {name: Buckets(count, order) for name, order in _BUCKET_ORDERS.items()}
+
+
 def _as_quarantine(table: str, rejected: DataFrame) -> DataFrame:
     layout = TABLES[table]
     return rejected.selectExpr(

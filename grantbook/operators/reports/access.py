@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import FULL_NAME
-from grantbook.operators.staff import department_resources, members, named_members, postings
-from grantbook.plans.joins import Ids, aggregates, lookup, only, with_counts
+from grantbook.operators.staff import department_resources, members, postings
+from grantbook.plans.joins import Ids, aggregates, lookup, only, with_own_counts
 from grantbook.plans.ordering import SLICE, sliced, top_rows
 from grantbook.sources.catalog import Catalog
 
@@ -23,8 +23,12 @@ _GRANT_COUNTS = {
 
 def access_by_employee(catalog: Catalog) -> DataFrame:
     """How many grants each member of a department holds, and how many of them a manager made."""
-    staff = named_members(catalog)
-    counted = with_counts(staff, catalog["resource_access"], "employee_id", **_GRANT_COUNTS)
+    staff = with_own_counts(
+        catalog["employees"], catalog["resource_access"], "employee_id", **_GRANT_COUNTS
+    )
+    counted = staff.join(catalog["departments"], "department_id").selectExpr(
+        "employee_id", f"{FULL_NAME} AS employee_name", "name AS department", *_GRANT_COUNTS
+    )
     return counted.orderBy(F.desc("access_count"), "employee_id")
 
 
@@ -38,14 +42,14 @@ def access_by_resource(catalog: Catalog) -> DataFrame:
         .join(owners, "owner_id")
         .selectExpr("resource_id", "title AS resource_title", "owner_name", "owner_department")
     )
-    counted = with_counts(documents, catalog["resource_access"], "resource_id", **_GRANT_COUNTS)
+    counted = with_own_counts(documents, catalog["resource_access"], "resource_id", **_GRANT_COUNTS)
     return counted.orderBy(F.desc("access_count"), "resource_id")
 
 
 def grants_issued(catalog: Catalog, department_id: Ids = None) -> DataFrame:
     """How many grants each employee of a department has made."""
     made = catalog["resource_access"].selectExpr("granted_by AS employee_id")
-    counted = with_counts(
+    counted = with_own_counts(
         _named_staff(catalog, department_id), made, "employee_id", granted_access_count="count(*)"
     )
     return _by_department(counted, "granted_access_count")
@@ -110,7 +114,7 @@ def team_access(catalog: Catalog) -> DataFrame:
         "employee_id AS manager_id", "first_name AS manager_first", "last_name AS manager_last"
     )
     teams = catalog["departments"].join(managers, "manager_id")
-    staff = with_counts(
+    staff = with_own_counts(
         catalog["employees"], catalog["resource_access"], "employee_id", held="count(*)"
     )
     return (

@@ -63,6 +63,15 @@ def with_counts(rows: DataFrame, facts: DataFrame, on: str, **counts: str) -> Da
     return lookup(rows, totals, on).fillna(0, list(counts))
 
 
+def with_own_counts(rows: DataFrame, facts: DataFrame, key: str, **counts: str) -> DataFrame:
+    """:func:`with_counts` where ``key`` is unique in ``rows``, so that the join has no skew.
+
+    If both sides are stored in buckets by ``key``, nothing is shuffled.
+    """
+    totals = facts.groupBy(key).agg(*aggregates(**counts))
+    return rows.join(totals, key, "left").fillna(0, list(counts))
+
+
 def aggregates(**values: str) -> list[Column]:
     """Named SQL expressions, as ``agg`` takes them."""
     return [F.expr(f"{value} AS {name}") for name, value in values.items()]

@@ -72,8 +72,11 @@ def test_a_compacted_snapshot_has_the_same_rows_in_files_of_its_own(spark, crowd
         "resource_terms": ["kind", "term_id", "link_id"],
     }.items():
         files = sorted(Path(output).glob(f"data-*/{name}/*.parquet"))
-        keys = [tuple(row.values()) for row in pq.read_table(files, columns=order).to_pylist()]
-        assert keys == sorted(keys) != []
+        is_bucketed = after.stored.parts[name][0] in after.stored.buckets
+        assert is_bucketed == (name == "resource_access")
+        for run in files if is_bucketed else [files]:
+            keys = [tuple(row.values()) for row in pq.read_table(run, columns=order).to_pylist()]
+            assert keys == sorted(keys) != []
 
 
 def test_reports_are_written_in_order_and_replaced_by_a_rerun(spark, crowd, output):
