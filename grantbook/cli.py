@@ -50,7 +50,7 @@ ENTRY_POINTS = entry_points(*_MODULES)
 
 
 def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
-    """Run a SQL statement over the catalogue's tables and views."""
+    """Run a SQL statement over the catalogue's tables, views and lookup functions."""
     register_views(Catalog.open(spark, folder))
     return spark.sql(statement)
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from grantbook.operators.lookups import directory, documents, predicates, search
+from grantbook.operators.lookups import directory, documents, predicates, routines, search
+from grantbook.operators.reports.views import register_views
 from grantbook.schema import REQUESTS_DDL
 from grantbook.sources.catalog import Catalog
 from grantbook.sources.requests import calls, deliveries, read_requests
@@ -96,6 +97,16 @@ def search_visible_resources(spark: SparkSession, folder: str) -> DataFrame:
     return search.answer_visible_searches(Catalog.open(spark, folder), requests)
 
 
+def register_sql_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Make the nine lookups callable from SQL, and try them on the whole catalogue.
+
+    Each is called for every department, employee, document or category, and the search for "guide"
+    in every category. Returns for each call the number of rows and their lowest and highest id.
+    """
+    register_views(Catalog.open(spark, folder))
+    return routines.control_figures(spark)
+
+
 def validate_request_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each request whether its department, employee and document exist."""
     catalog = Catalog.open(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from grantbook.operators.lookups.routines import register_routines
 from grantbook.operators.reports.access import access_by_employee, access_by_resource
 from grantbook.schema import TABLES
 from grantbook.sources.catalog import AUDIT_LOG, Catalog
@@ -34,7 +35,10 @@ _KIND_VIEWS = {
 
 
 def register_views(catalog: Catalog) -> None:
-    """Create a temporary view for every table, every kind of term and both access reports."""
+    """Create a temporary view for every table, every kind of term and both access reports.
+
+    The lookups become table functions over those views.
+    """
     for name in TABLES:
         catalog[name].createOrReplaceTempView(name)
     catalog[AUDIT_LOG].createOrReplaceTempView("logs")
@@ -42,3 +46,4 @@ def register_views(catalog: Catalog) -> None:
         catalog[table].where(f"kind = '{kind}'").selectExpr(*columns).createOrReplaceTempView(name)
     for name, report in REPORT_VIEWS.items():
         report(catalog).createOrReplaceTempView(name)
+    register_routines(catalog.spark)
