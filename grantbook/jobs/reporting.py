@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantbook.operators.lookups.documents import document_records
 from grantbook.operators.reports import access
 from grantbook.operators.reports.views import REPORT_VIEWS
+from grantbook.operators.reviews.periods import access_periods
 from grantbook.plans.joins import union_all
 from grantbook.sources.catalog import Catalog
 from grantbook.sources.output import OutputFolder
@@ -52,3 +53,14 @@ def resource_catalog_export(
     target = OutputFolder(spark, output)
     written = target.commit(replace={"documents": records}, job="resource_catalog_export")
     return written.read("documents")
+
+
+def build_access_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the table ``access_history``: the periods in which each employee held each document.
+
+    It is rebuilt from the stored grants and, for those that are gone, the audit log. Auditors ask
+    it who had access when, with ``periods.held_during``.
+    """
+    history = {"access_history": access_periods(Catalog.open(spark, folder))}
+    written = OutputFolder(spark, output).commit(replace=history, job="build_access_history")
+    return written.read("access_history")
