@@ -182,8 +182,8 @@ class _Search:
         return needs.min(axis=1, where=needs <= self.ceilings[anchors], initial=_HIGHEST)
 
     def _offer(self, best: Best, anchors: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        each = scores[:, None]
-        hits, windows = np.nonzero((self.floors[anchors] <= each) & (each <= self.ceilings[anchors]))
+        floors, each, ceilings = self.floors[anchors], scores[:, None], self.ceilings[anchors]
+        hits, windows = np.nonzero((floors <= each) & (each <= ceilings))
         best.offer(anchors[hits] * self.floors.shape[1] + windows, scores[hits], ids[hits])
 
 
