@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from grantbook.llm.arrays import as_bytes, bounds_of, concatenated, lists, stretches
 from grantbook.llm.frames import texts_of
@@ -42,7 +43,8 @@ _TEXT_BYTES, _INDEXED_BYTES = 512 << 10, 64 << 10
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """``(doc_id, ids)`` for every row, repeated or without an id. An empty text has no ids.
 
-    The ids are those of the ``tokenizers`` library with ``add_special_tokens=False``.
+    The ids are those of the ``tokenizers`` library with ``add_special_tokens=False``. A long text
+    is encoded whole by one task, which needs some 30 times its size.
     """
     codec = _shared_codec(docs, tokenizer_file)
     return map_chunks(
@@ -110,6 +112,7 @@ class Codec:
             raise ValueError("a merge is ranked ahead of a merge that makes one of its parts")
 
         self._byte_ids = [vocabulary[character] for character in alphabet]
+        self._splitter = ByteLevel(add_prefix_space=False)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
         self._added_token = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -148,12 +151,18 @@ class Codec:
                 if part in self._added:
                     symbols += (self._added[part], _GAP)
                     continue
-                for word in _PRE_TOKEN.findall(part):
+                for word in self._pre_tokens(part):
                     symbols += map(self._byte_ids.__getitem__, word.encode())
                     symbols.append(_GAP)
             bounds.append(len(symbols))
         return symbols, bounds
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        """Beyond ASCII, what counts as a letter depends on the tokenizer's own Unicode tables."""
+        if text.isascii():
+            return _PRE_TOKEN.findall(text)
+        return [text[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(text)]
+
     def _merge(self, symbols: list[int]) -> None:
         """Apply all merges in place. A merged token stands at the position of its first byte."""
         rank_of = self._ranks.get

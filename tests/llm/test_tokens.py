@@ -1,12 +1,14 @@
 """BPE and token files against the ``tokenizers`` library."""
 
 import hashlib
+import unicodedata
 import zlib
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -44,6 +46,19 @@ def test_any_mix_of_awkward_fragments_encodes_as_in_the_library(codec, tokenizer
     assert codec.decode(ids, bounds) == texts
 
 
+def test_letters_of_any_unicode_version_are_split_as_in_the_library(codec, tokenizer):
+    """Samples the code points, and takes all letters and digits that Python does not know yet."""
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x110000)])
+    is_word = regex.compile(r"[\p{L}\p{N}]").match
+    texts = [
+        f"a{c}'s"
+        for c in characters
+        if ord(c) % 61 == 0 or is_word(c) and unicodedata.category(c) == "Cn"
+    ]
+    expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert lists(*codec.encode(pa.array(texts))).to_pylist() == expected
+
+
 def test_encoding_and_decoding_odd_rows(spark, tokenizer):
     encoded = bpe.encode(frame(spark, ROWS))
     assert bag(tuples(encoded)) == bag((i, ids_of(tokenizer, text)) for i, text in ROWS)
