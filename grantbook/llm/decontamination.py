@@ -9,6 +9,9 @@
 3. A candidate is verified on real words: the weighted share of the passage's shingles that the
    stretch of the document around it contains.
 
+Items often share an instruction or a template. An item's *own* shingles are those that the fewest
+items have. Only the part of a passage that holds them is indexed, and a match must contain them.
+
 Documents are not shuffled. They stream past the index, and only candidates leave their task.
 """
 
@@ -31,9 +34,11 @@ BLOCKS = 5
 MIN_LINE_WORDS = 10
 # A longer item is sought in even pieces, any of which gives it away.
 MAX_PASSAGE_WORDS = 64
+# A piece gives an item away if it has this many of its own shingles, or no other piece has more.
+MIN_OWN_SHINGLES = 6
 
 # Window sizes in word pairs. They are odd, so no vote is tied, and the last must be 2**n - 1.
-WINDOW_SIZES = (3, 5, 7, 11, 15, 21, 31)
+WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 21, 31)
 
 # One pass over the documents broadcasts at most about this many index entries of 8 bytes,
 # and this many windows of some 100 bytes.
@@ -44,6 +49,10 @@ _BLOCK_BITS = math.ceil(64 / BLOCKS)
 # Words around a candidate, for what a copy may have had inserted.
 _MARGIN = 8
 
+# Scripts without spaces: Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+_WORD = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
+
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 9
@@ -79,13 +88,15 @@ def benchmark_matches(
 ) -> DataFrame:
     """``(doc_id, item_id, similarity)`` where a document holds an ``(item_id, text)`` item.
 
-    Words are runs of letters and digits, in lower case. A shingle weighs less the more items have
-    it, so a template alone is no match. Items that are null or under five words match nothing.
-    Verbatim copies are always found, and edited ones if a window stays within ``radius`` bits.
+    Words are runs of letters and digits, in lower case, or single letters in scripts that have no
+    spaces. A shingle weighs less the more items have it, and a template alone is no match. An item
+    under five words is one shingle, and one without words, or null, matches nothing. Verbatim
+    copies are always found, and edited ones if a window stays within ``radius`` bits. A long text
+    is scanned whole by one task, in linear time.
     """
-    passages = materialize(_passages(benchmark))
-    offsets = F.explode(positions(F.expr("length - size")))
-    windows = fingerprinted(_with_features(passages).withColumn("offset", offsets), "offset")
+    passages = materialize(_weighted(materialize(_passages(benchmark)), benchmark))
+    offsets = F.expr("explode(sequence(own_start, own_end - size - 1))")
+    windows = _fingerprinted_words(_with_features(passages).withColumn("offset", offsets), "offset")
     windows, found = measured(
         windows.select("size", "fingerprint", "passage", "offset", "length"),
         total="count(*)",
@@ -152,32 +163,61 @@ def with_block_keys(windows: DataFrame) -> DataFrame:
 
 
 def _passages(benchmark: DataFrame) -> DataFrame:
-    """What is sought: ``passage``, ``item_id``, ``words``, ``length`` and a window ``size``."""
+    """``passage``, ``words`` and ``item_id``, with ``item`` to tell apart texts under one id."""
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
+    items = items.withColumn("item", F.xxhash64(_words("text")))
     own_lines = (
         items.withColumn("line", F.explode(F.split("text", "\n")))
         .groupBy(_words("line").alias("words"))
-        .agg(*aggregates(item_id="min(item_id)", own="min(xxhash64(text)) = max(xxhash64(text))"))
-        .where(f"own AND size(words) >= {MIN_LINE_WORDS}")
-    )
-    whole = items.select("item_id", _words("text").alias("words"))
-    fitting = " ".join(
-        f"WHEN size(words) >= {size + _stride(size)} THEN {size}" for size in WINDOW_SIZES[::-1]
+        .agg(*aggregates(item_id="min(item_id)", item="min(item)", last="max(item)"))
+        .where(f"item = last AND size(words) >= {MIN_LINE_WORDS}")
     )
+    whole = items.select("item_id", "item", _words("text").alias("words"))
     begin, end = "piece * size(words) div pieces", "(piece + 1) * size(words) div pieces"
+    piece = f"slice(words, int({begin}) + 1, int({end} - {begin})) AS words"
     return (
-        whole.unionByName(own_lines.drop("own"))
-        .where(f"size(words) >= {SHINGLE_WORDS}")
+        whole.unionByName(own_lines.drop("last"))
         .withColumn("pieces", F.expr(f"ceil(size(words) / {MAX_PASSAGE_WORDS})"))
         .withColumn("piece", F.explode(positions(F.col("pieces"))))
-        .selectExpr("item_id", f"slice(words, int({begin}) + 1, int({end} - {begin})) AS words")
+        .selectExpr("item_id", "item", piece)
         .distinct()
-        .selectExpr(
-            "*",
-            "monotonically_increasing_id() AS passage",
-            "size(words) AS length",
-            f"CASE {fitting} END AS size",
-        )
+        .selectExpr("*", "monotonically_increasing_id() AS passage")
+    )
+
+
+def _weighted(passages: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The passages that give an item away, with their shingles as ``sought``.
+
+    Their own shingles lie from word ``own_start`` up to ``own_end``, which sets a window ``size``.
+    """
+    holders = (
+        benchmark.select(_words(F.col("text").cast("string")).alias("words"))
+        .distinct()
+        .select(F.explode(F.array_distinct(_shingles("words"))).alias("shingle"))
+        .groupBy("shingle")
+        .count()
+    )
+    placed = passages.select("passage", "item", F.posexplode(_shingles("words")))
+    own = aggregates(
+        sought="sort_array(collect_set(struct(shingle, 1 / count AS weight, is_own)))",
+        n_own="count_if(is_own)",
+        own_start="min(IF(is_own, pos, NULL))",
+        own_end=f"max(IF(is_own, pos, NULL)) + {SHINGLE_WORDS}",
+    )
+    fitting = " ".join(
+        f"WHEN own_end - own_start >= {size + _stride(size)} THEN {size}"
+        for size in reversed(WINDOW_SIZES)
+    )
+    return (
+        lookup(placed.withColumnRenamed("col", "shingle"), holders, "shingle")
+        .selectExpr("*", "count = min(count) OVER (PARTITION BY item) AS is_own")
+        .groupBy("item", "passage")
+        .agg(*own)
+        .selectExpr("*", "max(n_own) OVER (PARTITION BY item) AS most")
+        .where(f"n_own >= least(most, {MIN_OWN_SHINGLES})")
+        .join(passages, ["item", "passage"])
+        .withColumns({"length": F.size("words"), "own_end": F.least("own_end", F.size("words"))})
+        .withColumn("size", F.expr(f"CASE {fitting} ELSE 0 END"))
     )
 
 
@@ -190,7 +230,7 @@ def _probes(docs: DataFrame, sizes: list[int]) -> DataFrame:
         .selectExpr("*", f"inline(array({ladder}))")
         .withColumn("start", F.explode(starts))
     )
-    return with_block_keys(fingerprinted(windows, "start"))
+    return with_block_keys(_fingerprinted_words(windows, "start"))
 
 
 def _candidates(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
@@ -207,28 +247,38 @@ def _candidates(probes: DataFrame, windows: DataFrame, radius: int) -> DataFrame
 
 
 def _verified(candidates: DataFrame, passages: DataFrame, threshold: float) -> DataFrame:
-    distinct_shingles = F.array_distinct(shingles(F.col("words"), SHINGLE_WORDS))
-    sought = passages.select("passage", "item_id", F.explode(distinct_shingles).alias("shingle"))
-    weights = sought.groupBy("shingle").agg(F.expr("1 / count(DISTINCT struct(item_id)) AS weight"))
-    weighted = (
-        lookup(sought, weights, "shingle")
-        .groupBy("passage", "item_id")
-        .agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS sought"))
-    )
-    contained = """round(
-        aggregate(sought, 0D, (sum, s) -> sum + IF(array_contains(held, s.shingle), s.weight, 0))
-        / aggregate(sought, 0D, (sum, s) -> sum + s.weight), 9)"""
+    def contained(weight: str) -> str:
+        total = "aggregate(sought, 0D, (sum, s) -> sum + {})".format
+        return f"round({total(f'IF(contains(held, s.shingle), {weight}, 0)')} / {total(weight)}, 9)"
+
     return (
-        lookup(candidates, weighted, "passage", "inner")
-        .withColumn("held", F.explode(F.array(distinct_shingles)))
+        lookup(candidates, passages.select("passage", "item_id", "sought"), "passage", "inner")
+        .withColumn("held", F.explode(F.array(_spaced(F.array_join("words", " ")))))
+        .where(F.expr(contained("int(s.is_own)")) >= threshold / 2)
         .groupBy("doc_id", "item_id")
-        .agg(F.expr(f"max({contained}) AS similarity"))
+        .agg(F.expr(f"max({contained('s.weight')}) AS similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _fingerprinted_words(windows: DataFrame, start: str) -> DataFrame:
+    """:func:`fingerprinted`, where a window of no pairs stands for a single word."""
+    single = F.expr(f"IF(size = 0, xxhash64(get(words, {start})), fingerprint)")
+    return fingerprinted(windows, start).withColumn("fingerprint", single)
+
+
+def _shingles(words: str) -> Column:
+    """The shingles of ``words``, or all of them as one if they are too few, each set in spaces."""
+    each = F.when(F.size(words) >= SHINGLE_WORDS, shingles(F.col(words), SHINGLE_WORDS))
+    return F.transform(each.when(F.size(words) > 0, F.array(F.array_join(words, " "))), _spaced)
+
+
+def _spaced(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -255,4 +305,4 @@ def _flips(radius: int) -> list[int]:
 
 
 def _stride(size: int) -> int:
-    return (size + 1) // 4
+    return max(1, (size + 1) // 4)

@@ -84,10 +84,40 @@ def test_odd_rows_templates_lines_and_long_items(spark):
     ]
     rows = with_odd_rows(texts)
     hits = {0: (True, 1, 1, 1.0), 1: (True, 2, 2, 1.0), 3: (True, 1, 10, 1.0)}
+    hits[[text for _, text in rows].index("x")] = (True, 1, 5, 1.0)
     flagged = flag_contaminated(frame(spark, rows), spark.createDataFrame(items * 2, ITEMS))
     assert bag(tuples(flagged)) == bag((i, *hits.get(i, (False, 0, None, 0.0))) for i, _ in rows)
 
 
+def test_a_shared_instruction_of_any_length_is_no_match(spark, monkeypatch):
+    templates = {length: prose(length, length) for length in (30, 70, 300)}
+    items = [
+        (1000 * length + i, f"{template} {prose(-1000 * length - i, 5 + i % 20)}")
+        for length, template in templates.items()
+        for i in range(2 if length == 300 else 60)
+    ]
+    clean = [f"{text} {prose(i, i % 30, 'xyz')}" for text in templates.values() for i in range(40)]
+    rows = [*enumerate(clean), *((key, f"well {text} then") for key, text in items[::11])]
+    listed, candidates = [], decontamination._candidates
+
+    def recording(*arguments):
+        listed.append(candidates(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(decontamination, "_candidates", recording)
+    found = benchmark_matches(frame(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert sorted(tuples(found)) == [(key, key, 1.0) for key, _ in items[::11]]
+    assert listed[0].where(f"doc_id < {len(clean)}").count() < len(clean)
+
+
+def test_short_items_and_scripts_without_spaces_are_found_verbatim(spark):
+    items = ["Quokka", "two words", "just three words", "and now four words", "法国的首都是哪里？"]
+    texts = [f"请回答{text}谢谢" for text in items] + ["quokkas: two more words, just three 法国的"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    found = benchmark_matches(frame(spark, enumerate(texts)), benchmark)
+    assert sorted(tuples(found)) == [(i, i, 1.0) for i in range(len(items))]
+
+
 def test_an_item_that_spans_passes_is_reported_once(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_INDEX_ENTRIES", 20_000)
     passes, settled = [], decontamination.settled
