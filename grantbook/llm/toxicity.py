@@ -2,7 +2,8 @@
 
 Texts first pass :mod:`grantbook.llm.deobfuscation`. The classifier then looks for stems, which are
 whole words and their beginnings, that the labels show to be typical of toxic documents. It is a
-logistic regression whose weights cannot be negative, so harmless words never offset an insult.
+logistic regression whose weights cannot be negative. Overlapping windows cover the whole text and
+the worst one is its score, so no amount of harmless words offsets an insult.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import owners_of, unpacked
+from grantbook.llm.arrays import bounds_of, owners_of, unpacked
 from grantbook.llm.deobfuscation import Restorer, restore_texts, train_restorer, units_of
 from grantbook.llm.frames import texts_of
 from grantbook.llm.hashing import Memo
@@ -26,8 +27,8 @@ from grantbook.plans.lineage import materialize, measured, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 
-# A stem counts for less in a longer text, where it may be there by chance.
-_SHORT_TEXT_WORDS = 100
+# A window is two of these steps long, and one begins at every step.
+_STEP_WORDS = 150
 
 # The log likelihood ratio that a stem needs, which chance reaches about once in 10,000 stems.
 _MIN_EVIDENCE = 7
@@ -37,7 +38,7 @@ _L2_PENALTY, _STEPS = 0.1, 1000
 
 @scratch_scope()
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_stems: int = 500
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
 ) -> ToxicityModel:
     """Count the character model over all ``docs``, and fit the classifier to labelled ones.
 
@@ -52,21 +53,14 @@ def train_toxicity_model(
     restored = restore_texts(texts_of(docs).join(chosen, "doc_id", "left_semi"), restorer)
     examples = materialize(restored.join(chosen, "doc_id"))
 
-    stems = _typical_stems(examples, max_stems)
-    sizes = examples.groupBy("doc_id", "toxic").agg(F.expr("sum(size(split(text, ' '))) AS words"))
-    hits = (
-        examples.selectExpr("doc_id", "explode(split(text, ' ')) AS word")
-        .selectExpr("doc_id", f"explode({_stems_sql('word')}) AS stem")
-        .where(F.col("stem").isin(stems))
-        .groupBy("doc_id", "stem")
-        .count()
-    )
-    sizes, hits = sizes.toArrow().sort_by("doc_id"), hits.toArrow()
+    stems = _typical_stems(examples)
+    verdicts = examples.select("doc_id", "toxic").distinct().toArrow().sort_by("doc_id")
+    hits = _densest_windows(examples, stems).toArrow()
     hits = hits.sort_by([("doc_id", "ascending"), ("stem", "ascending")])
-    rows = np.searchsorted(sizes["doc_id"].to_numpy(), hits["doc_id"].to_numpy())
+    rows = np.searchsorted(verdicts["doc_id"].to_numpy(), hits["doc_id"].to_numpy())
     columns = pc.index_in(hits["stem"], pa.array(stems, pa.string())).to_numpy()
-    values = _feature_values(hits["count"].to_numpy(), sizes["words"].to_numpy()[rows])
-    weights, bias = _fit(rows, columns, values, sizes["toxic"].to_numpy(), len(stems))
+    values = np.sqrt(hits["count"].to_numpy())
+    weights, bias = _fit(rows, columns, values, verdicts["toxic"].to_numpy(), len(stems))
     return ToxicityModel(restorer, {s: w for s, w in zip(stems, weights.tolist()) if w}, bias)
 
 
@@ -74,6 +68,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every row, repeated or without an id, from its text alone.
 
     ``score`` lies between 0 and 1. An empty text scores like any other without a toxic stem.
+    Appending words never lowers it. A long text is held whole by one task, which needs some 30
+    times its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_chunks(
@@ -94,10 +90,14 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         units = units_of(texts)
         stems, bounds = unpacked(units.mapped(self._memo).dictionary_decode(), np.uint32)
-        pairs, counts = np.unique(owners_of(bounds[units.bounds]) << 32 | stems, return_counts=True)
-        rows, weights = pairs >> 32, np.array(list(self.weights.values()))[pairs & 0xFFFFFFFF]
-        terms = weights * _feature_values(counts, np.diff(units.bounds)[rows])
-        return _logistic(self.bias + np.bincount(rows, terms, len(texts)))
+        hits = owners_of(bounds)
+        rows = np.searchsorted(units.bounds, hits, "right") - 1
+        first_windows = bounds_of(np.diff(units.bounds) // _STEP_WORDS + 2)
+        steps = first_windows[rows] + (hits - units.bounds[rows]) // _STEP_WORDS
+        pairs, counts = np.unique(np.stack([steps, steps + 1]) << 32 | stems, return_counts=True)
+        terms = np.array(list(self.weights.values()))[pairs & 0xFFFFFFFF] * np.sqrt(counts)
+        margins = np.bincount(pairs >> 32, terms, first_windows[-1])
+        return _logistic(self.bias + np.maximum.reduceat(margins, first_windows[:-1]))
 
     @cached_property
     def _memo(self) -> Memo:
@@ -117,8 +117,8 @@ def _stems_sql(word: str) -> str:
     return f"array(nullif({word}, '') || ' ', {', '.join(beginnings)})"
 
 
-def _typical_stems(examples: DataFrame, limit: int) -> list[str]:
-    """The stems that are mostly in toxic documents, the most telling by likelihood ratio first.
+def _typical_stems(examples: DataFrame) -> list[str]:
+    """All the stems that are mostly in toxic documents, and not by chance.
 
     A document counts once for each different word with the stem, which favours whole word families.
     """
@@ -134,11 +134,24 @@ def _typical_stems(examples: DataFrame, limit: int) -> list[str]:
     ratio = f"""toxic * ln({share} / {prior})
         + IF(other = 0, 0, other * ln((1 - {share}) / (1 - {prior})))"""
     typical = holders.where(f"toxic >= 2 * other AND {ratio} >= {_MIN_EVIDENCE}")
-    return [row.stem for row in typical.orderBy(F.expr(ratio).desc(), "stem").take(limit)]
+    return sorted(row.stem for row in typical.select("stem").collect())
 
 
-def _feature_values(counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
-    return np.sqrt(counts * _SHORT_TEXT_WORDS / np.maximum(text_words, _SHORT_TEXT_WORDS))
+def _densest_windows(examples: DataFrame, stems: list[str]) -> DataFrame:
+    """``(doc_id, stem, count)`` within each example's first window with the most ``stems``."""
+    step = f"position div {_STEP_WORDS}"
+    return (
+        examples.selectExpr("doc_id", "posexplode(split(text, ' ')) AS (position, word)")
+        .selectExpr("doc_id", "position", f"explode({_stems_sql('word')}) AS stem")
+        .where(F.col("stem").isin(stems))
+        .selectExpr("doc_id", "stem", f"explode(array({step}, {step} + 1)) AS step")
+        .groupBy("doc_id", "step", "stem")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY doc_id, step) AS hits")
+        .selectExpr("*", "rank() OVER (PARTITION BY doc_id ORDER BY hits DESC, step) AS rank")
+        .where("rank = 1")
+        .select("doc_id", "stem", "count")
+    )
 
 
 def _fit(

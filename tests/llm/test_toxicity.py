@@ -1,13 +1,16 @@
 """Restoring and scoring insults. The insults and their disguises are made up for the test."""
 
+import math
 import random
 import zlib
+from collections import defaultdict
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from grantbook.llm import queries
+from grantbook.llm import deobfuscation, queries
 from grantbook.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpus import frame, with_odd_rows
 from tests.support.tables import bag, records, tuples
@@ -44,7 +47,7 @@ def test_disguises_are_undone_and_plain_text_is_kept(model):
 
 def test_disguised_insults_score_like_plain_ones(spark, model):
     long = " ".join(POLITE * 5000)
-    rows = with_odd_rows([*DISGUISES, long + " 1diot" * 2000, long, "a!" * 20_000])
+    rows = with_odd_rows([*DISGUISES, f"{long} 1diot {long}", long, "a!" * 20_000])
     scores = tuples(score_toxicity(frame(spark, rows), model))
     expected = [(i, i is None or i <= len(DISGUISES)) for i, _ in rows]
     assert bag((i, score >= 0.3) for i, score in scores) == bag(expected)
@@ -52,6 +55,27 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert tuples(score_toxicity(frame(spark, []), model)) == []
 
 
+def test_padding_never_lowers_a_score(model):
+    padded = [f"{text} {' '.join(POLITE * 400)}" for text in DISGUISES]
+    assert (model.score(pa.array(padded)) >= model.score(pa.array(list(DISGUISES)))).all()
+
+
+def test_the_decoder_finds_the_cheapest_of_all_readings(model):
+    def cost(words):
+        grams = (f" {w} "[max(0, end - 5) : end] for w in words for end in range(2, len(w) + 3))
+        return sum(map(model.restorer._cost, grams))
+
+    rng = random.Random(2)
+    noise = ["".join(rng.choices("lo0$e3r. ", k=6)) for _ in range(200)]
+    for observed in ["1d10t", "$tup!d", *noise]:
+        cheapest = defaultdict(lambda: math.inf)
+        for path in product(*deobfuscation._lattice(" ", observed, closes=True)):
+            words = tuple("".join(reading for reading, _ in path).split())
+            cheapest[words] = min(cheapest[words], sum(each for _, each in path) + cost(words))
+        decoded = tuple(model.restorer._viterbi(" ", observed, closes=True).split())
+        assert cheapest[decoded] == pytest.approx(min(cheapest.values()))
+
+
 def test_held_out_accuracy(spark, sample):
     table = pq.read_table(f"{sample}/labels.parquet").to_pydict()
     truth = dict(zip(table["doc_id"], table["toxic"]))
