@@ -26,13 +26,13 @@ from grantbook.llm.arrays import (
     ranges,
     starts_run,
 )
-from grantbook.llm.frames import settled, texts_of
+from grantbook.llm.frames import passing_shuffles, texts_of
 from grantbook.llm.hashing import run_hashes
 from grantbook.llm.suffixes import Anchors, Sampling
 from grantbook.llm.tasks import Columns, chunks, map_batches, map_chunks
 from grantbook.llm.words import Words
 from grantbook.plans.joins import aggregates, lookup
-from grantbook.plans.lineage import materialize
+from grantbook.plans.lineage import materialize, result_of
 
 # ``version`` is a hash of the text, which tells apart rows that share an id.
 _ROW = ["doc_id", "version"]
@@ -52,7 +52,8 @@ def drop_repeated_passages(
     but ASCII white space, compared by hash. For every row, returns ``doc_id``, the remaining
     ``text``, ``n_words``, ``n_repeated_words`` (first occurrences included), ``n_removed_words``
     and the ``removed`` ranges of word positions. Identical rows count as one and get one result
-    each. A row without a ``doc_id`` takes no part and loses nothing.
+    each. A row without a ``doc_id`` takes no part and loses nothing. A long text is held whole by
+    one task, which needs some 30 times its size.
 
     If more than ``max_neighbours`` suffixes begin alike, no task gets them all. Their windows are
     grouped by hash instead, which gives the same result.
@@ -61,10 +62,10 @@ def drop_repeated_passages(
         raise ValueError("min_words must be positive")
     sampling = Sampling(min_words)
     texts = texts_of(docs).withColumn("version", F.hash("text"))
-    shared = settled(_shared_anchors(texts, sampling, max_neighbours))
-    anchored = texts.join(shared, _ROW)
-    suffixes = settled(map_batches(anchored, partial(_suffixes, sampling), _SUFFIX))
-    spans = settled(_repeated_spans(suffixes, sampling))
+    with passing_shuffles(docs.sparkSession):
+        shared = result_of(lambda: _shared_anchors(texts, sampling, max_neighbours))
+        suffixes = map_batches(texts.join(shared, _ROW), partial(_suffixes, sampling), _SUFFIX)
+        spans = result_of(lambda: _repeated_spans(materialize(suffixes), sampling))
     return map_chunks(texts.join(spans, _ROW, "left"), _cut, _RESULT)
 
 

@@ -70,8 +70,8 @@ class Sampling:
         return Anchors(rows[positions], positions, heads, windows[is_first], windows[is_last])
 
     def contexts(self, anchors: Anchors, hashes: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """The words before each head, backwards, and those after it, as non-zero 32-bit hashes."""
-        codes = hashes.astype(np.uint32) | np.uint32(1)
+        """The words before each head, backwards, and those after it, as non-zero 64-bit hashes."""
+        codes = hashes | np.uint64(1)
         before = anchors.positions - anchors.first_windows
         after = anchors.last_windows + self.reach - anchors.positions
         return (
@@ -115,8 +115,8 @@ class Sampling:
 
     def _matrix(self, groups: np.ndarray, contexts: pa.Array) -> np.ndarray:
         """A row per suffix: the number of its head, then its context, filled up with zeros."""
-        codes, bounds = unpacked(contexts, np.uint32)
-        matrix = np.zeros((len(groups), self.reach + 2), np.uint32)
+        codes, bounds = unpacked(contexts, np.uint64)
+        matrix = np.zeros((len(groups), self.reach + 2), np.uint64)
         matrix[:, 0] = groups
         matrix[:, 1:][np.arange(self.reach + 1) < np.diff(bounds)[:, None]] = codes
         return matrix

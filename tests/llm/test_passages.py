@@ -64,5 +64,10 @@ def test_rows_that_share_an_id_keep_their_own_spans(spark):
     assert bag(cleaned) == bag([rows[0], (2, "a "), rows[2]])
 
 
+def test_words_whose_hashes_end_alike_are_told_apart(spark):
+    rows = [(i, f"{prose(i // 2, 49)} {('w251363', 'w14803')[i % 2]}") for i in range(20)]
+    assert set(tuples(drop_repeated_passages(frame(spark, rows)), "n_repeated_words")) == {(0,)}
+
+
 def test_an_empty_table(spark):
     assert tuples(drop_repeated_passages(frame(spark, []))) == []
