@@ -176,11 +176,15 @@ def _links(texts: DataFrame, starts: _Starts, width: int) -> DataFrame:
     earlier = f"PARTITION BY key ORDER BY {', '.join(_PLACE)} ROWS UNBOUNDED PRECEDING"
     across_tasks = (
         runs.where("source_id IS NULL")
-        .selectExpr(*_PLACE, f"first({place}) OVER ({earlier}) AS source")
-        .where(f"source != {place}")
-        .select(*_PLACE, "source.*")
+        .selectExpr(*_PLACE, f"{place} AS via", f"first({place}) OVER ({earlier}) AS source")
+        .where("source != via")
     )
-    return runs.where("source_id IS NOT NULL").drop("key").union(across_tasks)
+    # A repeat within one document stayed out of that shuffle, and follows its first occurrence.
+    via = "struct(doc_id, source_version AS version, source_position AS position) AS via"
+    repeats = runs.where("source_id = doc_id").selectExpr(*_PLACE, via, "NULL AS source")
+    source = "coalesce(first(source, true) OVER (PARTITION BY via), via) AS source"
+    followed = across_tasks.union(repeats).selectExpr(*_PLACE, source).select(*_PLACE, "source.*")
+    return runs.where("source_id < doc_id").drop("key").union(followed)
 
 
 def _link_in_task(
@@ -202,8 +206,8 @@ def _link_in_task(
 
 
 def _linked(runs: np.ndarray) -> Columns:
-    """The columns of ``runs``, and a source for those whose key a smaller ``doc_id`` has here."""
-    keys, doc_ids = runs[:2]
+    """The columns of ``runs``, and as the source of each the first of them with its key."""
+    keys = runs[0]
     by_key = np.argsort(keys)
     is_first = starts_run(keys[by_key])
     shared = by_key[~(is_first & np.roll(is_first, -1))]
@@ -211,7 +215,7 @@ def _linked(runs: np.ndarray) -> Columns:
     is_first = starts_run(keys[shared])
     sources = np.arange(len(keys))
     sources[shared] = shared[is_first][np.cumsum(is_first) - 1]
-    unlinked = doc_ids[sources] == doc_ids
+    unlinked = sources == np.arange(len(keys))
     return [*runs, *(pa.array(values[sources], mask=unlinked) for values in runs[1:])]
 
 
