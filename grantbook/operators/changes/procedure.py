@@ -5,7 +5,7 @@ Effects map table columns to SQL expressions over an accepted request.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
@@ -34,7 +34,7 @@ class Effect:
     def rows(self, verdicts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """``request_id``, ``request_ts`` and the table's ``columns`` for each request concerned."""
         columns = self.values if columns is None else columns
-        values = (f"{self._value(name)} AS {name}" for name in columns)
+        values = (f"{self.value(name)} AS {name}" for name in columns)
         return verdicts.where(self.applies).selectExpr("request_id", "request_ts", *values)
 
     @property
@@ -44,13 +44,8 @@ class Effect:
         seen = (self.values[field.name] for field in fields if not field.is_bulky)
         return f"xxhash64(request_id, {', '.join(f'{v}, ({v}) IS NULL' for v in seen)})"
 
-    def events(self, verdicts: DataFrame, columns: Iterable[str]) -> DataFrame:
-        """Like :meth:`rows`, with each request's :attr:`digest` as ``_digest``."""
-        values = (f"{self._value(name)} AS {name}" for name in columns)
-        concerned = verdicts.where(self.applies)
-        return concerned.selectExpr("request_id", f"{self.digest} AS _digest", *values)
-
-    def _value(self, column: str) -> str:
+    def value(self, column: str) -> str:
+        """SQL for what a request puts in ``column``."""
         default = TABLES[self.table].field(column).default
         return self.values.get(column, "NULL" if default is None else str(default))
 

@@ -7,7 +7,9 @@ that were asked, and nothing else is looked at again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,8 +18,7 @@ from grantbook.functions.text import quoted
 from grantbook.operators.changes.procedure import Delete, Procedure
 from grantbook.operators.changes.timeline import Change, Question
 from grantbook.plans.joins import aggregates, mark_found, union_all
-from grantbook.plans.lineage import counted, measured
-from grantbook.schema import TABLES
+from grantbook.plans.lineage import materialize, measured
 
 
 class Backlog(NamedTuple):
@@ -46,30 +47,14 @@ class Worklist(NamedTuple):
 
 
 def worklists(backlogs: Mapping[Procedure, Backlog], inserts: Sequence[Change]) -> list[Worklist]:
-    """What is due, for each procedure that has any such request. ``inserts`` are the batch's own.
-
-    Keys travel as hashes, so all procedures share one join. A collision costs a needless judgement.
-    """
-    events, probes = {}, []
+    """What is due, for each procedure that has any such request. ``inserts`` are the batch's."""
+    topics, probes = _Topics(inserts), []
     for procedure, (verdicts, unseen) in backlogs.items():
-        asked = []
-        for question, change in unseen:
-            on, is_traced = _compared_columns(question, change)
-            shared_by = (id(change), *on, id(question) if is_traced else None)
-            if shared_by not in events:
-                events[shared_by] = len(events), _events(len(events), question, change, inserts)
-            asked.append(_topic(events[shared_by][0], question.source.table, on))
-        topics = f"explode(array({', '.join(dict.fromkeys(asked))})) AS topic"
+        asked = dict.fromkeys(topics.asked(question, change) for question, change in unseen)
+        each = f"explode(array({', '.join(asked)})) AS topic"
         operation = f"{quoted(procedure.operation)} AS operation"
-        probes.append(verdicts.selectExpr(operation, "request_id", _rivals(procedure), topics))
-
-    # A request that was judged again to the same effect is listed twice, and cancels out.
-    net = aggregates(since="min(request_id)", difference="bit_xor(_digest)")
-    changed = union_all(rows for _, rows in events.values()).groupBy("topic").agg(*net)
-    changed, count = counted(changed.where("difference != 0").drop("difference"))
-    if not count:
-        return []
-    due = union_all(probes).join(changed, "topic").where("request_id > since")
+        probes.append(verdicts.selectExpr(operation, "request_id", _rivals(procedure), each))
+    due = union_all(probes).join(topics.changed(), "topic").where("request_id > since")
     due, sizes = measured(
         due.select("operation", "_rivals").distinct(),
         **{p.operation: f"count_if(operation = {quoted(p.operation)})" for p in backlogs},
@@ -81,43 +66,63 @@ def worklists(backlogs: Mapping[Procedure, Backlog], inserts: Sequence[Change])
     ]
 
 
-def _compared_columns(question: Question, change: Change) -> tuple[Mapping[str, str], bool]:
-    """What to compare of the question's columns, and whether the effect does not state them."""
-    on, effect = question.source.on, change.effect
-    if not isinstance(effect, Delete):
-        return on, False
-    stated = {column: key for column, key in on.items() if column in effect.values}
-    return stated or on, not stated
-
-
-def _events(
-    number: int, question: Question, change: Change, inserts: Sequence[Change]
-) -> DataFrame:
-    """``(topic, request_id, _digest)`` for each row of the change, as the question would ask."""
-    on, is_traced = _compared_columns(question, change)
-    if is_traced:
-        rows = _traced(question, change, inserts)
-    else:
-        rows = change.effect.events(change.verdicts, on)
-    topic = _topic(number, question.source.table, {column: column for column in on})
-    known = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in on))
-    return known.selectExpr(f"{topic} AS topic", "request_id", "_digest")
-
-
-def _traced(question: Question, delete: Change, inserts: Sequence[Change]) -> DataFrame:
-    """The question's columns of the stored and added rows that a delete names by other columns."""
-    table, named_by = TABLES[question.source.table], list(delete.effect.values)
-    columns = list(dict.fromkeys([table.key, *named_by, *question.source.on]))
-    added = (c.effect.rows(c.verdicts, columns) for c in inserts if c.effect.table == table.name)
-    rows = union_all(rows.select(columns) for rows in (question.stored, *added))
-    return rows.join(delete.effect.events(delete.verdicts, named_by), named_by).selectExpr(
-        *question.source.on, "request_id", f"xxhash64(_digest, {table.key}) AS _digest"
-    )
+class _Topics:
+    """Keys as hashes of a change's number and some values, so that all kinds share one join.
 
+    A collision only costs a needless judgement. Each table of verdicts is scanned once.
+    """
 
-def _topic(number: int, table: str, values: Mapping[str, str]) -> str:
-    typed = (f"CAST({value} AS {TABLES[table].field(c).type})" for c, value in values.items())
-    return f"xxhash64({number}, {', '.join(typed)})"
+    def __init__(self, inserts: Sequence[Change]):
+        self._inserts = inserts
+        self._numbers: dict[tuple, int] = defaultdict(count().__next__)
+        self._events: dict[DataFrame, dict[int, str]] = defaultdict(dict)
+        self._aliases: dict[DataFrame, dict[int, str]] = defaultdict(dict)
+
+    def asked(self, question: Question, change: Change) -> str:
+        """SQL for the topic under which ``change`` would alter a request's answer."""
+        effect, on = change.effect, question.source.on
+        stated = [c for c in on if c in effect.values or not isinstance(effect, Delete)]
+        columns = stated or list(effect.values)
+        number = self._numbers[(id(change), *columns)]
+        topic = f"IF({effect.applies}, {_topic(number, map(effect.value, columns))}, NULL)"
+        self._events[change.verdicts][number] = f"{topic} AS topic, {effect.digest} AS digest"
+        if stated:
+            return _topic(number, (on[column] for column in stated))
+
+        # A delete names its rows by other columns than were asked. The rows themselves have both.
+        alias = self._numbers[id(change), id(question)]
+        added = [(rows, e.value) for e, rows in self._inserts if e.table == effect.table]
+        for rows, value in [(question.stored, str), *added]:
+            named, sought = _topic(number, map(value, columns)), _topic(alias, map(value, on))
+            self._aliases[rows][alias] = f"{named} AS topic, {sought} AS alias"
+        return _topic(alias, on.values())
+
+    def changed(self) -> DataFrame:
+        """The topics that have changed, and ``since`` which request."""
+        # A request that was judged again to the same effect is listed twice, and cancels out.
+        net = aggregates(since="min(request_id)", difference="bit_xor(digest)")
+        events = _listed(self._events, "request_id").groupBy("topic").agg(*net)
+        changed = materialize(events.where("difference != 0").select("topic", "since"))
+        if not self._aliases:
+            return changed
+        traced = _listed(self._aliases).join(changed, "topic").select("alias", "since")
+        earliest = changed.union(traced).groupBy("topic").agg(*aggregates(since="min(since)"))
+        return materialize(earliest)
+
+
+def _listed(structs: Mapping[DataFrame, Mapping[int, str]], *columns: str) -> DataFrame:
+    def inline(each: Iterable[str]) -> str:
+        return f"inline(array({', '.join(f'struct({fields})' for fields in each)}))"
+
+    frames = (rows.selectExpr(*columns, inline(each.values())) for rows, each in structs.items())
+    return union_all(frames).where("topic IS NOT NULL")
+
+
+def _topic(number: int, values: Iterable[str]) -> str:
+    """A hash that is null if any value is, since null matches nothing."""
+    values = list(values)
+    known = " AND ".join(f"({value}) IS NOT NULL" for value in values)
+    return f"IF({known}, xxhash64({number}, {', '.join(f'string({v})' for v in values)}), NULL)"
 
 
 def _rivals(procedure: Procedure) -> str:
