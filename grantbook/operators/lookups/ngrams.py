@@ -1,9 +1,8 @@
-"""Finding many literals in many texts through an inverted join on n-grams.
+"""Finding many patterns in many texts through an inverted join on n-grams.
 
-Wherever a literal occurs, each of its n-grams does. So it is enough to join the texts' n-grams to
-one n-gram per literal, the rarest in the texts, and to compare the literal at those places only.
-The work is three scans of the texts plus one comparison per such place. It does not grow as texts
-times literals, and a literal with an n-gram that occurs nowhere is not sought at all.
+Wherever a pattern matches, each n-gram of its literal occurs. So it is enough to join the texts'
+n-grams to one n-gram per pattern, the rarest in the texts, and to verify at those places only. The
+work is three scans of the texts plus one comparison per such place, and not texts times patterns.
 
 N-grams and positions count bytes. Those can be addressed directly, and UTF-8 sees to it that a
 match of bytes is a match of characters.
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.plans.bloom import bloom_filtered
+from grantbook.plans.bloom import bloom_filtered, narrowed
 from grantbook.plans.joins import lookup
 from grantbook.plans.lineage import counted, measured, spread
 
@@ -22,67 +21,74 @@ from grantbook.plans.lineage import counted, measured, spread
 # n-gram per byte of text.
 GRAM_BYTES = (8, 4, 2, 1)
 
+# Rarity is judged from the n-grams at every so many bytes. It decides where a pattern is verified,
+# and has no bearing on what is found.
+COUNTING_STRIDE = 17
 
-def occurrences(texts: DataFrame, literals: DataFrame) -> DataFrame:
-    """The ids of a text and a literal for each pair in which the text holds the literal.
+_PATTERN = ("literal", "regex")
 
-    ``texts`` has ``text`` and ``literals`` a non-empty ``literal``. The other columns of each are
-    its id. A pair may be listed more than once.
+
+def occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The ids of a text and a pattern for each pair that matches. It may be listed more than once.
+
+    ``texts`` has ``text``. ``patterns`` has a non-empty ``literal`` that every match contains, and
+    a ``regex`` that is null if that is all. The other columns of each are its id.
     """
-    text_id, literal_id = _others(texts, "text"), _others(literals, "literal")
+    text_id, pattern_id = texts.drop("text").columns, patterns.drop(*_PATTERN).columns
     texts = spread(texts.selectExpr(*text_id, "binary(text) AS bytes"))
-    literals = literals.selectExpr(*literal_id, "binary(literal) AS literal")
-    places, count = counted(likely_places(texts, literals).join(literals, literal_id))
+    patterns = patterns.withColumn("literal", F.expr("binary(literal)"))
+    places, count = counted(likely_places(texts, patterns).join(patterns, pattern_id))
+    is_match = """IF(start IS NULL, regex IS NULL OR regexp_like(string(bytes), regex),
+        substring(bytes, start, length(literal)) = literal)"""
     # Passing the text through a generator has it prepared once, and not once per place.
-    named = bloom_filtered(texts, places.select(text_id), count)
     return (
-        named.selectExpr(*text_id, "explode(array(bytes)) AS bytes")
+        narrowed(texts, places.select(text_id), count)
+        .selectExpr(*text_id, "explode(array(bytes)) AS bytes")
         .join(places, text_id)
-        .where("start IS NULL OR substring(bytes, start, length(literal)) = literal")
-        .select(*text_id, *literal_id)
+        .where(is_match)
+        .select(*text_id, *pattern_id)
     )
 
 
-def likely_places(texts: DataFrame, literals: DataFrame) -> DataFrame:
+def likely_places(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """Where in ``bytes`` each ``literal`` must ``start`` for its rarest n-gram to fit.
 
-    A literal that is its own n-gram needs no comparison, and has a null ``start`` once per text.
+    A pattern with a regex, or whose literal is that n-gram, has a null ``start`` once per text.
     """
-    text_id, literal_id = _others(texts, "bytes"), _others(literals, "literal")
+    text_id, pattern_id = texts.drop("bytes").columns, patterns.drop(*_PATTERN).columns
     fitting = " ".join(f"WHEN length(literal) >= {size} THEN {size}" for size in GRAM_BYTES)
+    offset = "IF(regex IS NULL AND size < length(literal), position - 1, NULL) AS offset"
+    sized = patterns.selectExpr("*", f"CASE {fitting} END AS size")
     pieces, sought = measured(
-        _grams(literals.selectExpr("*", f"CASE {fitting} END AS size"), "literal").selectExpr(
-            *literal_id, "gram", "IF(size = length(literal), NULL, position - 1) AS offset"
-        ),
+        _grams(sized, "literal").selectExpr(*pattern_id, "gram", offset),
         count="count(*)",
         sizes="collect_set(length(gram))",
     )
-    sizes = F.explode(F.lit(sorted(sought["sizes"])).cast("array<int>"))
-    postings = _grams(texts.withColumn("size", sizes), "bytes").select(*text_id, "position", "gram")
+    texts = texts.withColumn("size", F.explode(F.lit(sorted(sought["sizes"])).cast("array<int>")))
 
-    relevant = bloom_filtered(postings, pieces.select("gram"), sought["count"])
+    some_grams = _grams(texts, "bytes", COUNTING_STRIDE).select("gram")
+    relevant = bloom_filtered(some_grams, pieces.select("gram"), sought["count"])
     rarest, count = counted(
         lookup(pieces, relevant.groupBy("gram").count(), "gram")
-        .groupBy(*literal_id)
-        .agg(F.expr("min(struct(count, gram, offset)) AS rarest"))
-        .where("rarest.count IS NOT NULL")
-        .select(*literal_id, "rarest.gram", "rarest.offset")
+        .groupBy(*pattern_id)
+        .agg(F.expr("min(struct(coalesce(count, 0), gram, offset)) AS rarest"))
+        .select(*pattern_id, "rarest.gram", "rarest.offset")
     )
+    postings = _grams(texts, "bytes").select(*text_id, "position", "gram")
     return (
         bloom_filtered(postings, rarest.select("gram"), count)
         .join(rarest, "gram")
-        .selectExpr(*text_id, *literal_id, "position - offset AS start")
+        .selectExpr(*text_id, *pattern_id, "position - offset AS start")
         .where("start IS NULL OR start > 0")
         .distinct()
     )
 
 
-def _grams(rows: DataFrame, content: str) -> DataFrame:
+def _grams(rows: DataFrame, content: str, stride: int = 1) -> DataFrame:
     """A row for each ``gram`` of ``size`` bytes in column ``content``, with its ``position``."""
+    # Texts from one template start their strides at different places.
+    first = f"1 + pmod(hash({content}), {stride})" if stride > 1 else "1"
     last = f"length({content}) - size + 1"
-    placed = rows.where(f"{last} > 0").selectExpr("*", f"explode(sequence(1, {last})) AS position")
+    each = f"explode(sequence({first}, {last}, {stride})) AS position"
+    placed = rows.where(f"{first} <= {last}").selectExpr("*", each)
     return placed.selectExpr("*", f"substring({content}, position, size) AS gram")
-
-
-def _others(rows: DataFrame, column: str) -> list[str]:
-    return [name for name in rows.columns if name != column]

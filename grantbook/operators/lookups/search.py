@@ -12,6 +12,7 @@ A search that has no id to go by is anchored to its text, which an inverted join
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from grantbook.functions.text import longest_literal, matches, wildcard_regex
 from grantbook.functions.times import newest_first, timestamp
 from grantbook.operators.lookups.ngrams import occurrences
 from grantbook.operators.staff import names, owned_resources
+from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.joins import aggregates, lookup, union_all
-from grantbook.plans.lineage import materialize, measured
+from grantbook.plans.lineage import counted, materialize, measured
 from grantbook.plans.ordering import numbered, top_rows
 from grantbook.sources.catalog import Catalog
 
@@ -40,12 +42,13 @@ _PATTERN_PARTS = (
     f"{wildcard_regex('pattern')} AS regex",
 )
 _TEXT_MATCHES = matches("text", "literal", "regex")
-_PERIOD_AND_TERMS_MATCH = """
-    (created_from IS NULL OR created_at >= created_from)
-    AND (created_to IS NULL OR created_at <= created_to)
+_PERIOD_MATCHES = """(created_from IS NULL OR created_at >= created_from)
+    AND (created_to IS NULL OR created_at <= created_to)"""
+_PERIOD_AND_TERMS_MATCH = f"""{_PERIOD_MATCHES}
     AND (category_id IS NULL OR array_contains(categories, category_id))
     AND (tag_id IS NULL OR array_contains(tags, tag_id))"""
 _NEWEST_FIRST = [newest_first("created_at"), "resource_id"]
+_SHOWN = ["resource_id", "title", "owner_name", "created_at"]
 
 
 def search(
@@ -79,7 +82,7 @@ def search(
         found = found.join(holding, "resource_id", "left_semi")
     return (
         found.join(names(catalog, "owner_id", "owner_name"), "owner_id")
-        .select("resource_id", "title", "owner_name", "created_at")
+        .select(_SHOWN)
         .orderBy(F.desc_nulls_first("created_at"), "resource_id")
     )
 
@@ -90,12 +93,13 @@ def answer_searches(catalog: Catalog, requests: DataFrame) -> DataFrame:
     ``requests`` has a unique ``request_id`` and the ``FILTERS``, null where a filter is off.
     """
     asked, searches, kinds = _distinct_searches(requests)
-    candidates = _candidates(catalog, searches, kinds)
-    hits, most = _narrow(catalog, candidates, proven=f"anchor_kind = {_TEXT} AND regex IS NULL")
-    shown = ["resource_id", "title", "owner_name", "created_at"]
-    hits = hits.select("search_id", *shown)
-    listed = numbered(hits, "position", ["search_id"], _NEWEST_FIRST, at_most=most)
-    return listed.join(asked, "search_id").select("request_id", "position", *shown)
+    ways = [lambda: _narrow(catalog, _candidates(catalog, searches, kinds))]
+    if kinds["texts"]:
+        ways.append(partial(_text_hits, catalog, searches.where(f"anchor_kind = {_TEXT}")))
+    found, bounds = zip(*in_parallel(ways))
+    hits = union_all(each.select("search_id", *_SHOWN) for each in found)
+    listed = numbered(hits, "position", ["search_id"], _NEWEST_FIRST, at_most=sum(bounds))
+    return listed.join(asked, "search_id").select("request_id", "position", *_SHOWN)
 
 
 def answer_visible_searches(catalog: Catalog, requests: DataFrame, page: int = 10) -> DataFrame:
@@ -150,13 +154,11 @@ def _month(time: str) -> str:
 
 def _candidates(catalog: Catalog, searches: DataFrame, kinds: dict[str, int]) -> DataFrame:
     """The pairs of a search and a document that has its anchor and passes its other id filters."""
-    own_id = "array(coalesce(owner_id, tag_id, category_id, search_id))"
+    searches = searches.where(f"anchor_kind != {_TEXT}")
+    own_id = "array(coalesce(owner_id, tag_id, category_id))"
     month = f"coalesce({_month('created_at')}, 0L)"
     documents = _with_terms(catalog, owned_resources(catalog), searches)
     ids = {_OWNER: "array(owner_id)", _TAG: "tags", _CATEGORY: "categories"}
-    if kinds["texts"]:
-        mentions = _mentions(catalog, searches.where(f"anchor_kind = {_TEXT}"))
-        documents, ids[_TEXT] = documents.join(mentions, "resource_id", "left"), "mentions"
     if kinds["months"]:
         # A search that has nothing but a period is anchored to each of the months in it.
         months = catalog["resources"].agg(F.expr(f"collect_set({month})")).scalar()
@@ -170,16 +172,23 @@ def _candidates(catalog: Catalog, searches: DataFrame, kinds: dict[str, int]) ->
     anchored = anchored.selectExpr("*", "explode(ids) AS anchor_id")
     return (
         searches.selectExpr("*", f"explode({own_id}) AS anchor_id")
-        .join(anchored.drop("ids", "mentions", "owner_id"), _ANCHOR)
+        .join(anchored.drop("ids", "owner_id"), _ANCHOR)
         .where(_PERIOD_AND_TERMS_MATCH)
         .drop("months")
     )
 
 
-def _mentions(catalog: Catalog, searches: DataFrame) -> DataFrame:
-    """Per document, as ``mentions``, the ids of the ``searches`` whose literal it contains."""
-    found = occurrences(_texts(catalog), searches.select("search_id", "literal"))
-    return found.groupBy("resource_id").agg(F.expr("collect_set(search_id) AS mentions"))
+def _text_hits(catalog: Catalog, searches: DataFrame) -> tuple[DataFrame, int]:
+    """The hits of ``searches`` that have only a text and perhaps a period, and their number."""
+    found = occurrences(_texts(catalog), searches.select("search_id", "literal", "regex"))
+    return counted(
+        found.select("search_id", "resource_id")
+        .distinct()
+        .join(searches.select("search_id", "created_from", "created_to"), "search_id")
+        .join(owned_resources(catalog), "resource_id")
+        .where(_PERIOD_MATCHES)
+        .select("search_id", *_SHOWN)
+    )
 
 
 def _with_terms(catalog: Catalog, documents: DataFrame, searches: DataFrame) -> DataFrame:
@@ -195,17 +204,12 @@ def _with_terms(catalog: Catalog, documents: DataFrame, searches: DataFrame) ->
     return documents.join(terms, "resource_id", "left")
 
 
-def _narrow(
-    catalog: Catalog, candidates: DataFrame, proven: str = "false"
-) -> tuple[DataFrame, int]:
-    """The pairs of a search and a document that pass all filters, and a bound on their number.
-
-    Where ``proven`` holds, the text is already known to match.
-    """
+def _narrow(catalog: Catalog, candidates: DataFrame) -> tuple[DataFrame, int]:
+    """The pairs of a search and a document that pass all filters, and a bound on their number."""
     in_title = matches("lower(title)", "literal", "regex")
     candidates, counts = measured(
         candidates.where(_PERIOD_AND_TERMS_MATCH)
-        .selectExpr("*", f"(pattern IS NULL OR ({proven}) OR {in_title}) IS TRUE AS settled")
+        .selectExpr("*", f"(pattern IS NULL OR {in_title}) IS TRUE AS settled")
         .drop(*FILTERS, *_ANCHOR, "updated_at", "categories", "tags"),
         total="count(*)",
     )
