@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from grantbook.operators.lookups import directory, documents, predicates, routines, search
-from grantbook.operators.reports.views import register_views
+from grantbook.operators.reports.views import registered
 from grantbook.schema import REQUESTS_DDL
 from grantbook.sources.catalog import Catalog
 from grantbook.sources.requests import calls, deliveries, read_requests
@@ -103,8 +103,8 @@ def register_sql_lookups(spark: SparkSession, folder: str) -> DataFrame:
     Each is called for every department, employee, document or category, and the search for "guide"
     in every category. Returns for each call the number of rows and their lowest and highest id.
     """
-    register_views(Catalog.open(spark, folder))
-    return routines.control_figures(spark)
+    with registered(Catalog.open(spark, folder)):
+        return routines.control_figures(spark)
 
 
 def validate_request_ids(spark: SparkSession, folder: str) -> DataFrame:

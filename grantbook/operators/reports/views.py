@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from grantbook.operators.lookups.routines import register_routines
 from grantbook.operators.reports.access import access_by_employee, access_by_resource
 from grantbook.schema import TABLES
@@ -33,12 +37,28 @@ _KIND_VIEWS = {
     ),
 }
 
+# All threads of a session share its temporary names.
+_naming = Lock()
+
 
 def register_views(catalog: Catalog) -> None:
     """Create a temporary view for every table, every kind of term and both access reports.
 
     The lookups become table functions over those views.
     """
+    with _naming:
+        _register(catalog)
+
+
+@contextmanager
+def registered(catalog: Catalog) -> Iterator[None]:
+    """:func:`register_views`, after which no other thread takes the names until the block ends."""
+    with _naming:
+        _register(catalog)
+        yield
+
+
+def _register(catalog: Catalog) -> None:
     for name in TABLES:
         catalog[name].createOrReplaceTempView(name)
     catalog[AUDIT_LOG].createOrReplaceTempView("logs")
