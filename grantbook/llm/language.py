@@ -64,6 +64,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the winner's share of the evidence, from 0 to 1. A tie goes to the language that
     sorts first. A text without letters, or any text under an empty model, is ``und`` with score 0.
+    A long text is scored whole by one task, which needs some 30 times its size.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_chunks(

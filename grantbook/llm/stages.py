@@ -26,10 +26,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str)
 
     Languages are learned from the documents' own ``lang``. If none can be learned, there is no
     evidence against any text, and only those without a letter go. Rows without a ``doc_id`` always
-    go, because no later stage could name them.
+    go, because no later stage could name them. Repeated rows stay or go together.
     """
-    model, named = train_language_model(docs), docs.where("doc_id IS NOT NULL")
-    if not model.languages:
+    named = docs.where("doc_id IS NOT NULL")
+    if "lang" not in docs.columns or not (model := train_language_model(docs)).languages:
         return named.where(F.col("text").rlike(r"\p{L}"))
     rejected = identify_languages(docs, model).where(F.col("score") < MIN_LANGUAGE_SCORE)
     return without(named, materialize(rejected))
@@ -38,7 +38,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str)
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave each widely shared line in its newest document only. ``n_chars`` follows the text.
 
-    A document of which nothing but white space is left goes.
+    A document of which nothing but white space is left goes, as does a null or empty text. A
+    repeated row counts as one holder of its lines, and each of its copies is stripped alike.
     """
     cleaned = without_repeated_lines(docs, keep="largest")
     if "n_chars" in docs.columns:
@@ -50,7 +51,8 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and of a repeated row only one.
 
-    Different texts under one id all stay if any of them is the one that its group keeps.
+    Different texts under one id all stay if any of them is the one that its group keeps. Null and
+    empty texts are like no other, and stay.
     """
     fate = aggregates(goes="bool_and(doc_id != component_id)", copies="count(*)")
     affected = result_of(
@@ -61,13 +63,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark.parquet``."""
+    """Drop the documents that hold an item of ``benchmark.parquet``.
+
+    Null and empty texts hold none and stay. Rows that share an id stay or go together.
+    """
     benchmark = read_table(spark, folder, "benchmark")
     return without(docs, result_of(lambda: benchmark_matches(docs, benchmark)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded_sha256)``. The digest lets a reader check the ids."""
+    """``(doc_id, n_tokens, ids, decoded_sha256)``. The digest lets a reader check the ids.
+
+    Every row gets a result, repeated ones too. A null or empty text has no ids.
+    """
     return bpe.round_trip(docs).selectExpr(
         "doc_id", "CAST(size(ids) AS long) AS n_tokens", "ids", "sha2(decoded, 256) decoded_sha256"
     )

@@ -72,6 +72,23 @@ def test_a_corpus_without_language_labels_keeps_its_texts(spark, tmp_path):
     kept = stages.keep_identified_languages(spark, docs, str(tmp_path))
     assert kept.dtypes == docs.dtypes
     assert sorted(tuples(kept, "doc_id")) == [(1,), (2,)]
+    kept = stages.keep_identified_languages(spark, docs.drop("lang"), str(tmp_path))
+    assert sorted(tuples(kept, "doc_id")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (stages.strip_repeated_lines, [4, 4]),
+        (stages.drop_near_duplicates, [1, 2, 3, 4]),
+        (stages.drop_contaminated, [1, 2, 3, 4, 4]),
+        (stages.tokenize, [1, 2, 3, 4, 4]),
+    ],
+)
+def test_later_stages_meet_null_empty_and_repeated_rows(spark, tmp_path, stage, kept):
+    rows = [(1, None), (2, None), (3, ""), (4, prose(1, 30)), (4, prose(1, 30))]
+    docs = write_corpus(spark, tmp_path, rows)
+    assert sorted(i for (i,) in tuples(stage(spark, docs, str(tmp_path)), "doc_id")) == kept
 
 
 def test_an_empty_corpus(spark, tmp_path):
