@@ -41,7 +41,7 @@ def touched_files(stored: Manifest, name: str, edits: Sequence[Edit]) -> set[str
         return files if files and not all(edit.keys.isEmpty() for edit in edits) else set()
     rows = stored.read(name).selectExpr("*", "_metadata.file_path AS _file")
     hits = union_all(_holding(rows, edit.keys).select("_file") for edit in edits)
-    # One row per file at most, and the driver holds the list of files already.
+    # One row per file at most, and Spark's driver holds the list of files already.
     return {path_of(uri) for (uri,) in hits.distinct().collect()}
 
 
