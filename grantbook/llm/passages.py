@@ -4,6 +4,10 @@ Suffixes are kept at minimiser positions only (:mod:`grantbook.llm.suffixes`). T
 words occur once have no neighbour to match and are dropped. Spark sorts the others, and tasks
 compare neighbours and extend the matches to both sides. A suffix carries the few words around it,
 so texts are never joined to each other. Overlapping matches add up to passages of any length.
+
+The array is sorted in buckets of suffixes that begin alike. A crowded bucket is dealt into slices.
+The suffixes that are distinct within each slice are also entered again under longer heads, where
+they meet their equals from the other slices. So no task gets a whole crowd, and no match is lost.
 """
 
 from __future__ import annotations
@@ -26,13 +30,12 @@ from grantbook.llm.arrays import (
     ranges,
     starts_run,
 )
-from grantbook.llm.frames import passing_shuffles, texts_of
-from grantbook.llm.hashing import run_hashes
+from grantbook.llm.frames import broadcast_if_small, passing_shuffles, texts_of
 from grantbook.llm.suffixes import Anchors, Sampling
 from grantbook.llm.tasks import Columns, chunks, map_batches, map_chunks
 from grantbook.llm.words import Words
-from grantbook.plans.joins import aggregates, lookup
-from grantbook.plans.lineage import materialize, result_of
+from grantbook.plans.joins import lookup, union_all
+from grantbook.plans.lineage import counted, materialize, result_of
 
 # ``version`` is a hash of the text, which tells apart rows that share an id.
 _ROW = ["doc_id", "version"]
@@ -42,9 +45,12 @@ _SPANS = "doc_id long, version int, start int, end int, is_copy boolean"
 _RESULT = """doc_id long, text string, n_words long, n_repeated_words long, n_removed_words long,
     removed array<struct<start long, end long>>"""
 
+# Into how many ranges a crowded suffix's windows are parted each time that its head is lengthened.
+_FAN_OUT = 6
+
 
 def drop_repeated_passages(
-    docs: DataFrame, min_words: int = 50, max_neighbours: int = 20_000
+    docs: DataFrame, min_words: int = 50, bucket_size: int = 1000
 ) -> DataFrame:
     """Remove every word that lies in a run of ``min_words`` words that occurs earlier.
 
@@ -55,22 +61,21 @@ def drop_repeated_passages(
     each. A row without a ``doc_id`` takes no part and loses nothing. A long text is held whole by
     one task, which needs some 30 times its size.
 
-    If more than ``max_neighbours`` suffixes begin alike, no task gets them all. Their windows are
-    grouped by hash instead, which gives the same result.
+    ``bucket_size`` is about the most suffixes that are compared together. It changes no result.
     """
-    if min_words < 1:
-        raise ValueError("min_words must be positive")
+    if min_words < 1 or bucket_size < 2:
+        raise ValueError("min_words must be positive, and bucket_size at least 2")
     sampling = Sampling(min_words)
     texts = texts_of(docs).withColumn("version", F.hash("text"))
     with passing_shuffles(docs.sparkSession):
-        shared = result_of(lambda: _shared_anchors(texts, sampling, max_neighbours))
+        shared = result_of(lambda: _shared_anchors(texts, sampling))
         suffixes = map_batches(texts.join(shared, _ROW), partial(_suffixes, sampling), _SUFFIX)
-        spans = result_of(lambda: _repeated_spans(materialize(suffixes), sampling))
+        spans = result_of(lambda: _repeated_spans(suffixes, sampling, bucket_size))
     return map_chunks(texts.join(spans, _ROW, "left"), _cut, _RESULT)
 
 
-def _shared_anchors(texts: DataFrame, sampling: Sampling, max_neighbours: int) -> DataFrame:
-    """Per row, where its suffixes that begin like another stand: ``sparse`` and ``crowded``."""
+def _shared_anchors(texts: DataFrame, sampling: Sampling) -> DataFrame:
+    """Per row, the ``positions`` of its suffixes that begin like another."""
 
     def list_anchors(chunk: pa.RecordBatch) -> Columns:
         words = Words.of(chunk["text"])
@@ -80,41 +85,79 @@ def _shared_anchors(texts: DataFrame, sampling: Sampling, max_neighbours: int) -
     named = texts.where("doc_id IS NOT NULL")
     anchors = materialize(map_chunks(named, list_anchors, f"{_PLACE}, head long"))
     repeated = anchors.groupBy("head").count().where("count > 1")
-    positions = aggregates(
-        sparse=f"collect_list(IF(count <= {max_neighbours}, position, NULL))",
-        crowded=f"collect_list(IF(count > {max_neighbours}, position, NULL))",
-    )
-    return lookup(anchors, repeated, "head", "inner").groupBy(*_ROW).agg(*positions)
+    positions = F.collect_list("position").alias("positions")
+    return lookup(anchors, repeated, "head", "inner").groupBy(*_ROW).agg(positions)
 
 
 def _suffixes(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The sparse suffixes with their contexts, and the windows of the crowded ones with none.
-
-    The ``head`` of such a window is a hash of all its words.
-    """
+    """The suffixes at each text's ``positions``, with their contexts."""
     for chunk in chunks(batches):
         words = Words.of(chunk["text"])
         hashes = words.hashes()
-        anchors = sampling.anchors(words, hashes)
-        sparse, crowded = (_listed(anchors, words, chunk[name]) for name in ("sparse", "crowded"))
-        places = _places(chunk, words, sparse.rows, sparse.positions)
-        yield [*places, sparse.heads, *sampling.contexts(sparse, hashes)]
-
-        counts = crowded.last_windows - crowded.first_windows + 1
-        starts = ranges(crowded.first_windows, counts)
-        places = _places(chunk, words, np.repeat(crowded.rows, counts), starts)
-        contents = run_hashes(hashes, sampling.min_words)[starts].view(np.int64)
-        yield [*places, contents, pa.nulls(len(starts)), pa.nulls(len(starts))]
+        anchors = _listed(sampling.anchors(words, hashes), words, chunk["positions"])
+        places = _places(chunk, words, anchors.rows, anchors.positions)
+        yield [*places, anchors.heads, *sampling.contexts(anchors, hashes)]
 
 
-def _repeated_spans(suffixes: DataFrame, sampling: Sampling) -> DataFrame:
-    sparse, windows = suffixes.where("after IS NOT NULL"), suffixes.where("after IS NULL")
-    suffix_array = sparse.repartition("head").sortWithinPartitions("head", "after")
+def _repeated_spans(suffixes: DataFrame, sampling: Sampling, bucket_size: int) -> DataFrame:
+    entries = union_all(_in_buckets(suffixes, sampling.reach, bucket_size))
+    suffix_array = entries.repartition("head").sortWithinPartitions("head", "after")
     spans = map_batches(suffix_array, partial(_compare_neighbours, sampling), _SPANS)
-    spans = spans.union(_repeated_windows(windows, sampling))
     return spans.groupBy(*_ROW).agg(F.expr("collect_list(struct(start, end, is_copy)) AS spans"))
 
 
+def _in_buckets(suffixes: DataFrame, reach: int, bucket_size: int) -> Iterator[DataFrame]:
+    """The entries of the array, one length of head after another. ``head`` names their bucket.
+
+    Once a head spans a whole window, each slice passes on a single suffix, so crowds die out.
+    """
+    place, width = "doc_id, version, position", reach + 1
+    while True:
+        suffixes = materialize(suffixes)
+        sizes = suffixes.groupBy("head").agg(F.expr(f"ceil(count(*) / {bucket_size}) AS slices"))
+        crowded, n_crowded = counted(sizes.where("slices > 1"))
+        dealt = suffixes.join(broadcast_if_small(crowded, "32"), "head", "left").selectExpr(
+            "*", f"pmod(xxhash64({place}), slices) AS slice"
+        )
+        yield dealt.selectExpr(*_ROW, "position", "xxhash64(head, slice) head", "before", "after")
+        if not n_crowded:
+            return
+        earliest = (
+            dealt.where("slices > 1")
+            .groupBy("head", "slice", "before", "after")
+            .agg(F.expr(f"min(struct({place})) AS place"))
+            .select("place.*", "head", "before", "after")
+        )
+        width = -(-width // _FAN_OUT)
+        suffixes = _with_longer_heads(earliest, reach, width)
+
+
+def _with_longer_heads(suffixes: DataFrame, reach: int, width: int) -> DataFrame:
+    """Part each suffix's windows by how far left of the anchor they start, ``width`` at a time.
+
+    Equal windows start equally far left. Those that start ``near`` to ``far`` words left all hold
+    ``near`` words of ``before`` and ``reach - far`` of ``after``, which so become part of the head.
+    """
+
+    def first(count: str, context: str) -> str:
+        return f"substring({context}, 1, int(8 * ({count})))"
+
+    nearest, farthest = f"{reach} - length(after) div 8", "length(before) div 8"
+    starts = f"sequence(({nearest}) div {width} * {width}, {farthest}, {width})"
+    return (
+        suffixes.selectExpr("*", f"explode({starts}) AS near")
+        .selectExpr("*", f"least(near + {width - 1}, {reach}) AS far")
+        .selectExpr(
+            *_ROW,
+            "position",
+            f"xxhash64(head, near, {first('near', 'before')}, {first(f'{reach} - far', 'after')})",
+            first("far", "before"),
+            first(f"{reach} - near", "after"),
+        )
+        .toDF(*suffixes.columns)
+    )
+
+
 def _compare_neighbours(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for suffixes in _whole_groups(batches):
         doc_ids, versions, positions, heads = (c.to_numpy() for c in suffixes.columns[:4])
@@ -140,14 +183,6 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from waiting
 
 
-def _repeated_windows(windows: DataFrame, sampling: Sampling) -> DataFrame:
-    place = "struct(doc_id, version, position)"
-    ends = windows.groupBy("head").agg(*aggregates(first=f"min({place})", last=f"max({place})"))
-    return lookup(windows, ends.where("first < last").drop("last"), "head", "inner").selectExpr(
-        *_ROW, "position", f"position + {sampling.min_words}", f"first < {place}"
-    )
-
-
 def _listed(anchors: Anchors, words: Words, positions: pa.ListArray) -> Anchors:
     """The ``anchors`` that stand at their text's ``positions``."""
     origins = words.bounds[owners_of(positions.offsets.to_numpy())]

@@ -7,6 +7,7 @@ from itertools import groupby
 
 import pytest
 
+from grantbook.llm import passages
 from grantbook.llm.passages import drop_repeated_passages
 from tests.llm.corpus import frame, prose, with_odd_rows, words_of
 from tests.support.tables import bag, tuples
@@ -51,13 +52,28 @@ def corpus():
     return with_odd_rows([*texts, *borderline, *periodic])
 
 
-@pytest.mark.parametrize(("min_words", "max_neighbours"), [(50, 20_000), (50, 4), (7, 20_000)])
-def test_equals_brute_force(spark, configure, min_words, max_neighbours):
+@pytest.mark.parametrize(("min_words", "bucket_size"), [(50, 1000), (50, 4), (7, 1000)])
+def test_equals_brute_force(spark, configure, min_words, bucket_size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "40"})
-    cleaned = drop_repeated_passages(frame(spark, corpus()), min_words, max_neighbours)
+    cleaned = drop_repeated_passages(frame(spark, corpus()), min_words, bucket_size)
     assert bag(tuples(cleaned)) == bag(expected(corpus(), min_words))
 
 
+def test_a_passage_in_every_text_fills_no_bucket(spark, monkeypatch):
+    in_buckets, largest = passages._in_buckets, []
+
+    def watched(*arguments):
+        for entries in in_buckets(*arguments):
+            largest.append(max(n for _, n in tuples(entries.groupBy("head").count())))
+            yield entries
+
+    monkeypatch.setattr(passages, "_in_buckets", watched)
+    rows = [(i, f"{prose(i, 20)} {prose(0, 55)} {prose(1000 + i % 7, 20)}") for i in range(1, 600)]
+    cleaned = drop_repeated_passages(frame(spark, rows), bucket_size=40)
+    assert bag(tuples(cleaned)) == bag(expected(rows, 50))
+    assert len(largest) > 1 and max(largest) < 80
+
+
 def test_rows_that_share_an_id_keep_their_own_spans(spark):
     rows = [(1, prose(1, 60)), (2, f"a {prose(1, 60)}"), (2, prose(2, 70))]
     cleaned = tuples(drop_repeated_passages(frame(spark, rows)), "doc_id", "text")
