@@ -3,128 +3,214 @@
 This follows the HeLI method (Jauhiainen, Lindén and Jauhiainen, 2016). A word that any language
 knows is scored by its log frequency in each. An unseen word gets the mean score of its known
 n-grams, of the greatest length at which it has any. A text's score is the sum over its words.
+
+The model is a table of everything that was counted. Its most frequent words, which would be the hot
+keys of a join, are broadcast and scored where the texts lie. All other words are joined to it.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections import defaultdict
+from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.frames import texts_of
+from grantbook.llm.arrays import concatenated, lists
+from grantbook.llm.frames import passing_shuffles, texts_of
 from grantbook.llm.hashing import Memo
 from grantbook.llm.lexicon import LETTER_WORD, letter_tokens, ngram_counts, word_counts
 from grantbook.llm.tasks import Columns, map_chunks
 from grantbook.plans.joins import lookup
-from grantbook.plans.lineage import counted, materialize, scratch_scope
+from grantbook.plans.lineage import materialize, result_of
 
 UNDETERMINED = "und"
 
 _WORD = regex.compile(LETTER_WORD)
 _WHOLE_WORDS = 0
 
-# A language that lacks a feature is taken to use it this much less often than its rarest one.
+# A language that lacks a feature is taken to use it once in this many times the largest sample.
 _ABSENCE_FACTOR = 10
 
 
-@scratch_scope()
-def train_language_model(
-    docs: DataFrame, max_ngram: int = 5, max_entries: int = 4_000_000
-) -> LanguageModel:
-    """Count all the words and n-grams of the rows whose ``lang`` is not null.
+class LanguageModel(NamedTuple):
+    """``entries`` of ``(length, feature, n, gains)``, for all words (length 0) and n-grams.
 
-    Each language has a table of words and one per n-gram length. A table keeps the features above
-    a share so chosen that the model cannot exceed ``max_entries``, whatever the corpus.
+    ``gains`` has, for each of ``languages``, the feature's log frequency above that of an absence.
     """
-    labelled = texts_of(docs, F.col("lang").cast("string").alias("label")).dropna(subset="label")
-    words = materialize(word_counts(labelled))
-    counts = materialize(
-        words.selectExpr("label", f"{_WHOLE_WORDS} AS length", "word AS feature", "n").union(
-            ngram_counts(words, max_ngram).selectExpr("label", "length(gram)", "gram", "n")
-        )
-    )
-    totals, tables = counted(counts.groupBy("label", "length").agg(F.sum("n").alias("total")))
-    floor = max(tables, 1) / max_entries
-    entries = (
-        lookup(counts, totals, ["label", "length"], "inner")
-        .where(f"n / total >= {floor!r}D")
-        .withColumn("gain", F.log(F.col("n") / F.col("total") * (_ABSENCE_FACTOR / floor)))
-    )
-    return LanguageModel(entries.select("length", "feature", "label", "gain").toArrow(), max_ngram)
+
+    entries: DataFrame
+    languages: list[str]
+    max_ngram: int
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def train_language_model(docs: DataFrame, max_ngram: int = 5) -> LanguageModel:
+    """Count all the words and n-grams of the rows whose ``lang`` is not null, and keep them all."""
+    labelled = texts_of(docs, F.col("lang").cast("string").alias("label")).dropna(subset="label")
+    with passing_shuffles(docs.sparkSession):
+        counts = result_of(lambda: _feature_counts(labelled, max_ngram))
+        # A row for each language and length.
+        totals = counts.groupBy("label", "length").sum("n").collect()
+        languages = sorted({label for label, _, _ in totals})
+        sizes = np.ones((len(languages), max_ngram + 1))
+        for label, length, total in totals:
+            sizes[languages.index(label), length] = total
+        scales = (_ABSENCE_FACTOR * sizes.max(axis=0, initial=1) / sizes).tolist()
+        gains = F.array(*map(_gain, languages, scales)).cast("array<float>")
+        entries = counts.groupBy("length", "feature").agg(F.expr("sum(n) n"), gains.alias("gains"))
+        return LanguageModel(materialize(entries), languages, max_ngram)
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, broadcast_gains: int = 1_000_000
+) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row, repeated or without an id, from its text alone.
 
     ``score`` is the winner's share of the evidence, from 0 to 1. A tie goes to the language that
     sorts first. A text without letters, or any text under an empty model, is ``und`` with score 0.
-    A long text is scored whole by one task, which needs some 30 times its size.
+    A long text is split into words by one task, which needs some 30 times its size.
+
+    ``broadcast_gains`` bounds the words times languages that are broadcast. It changes no result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_chunks(
-        texts_of(docs),
-        lambda chunk: [chunk["doc_id"], *shared.value.predict(chunk["text"])],
-        "doc_id long, lang_pred string, score double",
+    if not model.languages:
+        return texts_of(docs).selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
+    with passing_shuffles(docs.sparkSession):
+        texts = result_of(lambda: _text_gains(texts_of(docs), model, broadcast_gains))
+    # The words of a text are far from independent, so their evidence grows only as a root.
+    odds = "exp((gain - array_max(gains)) / sqrt(n_words))"
+    place = F.expr("int(array_position(gains, array_max(gains)))")
+    winner = F.element_at(F.lit(model.languages), place)
+    return texts.select(
+        "doc_id",
+        F.when(F.col("n_words") > 0, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.expr(f"IF(n_words > 0, 1 / aggregate(gains, 0D, (sum, gain) -> sum + {odds}), 0D) score"),
     )
 
 
-class LanguageModel:
-    """Entries of ``(length, feature, label, gain)``: a log frequency above that of an absence."""
+def _feature_counts(labelled: DataFrame, max_ngram: int) -> DataFrame:
+    words = materialize(word_counts(labelled))
+    # A lone space says nothing about a word in an unknown script.
+    grams = ngram_counts(words, max_ngram).where("gram != ' '")
+    return words.selectExpr("label", f"{_WHOLE_WORDS} AS length", "word AS feature", "n").union(
+        grams.selectExpr("label", "length(gram)", "gram", "n")
+    )
 
-    def __init__(self, entries: pa.Table, max_ngram: int):
-        self.entries = entries
-        self.max_ngram = max_ngram
-        self.languages: list[str] = sorted(entries["label"].unique().to_pylist())
 
-    def predict(self, texts: pa.Array) -> Columns:
-        """The language and the score of each text."""
-        if not self.languages:
-            return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-        *gains, n_words = letter_tokens(texts).totals(self._memo, len(self.languages) + 1).T
-        # The words of a text are far from independent, so their evidence grows only as a root.
-        evidence = np.array(gains) / np.sqrt(np.maximum(n_words, 1))
-        shares = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        winners = np.array(self.languages, object)[evidence.argmax(axis=0)]
-        return [np.where(n_words > 0, winners, UNDETERMINED), np.where(n_words > 0, shares, 0.0)]
+def _gain(language: str, scale_by_length: list[float]) -> Column:
+    uses = F.sum(F.when(F.col("label") == language, F.col("n")))
+    return F.coalesce(F.log(uses * F.get(F.lit(scale_by_length), "length")), F.lit(0.0))
+
+
+def _text_gains(texts: DataFrame, model: LanguageModel, broadcast_gains: int) -> DataFrame:
+    """``(doc_id, n_words, gains)``: the sums over each text's common words and its other words."""
+    known = model.entries.where(f"length = {_WHOLE_WORDS}").withColumnRenamed("feature", "word")
+    width = len(model.languages)
+    # A word's letters take about as much room as four gains.
+    common = _CommonWords(_most_frequent(known, broadcast_gains // (width + 4)), width)
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+    begun = map_chunks(
+        texts,
+        lambda chunk: [chunk["doc_id"], *shared.value.score(chunk["text"])],
+        "doc_id long, n_words long, common array<double>, others binary",
+    )
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+
+    uses = begun.selectExpr("row", "explode(split(string(others), ' ')) word").where("word != ''")
+    words = materialize(uses.select("word").distinct().join(known, "word", "left"))
+    scored = words.where("gains IS NOT NULL").select("word", "gains")
+    scored = materialize(scored.union(_backed_off(words.where("gains IS NULL"), model)))
+    sums = F.expr(f"{_each_language(model, 'sum(gains[{i}])')} AS rare")
+    rare = uses.join(scored, "word").groupBy("row").agg(sums)
+    both = _each_language(model, "common[{i}] + coalesce(rare[{i}], 0)")
+    return begun.join(rare, "row", "left").selectExpr("doc_id", "n_words", f"{both} AS gains")
+
+
+def _most_frequent(words: DataFrame, at_most: int) -> pa.Table:
+    """``(word, gains)`` of the words whose count reaches the lowest power of two that fits."""
+    magnitude = F.floor(F.log2("n"))
+    lowest, taken = 64, 0
+    for power, count in sorted(words.groupBy(magnitude).count().collect(), reverse=True):
+        if (taken := taken + count) > at_most:
+            break
+        lowest = power
+    return words.where(magnitude >= lowest).select("word", "gains").toArrow()
+
+
+def _backed_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(word, gains)``: the mean over a word's longest known n-grams, if it has any.
+
+    The n-grams at one position are the prefixes of one stretch. So the longest known prefix is
+    found once for each distinct stretch, and a word keeps the positions where that is longest.
+    """
+    places = words.selectExpr("word", "explode(sequence(1, length(word) + 1)) AS start").selectExpr(
+        "word", f"substring(' ' || word || ' ', start, {model.max_ngram}) AS stretch"
+    )
+    prefixes = (
+        places.select("stretch")
+        .distinct()
+        .selectExpr("stretch", "explode(sequence(1, length(stretch))) AS length")
+        .selectExpr("*", "left(stretch, length) AS feature")
+    )
+    grams = model.entries.where(f"length != {_WHOLE_WORDS}")
+    longest = F.expr("max_by(gains, length) AS gains")
+    best = prefixes.join(grams, ["length", "feature"]).groupBy("stretch")
+    means = F.expr(f"{_each_language(model, 'float(avg(gains[{i}]))')} AS gains")
+    return (
+        lookup(places, best.agg(F.expr("max(length) AS length"), longest), "stretch", "inner")
+        .groupBy("word", "length")
+        .agg(means)
+        .groupBy("word")
+        .agg(longest)
+    )
+
+
+def _each_language(model: LanguageModel, term: str) -> str:
+    """A SQL array of ``term``, with ``{i}`` as the number of each language in turn."""
+    return f"array({', '.join(term.format(i=i) for i in range(len(model.languages)))})"
+
+
+class _CommonWords:
+    """The part of a model that workers hold: ``(word, gains)``, with ``width`` gains each."""
+
+    def __init__(self, entries: pa.Table, width: int):
+        self._entries, self._width = entries, width
+
+    def score(self, texts: pa.Array) -> Columns:
+        """Per text: its number of words, the gains of the common ones, and the others in a row."""
+        tokens = letter_tokens(texts)
+        totals = tokens.totals(self._gains_memo, self._width + 1)
+        gains = lists(totals[:, :-1].ravel(), self._width * np.arange(len(texts) + 1))
+        others = concatenated(tokens.mapped(self._others_memo).dictionary_decode(), tokens.bounds)
+        return [totals[:, -1].astype(np.int64), gains, others]
+
+    @cached_property
+    def _gains(self) -> dict[str, list[float]]:
+        return dict(zip(*self._entries.to_pydict().values()))
 
     @cached_property
-    def _memo(self) -> Memo:
-        return Memo(lambda tokens: map(self._score_token, tokens))
+    def _gains_memo(self) -> Memo:
+        return Memo(self._token_gains, max_entries=1 << 20)
 
     @cached_property
-    def _tables(self) -> list[dict[str, list[tuple[int, float]]]]:
-        """By length, each feature's gains in the languages that have it."""
-        number = {language: i for i, language in enumerate(self.languages)}
-        tables = [defaultdict(list) for _ in range(self.max_ngram + 1)]
-        for length, feature, label, gain in zip(*self.entries.to_pydict().values()):
-            tables[length][feature].append((number[label], gain))
-        return tables
-
-    def _score_token(self, token: bytes) -> bytes:
-        """The gain of each language from the words in ``token``, and their number, as float32."""
-        totals = [0.0] * len(self.languages)
-        words = _WORD.findall(token.decode(errors="replace").lower())
-        for word in words:
-            features = self._known_features(word)
-            for gains in features:
-                for language, gain in gains:
-                    totals[language] += gain / len(features)
-        return array("f", [*totals, len(words)]).tobytes()
-
-    def _known_features(self, word: str) -> list[list[tuple[int, float]]]:
-        if gains := self._tables[_WHOLE_WORDS].get(word):
-            return [gains]
-        padded = f" {word} "
-        for length in range(self.max_ngram, 0, -1):
-            # A lone space says nothing about a word in an unknown script.
-            text = padded if length > 1 else word
-            grams = (text[i : i + length] for i in range(len(text) - length + 1))
-            if known := list(filter(None, map(self._tables[length].get, grams))):
-                return known
-        return []
+    def _others_memo(self) -> Memo:
+        return Memo(self._other_words, max_entries=1 << 20)
+
+    def _token_gains(self, tokens: list[bytes]) -> Iterator[bytes]:
+        """The gain of each language from a token's common words, and its word count, as float32."""
+        none = [0.0] * self._width
+        for words in map(_words_in, tokens):
+            gains = zip(none, *(self._gains.get(word, none) for word in words))
+            yield array("f", [*map(sum, gains), len(words)]).tobytes()
+
+    def _other_words(self, tokens: list[bytes]) -> Iterator[bytes]:
+        for words in map(_words_in, tokens):
+            yield "".join(f"{word} " for word in words if word not in self._gains).encode()
+
+
+def _words_in(token: bytes) -> list[str]:
+    return _WORD.findall(token.decode(errors="replace").lower())

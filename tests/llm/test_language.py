@@ -1,13 +1,15 @@
 """Language identification on held-out documents and on made-up languages."""
 
+import math
 import zlib
 from collections import Counter
 
-import pyarrow as pa
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from grantbook.llm import queries
-from grantbook.llm.language import LanguageModel, identify_languages, train_language_model
+from grantbook.llm.language import identify_languages, train_language_model
 from grantbook.llm.lexicon import ngram_counts, word_counts
 from tests.llm.corpus import frame, prose
 from tests.support.tables import bag, records, tuples
@@ -24,13 +26,62 @@ def test_held_out_accuracy(spark, sample):
     assert all(0 <= row["score"] <= 1 for row in rows)
 
 
-def test_words_come_first_then_ever_shorter_ngrams():
-    entries = [(0, "abc", "word"), (3, "abc", "three"), (2, "ab", "two"), (1, "a", "one")]
-    names = ["length", "feature", "label", "gain"]
-    model = LanguageModel(pa.Table.from_pylist([dict(zip(names, (*e, 5.0))) for e in entries]), 3)
-    languages, scores = model.predict(pa.array(["ABC!", "abcd", "abd", "ad", "zzz", "12 -"]))
-    assert list(languages) == ["word", "three", "two", "one", "one", "und"]
-    assert min(scores[:4]) > 0.9 and list(scores[4:]) == [0.25, 0]
+def features(word, length):
+    """The word itself for length 0, or else its n-grams."""
+    text = f" {word} " if length > 1 else word
+    return [text[i : i + length] for i in range(len(text) - length + 1)] if length else [word]
+
+
+def scored_word_by_word(rows):
+    counts, totals = Counter(), Counter()
+    for _, text, label in (row for row in rows if row[2]):
+        for length in range(6):
+            found = [f for word in text.split() for f in features(word, length)]
+            counts.update((label, length, feature) for feature in found)
+            totals[label, length] += len(found)
+    labels = sorted({label for label, _ in totals})
+
+    def gains(length, feature):
+        absent = 0.1 / max(totals[label, length] for label in labels)
+        shares = (counts[label, length, feature] / totals[label, length] for label in labels)
+        return [math.log((share or absent) / absent) for share in shares]
+
+    def word_gains(word):
+        for length in (0, 5, 4, 3, 2, 1):
+            if known := list(filter(any, (gains(length, f) for f in features(word, length)))):
+                return np.mean(known, axis=0)
+        return np.zeros(len(labels))
+
+    for i, text, _ in rows:
+        evidence = sum(map(word_gains, text.split())) / math.sqrt(len(text.split()))
+        share = 1 / np.exp(evidence - evidence.max()).sum()
+        yield i, labels[evidence.argmax()], pytest.approx(share, abs=1e-4)
+
+
+@pytest.mark.parametrize("broadcast_gains", [0, 300, 1_000_000])
+def test_scores_equal_brute_force_whatever_is_broadcast(spark, broadcast_gains):
+    alphabets = {"x": "abcde", "y": "cdéfg", "z": "abfgж"}
+    rows = [(-n, prose(n, 200 * n, alphabets[label]), label) for n, label in enumerate("xyz", 1)]
+    rows += [(i, prose(i, 1 + i % 3, "abcdeéfgжq"), None) for i in range(10, 200)]
+    rows.append((200, "qqq", None))
+    docs = frame(spark, rows, "lang")
+    found = sorted(tuples(identify_languages(docs, train_language_model(docs), broadcast_gains)))
+    assert found == sorted(scored_word_by_word(rows))
+    assert found[-1] == (200, "x", pytest.approx(1 / 3))
+
+
+def test_more_languages_take_no_word_from_another(spark):
+    rows = [(0, prose(0, 5000), "big"), *((i, prose(i, 5), f"tiny{i}") for i in range(1, 101))]
+    model = train_language_model(frame(spark, rows, "lang"))
+    known = tuples(model.entries.where("length = 0 AND gains[0] > 0"), "feature")
+    assert len(model.languages) == 101 and {word for (word,) in known} == set(rows[0][1].split())
+
+
+def test_held_out_labels_are_not_learned(spark, tmp_path):
+    rows = [(i, prose(i, 20), "seen" if zlib.crc32(b"%d" % i) % 5 else "held") for i in range(30)]
+    frame(spark, rows, "lang").write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(queries.language_predictions(spark, str(tmp_path)), "held_out", "lang_pred")
+    assert set(found) == {(True, "seen"), (False, "seen")}
 
 
 def test_counts_equal_brute_force(spark):
@@ -46,13 +97,13 @@ def test_counts_equal_brute_force(spark):
     assert bag(found) == bag((*key, n) for key, n in expected.items())
 
 
-def test_odd_rows_and_a_bounded_model(spark):
+def test_odd_rows(spark):
     latin, greek = prose(1, 30_000, "abcdef"), prose(2, 300, "αβγδ")
     rows = [(1, latin, "la"), (2, greek, "el"), (2, greek, "el"), (None, "ΓΑΒ", None)]
     rows += [(3, None, "la"), (4, "", None), (5, "12 + 😀", "digits"), (6, "fade", None)]
     docs = frame(spark, rows, "lang")
-    model = train_language_model(docs, max_entries=2000)
-    assert model.languages == ["el", "la"] and len(model.entries) <= 2000
+    model = train_language_model(docs)
+    assert model.languages == ["el", "la"]
     expected = zip([row[0] for row in rows], ["la", "el", "el", "el", "und", "und", "und", "la"])
     assert bag(tuples(identify_languages(docs, model), "doc_id", "lang_pred")) == bag(expected)
     assert tuples(identify_languages(frame(spark, []), model)) == []
