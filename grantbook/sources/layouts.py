@@ -5,11 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.functions.text import quoted
+from grantbook.plans.lineage import counted
+
+ROWS_PER_FOLDER = 10_000
+# Beyond this many hash folders, they grow instead.
+_MAX_FOLDERS = 100_000
 
 
 class Layout:
@@ -21,12 +27,39 @@ class Layout:
 
 @dataclass(frozen=True)
 class Folders(Layout):
-    """A subfolder for each value of column ``by``. A filter on it skips the others by name."""
+    """``count`` subfolders by a hash of the ``key`` columns, of which the ``empty`` do not exist.
+
+    The folder of a key follows from its hash, so it is found without listing the others.
+    """
+
+    count: int
+    key: Sequence[str]
+    empty: Sequence[int] = ()
 
-    by: str
+    @property
+    def number(self) -> str:
+        """SQL for the folder that a row belongs in."""
+        return f"int(pmod(xxhash64({', '.join(self.key)}), {self.count}))"
 
     def write(self, rows: DataFrame, path: str) -> None:
-        rows.repartition(self.by).write.partitionBy(self.by).parquet(path)
+        numbered = rows.selectExpr("*", f"{self.number} AS hash_folder")
+        numbered.repartition("hash_folder").write.partitionBy("hash_folder").parquet(path)
+
+    def paths(self, path: str, numbers: Sequence[int]) -> list[str]:
+        """What to read for these folders. For most of them, one listing of all is quicker."""
+        if 2 * len(numbers) > self.count:
+            return [path]
+        return [f"{path}/hash_folder={n}" for n in sorted({*numbers} - {*self.empty})]
+
+
+def for_keyed_reads(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Layout]:
+    """``rows``, in which ``key`` is unique, and as many hash folders as their number calls for."""
+    rows, total = counted(rows)
+    if total <= ROWS_PER_FOLDER:
+        return rows, Layout()
+    folders = Folders(min(ceil(total / ROWS_PER_FOLDER), _MAX_FOLDERS), key)
+    filled = rows.selectExpr(f"collect_set({folders.number})").first()[0]
+    return rows, replace(folders, empty=sorted({*range(folders.count)} - {*filled}))
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantbook.files import Location, path_of
 from grantbook.plans.concurrency import in_parallel
 from grantbook.plans.lineage import scratch_folder
-from grantbook.sources.layouts import Buckets, Layout
+from grantbook.sources.layouts import Buckets, Folders, Layout
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Manifest:
     """One committed state: each table's parts and schema, and the job's own notes.
 
     ``buckets`` has the layout of the parts that were written in buckets. It is used while such a
-    part is all of its table.
+    part is all of its table. ``folders`` has that of the parts in hash folders; see :meth:`near`.
     """
 
     spark: SparkSession
@@ -45,6 +45,7 @@ class Manifest:
     notes: Mapping[str, Any] = field(default_factory=dict)
     folder: str | None = None
     buckets: Mapping[str, Buckets] = field(default_factory=dict)
+    folders: Mapping[str, Folders] = field(default_factory=dict)
     # Listing a large table's files is slow, so each is opened only once.
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -61,9 +62,26 @@ class Manifest:
         if len(parts) == 1 and parts[0] in self.buckets:
             rows = self.buckets[parts[0]].read(self.spark, schema, parts[0])
         else:
-            rows = self.spark.read.schema(schema).parquet(*parts)
+            # The names of hash folders are no part of the table.
+            nested = any(part in self.folders for part in parts)
+            rows = self.spark.read.schema(schema).parquet(*parts, recursiveFileLookup=nested)
         return self._opened.setdefault(name, rows)
 
+    def near(self, name: str, keys: DataFrame) -> Manifest:
+        """This state with only those hash folders of table ``name`` that may hold the ``keys``.
+
+        Their columns have the table's names and types. Parts of any other layout stay whole.
+        """
+        parts = self.parts.get(name, [])
+        hashed = {part: self.folders[part] for part in parts if part in self.folders}
+        if not hashed:
+            return self
+        # No set is larger than its part's number of folders, which is bounded.
+        wanted = keys.selectExpr(*(f"collect_set({f.number})" for f in hashed.values())).first()
+        paths = {part: hashed[part].paths(part, numbers) for part, numbers in zip(hashed, wanted)}
+        narrowed = [path for part in parts for path in paths.get(part, [part])]
+        return self if narrowed == parts else self.with_parts(name, narrowed)
+
     def files(self, name: str) -> set[str]:
         return set(map(path_of, self.read(name).inputFiles())) if self.parts.get(name) else set()
 
@@ -148,16 +166,21 @@ class OutputFolder:
         parts = {name: paths for name, paths in base.parts.items() if name not in replace}
         parts |= {name: [*parts.get(name, []), f"{data}/{name}"] for name in written}
         schemas = {name: rows.schema.toNullable().toDDL() for name, rows in written.items()}
-        laid_out = {**base.buckets, **{f"{data}/{name}": layouts[name] for name in written}}
-        content = {
-            "number": number,
-            "parts": {name: [self._relative(p) for p in paths] for name, paths in parts.items()},
-            "buckets": {
+        laid_out = {**base.buckets, **base.folders, **{f"{data}/{n}": layouts[n] for n in written}}
+
+        def recorded(kind: type[Layout]) -> dict[str, Any]:
+            return {
                 self._relative(path): dataclasses.asdict(laid_out[path])
                 for paths in parts.values()
                 for path in paths
-                if isinstance(laid_out.get(path), Buckets)
-            },
+                if isinstance(laid_out.get(path), kind)
+            }
+
+        content = {
+            "number": number,
+            "parts": {name: [self._relative(p) for p in paths] for name, paths in parts.items()},
+            "buckets": recorded(Buckets),
+            "folders": recorded(Folders),
             "schemas": {**base.schemas, **schemas},
             "notes": {**base.notes, **(notes or {}), "job": job},
         }
@@ -175,8 +198,9 @@ class OutputFolder:
         parts = {name: list(map(self._absolute, paths)) for name, paths in content["parts"].items()}
         self.commits = content["number"]
         buckets = {self._absolute(p): Buckets(**b) for p, b in content.get("buckets", {}).items()}
+        folders = {self._absolute(p): Folders(**f) for p, f in content.get("folders", {}).items()}
         schemas, notes = content["schemas"], content["notes"]
-        self.latest = Manifest(self.spark, parts, schemas, notes, self.uri, buckets)
+        self.latest = Manifest(self.spark, parts, schemas, notes, self.uri, buckets, folders)
         return self.latest
 
 

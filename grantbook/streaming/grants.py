@@ -28,6 +28,7 @@ NEW_GRANTS = StreamTable(
     """resource_id bigint, employee_id bigint, request_id bigint, granted_by bigint,
        granted_at timestamp_ntz, is_manager_granted int""",
     key=("resource_id", "employee_id"),
+    probed=True,
 )
 REJECTED_GRANTS = StreamTable(
     "rejected_grants",
@@ -102,7 +103,7 @@ def stream_grant_requests(
         grant = "request_id, actor_id AS granted_by, request_ts AS granted_at, is_manager_granted"
         valid = verdicts.where(ACCEPTED)
         first = valid.groupBy(*pair).agg(F.expr(f"min(struct({grant})) AS first"))
-        held = NEW_GRANTS.read(state, lambda rows: rows.join(valid, pair, "left_semi"))
+        held = NEW_GRANTS.rows_for(state, valid)
         better = (
             first.select(*pair, "first.*")
             .join(held.selectExpr(*pair, "request_id AS held_id"), pair, "left")

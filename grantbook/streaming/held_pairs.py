@@ -3,48 +3,40 @@
 from __future__ import annotations
 
 import hashlib
-import math
 
 from pyspark.sql import DataFrame
 
+from grantbook.plans.lineage import scratch_scope
 from grantbook.sources.catalog import Catalog
-from grantbook.sources.layouts import Folders
+from grantbook.sources.layouts import for_keyed_reads
 from grantbook.sources.output import OutputFolder
 
-ROWS_PER_BUCKET = 10_000
-# The folders are listed once when a stream starts. Beyond this many, they grow instead.
-_MAX_BUCKETS = 100_000
+_PAIR = ("resource_id", "employee_id")
 
 
 class HeldPairs:
-    """The distinct ``(resource_id, employee_id)`` of the stored grants, in a folder per bucket.
+    """The distinct ``(resource_id, employee_id)`` of the stored grants, in hash folders.
 
     The copy lies inside the stream's ``output``, and is written again only if the grants' files
-    have changed. A pair's bucket is a hash of both ids, so a widely shared document fills none.
-    Spark prunes folders by name, so a batch reads one bucket per request at most.
+    have changed. A pair's folder is a hash of both ids, so a widely shared document fills none.
+    A small batch lists and reads one folder per request at most.
     """
 
     def __init__(self, catalog: Catalog, output: str):
         grants = catalog["resource_access"]
         files = hashlib.sha256("\n".join(sorted(grants.inputFiles())).encode()).hexdigest()
-        version = {"files": files, "rows": grants.count(), "layout": "folders"}
+        version = {"files": files, "rows": grants.count(), "layout": "hash folders"}
         copy = OutputFolder(catalog.spark, f"{output}/held_pairs")
         if copy.latest is None or copy.latest.notes["version"] != version:
-            buckets = min(max(1, math.ceil(version["rows"] / ROWS_PER_BUCKET)), _MAX_BUCKETS)
-            pairs = _with_bucket(grants.select("resource_id", "employee_id").distinct(), buckets)
-            notes = {"version": version, "buckets": buckets}
-            copy.commit(replace={"pairs": pairs}, layouts={"pairs": Folders("bucket")}, notes=notes)
+            with scratch_scope():
+                pairs, layout = for_keyed_reads(grants.select(*_PAIR).distinct(), _PAIR)
+                notes = {"version": version}
+                copy.commit(replace={"pairs": pairs}, layouts={"pairs": layout}, notes=notes)
         self._catalog, self._copy = catalog, copy.latest
 
     def catalog_for(self, asked: DataFrame) -> Catalog:
         """The catalogue as far as it matters whether the ``asked`` pairs hold a grant."""
-        buckets = _with_bucket(asked, self._copy.notes["buckets"]).select("bucket").distinct()
-        touched = ", ".join(str(bucket) for (bucket,) in buckets.collect()) or "NULL"
-        pairs = self._copy.read("pairs").where(f"bucket IN ({touched})").drop("bucket")
+        pairs = self._copy.near("pairs", asked.toDF(*_PAIR)).read("pairs")
         no_grants = self._catalog["resource_access"].limit(0)
         grants = no_grants.unionByName(pairs, allowMissingColumns=True)
         return self._catalog.with_table("resource_access", grants)
-
-
-def _with_bucket(pairs: DataFrame, buckets: int) -> DataFrame:
-    return pairs.selectExpr("*", f"int(pmod(xxhash64(*), {buckets})) AS bucket")

@@ -12,6 +12,7 @@ from grantbook.files import Location
 from grantbook.plans.lineage import materialize, scratch_scope
 from grantbook.schema import REQUESTS_DDL, TABLES
 from grantbook.session import prepare
+from grantbook.sources.layouts import for_keyed_reads
 from grantbook.sources.output import Manifest, OutputFolder, parts_to_merge
 
 # Session setting: the most input files that one micro-batch takes.
@@ -77,13 +78,15 @@ class StreamTable:
     """A table that a stream maintains. With a ``key`` it takes upserts, without one appends.
 
     A batch writes only the rows that it changes, and readers keep the latest row of each key. Every
-    ``fan_in`` parts of equal span are merged into one.
+    ``fan_in`` parts of equal span are merged into one. A table in which batches look up their keys
+    is ``probed``: its large parts lie in hash folders, so that :meth:`rows_for` reads few of them.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     fan_in: int = FAN_IN
+    probed: bool = False
 
     def read(
         self, state: Manifest, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -98,6 +101,11 @@ class StreamTable:
             rows = self._latest(rows)
         return rows.where(f"NOT {DELETED}").drop("_batch", DELETED)
 
+    def rows_for(self, state: Manifest, keys: DataFrame) -> DataFrame:
+        """The current rows whose key is among ``keys``."""
+        near = state.near(self.name, keys)
+        return self.read(near, lambda rows: rows.join(keys, list(self.key), "left_semi"))
+
     def next_part(
         self, state: Manifest, changes: DataFrame, batch: int
     ) -> tuple[Manifest, DataFrame]:
@@ -136,10 +144,13 @@ def maintain(
 
     def commit(changes: Changes, number: int) -> None:
         state = folder.latest or Manifest(folder.spark)
-        added = {}
+        added, layouts = {}, {}
         for table, rows in changes.items():
-            state, added[table.name] = table.next_part(state, rows, number)
-        folder.commit(append=added, base=state, notes={"batch": number}, job=job)
+            state, part = table.next_part(state, rows, number)
+            if table.probed:
+                part, layouts[table.name] = for_keyed_reads(part, table.key)
+            added[table.name] = part
+        folder.commit(append=added, base=state, layouts=layouts, notes={"batch": number}, job=job)
 
     def handle(batch: DataFrame, number: int) -> None:
         if number > folder.latest.notes["batch"]:

@@ -13,6 +13,7 @@ from grantbook.cli import ENTRY_POINTS
 from grantbook.jobs.snapshot import compact_snapshot
 from grantbook.plans.lineage import scratch_folder
 from grantbook.sources.output import OutputFolder
+from grantbook.sources import layouts
 from grantbook.streaming import audit, comments, held_pairs, runner
 from tests.support.metrics import rows_scanned
 from tests.support.tables import SQL, bag, read_tables, run_sql, tuples, write_table, write_tables
@@ -92,7 +93,7 @@ def test_many_batches_leave_no_scratch_and_few_parts(
 ):
     configure({runner.FILES_PER_BATCH: "1"})
     monkeypatch.setattr(comments, "FAN_IN", 2)
-    monkeypatch.setattr(held_pairs, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(layouts, "ROWS_PER_FOLDER", 1)
     deliver, output = deliverer(tmp_path, "requests"), str(tmp_path / "out")
     for i in range(6):
         deliver(read_tables(crowd)["requests"][i::6])
@@ -122,6 +123,35 @@ def test_a_batch_reads_only_the_grants_near_its_own(spark, tmp_path):
     assert len(list(tmp_path.glob("held_pairs/data-*"))) == 1
 
 
+def test_a_probed_table_is_read_only_near_the_keys(spark, tmp_path, configure, monkeypatch):
+    configure({runner.FILES_PER_BATCH: "1"})
+    monkeypatch.setattr(layouts, "ROWS_PER_FOLDER", 100)
+    ddl = "department_id bigint, name string"
+    table = runner.StreamTable("names", ddl, key=("department_id",), fan_in=2, probed=True)
+    deliver, output = deliverer(tmp_path, "departments"), str(tmp_path / "out")
+    for name, ids in (("old", range(3000)), ("few", range(5)), ("new", range(0, 4000, 2))):
+        deliver([(i, name) for i in ids])
+        stream = runner.read_stream(spark, str(tmp_path), "departments")
+        state = runner.maintain(stream, output, lambda rows, _: {table: rows}, job="names")
+
+    keys = spark.sql("SELECT explode(array(1L, 2, 7, 9999, NULL)) AS department_id")
+    assert sorted(tuples(table.rows_for(state, keys))) == [(1, "few"), (2, "new"), (7, "old")]
+    assert 0 < rows_scanned(table.rows_for(state, keys)) < 1200
+    assert table.rows_for(state, keys.limit(0)).isEmpty()
+    assert table.read(state).count() == 3500
+
+
+def test_late_requests_replace_grants_in_hash_folders(spark, crowd, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "ROWS_PER_FOLDER", 1)
+    deliver, output = deliverer(tmp_path, "requests"), str(tmp_path / "out")
+    requests = read_tables(crowd)["requests"]
+    for some in (requests[len(requests) // 4 :], requests[: len(requests) // 3]):
+        deliver(some)
+        result = ENTRY_POINTS["stream_grant_requests"](spark, crowd, output, source=str(tmp_path))
+    assert list(Path(output).glob("data-*/new_grants/hash_folder=*"))
+    assert bag(tuples(result)) == bag(run_sql(crowd, SQL["stream_grant_requests"])[1])
+
+
 def test_a_late_entry_joins_two_sessions(spark, tmp_path):
     start, output = datetime(2024, 6, 1, 9), str(tmp_path / "out")
     deliver = deliverer(tmp_path, "audit_logs")
