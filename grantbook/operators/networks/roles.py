@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.ratios import at_least
-from grantbook.plans.joins import aggregates, lookup
+from grantbook.plans.joins import aggregates, join_in_blocks, lookup
 from grantbook.plans.lineage import materialize
 from grantbook.plans.ordering import numbered
 from grantbook.sources.catalog import Catalog
 
 _MEMBERS_PER_BLOCK = 64
 
+# The 64-bit words of a set's signature, which tells apart sets of up to some 500 documents.
+_SIGNATURE_WORDS = 4
+
 
 def identical_roles(catalog: Catalog, more_than: int = 3) -> DataFrame:
     """Employees who share exactly the same set of more than ``more_than`` documents."""
@@ -123,6 +126,10 @@ def _candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     near duplicate detection", 2008). With each set's documents ranked from rare to common, two
     similar sets must share one of their first few. A document that nearly everyone holds ranks
     last and so brings nobody together.
+
+    Pairs that meet must also pass the bitmap filter (Sandes, Teodoro and Melo, 2017). Each document
+    flips one bit of its set's signature, so two sets differ in at least as many documents as their
+    signatures do in bits. That rules out most pairs before any of them is shuffled.
     """
     # Two similar sets share at least this part of their summed sizes.
     overlap = threshold / (1 + threshold)
@@ -134,16 +141,27 @@ def _candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
         ["holders", "resource_id"],
     )
     # ``rest`` is the most that a set can share if this is the first document in common.
-    ranked = ranked.where("holders > 1").selectExpr(
-        "resource_id", "role_id", "size", "size - rank + 1 AS rest"
+    ranked = ranked.where("holders > 1").selectExpr("*", "size - rank + 1 AS rest")
+    prefixes = ranked.where(at_least("rest", "size", threshold))
+    larger = materialize(lookup(prefixes, _signatures(sets), "role_id", "inner"))
+    smaller = larger.where(at_least("rest", "size", 2 * overlap))
+    sides = (
+        rows.selectExpr("resource_id", "holders", f"struct(role_id, size, rest, bits) AS {side}")
+        for rows, side in ((smaller, "x"), (larger, "y"))
     )
-    smaller = ranked.where(at_least("rest", "size", 2 * overlap))
-    larger = ranked.where(at_least("rest", "size", threshold))
+    differing = " + ".join(f"bit_count(x.bits[{i}] ^ y.bits[{i}])" for i in range(_SIGNATURE_WORDS))
     return (
-        smaller.toDF("resource_id", "a", "size_a", "rest_a")
-        .join(larger.toDF("resource_id", "b", "size_b", "rest_b"), "resource_id")
-        .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(at_least("least(rest_a, rest_b)", "size_a + size_b", overlap))
-        .selectExpr("a", "b", "size_a + size_b AS sizes")
+        join_in_blocks(*sides, "resource_id", "holders")
+        .where("x.size < y.size OR (x.size = y.size AND x.role_id < y.role_id)")
+        .where(at_least("least(x.rest, y.rest)", "x.size + y.size", overlap))
+        .where(at_least(f"x.size + y.size - ({differing})", "x.size + y.size", 2 * overlap))
+        .selectExpr("x.role_id AS a", "y.role_id AS b", "x.size + y.size AS sizes")
         .distinct()
     )
+
+
+def _signatures(sets: DataFrame) -> DataFrame:
+    flipped = sets.selectExpr("role_id", f"pmod(hash(resource_id), {64 * _SIGNATURE_WORDS}) AS bit")
+    word = "bit_xor(IF(bit div 64 = {}, shiftleft(1L, bit % 64), 0))".format
+    words = ", ".join(map(word, range(_SIGNATURE_WORDS)))
+    return flipped.groupBy("role_id").agg(F.expr(f"array({words}) AS bits"))

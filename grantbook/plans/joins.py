@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,31 @@ def lookup(
     return rows.join(restated, keys, how)
 
 
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, key: str, rows_of_key: str, block_rows: int = 256
+) -> DataFrame:
+    """An inner join on ``key`` that spreads a key with many rows on both sides over all tasks.
+
+    Spark sizes tasks by the rows going in, so it cannot see that a few rows will make many pairs.
+    Here each side's rows of a key are dealt into blocks, and every two blocks meet in a cell of
+    their own. Column ``rows_of_key`` estimates their number, alike in all rows of the key. A row is
+    repeated once per block, and there are only enough blocks to give each task a few cells.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = f"least(1 + {rows_of_key} div {block_rows}, {isqrt(8 * tasks)})"
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            f"* EXCEPT ({rows_of_key})",
+            f"pmod(xxhash64(*), {blocks}) AS {own}",
+            f"explode(sequence(0L, {blocks} - 1)) AS {other}",
+        ).repartition(tasks, *cell)
+
+    cell = [key, "_left_block", "_right_block"]
+    pairs = in_cells(left, cell[1], cell[2]).join(in_cells(right, cell[2], cell[1]), cell)
+    return pairs.drop(*cell[1:])
+
+
 def mark_found(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add Boolean ``flag``: whether a row's values are among the distinct ``keys``."""
     found = lookup(rows, keys.selectExpr("*", f"true AS {flag}"), keys.columns)

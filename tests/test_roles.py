@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantbook.operators.networks import roles
+from grantbook.plans.joins import join_in_blocks
 from tests.support.tables import tuples
 
 
@@ -45,6 +46,22 @@ def test_documents_that_everyone_holds_make_no_candidates(spark):
     assert roles._candidate_pairs(sets, Fraction(4, 5)).isEmpty()
 
 
+def test_sets_that_share_one_team_folder_are_not_compared(spark):
+    teams = combinations(range(16), 3)
+    rows = [(i, 10 * t + d, 30) for i, three in enumerate(teams) for t in three for d in range(10)]
+    sets = spark.createDataFrame(rows, "role_id long, resource_id long, size long")
+    assert roles._candidate_pairs(sets, Fraction(4, 5)).isEmpty()
+
+
+def test_the_pairs_of_a_hot_key_are_made_once_and_by_many_tasks(spark, as_on_a_cluster):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 2000, 0, id) key", "IF(key = 0, 2000, 1) n")
+    pairs = join_in_blocks(rows, rows.withColumnRenamed("id", "other"), "key", "n")
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(id * other)"))
+    _, counts, products = zip(*tuples(tasks))
+    assert sum(counts) == 2000**2 + 1000 and max(counts) < sum(counts) / 3
+    assert sum(products) == sum(range(2000)) ** 2 + sum(i * i for i in range(2000, 3000))
+
+
 def test_colliding_fingerprints_do_not_merge_different_sets(catalog_of, monkeypatch):
     sound = roles._fingerprint
     monkeypatch.setattr(roles, "_fingerprint", lambda n: sound(n) if n > 2 else "0L")
