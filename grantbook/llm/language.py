@@ -10,18 +10,17 @@ keys of a join, are broadcast and scored where the texts lie. All other words ar
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import concatenated, lists
+from grantbook.llm.arrays import bounds_of, concatenated, lists, owners_of
 from grantbook.llm.frames import passing_shuffles, texts_of
 from grantbook.llm.hashing import Memo
 from grantbook.llm.lexicon import LETTER_WORD, letter_tokens, ngram_counts, word_counts
@@ -67,7 +66,7 @@ def train_language_model(docs: DataFrame, max_ngram: int = 5) -> LanguageModel:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, broadcast_gains: int = 1_000_000
+    docs: DataFrame, model: LanguageModel, broadcast_gains: int = 2_000_000
 ) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row, repeated or without an id, from its text alone.
 
@@ -116,11 +115,11 @@ def _text_gains(texts: DataFrame, model: LanguageModel, broadcast_gains: int) ->
     begun = map_chunks(
         texts,
         lambda chunk: [chunk["doc_id"], *shared.value.score(chunk["text"])],
-        "doc_id long, n_words long, common array<double>, others binary",
+        "doc_id long, n_words long, common array<double>, others array<string>",
     )
     begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
 
-    uses = begun.selectExpr("row", "explode(split(string(others), ' ')) word").where("word != ''")
+    uses = begun.selectExpr("row", "explode(others) AS word")
     words = materialize(uses.select("word").distinct().join(known, "word", "left"))
     scored = words.where("gains IS NOT NULL").select("word", "gains")
     scored = materialize(scored.union(_backed_off(words.where("gains IS NULL"), model)))
@@ -178,39 +177,33 @@ class _CommonWords:
     """The part of a model that workers hold: ``(word, gains)``, with ``width`` gains each."""
 
     def __init__(self, entries: pa.Table, width: int):
-        self._entries, self._width = entries, width
+        self._words = entries["word"].combine_chunks().cast(pa.large_binary())
+        self._gains = entries["gains"].combine_chunks().flatten().to_numpy().reshape(-1, width)
 
     def score(self, texts: pa.Array) -> Columns:
-        """Per text: its number of words, the gains of the common ones, and the others in a row."""
+        """Per text: its number of words, the gains of the common ones, and a list of the others."""
         tokens = letter_tokens(texts)
-        totals = tokens.totals(self._gains_memo, self._width + 1)
-        gains = lists(totals[:, :-1].ravel(), self._width * np.arange(len(texts) + 1))
-        others = concatenated(tokens.mapped(self._others_memo).dictionary_decode(), tokens.bounds)
-        return [totals[:, -1].astype(np.int64), gains, others]
+        spaced = concatenated(tokens.mapped(self._memo).dictionary_decode(), tokens.bounds)
+        pieces = pc.split_pattern(spaced, " ")
+        words, bounds = pieces.flatten(), pieces.offsets.to_numpy()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        is_common = places >= 0
+        rows, gains = owners_of(bounds)[is_common], self._gains[places[is_common]]
+        sums = np.stack([np.bincount(rows, each, len(texts)) for each in gains.T], 1, dtype=float)
+        # Each word ends in a space, so a text's last piece is empty.
+        is_other = ~is_common
+        is_other[bounds[1:] - 1] = False
+        return [
+            np.diff(bounds).astype(np.int64) - 1,
+            lists(sums.ravel(), sums.shape[1] * np.arange(len(texts) + 1)),
+            lists(words.filter(is_other).cast(pa.string()), bounds_of(is_other)[bounds]),
+        ]
 
     @cached_property
-    def _gains(self) -> dict[str, list[float]]:
-        return dict(zip(*self._entries.to_pydict().values()))
-
-    @cached_property
-    def _gains_memo(self) -> Memo:
-        return Memo(self._token_gains, max_entries=1 << 20)
-
-    @cached_property
-    def _others_memo(self) -> Memo:
-        return Memo(self._other_words, max_entries=1 << 20)
-
-    def _token_gains(self, tokens: list[bytes]) -> Iterator[bytes]:
-        """The gain of each language from a token's common words, and its word count, as float32."""
-        none = [0.0] * self._width
-        for words in map(_words_in, tokens):
-            gains = zip(none, *(self._gains.get(word, none) for word in words))
-            yield array("f", [*map(sum, gains), len(words)]).tobytes()
-
-    def _other_words(self, tokens: list[bytes]) -> Iterator[bytes]:
-        for words in map(_words_in, tokens):
-            yield "".join(f"{word} " for word in words if word not in self._gains).encode()
+    def _memo(self) -> Memo:
+        return Memo(lambda tokens: map(_spaced_words, tokens))
 
 
-def _words_in(token: bytes) -> list[str]:
-    return _WORD.findall(token.decode(errors="replace").lower())
+def _spaced_words(token: bytes) -> bytes:
+    """The lower-cased words in ``token``, each followed by a space."""
+    return " ".join([*_WORD.findall(token.decode(errors="replace").lower()), ""]).encode()
