@@ -62,6 +62,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     ``component_id`` is the smallest id that a chain of similar pairs reaches from the row's text,
     or else its own. Repeated rows each get a result. A row without an id is linked to nothing.
+    A long text is compared whole, and its set travels as eight bytes per shared shingle.
 
     Pairs inside a group that is already known add nothing, and are never listed. First each set is
     compared with the most typical holder of each of its prefix shingles, which unites a crowd of

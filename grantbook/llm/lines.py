@@ -31,7 +31,8 @@ _KEEPERS = {"smallest": "min(doc_id)", "largest": "max(doc_id)"}
 def drop_repeated_lines(docs: DataFrame, **rules: Any) -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped)`` for every row, under the ``rules`` of :func:`losses`.
 
-    ``n_lines`` counts the lines before any is dropped. An empty text is one empty line.
+    ``n_lines`` counts the lines before any is dropped. An empty text is one empty line. A long
+    text is split and put together again whole, by one task.
     """
     return _with_remainder(texts_of(docs), losses(docs, **rules)).selectExpr(
         "doc_id",

@@ -56,6 +56,7 @@ def judge_quality(
     ``1 - risk``, no stratum's cutoff rejects more than ``max_false_rejection`` of its good
     documents that pass the base rules. Where the labels certify nothing, ``cutoff`` is null and
     only the base rules reject. Repeated rows and rows without an id are judged like any other.
+    A long text is judged whole by one task, which holds all its words and five-word windows.
     """
     signals = materialize(quality_signals(docs, stratum))
     cutoffs = materialize(certify_cutoffs(signals, labels, max_false_rejection, risk))

@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import pyarrow as pa
@@ -60,6 +60,28 @@ def test_padding_never_lowers_a_score(model):
     assert (model.score(pa.array(padded)) >= model.score(pa.array(list(DISGUISES)))).all()
 
 
+def test_a_score_is_that_of_the_worst_window(model):
+    def margin(words):
+        stems = Counter(f"{word} " for word in words)
+        stems.update(word[:n] for word in words for n in range(4, 9) if n <= len(word))
+        return model.bias + sum(w * math.sqrt(stems[stem]) for stem, w in model.weights.items())
+
+    rng = random.Random(3)
+    vocabulary = [word for word in POLITE if len(word) > 1] * 60 + INSULTS
+    texts = [rng.choices(vocabulary, k=rng.randrange(1, 900)) for _ in range(40)]
+    worst = [max(margin(t[i : i + 300]) for i in range(0, len(t), 150)) for t in texts]
+    expected = [1 / (1 + math.exp(-each)) for each in worst]
+    assert list(model.score(pa.array(map(" ".join, texts)))) == pytest.approx(expected, rel=1e-9)
+
+
+def test_held_out_labels_are_not_learned(spark, tmp_path):
+    held_out = [(i, 1) for i in range(40) if zlib.crc32(b"%d" % i) % 4 == 2]
+    frame(spark, [(i, "idiot") for i in range(40)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(held_out, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    assert held_out
+    assert set(tuples(queries.toxicity_scores(spark, str(tmp_path)), "score")) == {(0.0,)}
+
+
 def test_the_decoder_finds_the_cheapest_of_all_readings(model):
     def cost(words):
         grams = (f" {w} "[max(0, end - 5) : end] for w in words for end in range(2, len(w) + 3))
