@@ -31,28 +31,41 @@ def lookup(
 
 
 def join_in_blocks(
-    left: DataFrame, right: DataFrame, key: str, rows_of_key: str, block_rows: int = 256
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_rows: str,
+    right_rows: str | None = None,
+    block_rows: int = 256,
 ) -> DataFrame:
     """An inner join on ``key`` that spreads a key with many rows on both sides over all tasks.
 
     Spark sizes tasks by the rows going in, so it cannot see that a few rows will make many pairs.
     Here each side's rows of a key are dealt into blocks, and every two blocks meet in a cell of
-    their own. Column ``rows_of_key`` estimates their number, alike in all rows of the key. A row is
-    repeated once per block, and there are only enough blocks to give each task a few cells.
+    their own. A row is repeated once per block of the other side, and there are only enough blocks
+    to give each task a few cells.
+
+    Columns ``left_rows`` and ``right_rows`` estimate how many rows the key has on each side. Both
+    sides carry them, alike in all rows of the key. By default the first serves for both.
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = f"least(1 + {rows_of_key} div {block_rows}, {isqrt(8 * tasks)})"
+    estimates = {"_left_block": left_rows, "_right_block": right_rows or left_rows}
+    wanted = {side: f"(1 + {rows} div {block_rows})" for side, rows in estimates.items()}
+    cell, cells = [key, *estimates], 8 * tasks
+
+    def blocks(own: str, other: str) -> str:
+        return f"least({wanted[own]}, greatest({isqrt(cells)}, {cells} div {wanted[other]}))"
 
     def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            f"* EXCEPT ({rows_of_key})",
-            f"pmod(xxhash64(*), {blocks}) AS {own}",
-            f"explode(sequence(0L, {blocks} - 1)) AS {other}",
-        ).repartition(tasks, *cell)
+        placed = rows.selectExpr(
+            "*",
+            f"pmod(xxhash64(*), {blocks(own, other)}) AS {own}",
+            f"explode(sequence(0L, {blocks(other, own)} - 1)) AS {other}",
+        )
+        return placed.drop(*estimates.values()).repartition(tasks, *cell)
 
-    cell = [key, "_left_block", "_right_block"]
     pairs = in_cells(left, cell[1], cell[2]).join(in_cells(right, cell[2], cell[1]), cell)
-    return pairs.drop(*cell[1:])
+    return pairs.drop(*estimates)
 
 
 def mark_found(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
