@@ -5,6 +5,10 @@ similar sets share one of their first few, so only those prefixes are joined. Th
 positional filters are part of the join condition. Candidates are made distinct, and each then goes
 once through the suffix filter and an exact count.
 
+Texts that are put together from common paragraphs share even their rarest shingles. Such long
+posting lists are joined in blocks over all tasks, and the bitmap filter (Sandes, Teodoro and Melo,
+2017) rejects most of their pairs inside the join, before any is shuffled or has its sets fetched.
+
 Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words
 than a shingle is one shingle, and a text without words is similar to nothing. Equal sets enter the
 join as one node, so a group of copies costs no more than one document.
@@ -21,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm.frames import free_shuffles
-from grantbook.llm.shingle_sets import rare_first_sets
+from grantbook.llm.shingle_sets import SIGNATURE_WORDS, rare_first_sets
 from grantbook.llm.tasks import Columns, map_batches
 from grantbook.plans.graphs import connected_components
-from grantbook.plans.joins import aggregates, lookup
+from grantbook.plans.joins import aggregates, join_in_blocks, lookup
 from grantbook.plans.lineage import counted, materialize
 
 _SUFFIX_DEPTH = 3
@@ -45,8 +49,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80) -> Similar
     :func:`near_duplicate_groups` if the groups are all that matters.
     """
     join = _Join(docs, width, percent)
-    postings = join.postings(join.prefixes.withColumn("group", F.col("node")))
-    pairs = join.verified(join.candidates(postings, postings).distinct())
+    pairs = join.verified(_across_groups(join, join.nodes.selectExpr("node", "node AS group")))
     for side in "ab":
         pairs = pairs.join(join.nodes.selectExpr(f"node AS {side}", f"first AS first_{side}"), side)
     return Similarities(
@@ -139,17 +142,23 @@ class _Join:
         tokens = tokens.withColumn("rest", F.expr("n_shared - position"))
         return tokens.drop("prefix", "n_shared", "position")
 
-    def candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    def candidates(self, smaller: DataFrame, larger: DataFrame, *lengths: str) -> DataFrame:
         """The nodes ``a < b`` of different groups that meet on a token and pass the filters.
 
         Against sets of at least its own size a set needs a larger overlap, and so a shorter prefix.
+        The two columns ``lengths`` say how many postings a token has on either side.
         """
         percent = self.percent
         indexed = smaller.where(f"{100 + percent}L * rest >= {2 * percent} * size")
+        sides = (
+            rows.selectExpr("token", *lengths, f"struct(size, node, rest, group, bits) AS {side}")
+            for rows, side in ((indexed, "a"), (larger, "b"))
+        )
+        apart = " + ".join(f"bit_count(a.bits[{i}] ^ b.bits[{i}])" for i in range(SIGNATURE_WORDS))
         return (
-            indexed.selectExpr("token", "struct(size, node, rest, group) AS a")
-            .join(larger.selectExpr("token", "struct(size, node, rest, group) AS b"), "token")
-            .where(f"a < b AND a.group != b.group AND {self.filters}")
+            join_in_blocks(*sides, "token", *lengths)
+            .where(f"a.group != b.group AND a < b AND {self.filters}")
+            .where(f"{100 + percent}L * ({apart}) <= {100 - percent} * (a.size + b.size)")
             .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
         )
 
@@ -223,8 +232,16 @@ def _across_groups(join: _Join, groups: DataFrame) -> DataFrame:
     contested = postings.groupBy("token").agg(*holders).where("mixed")
     has_a_chance = f"{100 + join.percent}L * rest >= {join.percent} * (size + smallest)"
     postings = materialize(lookup(postings, contested, "token", "inner").where(has_a_chance))
+    lengths = aggregates(holders="count(*)", outsiders="count_if(group != main)")
+    lists = postings.groupBy("token").agg(*lengths).where("holders > 1 AND outsiders > 0")
+    signatures = join.nodes.select("node", "bits")
+    postings = materialize(lookup(postings, lists, "token", "inner").join(signatures, "node"))
     inside, outside = postings.where("group = main"), postings.where("group != main")
-    return join.candidates(outside, postings).union(join.candidates(inside, outside)).distinct()
+    return (
+        join.candidates(outside, postings, "outsiders", "holders")
+        .union(join.candidates(inside, outside, "holders", "outsiders"))
+        .distinct()
+    )
 
 
 def _united(groups: DataFrame, links: DataFrame) -> DataFrame:

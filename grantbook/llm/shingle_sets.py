@@ -29,9 +29,14 @@ from grantbook.llm.words import Words
 # Larger parts send fewer and fuller messages, which pays from about a terabyte on.
 PART_BYTES = "spark.grantbook.shinglePartBytes"
 
+# The 64-bit words of a signature. They tell apart sets of up to some 2,000 shingles.
+SIGNATURE_WORDS = 16
+
 _COUNTS = "bucket int, part int, keys binary, counts binary"
 _SUMS = "part int, entries binary"
-_SETS = "doc_id long, size long, digest binary, commonness double, shared array<long>"
+_SETS = (
+    "doc_id long, size long, digest binary, commonness double, shared array<long>, bits array<long>"
+)
 
 # A level is a frequency on a logarithmic scale of one byte.
 _LEVELS_PER_DOUBLING = 6
@@ -41,12 +46,13 @@ _MAX_PARTS = 2 ** (64 - _KEY_BITS - _LEVEL_BITS) - 1
 
 
 def rare_first_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For every row: ``doc_id``, the set's ``size``, and ``shared``, ``digest`` and ``commonness``.
+    """``(doc_id, size, digest, commonness, shared, bits)`` for the set of every row.
 
     Shingles that no other row has come first in the order and can match nothing, so ``shared``
     lists only the rest, as ascending tokens: a frequency level above 55 bits of hash. Equal sets
     have equal digests, and ``commonness`` is a set's mean level. A set that shares less than
     ``percent`` of its shingles cannot be that similar to another, and has a null ``digest``.
+    Any other has a signature, ``bits``, in which each of its shingles has flipped one bit.
     """
     equip_workers(docs.sparkSession)
     texts = texts_of(docs)
@@ -93,6 +99,7 @@ def _order_part(
     entries, _ = unpacked(sums["entries"].combine_chunks(), np.uint64)
     entries = np.append(np.sort(entries), ~np.uint64(0))
     sizes, digests, commonness, tokens = [], [], [], [np.zeros(0, np.uint64)]
+    bits = []
     for shingles in _sets(part, width):
         sought = _slots(shingles, buckets) << _LEVEL_BITS
         levels = entries[np.searchsorted(entries, sought)] - sought
@@ -101,10 +108,18 @@ def _order_part(
         levels, common = levels[shared & can_match], shingles[shared & can_match]
         sizes.append(len(shingles))
         digests.append(xxh3_128_digest(shingles) if can_match else None)
+        bits.append(signature(shingles) if can_match else None)
         commonness.append(levels.sum() / max(len(shingles), 1))
         tokens.append(np.sort(levels << (63 - _LEVEL_BITS) | common >> (_LEVEL_BITS + 1)))
     shared = lists(np.concatenate(tokens).view(np.int64), bounds_of(list(map(len, tokens[1:]))))
-    return pa.table([part["doc_id"], sizes, digests, commonness, shared], schema=schema)
+    return pa.table([part["doc_id"], sizes, digests, commonness, shared, bits], schema=schema)
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Two sets differ in at least as many shingles as their signatures do in bits."""
+    width = 64 * SIGNATURE_WORDS
+    flips = np.bincount((shingles % width).astype(np.intp), minlength=width)
+    return np.packbits(flips & 1).view(np.int64)
 
 
 def _sets(rows: pa.Table, width: int) -> Iterator[np.ndarray]:

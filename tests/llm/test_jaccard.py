@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,9 +40,7 @@ def corpus():
     return with_odd_rows([*texts, *at_threshold, *short, prose(60, 20_000), prose(60, 19_000)])
 
 
-def test_groups_equal_brute_force(spark, configure, as_on_a_cluster):
-    configure({shingle_sets.PART_BYTES: "40000"})
-    rows = corpus()
+def assert_groups_equal_brute_force(spark, rows):
     component = {i: i for i, _ in rows}
     for i, j, _ in expected_links(rows):
         low, high = sorted((component[i], component[j]))
@@ -50,6 +49,32 @@ def test_groups_equal_brute_force(spark, configure, as_on_a_cluster):
     assert bag(tuples(jaccard.near_duplicate_groups(frame(spark, rows)))) == bag(expected)
 
 
+@pytest.fixture
+def compared(monkeypatch):
+    """The pairs whose sets are fetched and counted."""
+    seen, verified = [], jaccard._Join.verified
+
+    def recording(join, pairs):
+        seen.extend(map(frozenset, tuples(pairs)))
+        return verified(join, pairs)
+
+    monkeypatch.setattr(jaccard._Join, "verified", recording)
+    return seen
+
+
+def test_groups_equal_brute_force(spark, configure, as_on_a_cluster):
+    configure({shingle_sets.PART_BYTES: "40000"})
+    assert_groups_equal_brute_force(spark, corpus())
+
+
+def test_texts_of_shared_paragraphs_take_few_comparisons(spark, compared):
+    rng = random.Random(4)
+    paragraphs = [prose(seed, 40) for seed in range(14)]
+    rows = [(i, "\n".join(rng.sample(paragraphs, 5))) for i in range(900)]
+    assert_groups_equal_brute_force(spark, rows)
+    assert len(compared) < 10 * len(rows)
+
+
 def test_pairs_and_members_give_every_link(spark):
     rows = corpus()
     pairs, members = jaccard.similar_pairs(frame(spark, rows))
@@ -62,14 +87,7 @@ def test_pairs_and_members_give_every_link(spark):
     assert bag(tuples(pairs)) == bag(link for link in expected if link[2] < 1)
 
 
-def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
-    compared, verified = [], jaccard._Join.verified
-
-    def recording(join, pairs):
-        compared.extend(map(frozenset, tuples(pairs)))
-        return verified(join, pairs)
-
-    monkeypatch.setattr(jaccard._Join, "verified", recording)
+def test_a_crowd_of_near_copies_takes_few_comparisons(spark, compared):
     words = prose(1, 150).split()
     rows = [(i, " ".join([*words[: i % 150], f"w{i}", *words[i % 150 + 1 :]])) for i in range(600)]
     groups = jaccard.near_duplicate_groups(frame(spark, rows))
@@ -84,5 +102,12 @@ def test_the_suffix_filter_rejects_no_sufficient_overlap(x, y, needed):
     assert found == len(x & y) or (found == 0 and len(x & y) < needed)
 
 
+@settings(deadline=None, database=None)
+@given(st.sets(st.integers(0, 2**64 - 1)), st.sets(st.integers(0, 2**64 - 1)))
+def test_signatures_differ_no_more_than_their_sets(x, changes):
+    a, b = (shingle_sets.signature(np.array([*each], np.uint64)) for each in (x, x ^ changes))
+    assert np.unpackbits((a ^ b).view(np.uint8)).sum() <= len(changes)
+
+
 def test_an_empty_table(spark):
     assert tuples(jaccard.near_duplicate_groups(frame(spark, []))) == []
