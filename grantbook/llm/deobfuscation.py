@@ -4,14 +4,19 @@ Each observed character has a few readings: itself, a letter that it resembles,
 nothing, if it only stretches or spaces out a word. Those make a lattice, in which Viterbi's
 algorithm finds the path with the least channel cost plus cost under a character language model.
 The model is counted from the corpus itself, so no word list is needed. Costs are in nats.
+
+The model keeps every n-gram that it counts. What bounds its size is its alphabet: the space, a-z,
+and four more symbols. Any other letter shares one of the 30 letter symbols, by its code point. So
+no corpus yields more than 30 million n-grams, of 12 bytes each.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +32,6 @@ from grantbook.llm.hashing import Memo
 from grantbook.llm.lexicon import ngram_counts, word_counts
 from grantbook.llm.tasks import map_chunks
 from grantbook.llm.words import Words
-from grantbook.plans.lineage import measured
 
 # The letters that digits and signs stand for in leetspeak.
 LOOK_ALIKES = {
@@ -55,6 +59,13 @@ _FILLER_COST = 2.0
 _DOUBLING_COST = 5.0
 _FURTHER_REPEAT_COST = 0.5
 
+_ORDER = 5
+_SYMBOL_BITS, _LETTER_SYMBOLS, _SPACE_SYMBOL = 5, 30, 31
+
+# The weight of a shorter context, as a share of all counts, so that a large corpus and a multiple
+# of it give the same probabilities. It is never below one count.
+_SMOOTHING_SHARE = 2e-7
+
 # Paths that cost this much more than the best one so far are given up.
 _BEAM = 20.0
 
@@ -65,13 +76,15 @@ _LETTER = regex.compile(r"[\p{L}\p{M}]")
 _AMBIGUOUS = regex.compile(r"[^\p{L}\p{M}]|(?<=(.))\1")
 
 
-def train_restorer(docs: DataFrame, order: int = 5, max_ngrams: int = 5_000_000) -> Restorer:
-    """Count the character n-grams of all texts. Those under 1 in ``max_ngrams`` are left out."""
+def train_restorer(docs: DataFrame) -> Restorer:
+    """Count all character n-grams of all texts."""
     words = word_counts(texts_of(docs, F.lit("").alias("label")))
-    counts, found = measured(ngram_counts(words, order), total="coalesce(sum(n), 0)")
-    floor = max(1, math.ceil(found["total"] / max_ngrams))
-    kept = counts.where(F.col("n") >= floor).select("gram", "n").toArrow()
-    return Restorer(dict(zip(*kept.to_pydict().values())), order, floor)
+    symbol = f"IF(c = ' ', {_SPACE_SYMBOL}, 1 + ascii(c) % {_LETTER_SYMBOLS})"
+    code = f"aggregate(split(gram, ''), 0, (code, c) -> shiftleft(code, {_SYMBOL_BITS}) + {symbol})"
+    counts = ngram_counts(words, _ORDER).groupBy(F.expr(f"{code} AS code")).agg(F.sum("n"))
+    codes, counts = (column.to_numpy() for column in counts.toArrow().sort_by("code").columns)
+    running = np.append(0, np.cumsum(counts))
+    return Restorer(array("i", codes.tobytes()), array("q", running.tobytes()))
 
 
 def restore_texts(docs: DataFrame, restorer: Restorer) -> DataFrame:
@@ -102,19 +115,37 @@ def units_of(texts: pa.Array) -> Words:
 
 
 class Restorer:
-    """A character model, from ``counts`` of n-grams of words set in spaces, and its decoder."""
+    """A character model of words set in spaces, and its decoder.
+
+    ``codes`` are the n-grams in ascending order, each a number whose digits are its symbols.
+    ``running`` has the total count before each of them, and then that of all.
+    """
 
-    def __init__(self, counts: Mapping[str, int], order: int, smoothing: float):
-        self._counts, self._order, self._smoothing = counts, order, smoothing
-        self._context_counts = Counter()
-        for gram, n in counts.items():
-            self._context_counts[gram[:-1]] += n
+    def __init__(self, codes: array, running: array):
+        self._codes, self._running = codes, running
+        self._smoothing = max(1, running[-1] * _SMOOTHING_SHARE)
+        self._shorter = lru_cache(1 << 16)(self._probability)
         self._cost = lru_cache(1 << 17)(lambda gram: -math.log(self._probability(gram)))
         self._best_path = lru_cache(1 << 17)(self._viterbi)
         self._memo = Memo(lambda units: (self.restore_unit(unit).encode() for unit in units))
 
     def __reduce__(self) -> tuple[type[Restorer], tuple]:
-        return Restorer, (self._counts, self._order, self._smoothing)
+        return Restorer, (self._codes, self._running)
+
+    def counts(self, gram: str) -> tuple[int, int]:
+        """How often ``gram`` was seen, and how often with any character in its last place."""
+        code = 0
+        for character in gram:
+            symbol = _SPACE_SYMBOL if character == " " else 1 + ord(character) % _LETTER_SYMBOLS
+            code = code << _SYMBOL_BITS | symbol
+        # The n-grams of one context are neighbours.
+        codes, running, context = self._codes, self._running, code >> _SYMBOL_BITS
+        first = bisect_left(codes, context << _SYMBOL_BITS)
+        last = min(first + (1 << _SYMBOL_BITS), len(codes))
+        end = bisect_left(codes, (context + 1) << _SYMBOL_BITS, first, last)
+        at = bisect_left(codes, code, first, end)
+        seen = running[at + 1] - running[at] if at < end and codes[at] == code else 0
+        return seen, running[end] - running[first]
 
     def restore(self, texts: pa.Array) -> list[str]:
         units = units_of(texts)
@@ -130,8 +161,8 @@ class Restorer:
         if not forks:
             return f"{observed} "
         # All paths are one before the first fork, and again once the model has forgotten the last.
-        start, end = forks[0], forks[-1] + self._order
-        context = f" {observed[:start]}"[1 - self._order :]
+        start, end = forks[0], forks[-1] + _ORDER
+        context = f" {observed[:start]}"[1 - _ORDER :]
         middle = self._best_path(context, observed[start:end], end > len(observed))
         return observed[:start] + middle + f"{observed} "[end:]
 
@@ -148,7 +179,7 @@ class Restorer:
                     state, cost, step = context, so_far + channel_cost, trail
                     if reading and not reading == context == " ":
                         gram = context + reading
-                        state = " " if reading == " " else gram[1 - self._order :]
+                        state = " " if reading == " " else gram[1 - _ORDER :]
                         cost, step = cost + self._cost(gram), (reading, trail)
                     if state not in extended or cost < extended[state][0]:
                         extended[state] = cost, step
@@ -161,9 +192,9 @@ class Restorer:
 
     def _probability(self, gram: str) -> float:
         """Of the last character after the others, interpolated with the shorter contexts."""
-        shorter = self._probability(gram[1:]) if len(gram) > 1 else 1 / 256
-        seen = self._counts.get(gram, 0) + self._smoothing * shorter
-        return seen / (self._context_counts[gram[:-1]] + self._smoothing)
+        shorter = self._shorter(gram[1:]) if len(gram) > 1 else 1 / 256
+        seen, alike = self.counts(gram)
+        return (seen + self._smoothing * shorter) / (alike + self._smoothing)
 
 
 def _lattice(before: str, observed: str, closes: bool) -> Iterator[list[tuple[str, float]]]:

@@ -45,6 +45,20 @@ def test_disguises_are_undone_and_plain_text_is_kept(model):
     assert model.restorer.restore(pa.array(list(cases))) == list(cases.values())
 
 
+def test_the_character_model_keeps_every_ngram(spark):
+    words = ["common"] * 300_000 + ["quiz", "zebra", "café", "слово", "𐐨𐐩𐐪"]
+    restorer = deobfuscation.train_restorer(frame(spark, [(1, " ".join(words)), (2, None)]))
+    expected = Counter()
+    for word, n in Counter(words).items():
+        for length, start in product((3, 4, 5), range(len(word))):
+            if len(gram := f" {word} "[start : start + length]) == length:
+                expected[gram] += n
+    assert {gram: restorer.counts(gram)[0] for gram in expected} == expected
+    assert restorer.counts(" cox") == (0, 300_000)
+    # The Russian word begins with a letter that shares its symbol with "c".
+    assert restorer.counts(" cx") == (0, 300_002)
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     long = " ".join(POLITE * 5000)
     rows = with_odd_rows([*DISGUISES, f"{long} 1diot {long}", long, "a!" * 20_000])
