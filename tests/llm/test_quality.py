@@ -77,6 +77,16 @@ def test_cutoffs_are_the_best_that_the_holdout_certifies(spark):
         assert (mistakes[chosen] > min(mistakes.values())) == (stratum == "blurred")
 
 
+def test_of_equally_good_cutoffs_the_nearest_to_nominal_wins_and_then_the_milder(spark):
+    rows = [("wide", 1, 0.1), ("wide", 0, 99.0), ("high", 1, 1.9), ("high", 0, 99.0)] * 300
+    # A step down rejects the bad one, and a step up keeps the good one.
+    rows += [("split", 1, 0.1)] * 300 + [("split", 0, 0.9), ("split", 1, 1.1)]
+    schema = "doc_id long, stratum string, quality int, severity double, base_failed boolean"
+    signals = spark.createDataFrame([(i, *row, False) for i, row in enumerate(rows)], schema)
+    cutoffs = tuples(quality.certify_cutoffs(signals, signals, 0.05, 0.05), "stratum", "cutoff")
+    assert dict(cutoffs) == {"wide": 1, "high": 2, "split": 2**0.25}
+
+
 def test_unlabelled_junk_goes_and_clean_text_stays(spark):
     spoil = [str, str, str, str.upper, lambda text: text.replace(" ", " | ")]
     langs = ["en"] * 300 + ["de", "fr", None] * 100

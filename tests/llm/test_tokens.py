@@ -111,6 +111,13 @@ def test_token_files_hold_all_rows_in_order(spark, tokenizer_dir, tmp_path, name
         write_token_files(frame(spark, rows), str(folder), 2)
 
 
+def test_equally_frequent_ids_are_ranked_by_id(spark, tokenizer, tmp_path):
+    letters, folder = "zqqmab", tmp_path / "tokens"
+    write_token_files(frame(spark, list(enumerate(letters))), str(folder), 2)
+    expected = [2, *(tokenizer.token_to_id(letter) for letter in "qabmz")]
+    assert np.fromfile(folder / "ranks.bin", "<u4").tolist() == expected
+
+
 def test_empty_tables(spark, tmp_path):
     write_token_files(frame(spark, []), str(tmp_path / "tokens"), 2)
     assert tuples(read_token_files(spark, str(tmp_path / "tokens"))) == []
