@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantbook.operators.networks import roles
 from grantbook.plans.joins import join_in_blocks
+from grantbook.plans.lineage import materialize
 from tests.support.tables import tuples
 
 
@@ -62,6 +63,17 @@ def test_the_pairs_of_a_hot_key_are_made_once_and_by_many_tasks(spark, as_on_a_c
     assert sum(products) == sum(range(2000)) ** 2 + sum(i * i for i in range(2000, 3000))
 
 
+def test_a_key_that_is_hot_on_one_side_is_spread_too(spark, as_on_a_cluster):
+    sizes = ("0 AS key", "40000 AS many", "3 AS few")
+    left = materialize(spark.range(40_000).selectExpr("id", *sizes))
+    right = materialize(spark.range(3).selectExpr("id AS other", *sizes))
+    pairs = join_in_blocks(left, right, "key", "many", "few")
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(id * other)"))
+    _, counts, products = zip(*tuples(tasks))
+    assert sum(counts) == 120_000 and max(counts) < sum(counts) / 3
+    assert sum(products) == 3 * sum(range(40_000))
+
+
 def test_colliding_fingerprints_do_not_merge_different_sets(catalog_of, monkeypatch):
     sound = roles._fingerprint
     monkeypatch.setattr(roles, "_fingerprint", lambda n: sound(n) if n > 2 else "0L")
