@@ -24,18 +24,22 @@ from grantbook.sources.requests import deliveries, unanswered
 
 @dataclass(frozen=True)
 class Intake:
-    """The calls by procedure, a bound on their total number, and the ids reserved by table.
+    """The calls by procedure, bounds on their numbers, and the ids reserved by table.
 
     ``reserved_ids`` has the ``new_id`` of every call that has one. ``refusals`` are the outcomes of
     calls that cannot be judged at all.
     """
 
     calls: Mapping[Procedure, DataFrame]
-    size: int
+    counts: Mapping[Procedure, int]
     issued: Mapping[str, range]
     reserved_ids: DataFrame
     refusals: Sequence[DataFrame]
 
+    @property
+    def size(self) -> int:
+        return sum(self.counts.values())
+
 
 def take_in(
     catalog: Catalog, requests: DataFrame, procedures: Sequence[Procedure], chained: bool
@@ -55,7 +59,7 @@ def take_in(
     )
     # A table that loses rows needs its last id on record too, or that id could be issued again.
     tables = [e.table for p in procedures for e in p.effects if not isinstance(e, Update)]
-    (queue, size, taken), last_ids = in_parallel(
+    (queue, counts, taken), last_ids = in_parallel(
         [partial(_line_up, delivered, procedures), partial(catalog.last_ids, tables)]
     )
 
@@ -65,7 +69,7 @@ def take_in(
     refusals = []
     if refs:
         earlier = [catalog[RESERVED_IDS]] if RESERVED_IDS in catalog else []
-        resolved = materialize(_resolved(queue, union_all([*earlier, reserved]), procedures))
+        resolved = _filed(_resolved(queue, union_all([*earlier, reserved]), procedures))
         queue, refusals = resolved.where("NOT _broken"), [_refused(resolved.where("_broken"))]
 
     calls = {
@@ -76,28 +80,34 @@ def take_in(
         for procedure, ids in new_ids.items()
     }
     issued = {t: range(last + 1, last + 1 + taken.get(t, 0)) for t, last in last_ids.items()}
-    return Intake(calls, size, issued, reserved, refusals)
+    return Intake(calls, counts, issued, reserved, refusals)
 
 
 def _line_up(
     delivered: DataFrame, procedures: Sequence[Procedure]
-) -> tuple[DataFrame, int, dict[str, int]]:
-    """The distinct calls, their number, and how many ids they take from each table.
+) -> tuple[DataFrame, dict[Procedure, int], dict[str, int]]:
+    """The distinct calls, their number by procedure, and how many ids they take from each table.
 
     Column ``_<table>`` counts the ids taken up to and including a call.
     """
     needs = {p: Counter(insert.table for insert in p.inserts) for p in procedures}
     steps = {
-        table: _by_operation({p: str(need[table]) for p, need in needs.items()})
+        table: _by_operation({p: str(need[table]) for p, need in needs.items() if need[table]}, "0")
         for table in sorted(set().union(*needs.values()))
     }
-    sums = {table: f"coalesce(sum({step}), 0)" for table, step in steps.items()}
-    calls, taken = measured(delivered.distinct(), size="count(*)", **sums)
-    size = taken.pop("size")
+    tallies = {p.operation: f"count_if(operation = {quoted(p.operation)})" for p in procedures}
+    calls, found = measured(delivered.distinct(), **tallies)
+    counts = {p: found[p.operation] for p in procedures}
+    taken = {table: sum(need[table] * counts[p] for p, need in needs.items()) for table in steps}
     if steps:
-        totals = {f"_{table}": step for table, step in steps.items()}
-        calls = running(calls, [], ["request_id"], totals=totals, at_most=size)
-    return materialize(calls) if steps and len(procedures) > 1 else calls, size, taken
+        totals, size = {f"_{table}": step for table, step in steps.items()}, sum(counts.values())
+        calls = running(calls, [], ["request_id"], totals=totals, written_rows=size)
+    return _filed(calls) if steps and len(procedures) > 1 else calls, counts, taken
+
+
+def _filed(calls: DataFrame) -> DataFrame:
+    """Write ``calls`` by operation, so that a procedure's scans skip the pages of all others."""
+    return materialize(calls.sortWithinPartitions("operation"))
 
 
 def _new_ids(procedure: Procedure, last_ids: Mapping[str, int]) -> dict[str, str]:
@@ -136,8 +146,10 @@ def _resolved(queue: DataFrame, reserved: DataFrame, procedures: Sequence[Proced
         .agg(*aggregates(**ids, _broken=is_broken))
     )
     filled = {name: F.coalesce(f"_{name}", name) for name in names}
-    resolved = queue.join(answers, "request_id", "left").withColumns(filled)
-    return resolved.drop(*ids).fillna(False, "_broken")
+    # Calls without a reference have nothing to look up, and stay out of the shuffle.
+    refers = " OR ".join(f"{name}_ref IS NOT NULL" for name in names)
+    resolved = queue.where(refers).join(answers, "request_id", "left").withColumns(filled)
+    return union_all([resolved.drop(*ids), queue.where(f"NOT ({refers})")]).fillna(False, "_broken")
 
 
 def _refused(calls: DataFrame) -> DataFrame:
@@ -150,6 +162,6 @@ def _refused(calls: DataFrame) -> DataFrame:
     )
 
 
-def _by_operation(values: Mapping[Procedure, str]) -> str:
+def _by_operation(values: Mapping[Procedure, str], otherwise: str = "NULL") -> str:
     branches = (f"WHEN '{procedure.operation}' THEN {value}" for procedure, value in values.items())
-    return f"CASE operation {' '.join(branches)} END"
+    return f"CASE operation {' '.join(branches)} ELSE {otherwise} END"

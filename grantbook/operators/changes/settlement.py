@@ -69,8 +69,9 @@ class Settlement:
         self.judged: dict[Procedure, Judgement] = {}
         self._intake, self._chained = intake, chained
         self._unseen: dict[Procedure, list[tuple[Question, Change]]] = defaultdict(list)
+        repeatedly = len(intake.calls) > 1
         self._stored = {
-            procedure: StoredRows(catalog, calls, intake.size, repeatedly=len(intake.calls) > 1)
+            procedure: StoredRows(catalog, calls, intake.size, repeatedly, intake.counts[procedure])
             for procedure, calls in intake.calls.items()
         }
 

@@ -52,19 +52,21 @@ def running(
     totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     at_most: int | None = None,
+    written_rows: int | None = None,
 ) -> DataFrame:
     """Add running values, given as SQL expressions by column name.
 
     ``totals`` sum a non-null expression up to and including each row. ``previous`` take an
     expression's last non-null value before each row. A caller who knows that no group has more than
-    ``at_most`` rows can say so, which spares small inputs from being measured.
+    ``at_most`` rows can say so, which spares small inputs from being measured. If ``rows`` are
+    materialized already, their number as ``written_rows`` spares them from being written again.
     """
     totals, previous = totals or {}, previous or {}
     columns = rows.columns
     keys = {f"_order_{i}": value for i, value in enumerate(order) if value not in columns}
     rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in keys.items()))
     order = [value if value in columns else f"_order_{i}" for i, value in enumerate(order)]
-    rows, was_cut = sliced(rows, by, order, at_most)
+    rows, was_cut = sliced(rows, by, order, at_most, written_rows)
     window = f"PARTITION BY {', '.join([*by, SLICE])} ORDER BY {', '.join(order)}"
     local = rows.selectExpr(
         "*",
@@ -99,7 +101,11 @@ def running(
 
 
 def sliced(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], at_most: int | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    at_most: int | None = None,
+    written_rows: int | None = None,
 ) -> tuple[DataFrame, bool]:
     """Add column ``SLICE``, and tell whether any group had to be cut.
 
@@ -111,7 +117,7 @@ def sliced(
     if at_most is not None and at_most <= min_rows:
         return rows, False
 
-    rows, total = counted(rows)
+    rows, total = counted(rows) if written_rows is None else (rows, written_rows)
     slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(min_rows, total // slices)
     if total <= slice_rows:
