@@ -97,16 +97,33 @@ class StoredRows:
 
         In a large batch, every question of every pass would otherwise shuffle all of them.
         """
-        is_large = self._repeatedly and self.batch_size > bloom.MAX_BROADCAST_KEYS
-        if not is_large or source.table in _SHORT_LISTS:
+        if not self._is_worth_thinning(source):
             return rows
         typed = {c: F.col(c).cast(TABLES[source.table].field(c).type) for c in source.on}
         return self._named(rows.withColumns(typed), source)
 
+    def followed(
+        self, requests: DataFrame, rows: DataFrame, source: Matching
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``requests``, and at least those ``rows`` that hold one of their keys.
+
+        A key that an earlier lookup has found is not in the calls, so they cannot thin out its
+        table. In a large batch, every pass would then shuffle all of it, however few calls are due.
+        """
+        [key] = source.on.values()
+        if key in self._calls.columns or not self._is_worth_thinning(source):
+            return requests, rows
+        requests = materialize(requests)
+        return requests, bloom.narrowed(rows, requests.select(key), self._most_calls)
+
     def for_only(self, calls: DataFrame) -> StoredRows:
         """The rows for some of the calls. The excerpts of a small batch are not worth cutting."""
         return self if self.batch_size <= bloom.MAX_BROADCAST_KEYS else _FewerRows(self, calls)
 
+    def _is_worth_thinning(self, source: Matching) -> bool:
+        is_large = self._repeatedly and self.batch_size > bloom.MAX_BROADCAST_KEYS
+        return is_large and source.table not in _SHORT_LISTS
+
     def _named(self, rows: DataFrame, source: Matching) -> DataFrame:
         """Whatever the size of the batch, the table is thinned out in its scan and not shuffled."""
         known = {column: key for column, key in source.on.items() if key in self._calls.columns}
@@ -194,6 +211,7 @@ class Timeline:
         renamed = (f"{column} AS {name}" for name, column in columns.items())
         until = f"coalesce(_until, {_FOREVER}) AS _until"
         rows = rows.selectExpr(f"{primary} AS {key}", "_since", until, *renamed)
+        requests, rows = self._stored.followed(requests, rows, source)
         found = lookup(requests, rows, key)
         exists = "(request_id <= _until) IS TRUE AND (request_id > _since) IS NOT FALSE"
         return found.selectExpr(

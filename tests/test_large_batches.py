@@ -28,6 +28,22 @@ def test_only_the_named_employees_are_shuffled(catalog_of, calls, as_on_a_cluste
     assert rows_shuffled(found) < 20
 
 
+def test_only_the_rows_that_an_earlier_lookup_leads_to_are_shuffled(
+    catalog_of, calls, as_on_a_cluster
+):
+    catalog = catalog_of(
+        employees=[(key, "A", "B") for key in range(MANY)],
+        resources=[(7, "Plan", 70), (8, "Memo", 80)],
+    )
+    calls = calls.withColumnRenamed("employee_id", "resource_id")
+    state = Timeline(StoredRows(catalog, calls, MANY, repeatedly=True))
+    found = state.find(calls, "resources", "resource_id", "is_stored", owner_id="owner_id")
+    found = state.find(found, "employees", "owner_id", "known")
+    expected = [(1, 70, True), (9, 70, True), (10, None, False)]
+    assert sorted(tuples(found, "request_id", "owner_id", "known")) == expected
+    assert rows_shuffled(found) < 20
+
+
 def test_only_the_named_new_rows_are_shuffled(spark, catalog_of, calls, as_on_a_cluster):
     verdicts = spark.range(MANY).selectExpr(
         "id AS request_id", "id AS employee_id", "NULL AS request_ts", "NULL AS error_code"
