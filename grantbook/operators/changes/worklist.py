@@ -8,7 +8,8 @@ that were asked, and nothing else is looked at again.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from grantbook.operators.changes.timeline import Change, Question
 from grantbook.plans import bloom
 from grantbook.plans.joins import aggregates, mark_found, union_all
 from grantbook.plans.lineage import counted, measured
+from grantbook.schema import TABLES, Table
 
 
 class Backlog(NamedTuple):
@@ -87,18 +89,19 @@ class _Topics:
         stated = [c for c in on if c in effect.values or not isinstance(effect, Delete)]
         columns = stated or list(effect.values)
         number = self._numbers[(id(change), *columns)]
-        topic = f"IF({effect.applies}, {_topic(number, map(effect.value, columns))}, NULL)"
+        topic_of = partial(_topic, TABLES[effect.table])
+        topic = f"IF({effect.applies}, {topic_of(number, columns, effect.value)}, NULL)"
         self._events[change.verdicts][number] = f"{topic} AS topic, {effect.digest} AS digest"
         if stated:
-            return _topic(number, (on[column] for column in stated))
+            return topic_of(number, stated, on.get)
 
         # A delete names its rows by other columns than were asked. The rows themselves have both.
         alias = self._numbers[id(change), id(question)]
         added = [(rows, e.value) for e, rows in self._inserts if e.table == effect.table]
         for rows, value in [(question.stored, str), *added]:
-            named, sought = _topic(number, map(value, columns)), _topic(alias, map(value, on))
+            named, sought = topic_of(number, columns, value), topic_of(alias, on, value)
             self._aliases[rows][alias] = f"{named} AS topic, {sought} AS alias"
-        return _topic(alias, on.values())
+        return topic_of(alias, on, on.get)
 
     def changed(self) -> DataFrame:
         """The topics that have changed, and ``since`` which request."""
@@ -127,11 +130,14 @@ def _listed(structs: Mapping[DataFrame, Mapping[int, str]], *columns: str) -> Da
     return union_all(frames).where("topic IS NOT NULL")
 
 
-def _topic(number: int, values: Iterable[str]) -> str:
-    """A hash that is null if any value is, since null matches nothing."""
-    values = list(values)
+def _topic(table: Table, number: int, columns: Iterable[str], value: Callable[[str], str]) -> str:
+    """A hash that is null if any column's ``value`` is, since null matches nothing.
+
+    Values take their column's type, so that equal ones hash alike without being spelled out.
+    """
+    values = [f"CAST({value(column)} AS {table.field(column).type})" for column in columns]
     known = " AND ".join(f"({value}) IS NOT NULL" for value in values)
-    return f"IF({known}, xxhash64({number}, {', '.join(f'string({v})' for v in values)}), NULL)"
+    return f"IF({known}, xxhash64({number}, {', '.join(values)}), NULL)"
 
 
 def _rivals(procedure: Procedure) -> str:
